@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,6 +58,16 @@ def sigmoid(log_odds: Column) -> Column:
     return F.exp(log_sigmoid(log_odds))
 
 
+def softmax(scores: Sequence[Column]) -> Column:
+    """The array of probabilities that are proportional to the exponentials of `scores`."""
+    odds = [F.exp(score - F.greatest(*scores)) for score in scores]
+    return F.array(*(value / sum(odds) for value in odds))
+
+
+def dot_product(first: Column, second: Column) -> Column:
+    return F.aggregate(F.zip_with(first, second, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+
 def argmax(scores: Column | str) -> Column:
     """Position, from 0, of the first largest element of an array."""
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")

@@ -29,11 +29,9 @@ def scrubbed_words(text: Column | str) -> Column:
     return F.regexp_extract_all(scrubbed, F.lit(r"[\p{L}\p{N}_]+"), 0)
 
 
-def phrases(words: Column | str, length: Column) -> Column:
-    """All runs of `length` consecutive words, each joined by spaces."""
-    starts = F.sequence(F.lit(1), F.size(words) - length + 1)
-    joined = F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
-    return F.when(F.size(words) >= length, joined).otherwise(F.array().cast("array<string>"))
+def phrase_starts(words: Column | str, length: Column) -> Column:
+    """The positions, from 1, at which a run of `length` words begins; null if there is none."""
+    return F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1))
 
 
 def padded(values: Column | str, length: int, filler: Column) -> Column:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tallyworks.models.encoding import FIRST_CATEGORY, FeatureSpace
 from tallyworks.operators.batches import BatchSums, to_matrix, to_vector
-from tallyworks.operators.frames import cached
 
 # An error this close to one half is one half, up to rounding.
 _CHANCE = 0.5 - 1e-12
@@ -60,8 +59,7 @@ def fit_stumps(training: DataFrame, label: str, space: FeatureSpace, count: int
     questions, columns, matching = _questions(space)
     votes = np.zeros((len(space.names), space.codes))
     stumps: list[Stump] = []
-    with cached(training.select(space.bins(), F.col(label).alias("label"))) as encoded:
-        scans = BatchSums(encoded)
+    with BatchSums.cached(training.select(space.bins(), F.col(label).alias("label"))) as scans:
         while questions and len(stumps) < count:
             weights = scans.total(partial(_class_weights, votes=votes))
             sides = np.einsum("sqb,qbc->qsc", np.stack([matching, ~matching]), weights[columns])

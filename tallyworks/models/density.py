@@ -4,81 +4,110 @@ Two sets differ in at most `radius` items exactly if they reach a common subset
 `radius` items between them. So each set announces its subsets with the number of items dropped, and
 every question about neighbours becomes an aggregation per subset:
 
-* A subset keeps, per number of items dropped, only as many witnesses as make a point core. Where
-  more exist the answer is yes either way, so counting witnesses is exact.
+* A point is core if enough weight is within reach in one of its subsets. Otherwise each of its
+  subsets offers fewer points than make it core, and those few are listed and counted.
 * Core neighbours that meet in a subset are all neighbours of the core set that dropped least to get
   there. Linking them to that one preserves every chain.
 
 The work is linear in the number of different sets, times C(size, radius) subsets for each.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.numeric import sum_or_zero
 from tallyworks.operators.components import with_component
-from tallyworks.operators.joins import as_lookup
-from tallyworks.operators.ordering import top_k
-from tallyworks.storage import materialize
-
-
-def _subsets(points: DataFrame, radius: int) -> DataFrame:
-    """One row per point and ``subset`` that remains after ``dropped`` items, from 0 to `radius`."""
-    rows = points.select("point", "weight", F.col("items").alias("subset"), F.lit(0).alias("dropped"))
-    rows = rows.withColumn("cut", F.lit(0))
-    cut, subset = F.col("cut"), F.col("subset")
-    # Items are dropped from left to right, so each subset arises once; a null cut means 'stop here'.
-    choices = F.when(cut < F.size(subset), F.array_append(F.sequence(cut, F.size(subset) - 1), None))
-    shortened = F.concat(F.slice(subset, 1, cut), F.slice(subset, cut + 2, F.size(subset)))
-    for _ in range(radius):
-        rows = rows.withColumn("cut", F.explode_outer(choices)).withColumns(
-            {"subset": F.coalesce(shortened, subset), "dropped": F.col("dropped") + cut.isNotNull().cast("int")}
-        )
-    return rows.select("point", "weight", subset.cast("string"), "dropped")
+from tallyworks.operators.joins import as_lookup, broadcast_if_small
+from tallyworks.storage import materialize, spread_out
+
+_WORD_BITS = 64
+
+
+def _bit(item: Column, word: int) -> Column:
+    """An item's part of one word of a bit set; 0 for a null item."""
+    place = item - word * _WORD_BITS
+    return F.when(place.between(0, _WORD_BITS - 1), F.call_function("shiftleft", F.expr("1L"), place)).otherwise(0)
+
 
+def _bit_set(items: str, word: int) -> Column:
+    return F.aggregate(items, F.expr("0L"), lambda bits, item: bits.bitwiseOR(_bit(item, word)))
 
-def _core_points(subsets: DataFrame, radius: int, min_points: int) -> DataFrame:
-    """The witnesses of a subset are the points that dropped least, as they are within reach of most."""
-    closest = top_k(subsets, min_points, ["dropped", "point"], by=["subset"])
-    witnesses = closest.groupBy("subset").agg(F.collect_list(F.struct("dropped", "point", "weight")).alias("seen"))
-    useful = (F.size("seen") > 1) & (F.array_min("seen.dropped") * 2 <= radius) | (F.array_min("seen.dropped") == 0)
-    met = subsets.join(as_lookup(witnesses.where(useful)), "subset").withColumn("other", F.explode("seen"))
-    neighbours = met.where(F.col("dropped") + F.col("other.dropped") <= radius).select(
-        "point", F.col("other.point").alias("neighbour"), "other.weight"
+
+def _subsets(points: DataFrame, subset: list[str], most: int) -> DataFrame:
+    """One row per point and subset that remains after ``dropped`` items, from 0 to `most`."""
+    rows = points.withColumns({"dropped": F.lit(0), "cut": F.lit(-1)})
+    size, item = F.size("items"), F.get("items", "cut")
+    # Items are dropped from left to right, so each subset arises once; a cut behind the last drops nothing.
+    cuts = F.sequence(F.least(F.col("cut") + 1, size), size)
+    smaller = {name: F.col(name).bitwiseXOR(_bit(item, word)) for word, name in enumerate(subset)}
+    for _ in range(most):
+        rows = rows.withColumn("cut", F.explode(cuts))
+        rows = rows.withColumns({**smaller, "dropped": F.col("dropped") + item.isNotNull().cast("int")})
+    return rows.select("id", "weight", *subset, "dropped")
+
+
+def _meetings(points: DataFrame, subset: list[str], radius: int) -> DataFrame:
+    """The subsets in which a point can meet another. Of two neighbours, one drops at most half the radius."""
+    anchors = _subsets(points, subset, radius // 2).groupBy(*subset).agg(F.min("dropped").alias("least"))
+    reached = _subsets(points, subset, radius).join(as_lookup(anchors), subset)
+    return materialize(reached.where(F.col("dropped") + F.col("least") <= radius).drop("least"))
+
+
+def _core_points(meetings: DataFrame, subset: list[str], radius: int, min_points: int) -> DataFrame:
+    dropped = F.col("dropped")
+    up_to = [sum_or_zero(F.when(dropped <= most, F.col("weight"))) for most in range(radius + 1)]
+    # The fewest dropped items that bring enough weight together in a subset.
+    crowded_from = sum((weight < min_points).cast("int") for weight in up_to)
+    marked = meetings.join(as_lookup(meetings.groupBy(*subset).agg(crowded_from.alias("crowded_from"))), subset)
+    certain = as_lookup(marked.where(dropped + F.col("crowded_from") <= radius).select("id").distinct())
+    few = marked.where(dropped < F.col("crowded_from")).select(
+        *subset, F.col("id").alias("neighbour"), "weight", (radius - dropped).alias("reach")
     )
-    support = neighbours.distinct().groupBy("point").agg(F.sum("weight").alias("support"))
-    return support.where(F.col("support") >= min_points).select("point")
+    met = meetings.drop("weight").join(certain, "id", "left_anti").join(few, subset).where(dropped <= F.col("reach"))
+    support = met.select("id", "neighbour", "weight").distinct().groupBy("id").agg(F.sum("weight").alias("support"))
+    return materialize(support.where(F.col("support") >= min_points).select("id").union(certain))
 
 
-def dbscan_sets(points: DataFrame, radius: int, min_points: int) -> DataFrame:
-    """Add ``role`` ('core', 'border' or 'noise') and ``cluster_name`` to a stored table of different sets.
+def dbscan_sets(points: DataFrame, universe: int, radius: int, min_points: int) -> DataFrame:
+    """Add ``role`` ('core', 'border' or 'noise') and ``cluster_name`` to a table of different sets.
 
-    `points` holds the sorted ``items``, the number of copies as ``weight``, and a unique ``point``
-    name. A cluster is named after its smallest core point; a border point joins the cluster with the
-    smallest name among those of its core neighbours.
+    `points` holds the ``items``, numbered from 0 to below `universe`, the number of copies as
+    ``weight``, and a unique ``point`` name. A cluster is named after its smallest core point; a border
+    point joins the cluster with the smallest name among those of its core neighbours.
     """
-    subsets = materialize(_subsets(points, radius))
-    core = as_lookup(_core_points(subsets, radius, min_points))
-    of_core = subsets.join(core, "point", "left_semi")
-    hubs = of_core.where(F.col("dropped") * 2 <= radius).groupBy("subset").agg(
-        F.min(F.struct("dropped", "point")).alias("hub")
+    subset = [f"bits_{word}" for word in range(math.ceil(universe / _WORD_BITS) or 1)]
+    whole = {name: _bit_set("items", word) for word, name in enumerate(subset)}
+    numbered = materialize(points.withColumns({"id": F.monotonically_increasing_id(), **whole}))
+    meetings, dropped = _meetings(spread_out(numbered), subset, radius), F.col("dropped")
+    core = broadcast_if_small(_core_points(meetings, subset, radius, min_points))
+
+    of_core = meetings.join(core, "id", "left_semi")
+    first_by_dropped = [F.min(F.when(dropped == count, F.col("id"))) for count in range(radius // 2 + 1)]
+    hubs = (
+        of_core.where(dropped <= radius // 2)
+        .groupBy(*subset)
+        .agg(F.coalesce(*first_by_dropped).alias("hub"), (radius - F.min(dropped)).alias("reach"))
     )
-    spokes = of_core.join(as_lookup(hubs), "subset").where(F.col("dropped") + F.col("hub.dropped") <= radius)
-    members = with_component(points.join(core, "point").select("point"), "point", spokes.select("point", "hub.point"))
+    spokes = of_core.join(as_lookup(hubs), subset).where(dropped <= F.col("reach")).select("id", "hub")
+    members = with_component(numbered.join(core, "id", "left_semi").select("id", "point"), "id", spokes)
     names = as_lookup(members.groupBy("component").agg(F.min("point").alias("own_cluster")))
-    clusters = as_lookup(members.join(names, "component").drop("component"))
+    clusters = as_lookup(members.join(names, "component").select("id", "own_cluster"))
 
-    outside = subsets.join(core, "point", "left_anti")
+    outside = meetings.join(core, "id", "left_anti")
     offers = (
-        subsets.join(clusters, "point")
-        .groupBy("subset", (radius - F.col("dropped")).alias("reach"))
+        meetings.join(as_lookup(outside.select(*subset).distinct()), subset, "left_semi")
+        .join(clusters, "id")
+        .groupBy(*subset, (radius - dropped).alias("reach"))
         .agg(F.min("own_cluster").alias("name"))
     )
-    reached = outside.join(as_lookup(offers), "subset").where(F.col("dropped") <= F.col("reach"))
-    borders = reached.groupBy("point").agg(F.min("name").alias("near_cluster"))
+    reached = outside.join(as_lookup(offers), subset).where(dropped <= F.col("reach"))
+    borders = reached.groupBy("id").agg(F.min("name").alias("near_cluster"))
     role = F.when(F.col("own_cluster").isNotNull(), "core").when(F.col("near_cluster").isNotNull(), "border")
     return (
-        points.join(clusters, "point", "left")
-        .join(borders, "point", "left")
+        numbered.join(clusters, "id", "left")
+        .join(borders, "id", "left")
         .select(
             *points.columns,
             role.otherwise("noise").alias("role"),

@@ -1,14 +1,7 @@
-"""Spark ML random forests, with cross-validation and a grid search that shares trees between candidates.
+"""Single fits with Spark ML. Tables carry ``features`` and ``target``, as made by `tallyworks.models.encoding`."""
 
-Tables here carry ``features`` and ``target``, as made by `tallyworks.models.encoding`.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import product
-
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import (
     ProbabilisticClassificationModel,
     RandomForestClassificationModel,
@@ -16,31 +9,14 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyworks.functions.numeric import constant
-from tallyworks.operators.batches import from_matrix, to_matrix, to_vector
 from tallyworks.operators.frames import small_frame
-from tallyworks.operators.metrics import cross_validated_scores
-from tallyworks.parallel import run_together
-from tallyworks.storage import scratch_path
 
 SEED = 42
-GRID_COLUMNS = ("split_features", "max_depth", "trees")
 
 
-def fit_forest(
-    training: DataFrame, trees: int, max_depth: int, split_features: int | str = "sqrt", max_bins: int = 32
-) -> RandomForestClassificationModel:
-    """Fit a forest that tries `split_features` features per split."""
-    forest = RandomForestClassifier(
-        labelCol="target",
-        numTrees=trees,
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        featureSubsetStrategy=str(split_features),
-        seed=SEED,
-    )
+def fit_forest(training: DataFrame, trees: int, max_depth: int, max_bins: int = 32) -> RandomForestClassificationModel:
+    forest = RandomForestClassifier(labelCol="target", numTrees=trees, maxDepth=max_depth, maxBins=max_bins, seed=SEED)
     return forest.fit(training)
 
 
@@ -56,76 +32,3 @@ def ranked_features(
     ordered = sorted(zip(names, map(float, importances), strict=True), key=lambda pair: (-pair[1], pair[0]))
     rows = [(name, importance, rank) for rank, (name, importance) in enumerate(ordered[:first], 1)]
     return small_frame(spark, rows, "feature string, importance double, rank int")
-
-
-def _node_arrays(spark: SparkSession, forest: RandomForestClassificationModel) -> dict[str, np.ndarray]:
-    """A forest's nodes, from the table in which Spark ML saves them; inner nodes keep their class shares."""
-    path = scratch_path(spark)
-    forest.save(path)
-    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    table = nodes.selectExpr(
-        "treeID as tree",
-        "id",
-        "if(leftChild < 0, 0, leftChild - id) as to_left",
-        "if(rightChild < 0, 0, rightChild - id) as to_right",
-        "greatest(split.featureIndex, 0) as feature",
-        "split.numCategories > 0 as categorical",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) as threshold",
-        "aggregate(split.leftCategoriesOrThreshold, 0L, (bits, c) -> bits | shiftleft(1L, int(c % 64))) as left_set",
-        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0) as share",
-    ).toArrow()
-    table = table.sort_by([("tree", "ascending"), ("id", "ascending")])
-    return {name: table[name].to_numpy() for name in table.column_names}
-
-
-def _nested_scores(
-    nodes: dict[str, np.ndarray], features: np.ndarray, depths: Sequence[int], sizes: Sequence[int]
-) -> np.ndarray:
-    """Each row's score under the first `size` trees cut off at `depth`, for all depths and sizes."""
-    at = np.tile(np.flatnonzero(nodes["id"] == 0), (len(features), 1))
-    scores = {}
-    for depth in range(1, max(depths) + 1):
-        value = np.take_along_axis(features, nodes["feature"][at], axis=1)
-        in_left_set = nodes["left_set"][at] >> value.clip(0, 63).astype(np.int64) & 1
-        goes_left = np.where(nodes["categorical"][at], in_left_set, value <= nodes["threshold"][at])
-        at = at + np.where(goes_left, nodes["to_left"][at], nodes["to_right"][at])
-        if depth in depths:
-            scores[depth] = nodes["share"][at].cumsum(axis=1)[:, np.subtract(sizes, 1)] / sizes
-    return np.hstack([scores[depth] for depth in depths])
-
-
-def search_forests(
-    folded: DataFrame, split_features: Sequence[int], max_depths: Sequence[int], trees: Sequence[int]
-) -> DataFrame:
-    """Cross-validate every combination on the folds in ``fold``; return its ``mean_auc`` and ``mean_f1``.
-
-    Trees are independent and grown from the top, so a smaller forest is the first trees of a larger
-    one and a shallower tree is the top of a deeper one. Only the largest, deepest forest is therefore
-    fitted for each fold and number of split features, and one scan scores all candidates from those.
-    """
-    spark = folded.sparkSession
-    folds = sorted(row.fold for row in folded.select("fold").distinct().collect())
-
-    def fit_without(fold: int, tried: int) -> dict[str, np.ndarray]:
-        return _node_arrays(spark, fit_forest(folded.where(F.col("fold") != fold), max(trees), max(max_depths), tried))
-
-    fits = list(product(folds, split_features))
-    fitted = run_together(spark, [partial(fit_without, *fit) for fit in fits])
-    # The grid alone bounds the size of these forests.
-    forests = spark.sparkContext.broadcast(dict(zip(fits, fitted, strict=True)))
-
-    def score_held_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for fold in np.unique(batch["fold"]).tolist():
-                rows = batch.filter(to_vector(batch["fold"]) == fold)
-                values = to_matrix(rows["values"])
-                scores = [_nested_scores(forests.value[fold, k], values, max_depths, trees) for k in split_features]
-                yield rows.select(["fold", "label"]).append_column("scores", from_matrix(np.hstack(scores)))
-
-    rows = folded.select("fold", (F.col("target") == 1).alias("label"), vector_to_array("features").alias("values"))
-    scored = rows.mapInArrow(score_held_out, "fold int, label boolean, scores array<double>")
-    by_candidate = scored.select("fold", "label", F.posexplode("scores").alias("candidate", "score"))
-    settings = constant(list(product(split_features, max_depths, trees)), "array<array<int>>")[F.col("candidate")]
-    return cross_validated_scores(by_candidate, "label", "score", ["candidate"]).select(
-        *(settings[index].alias(name) for index, name in enumerate(GRID_COLUMNS)), "mean_auc", "mean_f1"
-    )

@@ -1,0 +1,150 @@
+"""Cross-validation of random forests, for a whole grid of settings at once.
+
+Trees are independent and grown from the top, so a smaller forest is the first trees of a larger one
+and a shallower tree is the top of a deeper one. Only the largest, deepest forest is therefore grown
+for each fold and number of split features, at one scan per fold and level, and one more scan scores
+every candidate.
+"""
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial
+from itertools import product
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyworks.functions.hashing import shuffle_key
+from tallyworks.functions.numeric import constant
+from tallyworks.models.encoding import FeatureSpace
+from tallyworks.models.trees import (
+    VISITS_PER_STEP,
+    Ensemble,
+    choose_splits,
+    level_of,
+    new_trees,
+    outputs,
+    random_features,
+    route,
+)
+from tallyworks.operators.batches import BatchSums, from_matrix, to_matrix, to_vector
+from tallyworks.operators.metrics import cross_validated_scores
+from tallyworks.operators.sampling import with_stratified_folds
+from tallyworks.parallel import run_together
+from tallyworks.storage import materialize, spread_out
+
+GRID_COLUMNS = ("split_features", "max_depth", "trees")
+
+# How often a tree draws a row: Poisson(1) quantiles, picked by the top bits of a hash of both.
+_DRAW_BITS = 12
+_DRAWS = np.searchsorted(
+    np.cumsum([math.exp(-1) / math.factorial(k) for k in range(9)]), (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS
+).astype(float)
+
+# A task's sums take megabytes, so it should have at least this many rows to show for them.
+_MIN_ROWS_PER_TASK = 40_000
+# Keeps the share of an empty side defined.
+_NO_ROWS = 1e-9
+
+
+def _class_counts(
+    batch: pa.RecordBatch, held_out: int | None, forests: list, tried: list, salts: np.ndarray, codes: int
+) -> np.ndarray:
+    """The drawn rows by tree, node, tried feature, class and bin. The forests' features follow one another."""
+    level, slots = tried[0].shape[1].bit_length() - 1, np.cumsum([0, *(features.shape[2] for features in tried)])
+    counts = np.zeros((len(salts), 2**level, slots[-1], 2, codes), np.float32)
+    batch = batch.filter(to_vector(batch["fold"]) != held_out)
+    if not len(batch):
+        return counts
+    bins, key = to_matrix(batch["bins"]), to_vector(batch["draw_key"]).view(np.uint64)
+    cells = bins + to_vector(batch["label"])[:, None] * np.int16(codes)
+    step = VISITS_PER_STEP // len(batch) + 1
+    for first in range(0, len(salts), step):
+        some = slice(first, first + step)
+        draws = _DRAWS.take((salts[some, None] * key >> 64 - _DRAW_BITS).view(np.int64))
+        tree, row = np.nonzero(draws > 0)
+        weight, start = draws[tree, row], row * bins.shape[1]
+        for forest, features, first_slot in zip(forests, tried, slots, strict=False):
+            node = route(forest[some], level, bins, tree, start)
+            first_cell = node * (2 * codes)
+            for slot in range(features.shape[2]):
+                cell = first_cell + cells.take(start + features[some, :, slot].take(node))
+                target = counts[some, :, first_slot + slot]
+                target[...] = np.bincount(cell, weight, target.size).reshape(target.shape)
+    return counts
+
+
+class ForestFolds:
+    """Labelled rows, binned and dealt into stratified folds. Made by `forest_folds`."""
+
+    def __init__(self, rows: DataFrame, size: int, scans: BatchSums, space: FeatureSpace, folds: int, seed: int):
+        self.size = size
+        self._rows, self._scans, self._space, self._folds, self._seed = rows, scans, space, folds, seed
+
+    def grow(
+        self, split_features: Sequence[int], depth: int, trees: int, held_out: int | None = None
+    ) -> list[Ensemble]:
+        """One forest per entry of `split_features`, split by Gini impurity, from all folds but `held_out`."""
+        space, random = self._space, np.random.default_rng(self._seed)
+        salts = random.integers(2**64, size=trees, dtype=np.uint64) | 1
+        forests = [new_trees(trees, depth) for _ in split_features]
+        for level in range(depth if self.size else 0):
+            tried = [random_features(random, trees, level, len(space.names), k) for k in split_features]
+            state = {"held_out": held_out, "forests": forests, "tried": tried, "salts": salts, "codes": space.codes}
+            counts = self._scans.total(partial(_class_counts, **state))
+            for forest, features in zip(forests, tried, strict=True):
+                own, counts = np.split(counts, [features.shape[2]], axis=2)
+                sums = np.stack([own[..., 1, :], own[..., 0, :] + own[..., 1, :]])
+                nodes = level_of(forest, level)
+                choose_splits(nodes, features, sums, space, _NO_ROWS, lambda a, b: (a > 0) & (b > 0))
+        return [Ensemble(space, forest, 1 / trees) for forest in forests]
+
+    def grow_per_fold(self, split_features: Sequence[int], depth: int, trees: int) -> dict[int, list[Ensemble]]:
+        """For each fold, the forests that have not seen it."""
+        fits = [partial(self.grow, split_features, depth, trees, fold) for fold in range(self._folds)]
+        return dict(enumerate(run_together(self._rows.sparkSession, fits)))
+
+    def held_out_scores(
+        self, forests: Mapping[int, Sequence[Ensemble]], depths: Sequence[int], sizes: Sequence[int]
+    ) -> DataFrame:
+        """Each row's key, ``label``, ``fold`` and ``scores``: one per forest of its fold, depth and size."""
+        # The settings alone bound the size of the forests.
+        nodes = {fold: [forest.trees for forest in fitted] for fold, fitted in forests.items()}
+        shared = self._rows.sparkSession.sparkContext.broadcast(nodes)
+
+        @F.arrow_udf("array<double>")
+        def score(folds: pa.Array, bins: pa.Array) -> pa.Array:
+            folds, bins = to_vector(folds), to_matrix(bins)
+            scores = np.empty((len(bins), len(shared.value[0]) * len(depths), len(sizes)))
+            for fold in np.unique(folds):
+                for index, (trees, depth) in enumerate(product(shared.value[fold], depths)):
+                    shares = outputs(trees, bins[folds == fold], depth)
+                    scores[folds == fold, index] = np.stack([shares[:size].mean(0, float) for size in sizes], 1)
+            return from_matrix(scores.reshape(len(bins), -1))
+
+        return self._rows.withColumn("scores", score("fold", "bins")).drop("bins")
+
+    def search(self, split_features: Sequence[int], depths: Sequence[int], sizes: Sequence[int]) -> DataFrame:
+        """Every combination of the settings with its ``mean_auc`` and ``mean_f1`` on the held-out folds."""
+        scored = self.held_out_scores(self.grow_per_fold(split_features, max(depths), max(sizes)), depths, sizes)
+        by_candidate = scored.select("fold", "label", F.posexplode("scores").alias("candidate", "score"))
+        settings = constant(list(product(split_features, depths, sizes)), "array<array<int>>")[F.col("candidate")]
+        return cross_validated_scores(by_candidate, "label", "score", ["candidate"]).select(
+            *(settings[index].alias(name) for index, name in enumerate(GRID_COLUMNS)), "mean_auc", "mean_f1"
+        )
+
+
+@contextmanager
+def forest_folds(
+    df: DataFrame, key: str, label: str, space: FeatureSpace, folds: int, seed: int
+) -> Iterator[ForestFolds]:
+    """Prepare `df` for a block of forest fits."""
+    dealt = with_stratified_folds(df.select(key, F.col(label).alias("label"), *space.names), key, "label", folds, seed)
+    rows = materialize(spread_out(dealt).select(key, "label", "fold", space.bins()))
+    size = rows.count()
+    drawable = rows.select("bins", "label", "fold", shuffle_key(seed + 1, key).alias("draw_key"))
+    with BatchSums.cached(drawable.coalesce(size // _MIN_ROWS_PER_TASK + 1)) as scans:
+        yield ForestFolds(rows, size, scans, space, folds, seed)

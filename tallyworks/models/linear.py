@@ -142,7 +142,8 @@ class Moments:
         """Coefficients of the standardised predictors that minimise MSE + `penalty` * their squared length."""
         both = self.select([*predictors, target])
         correlations, spread = both.correlations, both.norms[-1] / math.sqrt(self.n)
-        return np.linalg.solve(correlations[:-1, :-1] + penalty * np.eye(len(predictors)), correlations[:-1, -1] * spread)
+        penalised = correlations[:-1, :-1] + penalty * np.eye(len(predictors))
+        return np.linalg.solve(penalised, correlations[:-1, -1] * spread)
 
     def component_fits(self, target: str, predictors: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """For 1, 2, ... leading principal components: their share of variance and the R squared on them."""

@@ -83,7 +83,8 @@ def cluster_silhouettes(points: DataFrame, width: int, seed: int = 42) -> DataFr
 
     scored = points.mapInArrow(score, points.drop("vector").schema.add("silhouette", "double"))
     return scored.groupBy("labelling", "cluster").agg(
-        F.sum("weight").alias("size"), (F.sum(F.col("weight") * F.col("silhouette")) / F.sum("weight")).alias("silhouette")
+        F.sum("weight").alias("size"),
+        (F.sum(F.col("weight") * F.col("silhouette")) / F.sum("weight")).alias("silhouette"),
     )
 
 

@@ -1,0 +1,131 @@
+"""Decision trees over binned columns, for the searches that need thousands of them.
+
+Spark ML fits one model at a time, and remains the tool for that. A search instead lets each scan
+advance the trees of many models by one level: tasks sum their rows per node, feature and bin, and
+the splits are chosen from those sums. A set of trees is an array of `NODE`, one row per tree in
+heap order, so its size depends on the settings alone.
+"""
+
+import json
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from tallyworks.models.encoding import FeatureSpace
+from tallyworks.operators.batches import to_matrix
+from tallyworks.operators.frames import small_frame
+
+# An inner node: its feature, the bit set of the bins that go right, its gain, and the values of its children.
+NODE = np.dtype([("feature", "<i8"), ("right_bins", "<i8"), ("gain", "<f4"), ("values", "<f4", 2)])
+
+# Kernels handle about this many pairs of tree and row at a time, which keeps them in the processor's cache.
+VISITS_PER_STEP = 32_768
+
+
+def new_trees(count: int, depth: int) -> np.ndarray:
+    return np.zeros((count, 2**depth - 1), NODE)
+
+
+def level_of(trees: np.ndarray, level: int) -> np.ndarray:
+    return trees[:, 2**level - 1 : 2 ** (level + 1) - 1]
+
+
+def random_features(random: np.random.Generator, trees: int, level: int, columns: int, tried: int) -> np.ndarray:
+    """For each tree and node on `level`, `tried` different columns."""
+    return random.random((trees, 2**level, columns)).argsort()[..., :tried]
+
+
+def route(trees: np.ndarray, level: int, bins: np.ndarray, tree: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The node on `level`, numbered through all trees, reached in `tree` by the row whose bins begin at `start`."""
+    node = tree
+    for above in range(level):
+        nodes = level_of(trees, above)
+        code = bins.take(start + nodes["feature"].take(node))
+        node = 2 * node + (nodes["right_bins"].take(node) >> code & 1)
+    return node
+
+
+def outputs(trees: np.ndarray, bins: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """The value that each tree, cut off at `depth`, gives to each row."""
+    depth, step = depth or trees.shape[1].bit_length(), VISITS_PER_STEP // len(bins) + 1
+    start, values = np.arange(len(bins)) * bins.shape[1], np.empty((len(trees), len(bins)), np.float32)
+    for first in range(0, len(trees), step):
+        some = trees[first : first + step]
+        leaf = route(some, depth, bins, np.arange(len(some))[:, None], start)
+        values[first : first + step] = level_of(some, depth - 1)["values"].take(leaf)
+    return values
+
+
+def choose_splits(
+    nodes: np.ndarray,
+    features: np.ndarray,
+    sums: np.ndarray,
+    space: FeatureSpace,
+    penalty: float,
+    allowed: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> None:
+    """Give each of `nodes` the split on one of its `features` that lowers the squared error most.
+
+    `sums` is indexed by figure, tree, node, tried feature and bin. A side's value is its first figure
+    over its second plus `penalty`. `allowed` judges a split by the last figure of its two sides.
+    """
+    codes = np.arange(space.codes)
+    # Ordered by their value, categories can be cut at one point, as numbers are.
+    order, categorical = np.tile(codes.astype(np.int8), (*features.shape, 1)), features < len(space.categories)
+    unordered = sums[:, categorical]
+    order[categorical] = ranking = (unordered[0] / (unordered[1] + penalty)).argsort(kind="stable")
+    left = sums.cumsum(axis=-1, dtype=float)
+    left[:, categorical] = np.take_along_axis(unordered, ranking[None], axis=-1).cumsum(axis=-1, dtype=float)
+    right = left[..., -1:] - left
+    fit = left[0] ** 2 / (left[1] + penalty) + right[0] ** 2 / (right[1] + penalty)
+    gain = (fit - fit[..., -1:]) * allowed(left[-1], right[-1])
+
+    tree, node = np.indices(nodes.shape)
+    slot, cut = np.divmod(gain.reshape(*nodes.shape, -1).argmax(axis=-1), space.codes)
+    # A node that gains nothing is cut behind its last bin, which sends all its rows left.
+    cut = np.where(gain[tree, node, slot, cut] > 0, cut, codes[-1])
+    sides = np.stack([left[:, tree, node, slot, cut], right[:, tree, node, slot, cut]], axis=-1)
+    nodes["feature"] = features[tree, node, slot]
+    nodes["right_bins"] = ((codes > cut[..., None]).astype(np.int64) << order[tree, node, slot]).sum(axis=-1)
+    nodes["gain"] = gain[tree, node, slot, cut]
+    nodes["values"] = sides[0] / (sides[1] + penalty)
+
+
+@dataclass(frozen=True)
+class Ensemble:
+    """A fitted model whose output is `base` plus `scale` times the sum of its trees."""
+
+    space: FeatureSpace
+    trees: np.ndarray
+    scale: float
+    base: float = 0.0
+
+    def output(self) -> Column:
+        """The model applied to the columns of its feature space."""
+        parts = np.array_split(self.trees, len(self.trees) // 256 + 1)
+
+        @F.arrow_udf("double")
+        def total(bins: pa.Array) -> pa.Array:
+            return pa.array(sum(outputs(trees, to_matrix(bins)).sum(axis=0, dtype=float) for trees in parts))
+
+        return self.base + self.scale * total(self.space.bins())
+
+    @property
+    def importances(self) -> np.ndarray:
+        """Each column's share of the gain of all splits."""
+        gains = np.bincount(self.trees["feature"].ravel(), self.trees["gain"].ravel(), len(self.space.names))
+        return gains / gains.sum() if gains.any() else gains
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        row = json.dumps(asdict(self.space)), len(self.trees), self.trees.tobytes(), self.scale, self.base
+        schema = "space string, trees int, nodes binary, scale double, base double"
+        small_frame(spark, [row], schema).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Ensemble":
+        space, trees, nodes, scale, base = spark.read.parquet(path).first()
+        return cls(FeatureSpace(**json.loads(space)), np.frombuffer(nodes, NODE).reshape(trees, -1), scale, base)

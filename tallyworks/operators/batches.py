@@ -2,14 +2,20 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# The most partial results that one task, or the application itself, adds up.
-_FAN_IN = 64
+from tallyworks.operators.frames import cached
+
+# The most partial results that one task adds up, and that the application itself receives.
+_FAN_IN = 32
+_MOST_COLLECTED = 16
+
+_PACKED = "packed binary, size bigint"
 
 
 def to_matrix(column: pa.Array) -> np.ndarray:
@@ -34,30 +40,50 @@ class BatchSums:
     a few dozen arrays however many partitions the table has.
     """
 
-    def __init__(self, df: DataFrame):
-        self.df = df
+    def __init__(self, df: DataFrame, packed: bool = False):
+        self._df, self._packed = df, packed
         self._partitions = df.rdd.getNumPartitions()
 
-    def total(self, partial: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray | None:
-        """The sum of `partial` over all batches; None for an empty table."""
-        sums, count = self._add_up(self.df, partial), self._partitions
-        while count > _FAN_IN:
+    @classmethod
+    @contextmanager
+    def cached(cls, df: DataFrame) -> Iterator["BatchSums"]:
+        """Keep the table's Arrow batches on the executors, so that passes need not convert its rows again."""
+        with cached(df.mapInArrow(lambda batches: map(_pack, batches), _PACKED)) as blocks:
+            yield cls(blocks, packed=True)
+
+    def total(self, partial: Callable[[pa.RecordBatch], np.ndarray], rows: int | None = None) -> np.ndarray | None:
+        """The sum of `partial` over all batches, which are cut to at most `rows`; None for an empty table."""
+        packed = self._packed
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            for batch in filter(len, _unpack(batches) if packed else batches):
+                yield from (partial(batch.slice(first, rows)) for first in range(0, len(batch), rows or len(batch)))
+
+        sums, count = self._df.mapInArrow(lambda batches: _add_up(scan(batches)), _PACKED), self._partitions
+        while count > _MOST_COLLECTED:
             count = math.ceil(count / _FAN_IN)
-            sums = self._add_up(sums.repartition(count), _add_packed)
-        parts = [pickle.loads(row.packed) for row in sums.collect()]
-        return sum(parts) if parts else None
+            sums = sums.repartition(count).mapInArrow(lambda batches: _add_up(_unpack(batches)), _PACKED)
+        return _sum(_unpack(sums.toArrow().to_batches()))
+
+
+def _pack(value: object) -> pa.RecordBatch:
+    pickled = pickle.dumps(value)
+    return pa.record_batch({"packed": [pa.compress(pickled, "lz4", asbytes=True)], "size": [len(pickled)]})
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator:
+    for batch in batches:
+        for packed, size in zip(batch["packed"], batch["size"], strict=True):
+            yield pickle.loads(pa.decompress(packed.as_buffer(), size.as_py(), "lz4"))
 
-    @staticmethod
-    def _add_up(df: DataFrame, partial: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = None
-            for batch in filter(len, batches):
-                total = partial(batch) if total is None else total + partial(batch)
-            if total is not None:
-                yield pa.record_batch({"packed": [pickle.dumps(total)]})
 
-        return df.mapInArrow(add, "packed binary")
+def _sum(parts: Iterator[np.ndarray]) -> np.ndarray | None:
+    total = next(parts, None)
+    for part in parts:
+        total += part
+    return total
 
 
-def _add_packed(batch: pa.RecordBatch) -> np.ndarray:
-    return sum(map(pickle.loads, batch["packed"].to_pylist()))
+def _add_up(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    if (total := _sum(parts)) is not None:
+        yield _pack(total)

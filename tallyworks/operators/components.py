@@ -16,7 +16,7 @@ def _follow(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add ``component``, an arbitrary value that two nodes share exactly if `edges` connect them.
+    """Add ``component``, an arbitrary number that two numbered nodes share exactly if `edges` connect them.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node joins
     the neighbour, or itself, that comes first in a fresh random order, and the edges are renamed
@@ -28,9 +28,9 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     for seed in count():
         if edges.isEmpty():
             break
-        first_end = F.least(*(F.struct(shuffle_key(seed, end).alias("key"), F.col(end).alias("end")) for end in "ab"))
+        first_end = F.when(shuffle_key(seed, "a") < shuffle_key(seed, "b"), F.col("a")).otherwise(F.col("b"))
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("first"))
-        leaders = as_lookup(ends.groupBy("node").agg(F.min("first")["end"].alias("leader")))
+        leaders = as_lookup(ends.groupBy("node").agg(F.min_by("first", shuffle_key(seed, "first")).alias("leader")))
         edges = materialize(_follow(_follow(edges, "a", leaders), "b", leaders).where("a != b").distinct())
         passes.append(leaders)
     labelled = nodes.withColumn("component", F.col(node))

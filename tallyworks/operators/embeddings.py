@@ -53,7 +53,8 @@ class WordVectors:
             means = from_matrix(sums / np.maximum(known, 1)[:, None])
             return pa.StructArray.from_arrays([known, means], ["known_words", "vector"])
 
-        return df.withColumn("_mean", mean_vector(words))
+        # The marker keeps the optimiser from copying the call into every expression that reads its result.
+        return df.withColumn("_mean", mean_vector.asNondeterministic()(words))
 
     def _by_join(self, df: DataFrame, words: str) -> DataFrame:
         found = WordDictionary(self._table, inline=False).with_values(df, words, "_vectors")

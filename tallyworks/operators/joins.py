@@ -1,26 +1,21 @@
 """Joins that are safe when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.frames import group_key
-from tallyworks.storage import materialize, stored_bytes
+from tallyworks.storage import fits_in, materialize
 
 BROADCAST_LIMIT_SETTING = "spark.tallyworks.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 16 << 20
+DEFAULT_BROADCAST_BYTES = 32 << 20
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a table that is read straight from files for broadcast, if those files pass the size check."""
-    spark = stored.sparkSession
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    files = stored.inputFiles()
-    running_sizes = accumulate(stored_bytes(spark, unquote(file)) for file in files)
-    return F.broadcast(stored) if files and all(size <= limit for size in running_sizes) else stored
+    limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return F.broadcast(stored) if fits_in(stored, limit) else stored
 
 
 def as_lookup(table: DataFrame) -> DataFrame:

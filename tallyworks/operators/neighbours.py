@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.frames import partition_by_key
-from tallyworks.operators.joins import as_lookup
+from tallyworks.operators.joins import as_lookup, broadcast_if_small
 from tallyworks.operators.ordering import top_k
 from tallyworks.storage import materialize
 
@@ -44,7 +44,8 @@ def nearest_neighbours(matrix: DataFrame, key: str, term: str, weight: str) -> D
     """
     cell = F.struct(F.col(weight).alias("weight"), F.xxhash64(term).alias("term"))
     grouped = partition_by_key(matrix, key).groupBy(key)
-    documents = materialize(grouped.agg(F.sort_array(F.collect_list(cell), asc=False).alias("cells")))
+    listed = grouped.agg(F.sort_array(F.collect_list(cell), asc=False).alias("cells"))
+    documents = materialize(listed.withColumn("own", F.map_from_arrays("cells.term", "cells.weight")))
     signed = materialize(documents.select(key, F.inline(_signatures(F.col("cells")))))
     leaders = (
         top_k(signed, _LEADERS, [F.desc("mass"), key], by=["signature"])
@@ -57,10 +58,11 @@ def nearest_neighbours(matrix: DataFrame, key: str, term: str, weight: str) -> D
         .select(key, F.explode("leaders").alias("neighbour_id"))
         .where(F.col(key) != F.col("neighbour_id"))
     )
-    others = documents.select(F.col(key).alias("neighbour_id"), F.map_from_arrays("cells.term", "cells.weight").alias("other"))
-    cosine = F.aggregate(
-        "cells", F.lit(0.0), lambda total, c: total + c["weight"] * F.coalesce(F.col("other")[c["term"]], F.lit(0.0))
+    stored = broadcast_if_small(documents)
+    own, others = stored.select(key, "own"), stored.select(F.col(key).alias("neighbour_id"), "cells")
+    pairs = partition_by_key(candidates, key).distinct().join(others, "neighbour_id").join(own, key)
+    products = pairs.select("*", F.inline("cells")).withColumn("product", F.col("weight") * F.col("own")[F.col("term")])
+    compared = products.dropna(subset=["product"]).groupBy(key, "neighbour_id").agg(F.sum("product").alias("cosine"))
+    return compared.groupBy(key).agg(
+        F.max_by("neighbour_id", "cosine").alias("neighbour_id"), F.least(F.max("cosine"), F.lit(1.0)).alias("cosine")
     )
-    compared = partition_by_key(candidates, key).distinct().join(as_lookup(others), "neighbour_id").join(documents, key)
-    best = F.min(F.struct((-cosine).alias("distance"), "neighbour_id"))
-    return compared.groupBy(key).agg(best["neighbour_id"].alias("neighbour_id"), F.least(-best["distance"], F.lit(1.0)).alias("cosine"))

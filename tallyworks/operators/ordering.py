@@ -18,6 +18,10 @@ from tallyworks.storage import materialize
 # monotonically_increasing_id() keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
+# Top lists above this length are first merged in this many lanes.
+_SHORT_LIST = 100
+_LANES = 256
+
 
 def with_position(df: DataFrame, order: Sequence[Column | str], out: str = "position") -> DataFrame:
     """Number all rows from 0. `order` must leave no ties."""
@@ -56,12 +60,17 @@ def with_running_totals(
 def top_k(df: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
     """The first `k` rows of each group with their ``rank`` from 1.
 
-    Spark applies the limit in every task before the shuffle, so a group's size does not matter.
+    Spark applies the limit in every task before the shuffle, so a group's size does not matter. Long
+    lists are merged in two steps, since one from each of very many tasks would add up.
     """
-    if not by:
-        df = df.orderBy(*order).limit(k)
-    ranked = df.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    return ranked.where(F.col("rank") <= k)
+
+    def first_rows(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+        ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+        return ranked.where(F.col("rank") <= k)
+
+    if k > _SHORT_LIST:
+        df = first_rows(df.withColumn("_lane", F.spark_partition_id() % _LANES), [*by, "_lane"]).drop("_lane", "rank")
+    return first_rows(df if by else df.orderBy(*order).limit(k), by)
 
 
 def most_frequent(df: DataFrame, by: str, value: str) -> DataFrame:

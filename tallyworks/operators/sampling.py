@@ -76,8 +76,10 @@ def draw_samples(df: DataFrame, key: str, sizes: Sequence[int], samples: int, se
         .withColumn("_ticket", uniform_below(max(population, 1), seed, "sample_size", "sample_no", "draw_no"))
     )
     picked = with_position(tickets.select("_ticket").distinct(), ["_ticket"], "_position")
-    rows = random_rows(df, key, samples * sum(sizes), seed).withColumn("_position", F.col("rank") - 1)
-    return tickets.join(picked, "_ticket").join(rows, "_position").drop("_ticket", "_position", "rank")
+    # The subset is the start of a random order of the table. Its chance of being too short is below 1e-40.
+    subset = df.where(uniform(seed, key) * population < 2 * samples * sum(sizes) + 400)
+    rows = with_position(subset, [uniform(seed, key), key], "_position")
+    return tickets.join(picked, "_ticket").join(rows, "_position").drop("_ticket", "_position")
 
 
 def priority_sample(

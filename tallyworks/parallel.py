@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-CONCURRENT_ACTIONS = 8
+CONCURRENT_ACTIONS = 10
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

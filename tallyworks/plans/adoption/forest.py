@@ -1,16 +1,12 @@
 """Predict adoption and find the factors behind it."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.models.encoding import FeatureSpace, binary_label
-from tallyworks.models.forest import SEED, fit_forest, ranked_features, with_score
-from tallyworks.operators.frames import cached, partition_by_key, stack
+from tallyworks.models.encoding import FeatureSpace
+from tallyworks.models.forest import SEED, ranked_features
+from tallyworks.models.forest_folds import forest_folds
 from tallyworks.operators.metrics import binary_metrics
-from tallyworks.operators.sampling import with_stratified_folds
-from tallyworks.parallel import run_together
 from tallyworks.plans import command
 from tallyworks.plans.adoption.features import ACTIVITY_COLUMNS, MARKETING_FLAGS, SOURCE_COLUMNS, user_features
 from tallyworks.sources.tables import load_table
@@ -27,6 +23,7 @@ def adoption_forest_folds(
     folds: int = 10,
     trees: int = 500,
     max_depth: int = 4,
+    split_features: int = 8,
 ) -> DataFrame:
     """Score every user with a random forest fitted on the other stratified folds.
 
@@ -34,26 +31,19 @@ def adoption_forest_folds(
     important features.
     """
     out = Outputs(spark, output, "adoption_forest_folds")
-    users = user_features(load_table(spark, data_dir, "app_users"), load_table(spark, data_dir, "user_logins"))
-    dealt = with_stratified_folds(users, "user_id", "adopted", folds, SEED)
-    space = FeatureSpace.fit(dealt, ["org_id"], NUMERIC_FEATURES)
-    encoded = dealt.select("user_id", "adopted", "fold", space.tree_vector(), binary_label("adopted"))
-
-    with cached(partition_by_key(encoded, "user_id").sortWithinPartitions("user_id")) as encoded:
-
-        def validate(fold: int) -> tuple:
-            forest = fit_forest(encoded.where(F.col("fold") != fold), trees, max_depth)
-            held_out = with_score(forest, encoded.where(F.col("fold") == fold))
-            return forest, materialize(held_out.drop("features", "target"))
-
-        occupied = range(min(folds, encoded.count()))
-        forests, parts = zip(*run_together(spark, [partial(validate, fold) for fold in occupied]), strict=True)
-    scores = stack(parts).withColumn("prediction", F.col("score") > 0.5)
-    metrics = out.save("fold_metrics", binary_metrics(scores, "adopted", "prediction", ["fold"]))
-    best = forests[metrics.orderBy(F.desc("f1"), "fold").first().fold]
-    best.save(out.path("best_model"))
-    out.save_all(
-        mean_f1=metrics.agg(F.avg("f1").alias("mean_f1")),
-        top_features=ranked_features(spark, space.names, best.featureImportances, first=5),
+    accounts, logins = load_table(spark, data_dir, "app_users"), load_table(spark, data_dir, "user_logins")
+    users = materialize(user_features(accounts, logins))
+    space = FeatureSpace.fit(users, ["org_id"], NUMERIC_FEATURES)
+    with forest_folds(users, "user_id", "adopted", space, folds, SEED) as dealt:
+        forests = dealt.grow_per_fold([split_features], max_depth, trees)
+    scored = dealt.held_out_scores(forests, [max_depth], [trees]).select(
+        "user_id", F.col("label").alias("adopted"), "fold", F.col("scores")[0].alias("score")
     )
+    scores = out.save("scores", scored.withColumn("prediction", F.col("score") > 0.5))
+    metrics = out.save("fold_metrics", binary_metrics(scores, "adopted", "prediction", ["fold"]))
+    out.save("mean_f1", metrics.agg(F.avg("f1").alias("mean_f1")))
+    if winner := metrics.orderBy(F.desc("f1"), "fold").first():
+        (best,) = forests[winner.fold]
+        best.save(spark, out.path("best_model"))
+        out.save("top_features", ranked_features(spark, space.names, best.importances, first=5))
     return scores

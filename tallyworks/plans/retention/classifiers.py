@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.hashing import held_out_25
 from tallyworks.models.encoding import FeatureSpace, binary_label
-from tallyworks.models.forest import SEED, fit_forest, ranked_features, search_forests, with_score
+from tallyworks.models.forest import SEED, fit_forest, ranked_features, with_score
+from tallyworks.models.forest_folds import forest_folds
 from tallyworks.models.kernel_svm import RadialSvm
-from tallyworks.operators.frames import cached, partition_by_key, small_frame, stack_tagged
+from tallyworks.operators.frames import small_frame, stack_tagged
 from tallyworks.operators.metrics import roc_area, roc_points
-from tallyworks.operators.sampling import with_stratified_folds
 from tallyworks.parallel import run_together
 from tallyworks.plans import command
 from tallyworks.plans.retention.cohort import CATEGORICAL_FEATURES, NUMERIC_FEATURES, rider_features
@@ -79,19 +79,17 @@ def retention_forest_search(
     """
     out = Outputs(spark, output, "retention_forest_search")
     space, fitting, test = _encoded_riders(spark, data_dir)
-    dealt = with_stratified_folds(fitting.select("rider_id", "features", "target"), "rider_id", "target", folds, SEED)
-    with cached(partition_by_key(dealt, "rider_id").sortWithinPartitions("rider_id")) as folded:
-        n = folded.count()
-        results = sorted(search_forests(folded, split_features, max_depth, trees).collect())
-        best = max(results, key=lambda result: result.mean_auc or 0)
-        forest = fit_forest(folded, best.trees, best.max_depth, best.split_features)
-    out.save_all(
-        roc_points=roc_points(with_score(forest, test), "active", "score"),
-        top_features=ranked_features(spark, space.names, forest.featureImportances, first=5),
-    )
+    with forest_folds(fitting, "rider_id", "active", space, folds, SEED) as dealt:
+        results = sorted(dealt.search(split_features, max_depth, trees).collect())
+        if best := max(results, key=lambda result: result.mean_auc or 0, default=None):
+            (forest,) = dealt.grow([best.split_features], best.max_depth, best.trees)
+            out.save_all(
+                roc_points=roc_points(test.withColumn("score", forest.output()), "active", "score"),
+                top_features=ranked_features(spark, space.names, forest.importances, first=5),
+            )
     return small_frame(
         spark,
-        [(*result[:3], n, result.mean_auc, result.mean_f1, result is best) for result in results],
+        [(*result[:3], dealt.size, result.mean_auc, result.mean_f1, result is best) for result in results],
         "split_features int, max_depth int, trees int, n bigint, mean_auc double, mean_f1 double, best boolean",
     )
 

@@ -28,6 +28,11 @@ def term_cells(texts: DataFrame) -> DataFrame:
     return texts.select(*texts.drop("quote").columns, F.inline_outer(bag_of_words(terms("quote"))))
 
 
+def present_terms(texts: DataFrame) -> DataFrame:
+    """Replace ``quote`` by one row per different ``term`` in it, where counts don't matter."""
+    return texts.withColumn("term", F.explode(F.array_distinct(terms("quote")))).drop("quote")
+
+
 def stored_cells(reviews: DataFrame) -> DataFrame:
     """The reviews' `term_cells`, tokenised once for the several passes of a job."""
     return materialize(term_cells(reviews.select("review_id", "is_fresh", "quote")))
@@ -81,8 +86,7 @@ def review_term_matrix(spark: SparkSession, data_dir: str, output: str | None =
 @command
 def review_document_frequency_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many terms occur in at most so many reviews, to choose a cut-off for rare terms."""
-    quotes = load_reviews(spark, data_dir, spread=True)
-    present = quotes.select(F.explode(F.array_distinct(terms("quote"))).alias("term"))
+    present = present_terms(load_reviews(spark, data_dir, spread=True))
     levels = vocabulary(present).groupBy("df").agg(F.count("*").alias("terms"))
     return with_running_totals(levels, ["df"], ["terms"]).select(
         "df",
@@ -95,7 +99,6 @@ def review_document_frequency_cdf(spark: SparkSession, data_dir: str) -> DataFra
 @command
 def review_chi_square_terms(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """Select the terms that are most associated with the verdict."""
-    quotes = load_reviews(spark, data_dir, spread=True)
-    present = quotes.select("is_fresh", F.explode(F.array_distinct(terms("quote"))).alias("term"))
+    present = present_terms(load_reviews(spark, data_dir, spread=True))
     selected = most_associated_terms(present, *class_sizes(load_reviews(spark, data_dir)), count)
     return selected.select("term", "rank", "fresh_reviews", "rotten_reviews", "chi_square")

@@ -5,12 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.text import terms
 from tallyworks.operators.frames import small_frame
 from tallyworks.operators.joins import as_lookup
 from tallyworks.operators.neighbours import nearest_neighbours
 from tallyworks.operators.ordering import top_k
 from tallyworks.plans import command
-from tallyworks.plans.reviews.corpus import load_reviews, stored_cells, term_cells, tfidf, tfidf_matrix, vocabulary
+from tallyworks.plans.reviews.corpus import (
+    load_reviews,
+    present_terms,
+    stored_cells,
+    term_cells,
+    tfidf,
+    tfidf_matrix,
+    vocabulary,
+)
 from tallyworks.storage import materialize
 
 EXAMPLE_QUERIES = ("jealous gossip", "remarkable touching superb movie", "not good, NOT witty")
@@ -21,13 +30,14 @@ def review_search(
     spark: SparkSession, data_dir: str, queries: Sequence[str] = EXAMPLE_QUERIES, hits: int = 10
 ) -> DataFrame:
     """For each free-text query, the reviews whose TF-IDF vectors have the highest cosine with its own."""
-    reviews = load_reviews(spark, data_dir).count()
-    cells = stored_cells(load_reviews(spark, data_dir, spread=True))
-    known_terms = materialize(vocabulary(cells))
+    reviews, quotes = load_reviews(spark, data_dir).count(), load_reviews(spark, data_dir, spread=True)
+    known_terms = materialize(vocabulary(present_terms(quotes)))
     texts = small_frame(spark, zip(set(queries)), "query_text string").withColumn("quote", F.col("query_text"))
     weight = tfidf(reviews) / F.sqrt(F.sum(tfidf(reviews) ** 2).over(Window.partitionBy("query_text")))
     asked = term_cells(texts).join(known_terms, "term").select("query_text", "term", weight.alias("asked"))
-    matches = tfidf_matrix(cells, known_terms, reviews).join(as_lookup(asked), "term")
+    wanted = F.arrays_overlap(terms("quote"), terms(F.lit(" ".join(queries))))
+    relevant = term_cells(quotes.select("review_id", F.when(wanted, F.col("quote")).alias("quote")))
+    matches = tfidf_matrix(relevant, known_terms, reviews).join(as_lookup(asked), "term")
     cosine = F.round(F.sum(F.col("unit_weight") * F.col("asked")), 9)
     scored = matches.groupBy("review_id", "query_text").agg(cosine.alias("cosine"))
     best = top_k(scored, hits, [F.desc("cosine"), "review_id"], by=["query_text"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.hashing import held_out_25, held_out_30
 from tallyworks.functions.numeric import constant, log_sigmoid, sum_or_zero
-from tallyworks.functions.text import phrases, terms
+from tallyworks.functions.text import phrase_starts, terms
 from tallyworks.models.naive_bayes import class_amounts, length_correction, prior_log_odds
 from tallyworks.operators.frames import small_frame
 from tallyworks.operators.joins import broadcast_if_small
@@ -120,27 +120,39 @@ def review_ngram_sweep(spark: SparkSession, data_dir: str, longest: int = 6) ->
     """Accuracy with phrases of up to 1, 2, ... terms as features; a quarter of the reviews is held out."""
     lengths = range(1, longest + 1)
     is_test = held_out_25("review_id")
-    prior = prior_log_odds(*class_sizes(load_reviews(spark, data_dir).where(~is_test)))
+    reviews = load_reviews(spark, data_dir, spread=True)
+    tokenised = materialize(reviews.select("review_id", "is_fresh", terms("quote").alias("terms")))
+    prior = prior_log_odds(*class_sizes(tokenised.where(~is_test)))
+    # A phrase is identified by 96 bits of hash, enough to keep even a trillion phrases apart.
+    phrase, identity = F.slice("terms", "start", "n"), ["phrase", "check"]
     occurrences = (
-        load_reviews(spark, data_dir, spread=True)
-        .select("review_id", "is_fresh", terms("quote").alias("terms"), F.lit(1).alias("once"))
-        .withColumn("n", F.explode(F.lit(list(lengths))))
-        .withColumn("phrase", F.explode_outer(phrases("terms", F.col("n"))))
+        tokenised.withColumn("n", F.explode(F.lit(list(lengths))))
+        .withColumn("start", F.explode_outer(phrase_starts("terms", F.col("n"))))
+        .withColumns({"phrase": F.xxhash64(phrase), "check": F.hash(phrase), "once": F.lit(1)})
     )
-    grouped = occurrences.where(F.col("phrase").isNotNull()).groupBy("n", "phrase")
-    counts = materialize(grouped.agg(*class_amounts("is_fresh", "once", ~is_test)))
-    totals = counts.groupBy("n").agg(F.count("*"), F.sum("in_true"), F.sum("in_false")).collect()
+    is_phrase = F.col("start").isNotNull()
+    grouped = occurrences.where(is_phrase).groupBy("n", *identity)
+    counted = grouped.agg(F.count("*").alias("seen"), *class_amounts("is_fresh", "once", ~is_test))
+    # Most long phrases occur once. Their own review implies their counts, so only their totals are stored.
+    counts = materialize(
+        counted.groupBy("n", *(F.when(F.col("seen") > 1, F.col(part)).alias(part) for part in identity)).agg(
+            F.count("*").alias("phrases"), F.sum("in_true").alias("in_true"), F.sum("in_false").alias("in_false")
+        )
+    )
+    totals = counts.groupBy("n").agg(F.sum("phrases"), F.sum("in_true"), F.sum("in_false")).collect()
 
-    evidence = F.coalesce(F.log((F.col("in_true") + 1) / (F.col("in_false") + 1)), F.lit(0.0))
+    if_unique = F.when(is_test, 1.0).when(F.col("is_fresh"), 2.0).otherwise(0.5)
+    evidence = F.when(is_phrase, F.log(F.coalesce((F.col("in_true") + 1) / (F.col("in_false") + 1), if_unique)))
     vocabularies, verdicts = [], []
     for max_n in lengths:
         size, in_true, in_false = (sum(row[field] for row in totals if row.n <= max_n) for field in (1, 2, 3))
-        used = F.col("phrase").isNotNull() & (F.col("n") <= max_n)
-        log_odds = sum_or_zero(F.when(used, evidence + length_correction(in_true, in_false, size)))
+        corrected = F.col("evidence") + length_correction(in_true, in_false, size)
+        log_odds = F.lit(prior).cast("double") + sum_or_zero(F.when(F.col("n") <= max_n, corrected))
         vocabularies.append(size)
-        verdicts.append((F.lit(prior).cast("double") + log_odds > TIE_MARGIN) == F.col("is_fresh"))
+        verdicts.append((log_odds > TIE_MARGIN) == F.col("is_fresh"))
     judged = (
-        occurrences.join(broadcast_if_small(counts), ["n", "phrase"], "left")
+        occurrences.join(broadcast_if_small(counts).drop("n"), identity, "left")
+        .withColumn("evidence", evidence)
         .groupBy("review_id", "is_fresh")
         .agg(F.array(*verdicts).alias("right"))
     )

@@ -8,11 +8,11 @@ from tallyworks.models.density import dbscan_sets
 from tallyworks.models.kmeans import cluster_numbers, fit_kmeans, ward_levels
 from tallyworks.models.projections import PrincipalComponents, spectral_embedding
 from tallyworks.models.silhouette import mean_silhouettes
-from tallyworks.operators.frames import partition_by_key, small_frame
+from tallyworks.operators.frames import small_frame
 from tallyworks.operators.joins import as_lookup
 from tallyworks.operators.summaries import frequencies
 from tallyworks.plans import command
-from tallyworks.plans.segments.customers import OfferMatrix, baskets, load_responses
+from tallyworks.plans.segments.customers import OfferMatrix, load_responses
 from tallyworks.plans.segments.evaluation import profile_segments
 from tallyworks.storage import Outputs, materialize
 
@@ -133,7 +133,9 @@ def segments_density(spark: SparkSession, data_dir: str, max_difference: int = 4
 
     A cluster is named after its first core customer; noise has no cluster.
     """
-    customers = materialize(baskets(load_responses(spark, data_dir)))
-    patterns = customers.groupBy("items").agg(F.min("customer_name").alias("point"), F.count("*").alias("weight"))
-    roles = dbscan_sets(materialize(partition_by_key(patterns, "point")), max_difference, min_customers)
-    return customers.join(as_lookup(roles), "items").select("customer_name", "role", "cluster_name")
+    matrix = OfferMatrix.of(load_responses(spark, data_dir))
+    patterns = matrix.baskets.groupBy("items").agg(F.min("customer_name").alias("point"), F.count("*").alias("weight"))
+    points = patterns.withColumns({"basket": F.col("items"), "items": matrix.places()})
+    roles = dbscan_sets(points, len(matrix.offers), max_difference, min_customers)
+    by_basket = as_lookup(roles.selectExpr("basket as items", "role", "cluster_name"))
+    return matrix.baskets.join(by_basket, "items").drop("items")

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import constant
-from tallyworks.operators.frames import collect_bounded, partition_by_key
+from tallyworks.operators.frames import collect_bounded
 from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.operators.ordering import most_frequent
 from tallyworks.parallel import run_together
 from tallyworks.sources.files import read_csv
 from tallyworks.sources.tables import load_table
-from tallyworks.storage import materialize
+from tallyworks.storage import materialize, spread_out
 
 OFFER_SCHEMA = (
     "offer_id bigint, campaign string, varietal string, min_qty int, discount int, origin string, past_peak boolean"
@@ -72,11 +72,16 @@ class OfferMatrix:
         offers = constant(self.offers, "array<bigint>")
         return F.transform(offers, lambda offer: F.array_contains("items", offer).cast("double")).alias("vector")
 
+    def places(self) -> Column:
+        """``items`` as positions in `offers`."""
+        offers = constant(self.offers, "array<bigint>")
+        return F.transform("items", lambda offer: (F.array_position(offers, offer) - 1).cast("int"))
+
     def customers(self) -> DataFrame:
         """Each customer's number of ``offers`` and ``vector``."""
-        return self.baskets.select("customer_name", F.size("items").alias("offers"), self.vector())
+        return spread_out(self.baskets).select("customer_name", F.size("items").alias("offers"), self.vector())
 
     def points(self) -> DataFrame:
         """Each different ``vector`` with its customers as ``weight``, so a popular basket is a single row."""
         patterns = self.baskets.groupBy("items").agg(F.count("*").alias("weight"))
-        return materialize(partition_by_key(patterns, "items").select(self.vector(), "weight"))
+        return spread_out(materialize(patterns)).select(self.vector(), "weight")

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.models.silhouette import cluster_silhouettes
-from tallyworks.operators.frames import melt, partition_by_key
+from tallyworks.operators.frames import melt
 from tallyworks.operators.joins import as_lookup
 from tallyworks.operators.metrics import labelling_agreement
 from tallyworks.plans import command
 from tallyworks.plans.segments.customers import MISSING, OfferMatrix, favourite, load_responses
-from tallyworks.storage import materialize
+from tallyworks.storage import materialize, spread_out
 
 OFFER_ATTRIBUTES = ("campaign", "varietal", "origin", "min_qty", "past_peak")
 
@@ -45,8 +45,8 @@ def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = load_responses(spark, data_dir)
     matrix = OfferMatrix.of(responses)
     labelled = matrix.baskets.join(favourite(responses, "varietal", "cluster"), "customer_name")
-    patterns = partition_by_key(labelled.groupBy("cluster", "items").agg(F.count("*").alias("weight")), "items")
-    points = materialize(patterns.select(F.lit(0).alias("labelling"), "cluster", "weight", matrix.vector()))
+    patterns = materialize(labelled.groupBy("cluster", "items").agg(F.count("*").alias("weight")))
+    points = spread_out(patterns).select(F.lit(0).alias("labelling"), "cluster", "weight", matrix.vector())
     scores = cluster_silhouettes(points, len(matrix.offers))
     return scores.selectExpr("cluster as segment", "size as customers", "silhouette")
 

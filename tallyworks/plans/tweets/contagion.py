@@ -29,10 +29,11 @@ def sentiment_tallies(code: Column) -> list[Column]:
     ]
 
 
-def contagion_levels(scored: DataFrame, scorer: str = "lexicon") -> dict[str, DataFrame]:
+def contagion_levels(scored: DataFrame, scorer: str = "lexicon", one_sided_days: bool = False) -> dict[str, DataFrame]:
     """The dashboard's levels per profile and day: ``authors``, ``friends``, ``own`` and ``joined``.
 
     Friends' and own tweets are summed side by side in one aggregation, so ``joined`` needs no join.
+    It holds the days that have both kinds, unless `one_sided_days` asks for all.
     ``sent_avg`` gives every friend the same weight; ``weighted_avg`` gives it to every tweet.
     """
     code = F.col(SCORERS[scorer])
@@ -56,26 +57,30 @@ def contagion_levels(scored: DataFrame, scorer: str = "lexicon") -> dict[str, Da
     )
     of_friends = ["total", "friends", "negative", "neutral", "positive", "sent_avg", "weighted_avg"]
     of_profile = [f"p_{name}" for name in (*_COUNTS, "sent_avg")]
+    compared = days if one_sided_days else days.where("total > 0 and p_total > 0")
     return {
         "authors": authors,
         "friends": days.where("total > 0").select("profilename", "day", *of_friends),
         "own": days.where("p_total > 0").select("profilename", "day", *of_profile),
-        "joined": days.where("total > 0 and p_total > 0").select("profilename", "day", *of_friends, *of_profile),
+        "joined": compared.select("profilename", "day", *of_friends, *of_profile),
     }
 
 
-def publish_dashboard(scored: DataFrame, scorer: str = "lexicon") -> DataFrame:
+def publish_dashboard(scored: DataFrame, scorer: str = "lexicon", one_sided_days: bool = False) -> DataFrame:
     """Register the levels as the views ``contagion_<level>`` and return the joined one."""
-    levels = contagion_levels(scored, scorer)
+    levels = contagion_levels(scored, scorer, one_sided_days)
     for name, level in levels.items():
         level.createOrReplaceTempView(f"contagion_{name}")
     return levels["joined"]
 
 
 @command
-def contagion_dashboard(spark: SparkSession, scored_table: str, scorer: str = "lexicon") -> DataFrame:
+def contagion_dashboard(
+    spark: SparkSession, scored_table: str, scorer: str = "lexicon", one_sided_days: bool = False
+) -> DataFrame:
     """Report on an existing scored table, by the codes of the 'lexicon' or of the 'model'."""
-    return publish_dashboard(spark.read.parquet(scored_table), scorer).orderBy(F.desc("day"), "profilename")
+    days = publish_dashboard(spark.read.parquet(scored_table), scorer, one_sided_days)
+    return days.orderBy(F.desc("day"), "profilename")
 
 
 @command

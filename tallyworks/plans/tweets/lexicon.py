@@ -45,31 +45,36 @@ class Lexicon:
         return WordDictionary(self.table.where(is_finite("polarity")).select("word", "polarity"))
 
     @cached_property
-    def lemmas(self) -> WordDictionary:
-        return WordDictionary(self.table.where(F.col("lemma").isNotNull()).select("word", "lemma"))
+    def replacements(self) -> WordDictionary:
+        """What stands for a word in clean text: nothing for a stop word, else its lemma."""
+        changed = self.table.where(F.col("is_stop") | F.col("lemma").isNotNull())
+        return WordDictionary(changed.selectExpr("word", "if(is_stop, array(), array(lemma))"))
 
     @cached_property
     def numbers(self) -> WordDictionary:
         return WordDictionary(self.table.select("word", "idx"))
 
-    @cached_property
-    def vectors(self) -> WordVectors:
+    @property
+    def content_vectors(self) -> DataFrame:
         """The complete, finite vectors of the words that are not stop words."""
         usable = ~F.col("is_stop") & (F.size("vector") == VECTOR_WIDTH) & F.forall("vector", is_finite)
-        return WordVectors(self.table.where(usable).select("word", "vector"), VECTOR_WIDTH)
+        return self.table.where(usable).select("word", "vector")
+
+    @cached_property
+    def vectors(self) -> WordVectors:
+        return WordVectors(self.content_vectors, VECTOR_WIDTH)
 
     def without_stop_words(self, df: DataFrame, words: str) -> DataFrame:
         """Remove the stop words from the array column `words`."""
         marked = self.stop_words.with_values(df, words, "_stops")
-        kept = F.filter(words, lambda _, place: F.col("_stops")[place].isNull())
-        return marked.withColumn(words, kept).drop("_stops")
+        kept = F.zip_with(words, "_stops", lambda word, listed: F.when(listed.isNull(), word))
+        return marked.withColumn(words, F.array_compact(kept)).drop("_stops")
 
     def with_clean_words(self, df: DataFrame, text: str, out: str) -> DataFrame:
         """Add the words of `text` without link lines, digits and stop words, each in its base form."""
-        content = self.without_stop_words(df.withColumn(out, scrubbed_words(text)), out)
-        with_lemmas = self.lemmas.with_values(content, out, "_lemmas")
-        base_forms = F.zip_with("_lemmas", out, lambda lemma, word: F.coalesce(lemma, word))
-        return with_lemmas.withColumn(out, base_forms).drop("_lemmas")
+        found = self.replacements.with_values(df.withColumn(out, scrubbed_words(text)), out, "_instead")
+        replaced = F.zip_with("_instead", out, lambda instead, word: F.coalesce(instead, F.array(word)))
+        return found.withColumn(out, F.flatten(replaced)).drop("_instead")
 
     def with_sentiment_code(self, df: DataFrame, text: str, out: str = "code") -> DataFrame:
         """Add the sentiment that the mean polarity of the listed words implies; null for null text."""

@@ -12,7 +12,7 @@ from tallyworks.operators.frames import small_frame
 from tallyworks.operators.joins import as_lookup
 from tallyworks.plans import command
 from tallyworks.sources.keyed_table import KeyedTable
-from tallyworks.sources.tables import load_table, table_path
+from tallyworks.sources.tables import table_path
 from tallyworks.sources.topics import publish
 from tallyworks.storage import Outputs
 

@@ -1,15 +1,18 @@
 """The trained sentiment model, and the scored table that holds its verdict beside the lexicon's."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from collections.abc import Sequence
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.calendar import parse_seconds
 from tallyworks.functions.hashing import held_out_30, uniform_below
-from tallyworks.functions.numeric import argmax
+from tallyworks.functions.numeric import argmax, constant, dot_product, softmax
 from tallyworks.functions.text import letter_words
-from tallyworks.operators.frames import cached, small_frame
+from tallyworks.models.discriminant import fit_discriminant
+from tallyworks.operators.embeddings import WordVectors
+from tallyworks.operators.frames import collect_bounded, small_frame
 from tallyworks.operators.summaries import frequencies
 from tallyworks.parallel import run_together
 from tallyworks.plans import command
@@ -20,49 +23,55 @@ from tallyworks.sources.tables import load_table
 from tallyworks.storage import Outputs, materialize
 
 SEED = 42
+CLASSES = {NEGATIVE: "negative", NEUTRAL: "neutral", POSITIVE: "positive"}
+
+_MODEL_SCHEMA = "label int, intercept double, weights array<double>"
 
 
-def _with_features(df: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
-    words = df.withColumn("_words", letter_words(F.translate(text, "0123456789", "")))
-    content = lexicon.without_stop_words(words, "_words")
-    leading = content.withColumn("_words", F.slice("_words", 1, SEQUENCE_LENGTH))
-    embedded = lexicon.vectors.with_mean(leading, "_words")
-    return embedded.select(*df.columns, array_to_vector("vector").alias("features"))
+def _with_leading_words(df: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
+    words = df.withColumn("_words", letter_words(F.regexp_replace(text, "[0-9]+", "")))
+    return lexicon.without_stop_words(words, "_words").withColumn("_words", F.slice("_words", 1, SEQUENCE_LENGTH))
 
 
 class SentimentModel:
-    """Softmax regression on the mean lexicon vector of a text's first ten content words."""
+    """A linear softmax classifier on the mean lexicon vector of a text's first ten content words."""
 
-    def __init__(self, classifier: LogisticRegressionModel, lexicon: Lexicon):
-        self._classifier, self._lexicon = classifier, lexicon
+    def __init__(self, intercepts: Sequence[float], weights: Sequence[Sequence[float]], lexicon: Lexicon):
+        self._intercepts, self._weights, self._lexicon = intercepts, weights, lexicon
 
     @classmethod
     def fit(cls, examples: DataFrame, lexicon: Lexicon) -> "SentimentModel":
         """Learn from ``full_text`` and ``label``."""
-        # A prior of one wordless text per class keeps all three probabilities defined on any data.
-        wordless = [(label, [0.0] * VECTOR_WIDTH) for label in (NEGATIVE, NEUTRAL, POSITIVE)]
-        prior = small_frame(examples.sparkSession, wordless, "label int, vector array<double>").coalesce(1)
-        observed = _with_features(examples, "full_text", lexicon).select("label", "features")
-        with cached(observed.union(prior.select("label", array_to_vector("vector")))) as training:
-            classifier = LogisticRegression(family="multinomial", regParam=0.01, tol=1e-4).fit(training)
-        return cls(classifier, lexicon)
+        words = _with_leading_words(examples, "full_text", lexicon).select("label", "_words")
+        intercepts, weights = fit_discriminant(lexicon.vectors.with_mean(words, "_words"), len(CLASSES), VECTOR_WIDTH)
+        return cls(intercepts.tolist(), weights.tolist(), lexicon)
 
     @classmethod
     def load(cls, path: str, lexicon: Lexicon) -> "SentimentModel":
-        return cls(LogisticRegressionModel.load(path), lexicon)
+        stored = lexicon.table.sparkSession.read.schema(_MODEL_SCHEMA).parquet(path)
+        _, intercepts, weights = zip(*sorted(collect_bounded(stored, len(CLASSES), "classes")), strict=True)
+        return cls(intercepts, weights, lexicon)
 
     def save(self, path: str) -> None:
-        self._classifier.save(path)
+        rows = zip(CLASSES, self._intercepts, self._weights, strict=True)
+        small_frame(self._lexicon.table.sparkSession, rows, _MODEL_SCHEMA).coalesce(1).write.parquet(path)
+
+    @cached_property
+    def _word_scores(self) -> WordVectors:
+        """Each word's pull towards each class. The model is linear, so a text's is the mean of its words'."""
+        pulls = [dot_product(F.col("vector"), constant(weights, "array<double>")) for weights in self._weights]
+        return WordVectors(self._lexicon.content_vectors.select("word", F.array(*pulls)), len(CLASSES))
 
     @property
     def row_wise(self) -> bool:
         """Whether predicting needs no join, so that it can be applied directly to a stream."""
-        return self._lexicon.stop_words.inline and self._lexicon.vectors.inline
+        return self._lexicon.stop_words.inline and self._word_scores.inline
 
     def predict(self, df: DataFrame, text: str) -> DataFrame:
         """Add the three ``probabilities`` and the likeliest label as ``prediction``."""
-        scored = self._classifier.transform(_with_features(df, text, self._lexicon))
-        probabilities = scored.select(*df.columns, vector_to_array("probability").alias("probabilities"))
+        pulled = self._word_scores.with_mean(_with_leading_words(df, text, self._lexicon), "_words")
+        scores = [F.col("vector")[label] + intercept for label, intercept in enumerate(self._intercepts)]
+        probabilities = pulled.select(*df.columns, softmax(scores).alias("probabilities"))
         return probabilities.withColumn("prediction", argmax("probabilities"))
 
 
@@ -130,7 +139,5 @@ def tweet_sentiment_training(
     predicted = out.save("predictions", reloaded.predict(examples, "full_text").drop("full_text"))
     right = (F.col("prediction") == F.col("label")).cast("int")
     out.save("accuracy", predicted.groupBy("split").agg(F.avg(right).alias("accuracy")))
-    names = {NEGATIVE: "p_negative", NEUTRAL: "p_neutral", POSITIVE: "p_positive"}
-    return predicted.where("split = 'test'").select(
-        "id", "label", "prediction", *(F.col("probabilities")[code].alias(name) for code, name in names.items())
-    )
+    chances = [F.col("probabilities")[label].alias(f"p_{name}") for label, name in CLASSES.items()]
+    return predicted.where("split = 'test'").select("id", "label", "prediction", *chances)

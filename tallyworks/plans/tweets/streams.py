@@ -49,9 +49,10 @@ def read_raw(spark: SparkSession, folder: str, streaming: bool = False) -> DataF
     return ingested.where("status = 'accepted'").select("message_id", *MESSAGE_FIELDS)
 
 
-def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The rejected messages below the output folder of `ingest_tweets`, with payload and reason."""
-    ingested = _open(spark, folder, _INGESTED_SCHEMA, streaming=False)
+@command
+def quarantined_messages(spark: SparkSession, raw: str) -> DataFrame:
+    """List the messages that ingest_tweets rejected, with payload and reason, from its output folder."""
+    ingested = _open(spark, raw, _INGESTED_SCHEMA, streaming=False)
     return ingested.where("status = 'quarantined'").select("message_id", "payload", "reason")
 
 

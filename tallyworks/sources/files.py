@@ -24,11 +24,11 @@ def read_column_names(spark: SparkSession, path: str) -> list[str]:
     return [name.strip().lower() for line in lines for name in line.value.strip().split("\t")]
 
 
-def named_schema(names: Sequence[str], types: Sequence[str]) -> str:
+def named_types(names: Sequence[str], types: Sequence[str]) -> dict[str, str]:
     """Pair names from a header file with declared field types, which must agree in number."""
     if len(names) != len(types):
         raise ValueError(f"The header file names {len(names)} columns, but records have {len(types)} fields.")
-    return ", ".join(f"`{name}` {kind}" for name, kind in zip(names, types, strict=True))
+    return dict(zip(names, types, strict=True))
 
 
 def read_json_documents(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -2,10 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.storage import stored_bytes
-
-# A scan below this size per core may come in fewer pieces than there are cores.
-_BYTES_PER_TASK = 64 << 20
+from tallyworks.storage import leaves_cores_idle, spread_out
 
 # Bounds one micro-batch, so that catching up on a backlog commits its progress in steps.
 MAX_BYTES_PER_BATCH = 64 << 30
@@ -15,23 +12,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def _spread(df: DataFrame, stored: DataFrame, path: str) -> DataFrame:
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if len(stored.inputFiles()) >= cores or stored_bytes(spark, path) >= cores * _BYTES_PER_TASK:
-        return df
-    return df.repartition(cores)
-
-
 def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table.
-
-    Ask for `spread` ahead of costly work per row: a table stored in too few pieces to occupy every
-    core is then dealt out to all of them. A large table is never shuffled for this.
-    """
-    path = table_path(data_dir, name)
-    table = spark.read.parquet(path)
-    return _spread(table, table, path) if spread else table
+    """Read a table. Ask for `spread` ahead of costly work per row; see `tallyworks.storage.spread_out`."""
+    table = spark.read.parquet(table_path(data_dir, name))
+    return spread_out(table) if spread else table
 
 
 def stream_parquet(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
@@ -41,7 +25,7 @@ def stream_parquet(spark: SparkSession, path: str, spread: bool = False) -> Data
     folder, slash, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(stored.schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     stream = reader.parquet(f"{folder}{slash}{{{name}}}")
-    return _spread(stream, stored, path) if spread else stream
+    return stream.repartition(spark.sparkContext.defaultParallelism) if spread and leaves_cores_idle(stored) else stream
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:

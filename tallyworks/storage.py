@@ -10,6 +10,8 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 from functools import cache, partial
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,9 @@ from tallyworks.parallel import run_together
 
 log = logging.getLogger(__name__)
 
+# A scan below this size per core may come in fewer pieces than there are cores.
+_BYTES_PER_TASK = 64 << 20
+
 
 def _file_system(spark: SparkSession, location: str):
     context = spark.sparkContext
@@ -90,6 +95,27 @@ def materialize(df: DataFrame) -> DataFrame:
     return write_table(df, scratch_path(df.sparkSession))
 
 
+def fits_in(stored: DataFrame, limit: int) -> bool:
+    """Whether a table is read from files that take up at most `limit` bytes."""
+    files = stored.inputFiles()
+    running_sizes = accumulate(stored_bytes(stored.sparkSession, unquote(file)) for file in files)
+    return bool(files) and all(size <= limit for size in running_sizes)
+
+
+def leaves_cores_idle(stored: DataFrame) -> bool:
+    """Whether a table is stored in too few pieces to occupy every core. A large one never is."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return len(stored.inputFiles()) < cores and fits_in(stored, cores * _BYTES_PER_TASK)
+
+
+def spread_out(stored: DataFrame) -> DataFrame:
+    """Deal a Parquet table out to all cores, ahead of costly work per row, if it would leave some idle."""
+    if not leaves_cores_idle(stored):
+        return stored
+    # Unlike dealing in turn, dealing by a row's place in its file needs no sort to be repeatable.
+    return stored.repartition(stored.sparkSession.sparkContext.defaultParallelism, "_metadata.row_index")
+
+
 class Outputs:
     """The folder that receives one job's tables and reports, each in a subfolder of its name."""
 
