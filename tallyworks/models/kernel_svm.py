@@ -8,12 +8,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC, LinearSVCModel
+from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.models.classifiers import Classifier
 from tallyworks.operators.batches import from_matrix, to_matrix
 from tallyworks.operators.frames import cached
 
@@ -32,20 +33,21 @@ def _waves(vector: str, frequencies: np.ndarray) -> Column:
 class RadialSvm:
     vector: str
     frequencies: np.ndarray
-    machine: LinearSVCModel
+    machine: Classifier
 
     @classmethod
     def fit(cls, training: DataFrame, vector: str, waves: int = 96, seed: int = 42) -> "RadialSvm":
         """Learn ``target`` from the standardised `vector`; the kernel's gamma is one over its length."""
-        spread = training.select(Summarizer.std(F.col(vector))).first()[0].toArray()
+        # With a grouping, an empty table gives no row instead of an error.
+        found = training.groupBy(F.lit(True)).agg(Summarizer.std(F.col(vector))).first()
+        spread = found[1].toArray() if found else np.zeros(1)
         scale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
         gamma = 1 / max(np.count_nonzero(spread), 1)
         frequencies = np.random.default_rng(seed).normal(0, np.sqrt(2 * gamma), (len(spread), waves)) * scale[:, None]
         with cached(training.select("target", _waves(vector, frequencies).alias("waves"))) as mapped:
-            machine = LinearSVC(featuresCol="waves", labelCol="target", regParam=0.1, maxIter=30, tol=1e-4)
-            return cls(vector, frequencies, machine.fit(mapped))
+            machine = LinearSVC(featuresCol="waves", regParam=0.1, maxIter=30, tol=1e-4)
+            return cls(vector, frequencies, Classifier.fit(machine, mapped))
 
-    def with_score(self, df: DataFrame) -> DataFrame:
+    def with_margin(self, df: DataFrame) -> DataFrame:
         """Add ``score``, the signed margin, which is positive for the true class."""
-        scored = self.machine.transform(df.withColumn("waves", _waves(self.vector, self.frequencies)))
-        return scored.select(*df.columns, vector_to_array("rawPrediction")[1].alias("score"))
+        return self.machine.with_margin(df.withColumn("waves", _waves(self.vector, self.frequencies))).drop("waves")

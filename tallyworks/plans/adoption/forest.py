@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.models.classifiers import SEED, ranked_features
 from tallyworks.models.encoding import FeatureSpace
-from tallyworks.models.forest import SEED, ranked_features
 from tallyworks.models.forest_folds import forest_folds
 from tallyworks.operators.metrics import binary_metrics
 from tallyworks.plans import command

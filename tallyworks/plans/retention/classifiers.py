@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.hashing import held_out_25
+from tallyworks.models.classifiers import SEED, fit_forest, ranked_features
 from tallyworks.models.encoding import FeatureSpace, binary_label
-from tallyworks.models.forest import SEED, fit_forest, ranked_features, with_score
 from tallyworks.models.forest_folds import forest_folds
 from tallyworks.models.kernel_svm import RadialSvm
 from tallyworks.operators.frames import small_frame, stack_tagged
@@ -50,14 +50,14 @@ def retention_models(spark: SparkSession, data_dir: str, output: str | None = No
         return scored.select("rider_id", "active", "score", (F.col("score") > above).alias("prediction"))
 
     results = {
-        "random_forest": verdicts(with_score(forest, test), 0.5),
-        "support_vector": verdicts(machine.with_score(space.with_indicator_vector(test)), 0.0),
+        "random_forest": verdicts(forest.with_probability(test), 0.5),
+        "support_vector": verdicts(machine.with_margin(space.with_indicator_vector(test)), 0.0),
     }
     scores = out.save("scores", stack_tagged(results, "model"))
     points = out.save("roc_points", roc_points(scores, "active", "score", ["model"]))
     out.save_all(
         roc_area=roc_area(points, ["model"]),
-        top_features=ranked_features(spark, space.names, forest.featureImportances, first=5),
+        top_features=ranked_features(spark, space.names, forest.importances(len(space.names)), first=5),
     )
     return scores
 
@@ -98,4 +98,5 @@ def retention_forest_search(
 def retention_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the riders' traits by their share of a random forest's impurity reduction."""
     space, fitting, _ = _encoded_riders(spark, data_dir)
-    return ranked_features(spark, space.names, fit_forest(fitting, TREES, max_depth=5).featureImportances)
+    forest = fit_forest(fitting, TREES, max_depth=5)
+    return ranked_features(spark, space.names, forest.importances(len(space.names)))

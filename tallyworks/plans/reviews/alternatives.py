@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tallyworks.functions.hashing import held_out_25
 from tallyworks.functions.numeric import argmax, constant, sigmoid
 from tallyworks.functions.text import terms
+from tallyworks.models.classifiers import SEED, Classifier, fit_forest
 from tallyworks.models.encoding import binary_label
-from tallyworks.models.forest import SEED, fit_forest, with_score
 from tallyworks.models.naive_bayes import TermBayes, class_amounts
 from tallyworks.operators.frames import cached, small_frame, stack_tagged
 from tallyworks.operators.metrics import binary_metrics
@@ -59,7 +59,7 @@ def _forest_scores(reviews: DataFrame, cells: DataFrame, sizes: tuple[int, int])
     selected = most_associated_terms(cells.where(_is_training()), *sizes, FOREST_TERMS).collect()
     counter = CountVectorizerModel.from_vocabulary(sorted(row.term for row in selected) or [""], "terms", "features")
     counted = materialize(counter.transform(_tokenised(reviews)).drop("terms"))
-    return with_score(fit_forest(counted.where(_is_training()), trees=10, max_depth=12), counted)
+    return fit_forest(counted.where(_is_training()), trees=10, max_depth=12).with_probability(counted)
 
 
 def _tfidf_bayes_scores(reviews: DataFrame, cells: DataFrame, sizes: tuple[int, int], lexicon: Lexicon) -> DataFrame:
@@ -76,8 +76,8 @@ def _tfidf_bayes_scores(reviews: DataFrame, cells: DataFrame, sizes: tuple[int,
 def _predict_from(described: DataFrame, features: str, out: Outputs) -> DataFrame:
     """Fit a logistic regression on the vector `features`, score all reviews and write the metrics per split."""
     stored = materialize(described.select("review_id", "is_fresh", "target", features))
-    regression = LogisticRegression(featuresCol=features, labelCol="target", regParam=0.001, tol=1e-4)
-    verdicts = _with_verdict(with_score(regression.fit(stored.where(_is_training())), stored))
+    regression = LogisticRegression(featuresCol=features, regParam=0.001, tol=1e-4)
+    verdicts = _with_verdict(Classifier.fit(regression, stored.where(_is_training())).with_probability(stored))
     out.save("metrics", binary_metrics(verdicts, "is_fresh", "prediction", ["split"]))
     as_array = vector_to_array(features).alias(features)
     return verdicts.select("review_id", "split", "is_fresh", "score", "prediction", as_array)
