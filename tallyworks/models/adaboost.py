@@ -5,6 +5,7 @@ from the stumps so far and is recomputed in that scan, so the cached table never
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -77,10 +78,13 @@ def fit_stumps(training: DataFrame, label: str, space: FeatureSpace, count: int
 
 def summed_votes(stumps: Sequence[Stump]) -> Column:
     """The votes for true minus those for false, an estimate of the log odds."""
-    total = F.lit(0.0)
+    # Stumps often repeat a question, so each different one is asked once.
+    base, on_match = 0.0, defaultdict(float)
     for stump in stumps:
-        value = F.col(stump.attribute)
-        matches = value <= stump.threshold if stump.category is None else value.cast("string") == stump.category
-        on_match, otherwise = (stump.vote if says else -stump.vote for says in (stump.if_match, stump.if_not))
-        total += F.when(matches, on_match).otherwise(otherwise)
+        base += stump.vote if stump.if_not else -stump.vote
+        on_match[stump.attribute, stump.category, stump.threshold] += 2 * stump.vote * (stump.if_match - stump.if_not)
+    total = F.lit(base)
+    for (attribute, category, threshold), change in on_match.items():
+        matches = F.col(attribute) <= threshold if category is None else F.col(attribute).cast("string") == category
+        total += F.when(matches, change).otherwise(0.0)
     return total

@@ -27,6 +27,7 @@ from tallyworks.models.trees import (
     level_of,
     new_trees,
     outputs,
+    pick,
     random_features,
     route,
 )
@@ -59,19 +60,20 @@ def _class_counts(
     batch = batch.filter(to_vector(batch["fold"]) != held_out)
     if not len(batch):
         return counts
-    bins, key = to_matrix(batch["bins"]), to_vector(batch["draw_key"]).view(np.uint64)
-    cells = bins + to_vector(batch["label"])[:, None] * np.int16(codes)
+    bins, key = to_matrix(batch["bins"]).astype(np.uint8), to_vector(batch["draw_key"]).view(np.uint64)
+    cells = bins + to_vector(batch["label"])[:, None] * np.uint8(codes)
     step = VISITS_PER_STEP // len(batch) + 1
+    every_tree, every_row = np.indices((step, len(batch)))
     for first in range(0, len(salts), step):
         some = slice(first, first + step)
-        draws = _DRAWS.take((salts[some, None] * key >> 64 - _DRAW_BITS).view(np.int64))
-        tree, row = np.nonzero(draws > 0)
-        weight, start = draws[tree, row], row * bins.shape[1]
+        draws = pick(_DRAWS, (salts[some, None] * key >> 64 - _DRAW_BITS).view(np.int64))
+        drawn = np.flatnonzero(draws > 0)
+        weight, tree, start = pick(draws, drawn), pick(every_tree, drawn), pick(every_row, drawn) * bins.shape[1]
         for forest, features, first_slot in zip(forests, tried, slots, strict=False):
             node = route(forest[some], level, bins, tree, start)
             first_cell = node * (2 * codes)
             for slot in range(features.shape[2]):
-                cell = first_cell + cells.take(start + features[some, :, slot].take(node))
+                cell = first_cell + pick(cells, start + pick(features[some, :, slot], node))
                 target = counts[some, :, first_slot + slot]
                 target[...] = np.bincount(cell, weight, target.size).reshape(target.shape)
     return counts

@@ -5,15 +5,18 @@ closing ``- 1`` or ``+ 0`` drops the intercept. A sum inside one term goes in pa
 """
 
 import re
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numeric import indicator, is_finite
-from tallyworks.models.linear import Moments
+from tallyworks.functions.numeric import indicator, is_finite, varies
+from tallyworks.models.linear import LinearFit, Moments
 from tallyworks.operators.frames import collect_bounded, small_frame
+from tallyworks.operators.joins import broadcast_if_small
+from tallyworks.storage import materialize
 
 _SCHEMA = "term string, n bigint, coefficient double"
 _MAX_INDICATORS = 200
@@ -33,6 +36,22 @@ def _split_terms(text: str) -> list[str]:
     return [term.strip() for term in terms]
 
 
+def _indicators(df: DataFrame, factor: str) -> dict[str, Column]:
+    """One 0/1 column for each level of a categorical term but the lowest."""
+    levels = collect_bounded(df.selectExpr(factor).distinct(), _MAX_INDICATORS, f"levels of {factor}")
+    return {f"{_label(factor)}_{level}": indicator(F.expr(factor) == level) for (level,) in sorted(levels)[1:]}
+
+
+def _fit_within_levels(design: DataFrame, inputs: Sequence[str]) -> tuple[LinearFit | None, DataFrame]:
+    """Regress ``y`` on `inputs` after centring all within each ``level``; also return the levels' means."""
+    columns = [*inputs, "y"]
+    exact_means = (F.when(varies(name), F.avg(name)).otherwise(F.min(name)).alias(name) for name in columns)
+    means = materialize(design.groupBy("level").agg(*exact_means))
+    joined = design.join(broadcast_if_small(means), "level")
+    centred = joined.select(*((design[name] - means[name]).alias(name) for name in columns))
+    return Moments.of(centred, columns).fit("y", inputs), means
+
+
 def fit_formula(df: DataFrame, formula: str) -> DataFrame:
     """Return ``term``, ``n`` and ``coefficient``; no rows unless the fit is unique.
 
@@ -50,26 +69,27 @@ def fit_formula(df: DataFrame, formula: str) -> DataFrame:
     usable = [*map(is_finite, [F.expr(response), *numbers.values()]), *(F.expr(f).isNotNull() for f in factors)]
     df = df.where(reduce(and_, usable))
     for factor in factors[1:]:
-        levels = collect_bounded(df.selectExpr(factor).distinct(), _MAX_INDICATORS, f"levels of {factor}")
-        numbers |= {f"{_label(factor)}_{level}": indicator(F.expr(factor) == level) for (level,) in sorted(levels)[1:]}
+        numbers |= _indicators(df, factor)
 
     inputs = [f"x{index}" for index in range(len(numbers))]
     design = df.select(*numbers.values(), F.expr(response), F.expr(factors[0] if factors else "0"))
     design = design.toDF(*inputs, "y", "level")
-    moments = Moments.of(design, [*inputs, "y"], within="level" if factors else None)
-    fit = (moments.about_origin() if without_intercept and not factors else moments).fit("y", inputs)
+    if factors:
+        fit, means = _fit_within_levels(design, inputs)
+    else:
+        moments = Moments.of(design, [*inputs, "y"])
+        fit = (moments.about_origin() if without_intercept else moments).fit("y", inputs)
     if fit is None:
         return small_frame(df.sparkSession, [], _SCHEMA)
 
-    known = list(zip(numbers, fit.slopes.tolist(), strict=True))
+    known = [(term, fit.n, slope) for term, slope in zip(numbers, fit.slopes.tolist(), strict=True)]
     if not factors:
-        known += [] if without_intercept else [("intercept", fit.intercept)]
-        return small_frame(df.sparkSession, [(term, fit.n, value) for term, value in known], _SCHEMA)
-    effects = design.groupBy("level").agg(F.avg(F.col("y") - fit.prediction() + fit.intercept).alias("effect"))
+        known += [] if without_intercept else [("intercept", fit.n, fit.intercept)]
+        return small_frame(df.sparkSession, known, _SCHEMA)
+    effects = means.select("level", (F.col("y") - fit.prediction()).alias("effect"))
     if not without_intercept:
         lowest, base = effects.orderBy("level").first()
-        known.append(("intercept", base))
+        known.append(("intercept", fit.n, base))
         effects = effects.where(F.col("level") != lowest).withColumn("effect", F.col("effect") - base)
     level_name = F.concat(F.lit(f"{_label(factors[0])}_"), F.col("level").cast("string"))
-    fixed = small_frame(df.sparkSession, [(term, fit.n, value) for term, value in known], _SCHEMA)
-    return fixed.union(effects.select(level_name, F.lit(fit.n), "effect"))
+    return small_frame(df.sparkSession, known, _SCHEMA).union(effects.select(level_name, F.lit(fit.n), "effect"))

@@ -45,7 +45,7 @@ class RadialSvm:
         gamma = 1 / max(np.count_nonzero(spread), 1)
         frequencies = np.random.default_rng(seed).normal(0, np.sqrt(2 * gamma), (len(spread), waves)) * scale[:, None]
         with cached(training.select("target", _waves(vector, frequencies).alias("waves"))) as mapped:
-            machine = LinearSVC(featuresCol="waves", regParam=0.1, maxIter=30, tol=1e-4)
+            machine = LinearSVC(featuresCol="waves", regParam=0.1, maxIter=12)
             return cls(vector, frequencies, Classifier.fit(machine, mapped))
 
     def with_margin(self, df: DataFrame) -> DataFrame:

@@ -9,10 +9,12 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import varies
+from tallyworks.operators.batches import BatchSums, to_vector
 from tallyworks.operators.frames import small_frame
 
 # A share of variance below this is rounding noise: columns are dependent, or a fit is perfect.
@@ -60,6 +62,21 @@ class LinearFit:
         return sum((F.col(name) * slope for name, slope in terms), F.lit(self.intercept))
 
 
+def _batch_moments(batch: pa.RecordBatch) -> tuple[int, np.ndarray, np.ndarray]:
+    values = np.column_stack([to_vector(column) for column in batch.columns])
+    # Averaged as an offset from one of its values, a constant column's mean is exact.
+    means = values[0] + (values - values[0]).mean(axis=0)
+    centred = values - means
+    return len(values), means, centred.T @ centred
+
+
+def _merge_moments(first: tuple, second: tuple) -> tuple[int, np.ndarray, np.ndarray]:
+    """The pairwise update of Chan, Golub and LeVeque (1979)."""
+    (n_a, means_a, scatter_a), (n_b, means_b, scatter_b) = first, second
+    n, shift = n_a + n_b, means_b - means_a
+    return n, means_a + shift * (n_b / n), scatter_a + scatter_b + np.outer(shift, shift) * (n_a * n_b / n)
+
+
 @dataclass(frozen=True)
 class Moments:
     """Row count, means and centred sums of squares and products. A constant column's sums are exactly 0."""
@@ -70,29 +87,11 @@ class Moments:
     scatter: np.ndarray
 
     @classmethod
-    def of(cls, df: DataFrame, columns: Sequence[str], within: str | None = None) -> "Moments":
-        """Aggregate finite, non-null columns. With `within`, products are centred on each group's means."""
-        values = F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})")
-        products = F.expr(f"array({', '.join(f'covar_pop(_x, `{name}`) * count(*)' for name in columns)})")
-        # One group per matrix row keeps the aggregation narrow enough for code generation.
-        rows = (
-            df.select("*", F.posexplode(values).alias("_row", "_x"))
-            .groupBy("_row", *([within] if within else []))
-            .agg(F.count("*").alias("n"), F.avg("_x").alias("mean"), varies("_x").alias("varies"), products.alias("p"))
-        )
-        if within:
-            rows = rows.groupBy("_row").agg(
-                F.sum("n").alias("n"),
-                (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mean"),
-                F.bool_or("varies").alias("varies"),
-                F.array(*(F.sum(F.col("p")[index]) for index in range(len(columns)))).alias("p"),
-            )
-        found = sorted(rows.collect())
-        if not found:
-            return cls(columns, 0, np.zeros(len(columns)), np.zeros((len(columns), len(columns))))
-        varying = np.array([row.varies for row in found])
-        scatter = np.array([row.p for row in found]) * np.outer(varying, varying)
-        return cls(columns, found[0].n, np.array([row.mean for row in found]), (scatter + scatter.T) / 2)
+    def of(cls, df: DataFrame, columns: Sequence[str]) -> "Moments":
+        """Aggregate finite, non-null columns."""
+        values = df.selectExpr(*(f"double(`{name}`)" for name in columns))
+        nothing = 0, np.zeros(len(columns)), np.zeros((len(columns), len(columns)))
+        return cls(columns, *(BatchSums(values).total(_batch_moments, add=_merge_moments) or nothing))
 
     def select(self, names: Sequence[str]) -> "Moments":
         chosen = [self.names.index(name) for name in names]

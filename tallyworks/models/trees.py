@@ -39,13 +39,18 @@ def random_features(random: np.random.Generator, trees: int, level: int, columns
     return random.random((trees, 2**level, columns)).argsort()[..., :tried]
 
 
+def pick(table: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """Elements by flat index. Wrapping is NumPy's quickest way of dealing with the bounds."""
+    return table.take(index, mode="wrap")
+
+
 def route(trees: np.ndarray, level: int, bins: np.ndarray, tree: np.ndarray, start: np.ndarray) -> np.ndarray:
     """The node on `level`, numbered through all trees, reached in `tree` by the row whose bins begin at `start`."""
     node = tree
     for above in range(level):
         nodes = level_of(trees, above)
-        code = bins.take(start + nodes["feature"].take(node))
-        node = 2 * node + (nodes["right_bins"].take(node) >> code & 1)
+        code = pick(bins, start + pick(nodes["feature"], node))
+        node = node + node + (pick(nodes["right_bins"], node) >> code & 1)
     return node
 
 
@@ -56,7 +61,7 @@ def outputs(trees: np.ndarray, bins: np.ndarray, depth: int | None = None) -> np
     for first in range(0, len(trees), step):
         some = trees[first : first + step]
         leaf = route(some, depth, bins, np.arange(len(some))[:, None], start)
-        values[first : first + step] = level_of(some, depth - 1)["values"].take(leaf)
+        values[first : first + step] = pick(level_of(some, depth - 1)["values"], leaf)
     return values
 
 

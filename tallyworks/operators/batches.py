@@ -4,6 +4,9 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import reduce
+from operator import iadd
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +14,10 @@ from pyspark.sql import DataFrame
 
 from tallyworks.operators.frames import cached
 
-# The most partial results that one task adds up, and that the application itself receives.
-_FAN_IN = 32
-_MOST_COLLECTED = 16
+T = TypeVar("T")
+
+# About the most partial results that one task, or the application itself, adds up.
+_FAN_IN = 16
 
 _PACKED = "packed binary, size bigint"
 
@@ -42,7 +46,6 @@ class BatchSums:
 
     def __init__(self, df: DataFrame, packed: bool = False):
         self._df, self._packed = df, packed
-        self._partitions = df.rdd.getNumPartitions()
 
     @classmethod
     @contextmanager
@@ -51,19 +54,29 @@ class BatchSums:
         with cached(df.mapInArrow(lambda batches: map(_pack, batches), _PACKED)) as blocks:
             yield cls(blocks, packed=True)
 
-    def total(self, partial: Callable[[pa.RecordBatch], np.ndarray], rows: int | None = None) -> np.ndarray | None:
+    def total(
+        self, partial: Callable[[pa.RecordBatch], T], rows: int | None = None, add: Callable[[T, T], T] = iadd
+    ) -> T | None:
         """The sum of `partial` over all batches, which are cut to at most `rows`; None for an empty table."""
         packed = self._packed
 
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[T]:
             for batch in filter(len, _unpack(batches) if packed else batches):
                 yield from (partial(batch.slice(first, rows)) for first in range(0, len(batch), rows or len(batch)))
 
-        sums, count = self._df.mapInArrow(lambda batches: _add_up(scan(batches)), _PACKED), self._partitions
-        while count > _MOST_COLLECTED:
-            count = math.ceil(count / _FAN_IN)
-            sums = sums.repartition(count).mapInArrow(lambda batches: _add_up(_unpack(batches)), _PACKED)
-        return _sum(_unpack(sums.toArrow().to_batches()))
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _pack(reduce(merge, scan(batches), None))
+
+        def merge(first: T | None, second: T | None) -> T | None:
+            return second if first is None else first if second is None else add(first, second)
+
+        sums = self._df.mapInArrow(add_up, _PACKED)
+        # Both ways below run the plan that is fixed here, so no shuffle before the scan is repeated.
+        tasks = sums.rdd.getNumPartitions()
+        if tasks <= _FAN_IN:
+            return reduce(merge, _unpack(sums.toArrow().to_batches()), None)
+        depth = math.ceil(math.log(tasks, _FAN_IN))
+        return sums.rdd.map(lambda row: _load(*row)).treeAggregate(None, merge, merge, depth)
 
 
 def _pack(value: object) -> pa.RecordBatch:
@@ -71,19 +84,10 @@ def _pack(value: object) -> pa.RecordBatch:
     return pa.record_batch({"packed": [pa.compress(pickled, "lz4", asbytes=True)], "size": [len(pickled)]})
 
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator:
-    for batch in batches:
-        for packed, size in zip(batch["packed"], batch["size"], strict=True):
-            yield pickle.loads(pa.decompress(packed.as_buffer(), size.as_py(), "lz4"))
+def _load(packed: bytes, size: int) -> object:
+    return pickle.loads(pa.decompress(packed, size, "lz4"))
 
 
-def _sum(parts: Iterator[np.ndarray]) -> np.ndarray | None:
-    total = next(parts, None)
-    for part in parts:
-        total += part
-    return total
-
-
-def _add_up(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    if (total := _sum(parts)) is not None:
-        yield _pack(total)
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator:
+    for batch in batches:
+        yield from map(_load, batch["packed"].to_pylist(), batch["size"].to_pylist())

@@ -10,16 +10,10 @@ from tallyworks.operators.summaries import class_balance
 from tallyworks.plans import command
 from tallyworks.plans.adoption.labels import adopted_users, timed
 from tallyworks.sources.files import read_csv
+from tallyworks.sources.schemas import SCHEMAS
 from tallyworks.sources.tables import load_table
 from tallyworks.storage import Outputs
 
-ACCOUNT_SCHEMA = (
-    "object_id bigint, creation_time timestamp_ntz, name string, email string, creation_source string, "
-    "last_session_creation_time bigint, opted_in_to_mailing_list int, enabled_for_marketing_drip int, "
-    "org_id bigint, invited_by_user_id bigint"
-)
-LOGIN_SCHEMA = "user_id bigint, time_stamp timestamp_ntz, visited int"
-
 # The ways in which an account can be created.
 CREATION_SOURCES = ("PERSONAL_PROJECTS", "GUEST_INVITE", "ORG_INVITE", "SIGNUP", "SIGNUP_GOOGLE_AUTH")
 SOURCE_COLUMNS = {f"source_{source.lower()}": source for source in CREATION_SOURCES}
@@ -36,11 +30,11 @@ ACTIVITY_COLUMNS = [*_COUNT_COLUMNS, *(f"{unit}_{figure}" for unit in _SLOTS for
 
 
 def read_accounts_csv(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, ACCOUNT_SCHEMA, encoding="ISO-8859-1")
+    return read_csv(spark, path, SCHEMAS["app_users"], encoding="ISO-8859-1")
 
 
 def read_logins_csv(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv(spark, path, LOGIN_SCHEMA, encoding="ISO-8859-1")
+    return read_csv(spark, path, SCHEMAS["user_logins"], encoding="ISO-8859-1")
 
 
 def activity_counts(logins: DataFrame) -> DataFrame:

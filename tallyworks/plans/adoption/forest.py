@@ -10,7 +10,7 @@ from tallyworks.operators.metrics import binary_metrics
 from tallyworks.plans import command
 from tallyworks.plans.adoption.features import ACTIVITY_COLUMNS, MARKETING_FLAGS, SOURCE_COLUMNS, user_features
 from tallyworks.sources.tables import load_table
-from tallyworks.storage import Outputs, materialize
+from tallyworks.storage import Outputs, materialize, spread_out
 
 NUMERIC_FEATURES = [*ACTIVITY_COLUMNS, *SOURCE_COLUMNS, *MARKETING_FLAGS, "inviter_adopted"]
 
@@ -32,7 +32,7 @@ def adoption_forest_folds(
     """
     out = Outputs(spark, output, "adoption_forest_folds")
     accounts, logins = load_table(spark, data_dir, "app_users"), load_table(spark, data_dir, "user_logins")
-    users = materialize(user_features(accounts, logins))
+    users = spread_out(materialize(user_features(accounts, logins)))
     space = FeatureSpace.fit(users, ["org_id"], NUMERIC_FEATURES)
     with forest_folds(users, "user_id", "adopted", space, folds, SEED) as dealt:
         forests = dealt.grow_per_fold([split_features], max_depth, trees)

@@ -76,7 +76,7 @@ def track_adoption(spark: SparkSession, logins: str, output: str, trigger: str =
 
     The state is each user's set of active days, so a login of any age can still move an adoption earlier.
     """
-    adopted = adopted_users(stream_parquet(spark, logins))
+    adopted = adopted_users(stream_parquet(spark, logins, "user_logins"))
     return upsert_into_table(adopted, adopted_table(spark, output), f"{output}/checkpoint", trigger)
 
 

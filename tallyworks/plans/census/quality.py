@@ -43,7 +43,7 @@ def census_domain_check(spark: SparkSession, data_dir: str, dictionary: str | No
 
     `dictionary` is a Parquet table of attribute and value. By default it is learned from the training file.
     """
-    records = load_records(spark, data_dir)
+    records = load_records(spark, data_dir, spread=True)
     allowed = spark.read.parquet(dictionary) if dictionary else allowed_values(records.where(from_file("train")))
     return domain_violations(records, allowed)
 

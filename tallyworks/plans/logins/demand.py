@@ -82,7 +82,7 @@ def track_login_counts(
 
     Late logins always count. That needs no watermark, as the state grows by only 96 rows a day.
     """
-    timed = stream_parquet(spark, logins).where(F.col("time_stamp").isNotNull())
+    timed = stream_parquet(spark, logins, "user_logins").where(F.col("time_stamp").isNotNull())
     counts = timed.groupBy(bin_start("time_stamp", 15).alias("bin_start")).agg(F.count("*").alias("logins"))
     return upsert_into_table(counts, login_counts_table(spark, output), f"{output}/checkpoint", trigger)
 

@@ -8,19 +8,13 @@ from tallyworks.operators.joins import as_lookup
 from tallyworks.operators.ordering import top_k
 from tallyworks.plans import command
 from tallyworks.sources.files import read_json_documents
+from tallyworks.sources.schemas import SCHEMAS
 from tallyworks.sources.tables import load_table
 from tallyworks.storage import Outputs
 
-PROJECT_SCHEMA = (
-    "doc_no bigint, project_name string, countryshortname string, boardapprovaldate string, "
-    "lendprojectcost bigint, mjtheme array<string>, mjtheme_namecode array<struct<name string, code string>>, "
-    "mjthemecode string, majorsector_percent array<struct<name string, percent int>>, "
-    "project_abstract struct<cdata string>"
-)
-
 
 def read_projects_json(spark: SparkSession, path: str) -> DataFrame:
-    return read_json_documents(spark, path, PROJECT_SCHEMA)
+    return read_json_documents(spark, path, SCHEMAS["aid_projects"])
 
 
 def theme_entries(projects: DataFrame) -> DataFrame:

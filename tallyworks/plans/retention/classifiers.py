@@ -26,7 +26,7 @@ def _encoded_riders(spark: SparkSession, data_dir: str) -> tuple[FeatureSpace, D
     riders = materialize(rider_features(load_table(spark, data_dir, "riders", spread=True)))
     is_test = held_out_25("rider_id")
     space = FeatureSpace.fit(riders.where(~is_test), CATEGORICAL_FEATURES, NUMERIC_FEATURES)
-    encoded = riders.select("*", space.tree_vector(), binary_label("active"))
+    encoded = riders.select("*", space.tree_vector(), space.indicator_vector(), binary_label("active"))
     return space, encoded.where(~is_test), encoded.where(is_test)
 
 
@@ -42,7 +42,7 @@ def retention_models(spark: SparkSession, data_dir: str, output: str | None = No
         spark,
         [
             lambda: fit_forest(fitting, TREES, max_depth=6),
-            lambda: RadialSvm.fit(space.with_indicator_vector(fitting), "indicators"),
+            lambda: RadialSvm.fit(fitting, "indicators"),
         ],
     )
 
@@ -51,7 +51,7 @@ def retention_models(spark: SparkSession, data_dir: str, output: str | None = No
 
     results = {
         "random_forest": verdicts(forest.with_probability(test), 0.5),
-        "support_vector": verdicts(machine.with_margin(space.with_indicator_vector(test)), 0.0),
+        "support_vector": verdicts(machine.with_margin(test), 0.0),
     }
     scores = out.save("scores", stack_tagged(results, "model"))
     points = out.save("roc_points", roc_points(scores, "active", "score", ["model"]))

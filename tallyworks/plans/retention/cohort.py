@@ -12,6 +12,7 @@ from tallyworks.operators.summaries import class_balance, histogram
 from tallyworks.operators.timeseries import with_recency_flag
 from tallyworks.plans import command
 from tallyworks.sources.files import read_json_documents
+from tallyworks.sources.schemas import SCHEMAS
 from tallyworks.sources.tables import load_table
 from tallyworks.storage import Outputs, materialize
 
@@ -32,16 +33,10 @@ NUMERIC_FEATURES = (
 )
 HISTOGRAM_FEATURES = (*RATINGS, "avg_surge", "surge_pct", "trips_in_first_30_days", "weekday_pct")
 
-_JSON_SCHEMA = (
-    "rider_id bigint, city string, phone string, signup_date string, last_trip_date string, "
-    "trips_in_first_30_days int, avg_dist double, avg_rating_by_driver double, avg_rating_of_driver double, "
-    "avg_surge double, surge_pct double, weekday_pct double, black_car_user boolean"
-)
-
 
 def read_riders_json(spark: SparkSession, path: str) -> DataFrame:
     """Read riders from JSON array files in which dates are text."""
-    riders = read_json_documents(spark, path, _JSON_SCHEMA)
+    riders = read_json_documents(spark, path, SCHEMAS["riders"].replace(" date,", " string,"))
     return riders.withColumns({name: parse_date(name) for name in ("signup_date", "last_trip_date")})
 
 

@@ -4,21 +4,22 @@ A quarter of the reviews is held out, and their labels reach no fit.
 """
 
 import math
+from itertools import accumulate
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, Word2Vec
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel, Word2Vec
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.hashing import held_out_25
-from tallyworks.functions.numeric import argmax, constant, sigmoid
+from tallyworks.functions.numeric import argmax, constant, dot_product, let, sigmoid
 from tallyworks.functions.text import terms
-from tallyworks.models.classifiers import SEED, Classifier, fit_forest
+from tallyworks.models.classifiers import SEED, fit_forest
+from tallyworks.models.discriminant import fit_discriminant
 from tallyworks.models.encoding import binary_label
 from tallyworks.models.naive_bayes import TermBayes, class_amounts
-from tallyworks.operators.frames import cached, small_frame, stack_tagged
+from tallyworks.operators.frames import small_frame, stack_tagged
 from tallyworks.operators.metrics import binary_metrics
 from tallyworks.parallel import run_together
 from tallyworks.plans import command
@@ -35,10 +36,17 @@ from tallyworks.storage import Outputs, materialize
 
 # Spark ML holds a dense slot per term in each of these models, so their vocabularies are bounded.
 FOREST_TERMS = 256
-TOPIC_TERMS = 20_000
+TOPIC_TERMS = 300
 EMBEDDED_TERMS = 500_000
 
+_TOPIC_STEPS = 10
+_MIN_REVIEWS_PER_STEP = 2_000
+
+_MIN_OCCURRENCES = 5
 _WORDS_PER_EMBEDDING_TASK = 100_000
+# A small corpus is read several times over, until the word vectors have seen this many words.
+_MIN_WORDS_SEEN = 500_000
+_MAX_EPOCHS = 10
 
 
 def _is_training() -> Column:
@@ -54,11 +62,14 @@ def _with_verdict(scored: DataFrame) -> DataFrame:
     return scored.withColumns({"split": split, "prediction": F.col("score") > 0.5})
 
 
+def _telling_terms(cells: DataFrame, sizes: tuple[int, int], count: int) -> CountVectorizerModel:
+    """A counter of the terms that are most associated with the verdict in training, from ``terms`` to ``features``."""
+    selected = most_associated_terms(cells.where(_is_training()), *sizes, count).collect()
+    return CountVectorizerModel.from_vocabulary(sorted(row.term for row in selected) or [""], "terms", "features")
+
+
 def _forest_scores(reviews: DataFrame, cells: DataFrame, sizes: tuple[int, int]) -> DataFrame:
-    """Ten trees on the counts of the terms that are most associated with the verdict in training."""
-    selected = most_associated_terms(cells.where(_is_training()), *sizes, FOREST_TERMS).collect()
-    counter = CountVectorizerModel.from_vocabulary(sorted(row.term for row in selected) or [""], "terms", "features")
-    counted = materialize(counter.transform(_tokenised(reviews)).drop("terms"))
+    counted = materialize(_telling_terms(cells, sizes, FOREST_TERMS).transform(_tokenised(reviews)).drop("terms"))
     return fit_forest(counted.where(_is_training()), trees=10, max_depth=12).with_probability(counted)
 
 
@@ -73,14 +84,20 @@ def _tfidf_bayes_scores(reviews: DataFrame, cells: DataFrame, sizes: tuple[int,
     return scored.withColumn("score", F.coalesce(sigmoid(F.col("log_odds")), only_class_seen))
 
 
-def _predict_from(described: DataFrame, features: str, out: Outputs) -> DataFrame:
-    """Fit a logistic regression on the vector `features`, score all reviews and write the metrics per split."""
-    stored = materialize(described.select("review_id", "is_fresh", "target", features))
-    regression = LogisticRegression(featuresCol=features, regParam=0.001, tol=1e-4)
-    verdicts = _with_verdict(Classifier.fit(regression, stored.where(_is_training())).with_probability(stored))
+def _predict_from(described: DataFrame, features: str, width: int, out: Outputs) -> DataFrame:
+    """Fit a linear classifier on the vector `features`, score all reviews and write the metrics per split."""
+    stored = materialize(described.select("review_id", "is_fresh", vector_to_array(features).alias(features)))
+    examples = stored.where(_is_training()).selectExpr("int(is_fresh) as label", f"{features} as vector")
+    intercept, weights = (fresh - rotten for rotten, fresh in fit_discriminant(examples, 2, width))
+    log_odds = dot_product(F.col(features), constant(weights.tolist(), "array<double>")) + float(intercept)
+    verdicts = _with_verdict(stored.withColumn("score", let(log_odds, sigmoid)))
     out.save("metrics", binary_metrics(verdicts, "is_fresh", "prediction", ["split"]))
-    as_array = vector_to_array(features).alias(features)
-    return verdicts.select("review_id", "split", "is_fresh", "score", "prediction", as_array)
+    return verdicts.select("review_id", "split", "is_fresh", "score", "prediction", features)
+
+
+def _filled_vector(value: float, width: int) -> Column:
+    """Stands in for a learned vector when training has no text."""
+    return array_to_vector(F.array_repeat(F.lit(value), width))
 
 
 @command
@@ -103,58 +120,67 @@ def review_model_variants(spark: SparkSession, data_dir: str, output: str | None
 
 
 @command
-def review_topics(spark: SparkSession, data_dir: str, output: str | None = None, topics: int = 10) -> DataFrame:
+def review_topics(
+    spark: SparkSession, data_dir: str, output: str | None = None, topics: int = 10, vocabulary_size: int = TOPIC_TERMS
+) -> DataFrame:
     """Find topics by latent Dirichlet allocation, and predict each review's verdict from its mixture.
 
-    Returns every review with its score, its mixture, its main topic and that topic's leading terms.
-    Writes the topics and the metrics.
+    Topics are made of the content words that are most associated with the verdict, because topics of
+    all words tell what a film is about rather than what the critic thought of it. Returns every review
+    with its score, its mixture, its main topic and that topic's leading terms. Writes topics and metrics.
     """
     out = Outputs(spark, output, "review_topics")
     reviews = _tokenised(load_reviews(spark, data_dir, spread=True))
-    with cached(Lexicon.load(spark, data_dir).without_stop_words(reviews, "terms")) as content:
-        training = content.where(_is_training())
-        counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=TOPIC_TERMS).fit(training)
+    content = materialize(Lexicon.load(spark, data_dir).without_stop_words(reviews, "terms"))
+    sizes = class_sizes(content.where(_is_training()))
+    counter = _telling_terms(content.withColumn("term", F.explode(F.array_distinct("terms"))), sizes, vocabulary_size)
+    counted, words, described = counter.transform(content), counter.vocabulary, []
+    if sum(sizes):
         allocation = LDA(
-            featuresCol="counts",
             topicDistributionCol="mixture",
             k=topics,
-            maxIter=20,
-            subsamplingRate=0.25,
-            learningOffset=4.0,
+            maxIter=_TOPIC_STEPS,
+            # Together the steps' mini-batches are at least as large as the corpus.
+            subsamplingRate=min(max(_MIN_REVIEWS_PER_STEP / sum(sizes), 1 / _TOPIC_STEPS), 1.0),
+            learningOffset=1.0,
+            optimizeDocConcentration=False,
             seed=SEED,
-        ).fit(counter.transform(training))
-        verdicts = _predict_from(allocation.transform(counter.transform(content)), "mixture", out)
-    words = counter.vocabulary
-    described = sorted(allocation.describeTopics(10).collect())
+        ).fit(counted.where(_is_training()))
+        mixed, described = allocation.transform(counted), sorted(allocation.describeTopics(10).collect())
+    else:
+        mixed = counted.withColumn("mixture", _filled_vector(1 / topics, topics))
     leading = [[words[index] for index in row.termIndices] for row in described]
     rows = [(row.topic, names, row.termWeights) for row, names in zip(described, leading, strict=True)]
     out.save("topics", small_frame(spark, rows, "topic int, terms array<string>, weights array<double>"))
     topic = argmax("mixture")
-    return verdicts.withColumns({"topic": topic, "topic_terms": constant(leading, "array<array<string>>")[topic]})
+    topic_terms = F.get(constant(leading, "array<array<string>>"), topic)
+    return _predict_from(mixed, "mixture", topics, out).withColumns({"topic": topic, "topic_terms": topic_terms})
 
 
 @command
-def review_word_embeddings(
-    spark: SparkSession, data_dir: str, output: str | None = None, width: int = 32, epochs: int = 5
-) -> DataFrame:
+def review_word_embeddings(spark: SparkSession, data_dir: str, output: str | None = None, width: int = 32) -> DataFrame:
     """Learn skip-gram word vectors, and predict each review's verdict from the mean vector of its terms.
 
     Returns every review with its score and its embedding. Writes the word vectors and the metrics.
     """
     out = Outputs(spark, output, "review_word_embeddings")
-    with cached(_tokenised(load_reviews(spark, data_dir, spread=True))) as reviews:
-        training = reviews.where(_is_training())
-        counts = training.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-        commonest = counts.orderBy(F.desc("n")).limit(EMBEDDED_TERMS)
-        distinct, words, rarest, most = commonest.agg(F.count("*"), F.sum("n"), F.min("n"), F.max("n")).first()
-        model = Word2Vec(
-            inputCol="terms",
-            outputCol="embedding",
-            vectorSize=width,
-            minCount=max(rarest + 1 if distinct == EMBEDDED_TERMS else 0, min(5, most)),
-            numPartitions=min(math.ceil(words / _WORDS_PER_EMBEDDING_TASK), spark.sparkContext.defaultParallelism),
-            maxIter=epochs,
-            seed=SEED,
-        ).fit(training)
-        out.save("word_vectors", model.getVectors().withColumn("vector", vector_to_array("vector", "float32")))
-        return _predict_from(model.transform(reviews), "embedding", out)
+    reviews = materialize(_tokenised(load_reviews(spark, data_dir, spread=True)))
+    training = reviews.where(_is_training())
+    counts = training.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    # Different counts are few: at most the root of twice the number of words.
+    spectrum = sorted(counts.groupBy("n").count().collect(), reverse=True)
+    if not spectrum:
+        return _predict_from(reviews.withColumn("embedding", _filled_vector(0.0, width)), "embedding", width, out)
+    words, vocabularies = sum(n * size for n, size in spectrum), accumulate(size for _, size in spectrum)
+    affordable = [n for (n, _), size in zip(spectrum, vocabularies, strict=True) if size <= EMBEDDED_TERMS]
+    model = Word2Vec(
+        inputCol="terms",
+        outputCol="embedding",
+        vectorSize=width,
+        minCount=min((n for n in affordable if n >= _MIN_OCCURRENCES), default=spectrum[0].n),
+        numPartitions=min(math.ceil(words / _WORDS_PER_EMBEDDING_TASK), spark.sparkContext.defaultParallelism),
+        maxIter=min(math.ceil(_MIN_WORDS_SEEN / words), _MAX_EPOCHS),
+        seed=SEED,
+    ).fit(training)
+    out.save("word_vectors", model.getVectors().withColumn("vector", vector_to_array("vector", "float32")))
+    return _predict_from(model.transform(reviews), "embedding", width, out)

@@ -8,16 +8,15 @@ from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.operators.ordering import top_k, with_position, with_running_totals
 from tallyworks.plans import command
 from tallyworks.sources.files import read_csv
+from tallyworks.sources.schemas import SCHEMAS
 from tallyworks.sources.tables import load_table
 from tallyworks.storage import Outputs, materialize
 
-REVIEW_SCHEMA = "review_id bigint, critic string, fresh string, quote string, rtid bigint"
-
 
 def load_reviews(spark: SparkSession, data_dir: str, spread: bool = False, reviews_csv: str | None = None) -> DataFrame:
     """The reviews that have a quote, labelled ``is_fresh``; `reviews_csv` replaces the table by CSV files."""
     if reviews_csv:
-        reviews = read_csv(spark, reviews_csv, REVIEW_SCHEMA, multiLine=True)
+        reviews = read_csv(spark, reviews_csv, SCHEMAS["movie_reviews"], multiLine=True)
     else:
         reviews = load_table(spark, data_dir, "movie_reviews", spread)
     return reviews.where(F.col("quote").isNotNull()).withColumn("is_fresh", F.col("fresh").eqNullSafe("fresh"))

@@ -131,7 +131,7 @@ def deduplicate_tweets(
     spark: SparkSession, tweets: str, output: str, trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
     """Follow a Parquet table of fetched tweets and append each tweet once per profile."""
-    delivered = stream_parquet(spark, tweets).select(
+    delivered = stream_parquet(spark, tweets, "tweets").select(
         "id", "friend_of", "sent_by", "created_at", "full_text", "favorite_count"
     )
     kept = first_deliveries(delivered, ["id", "friend_of"])

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.sources.schemas import SCHEMAS
 from tallyworks.storage import leaves_cores_idle, spread_out
 
 # Bounds one micro-batch, so that catching up on a backlog commits its progress in steps.
@@ -13,21 +14,25 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table. Ask for `spread` ahead of costly work per row; see `tallyworks.storage.spread_out`."""
-    table = spark.read.parquet(table_path(data_dir, name))
+    """Read a table, with its declared columns if it has any.
+
+    Ask for `spread` ahead of costly work per row; see `tallyworks.storage.spread_out`.
+    """
+    table = spark.read.load(table_path(data_dir, name), "parquet", SCHEMAS.get(name))
     return spread_out(table) if spread else table
 
 
-def stream_parquet(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
-    """Read a Parquet file, or a folder that other programs add files to, as a stream from its start."""
-    stored = spark.read.parquet(path)
+def stream_parquet(spark: SparkSession, path: str, name: str, spread: bool = False) -> DataFrame:
+    """Stream rows of the table `name` from a file, or from a folder that other programs add files to."""
     # The file source takes a single file only when it is named by a pattern.
-    folder, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(stored.schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    stream = reader.parquet(f"{folder}{slash}{{{name}}}")
-    return stream.repartition(spark.sparkContext.defaultParallelism) if spread and leaves_cores_idle(stored) else stream
+    folder, slash, last = path.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    stream = reader.parquet(f"{folder}{slash}{{{last}}}")
+    if spread and leaves_cores_idle(spark.read.schema(SCHEMAS[name]).parquet(path)):
+        return stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table as a stream from its start."""
-    return stream_parquet(spark, table_path(data_dir, name), spread)
+    return stream_parquet(spark, table_path(data_dir, name), name, spread)

@@ -57,6 +57,6 @@ def subscribe(spark: SparkSession, location: str) -> DataFrame:
             )
         )
     if location.rstrip("/").endswith(".parquet"):
-        return stream_parquet(spark, location, spread=True).select("message_id", "payload")
+        return stream_parquet(spark, location, "tweet_messages", spread=True).select("message_id", "payload")
     lines = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).text(location)
     return lines.select(F.lit(None).cast("bigint").alias("message_id"), F.col("value").alias("payload"))

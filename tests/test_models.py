@@ -78,8 +78,7 @@ def test_boosting_learns_an_interaction_and_respects_its_limits(planted):
 
 def test_the_radial_machine_separates_a_band(planted):
     *parts, space = planted
-    encoded = (rows.select("*", space.tree_vector(), binary_label("label")) for rows in parts)
-    training, test = map(space.with_indicator_vector, encoded)
+    training, test = (rows.select("*", space.indicator_vector(), binary_label("label")) for rows in parts)
     assert area(RadialSvm.fit(training, "indicators").with_margin(test)) > 0.92
 
 
