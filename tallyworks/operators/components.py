@@ -1,7 +1,10 @@
-"""Connected components of a graph given as a table of edges."""
+"""Connected components of a graph given as a table of edges between numbered nodes."""
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,23 @@ from tallyworks.functions.hashing import shuffle_key
 from tallyworks.operators.joins import as_lookup
 from tallyworks.storage import materialize
 
+# A task simplifies this many Arrow batches of its edges at a time.
+_BATCHES_IN_MEMORY = 200
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace edges by fewer that connect the same nodes: from each ``b`` to the ``a`` with the smallest key."""
+    while chunk := list(islice(batches, _BATCHES_IN_MEMORY)):
+        ends, keys = np.array([column.to_numpy() for column in pa.Table.from_batches(chunk).columns]).reshape(2, -1)
+        _, first, links = np.unique(keys, return_index=True, return_inverse=True)
+        nodes, centre, links = ends[first], np.arange(len(first)), links.reshape(2, -1)
+        while (links := links[:, links[0] != links[1]]).size:
+            np.minimum.at(centre, links.max(axis=0), links.min(axis=0))
+            while (centre != centre[centre]).any():
+                centre = centre[centre]
+            links = centre[links]
+        yield pa.record_batch({"a": nodes[centre], "b": nodes}).filter(nodes[centre] != nodes)
+
 
 def _follow(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     joined = df.join(leaders.toDF(column, "_leader"), column, "left")
@@ -16,22 +36,23 @@ def _follow(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add ``component``, an arbitrary number that two numbered nodes share exactly if `edges` connect them.
+    """Add ``component``, an arbitrary number that two nodes share exactly if `edges` connect them.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node joins
     the neighbour, or itself, that comes first in a fresh random order, and the edges are renamed
     accordingly. The graph shrinks geometrically whatever its shape, so even a long chain takes few
-    passes, and a hub's edges are only ever aggregated or joined, never gathered.
+    passes, and a hub's edges are only ever aggregated or joined, never gathered. Before a pass, each
+    task turns its own edges into stars, which that pass then collapses whole.
     """
-    edges = materialize(edges.toDF("a", "b").where("a != b").distinct())
-    passes = []
+    edges, passes = edges.toDF("a", "b").where("a != b"), []
     for seed in count():
-        if edges.isEmpty():
+        keyed = edges.select("a", "b", *(shuffle_key(seed, end).alias(f"key_{end}") for end in "ab"))
+        stars = materialize(keyed.mapInArrow(_stars, "a bigint, b bigint"))
+        if stars.isEmpty():
             break
-        first_end = F.when(shuffle_key(seed, "a") < shuffle_key(seed, "b"), F.col("a")).otherwise(F.col("b"))
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("first"))
-        leaders = as_lookup(ends.groupBy("node").agg(F.min_by("first", shuffle_key(seed, "first")).alias("leader")))
-        edges = materialize(_follow(_follow(edges, "a", leaders), "b", leaders).where("a != b").distinct())
+        ends = stars.select(F.explode(F.array("a", "b")).alias("node"), "a")
+        leaders = as_lookup(ends.groupBy("node").agg(F.min_by("a", shuffle_key(seed, "a")).alias("leader")))
+        edges = _follow(_follow(stars, "a", leaders), "b", leaders).where("a != b").distinct()
         passes.append(leaders)
     labelled = nodes.withColumn("component", F.col(node))
     if passes:

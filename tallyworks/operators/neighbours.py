@@ -1,11 +1,11 @@
 """Approximate nearest neighbours of sparse unit vectors, in time linear in their number.
 
-Of all documents that contain some set of terms, those that put most of their weight on it are the
-closest to any other document with those terms, unless a pair shares more. So every document names
-its signatures (each term, each pair of its heaviest terms, and its heaviest 3, 4, 6, ... terms
-together), each signature keeps its leading documents, and a document is compared with the leaders of
-its signatures. No group is ever paired with itself, however common a term or a text is. Every term
-is a signature, so a document finds a neighbour whenever any other shares a term with it.
+Of all documents that contain some set of terms, the one that puts most of its weight on it is the
+closest to any other with those terms, unless a pair shares more. So every document names its
+signatures (each term, each pair of its heaviest terms, and its heaviest 3, 4, 6, ... terms together)
+and is compared with the leader of each, or with the runner-up where it leads itself. No group is ever
+paired with itself, however common a term or a text is. Every term is a signature, so a document finds
+a neighbour whenever any other shares a term with it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,6 @@ from tallyworks.storage import materialize
 
 _PAIRED_TERMS = 6
 _PREFIX_LENGTHS = (3, 4, 6, 9, 14, 20)
-_LEADERS = 2
 
 
 def _signature(cells: Column) -> Column:
@@ -48,16 +47,13 @@ def nearest_neighbours(matrix: DataFrame, key: str, term: str, weight: str) -> D
     documents = materialize(listed.withColumn("own", F.map_from_arrays("cells.term", "cells.weight")))
     signed = materialize(documents.select(key, F.inline(_signatures(F.col("cells")))))
     leaders = (
-        top_k(signed, _LEADERS, [F.desc("mass"), key], by=["signature"])
+        top_k(signed, 2, [F.desc("mass"), key], by=["signature"])
         .groupBy("signature")
-        .agg(F.collect_list(key).alias("leaders"))
-        .where(F.size("leaders") > 1)
-    )
-    candidates = (
-        signed.join(as_lookup(leaders), "signature")
-        .select(key, F.explode("leaders").alias("neighbour_id"))
-        .where(F.col(key) != F.col("neighbour_id"))
+        .agg(F.min_by(key, "rank").alias("leader"), F.max_by(key, "rank").alias("runner_up"))
+        .where("leader != runner_up")
     )
+    other = F.coalesce(F.nullif("leader", key), "runner_up").alias("neighbour_id")
+    candidates = signed.join(as_lookup(leaders), "signature").select(key, other)
     stored = broadcast_if_small(documents)
     own, others = stored.select(key, "own"), stored.select(F.col(key).alias("neighbour_id"), "cells")
     pairs = partition_by_key(candidates, key).distinct().join(others, "neighbour_id").join(own, key)

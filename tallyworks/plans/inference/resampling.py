@@ -20,7 +20,7 @@ SEED = 47
 
 def _differences(values: DataFrame, a: Sample, b: Sample, statistic: str, replicates: int, seed: int) -> DataFrame:
     """Per replicate, the ``difference`` of a resampled statistic between group a and group b."""
-    resampled = bootstrap(values.dropna(subset=["group"]), [a.mean, b.mean], replicates, seed)
+    resampled = bootstrap(values.dropna(subset=["group"]), "rider_id", [a.mean, b.mean], replicates, seed)
     signed = F.when(F.col("group") == GROUP_A, F.col(statistic)).otherwise(-F.col(statistic))
     return resampled.groupBy("replicate").agg(F.sum(signed).alias("difference"))
 
@@ -39,7 +39,7 @@ def bootstrap_mean_interval(
     sample, _, _ = summarise(values)
     rows = []
     if sample:
-        resampled = bootstrap(values.withColumn("group", F.lit(0)), [sample.mean], replicates, seed)
+        resampled = bootstrap(values.withColumn("group", F.lit(0)), "rider_id", [sample.mean], replicates, seed)
         means = resampled.select("replicate", (F.col("shift") + sample.mean).alias("mean"))
         means = Outputs(spark, output, "bootstrap_mean_interval").save("replicates", means)
         error, limits = means.agg(F.stddev_pop("mean"), F.percentile("mean", [0.025, 0.05, 0.975])).first()

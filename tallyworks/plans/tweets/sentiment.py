@@ -141,3 +141,11 @@ def tweet_sentiment_training(
     out.save("accuracy", predicted.groupBy("split").agg(F.avg(right).alias("accuracy")))
     chances = [F.col("probabilities")[label].alias(f"p_{name}") for label, name in CLASSES.items()]
     return predicted.where("split = 'test'").select("id", "label", "prediction", *chances)
+
+
+@command
+def score_texts(spark: SparkSession, texts: Sequence[str], lexicon: str, model: str) -> DataFrame:
+    """Try a saved model and a lexicon table on a few texts, before putting them on a stream."""
+    words = Lexicon(spark.read.parquet(lexicon))
+    predicted = SentimentModel.load(model, words).predict(small_frame(spark, zip(texts), "text string"), "text")
+    return words.with_sentiment_code(predicted.withColumnRenamed("prediction", "sentiment"), "text", "lex_sentiment")

@@ -77,7 +77,7 @@ ODD_ROWS = {
             {"age": 40, "income": "50000+.", "instanceweight": -5.0, "sex": "", "race": " ?"},
             {"age": 40, "income": " 50000+.", "capttaingain": 2**31 - 1, "stockdivdend": 9, "capitalloss": 0},
             {"src_file": "test", "age": 200, "instanceweight": inf, "sex": " male", "race": "White  "},
-            {"src_file": "extra", "age": 1, "education": "Children", "industrycode": -1},
+            {"src_file": "", "age": 1, "education": "Children", "industrycode": -1},
         ],
         src_file="train",
     ),

@@ -4,6 +4,7 @@ import pytest
 
 from tallyworks.models import distributions
 from tallyworks.models.boosting import Settings, search_boosting
+from tallyworks.models.bootstrap import MOST_VALUES, bootstrap
 from tallyworks.models.classifiers import fit_forest
 from tallyworks.models.encoding import FeatureSpace, binary_label
 from tallyworks.models.forest_folds import forest_folds
@@ -82,6 +83,15 @@ def test_the_radial_machine_separates_a_band(planted):
     assert area(RadialSvm.fit(training, "indicators").with_margin(test)) > 0.92
 
 
+def test_the_bootstrap_of_very_many_different_values(spark):
+    values = np.where(np.arange(90_000) % 3, np.random.default_rng(2).lognormal(size=90_000), 1.0)
+    assert len(set(values)) > MOST_VALUES
+    table = spark.createDataFrame(pd.DataFrame({"id": range(len(values)), "group": 0, "value": values}))
+    replicates = bootstrap(table, "id", [values.mean().item()], 4_000, seed=1).toPandas()
+    assert replicates["shift"].std() == pytest.approx(values.std() / 300, rel=0.04)
+    assert replicates["std"].mean() == pytest.approx(values.std(), rel=0.01)
+
+
 def test_silhouettes_of_clusters_larger_than_their_sample(spark):
     random = np.random.default_rng(4)
     points, cluster = random.exponential(size=(3000, 5)), np.arange(3000) % 2

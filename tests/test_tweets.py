@@ -124,11 +124,14 @@ def test_the_model_beats_the_commonest_label_on_held_out_tweets(spark, typical,
     assert set(report(output, "class_counts").query("label == 2").hand_label) == {2, 3}
 
 
-def test_training_reads_compressed_csv_and_copes_with_one_class(spark, tables, tmp_path):
+def test_training_reads_compressed_csv_and_copes_with_one_class(spark, tables, tmp_path, output):
     labels = tmp_path / "labels.csv.gz"
     labels.write_bytes(gzip.compress(b'id,text,label\n1,"glad,\n""glad""",3\n3,glad,2\n7,gl4ad,3\n7,glad,2\n8,x,9\n'))
-    tested = sentiment.tweet_sentiment_training(spark, tables(lexicon=[word(0, "glad")]), labelled_csv=str(labels))
+    data = tables(lexicon=[word(0, "glad")])
+    tested = sentiment.tweet_sentiment_training(spark, data, output, str(labels))
     assert_rows(tested.select("id", "label", "prediction"), [(7, 2, 2)])
+    tried = sentiment.score_texts(spark, ["Glad!"], f"{data}/lexicon.parquet", f"{output}/model")
+    assert_rows(tried.drop("probabilities"), [("Glad!", 2, 1)])
 
 
 def test_the_scored_stream_and_the_model_report_agree(spark, typical):
