@@ -25,9 +25,10 @@ class WordVectors:
         self.width = width
         self._table = table.toDF("word", "vector")
         most_words = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_VALUES))) // width
-        self.inline = self._table.limit(most_words + 1).count() <= most_words
+        entries = self._table.limit(most_words + 1).toArrow()
+        self.inline = len(entries) <= most_words
         if self.inline:
-            words, vectors = (column.combine_chunks() for column in self._table.toArrow().columns)
+            words, vectors = (column.combine_chunks() for column in entries.columns)
             matrix = to_matrix(vectors) if len(words) else np.zeros((0, width))
             self._shared = spark.sparkContext.broadcast((words, np.ascontiguousarray(matrix.T)))
 

@@ -8,6 +8,9 @@ paired with itself, however common a term or a text is. Every term is a signatur
 a neighbour whenever any other shares a term with it.
 """
 
+from collections.abc import Sequence
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,19 +23,17 @@ _PAIRED_TERMS = 6
 _PREFIX_LENGTHS = (3, 4, 6, 9, 14, 20)
 
 
-def _signature(cells: Column) -> Column:
-    mass = F.aggregate(cells["weight"], F.lit(0.0), lambda total, weight: total + weight)
-    return F.struct(F.xxhash64(F.sort_array(cells["term"])).alias("signature"), mass.alias("mass"))
+def _signatures(documents: DataFrame, key: str) -> DataFrame:
+    """Each document's ``signature`` rows, with the ``mass`` of their terms. ``cells`` are sorted by weight."""
+    subsets = [*combinations(range(_PAIRED_TERMS), 2), *map(range, _PREFIX_LENGTHS)]
 
+    def merged(places: Sequence[int]) -> Column:
+        """Several cells as one, which is null if the document has too few."""
+        term, weight = ([f"get(cells, {place}).{field}" for place in places] for field in ("term", "weight"))
+        return F.expr(f"named_struct('weight', {' + '.join(weight)}, 'term', {' ^ '.join(term)})")
 
-def _signatures(cells: Column) -> Column:
-    """The signatures of a document whose cells are sorted by descending weight."""
-    heaviest = F.slice(cells, 1, _PAIRED_TERMS)
-    singles = F.transform(cells, lambda cell: F.array(cell))
-    pairs = F.transform(heaviest, lambda a, place: F.transform(F.slice(cells, 1, place), lambda b: F.array(a, b)))
-    lengths = F.array_append(F.filter(F.lit(list(_PREFIX_LENGTHS)), lambda n: n < F.size(cells)), F.size(cells))
-    prefixes = F.transform(F.filter(lengths, lambda n: n > 2), lambda n: F.slice(cells, 1, n))
-    return F.transform(F.concat(singles, F.flatten(pairs), prefixes), _signature)
+    signed = documents.select(key, F.inline(F.concat("cells", F.array(*map(merged, subsets), "whole"))))
+    return signed.toDF(key, "mass", "signature").where(F.col("signature").isNotNull())
 
 
 def nearest_neighbours(matrix: DataFrame, key: str, term: str, weight: str) -> DataFrame:
@@ -43,9 +44,12 @@ def nearest_neighbours(matrix: DataFrame, key: str, term: str, weight: str) -> D
     """
     cell = F.struct(F.col(weight).alias("weight"), F.xxhash64(term).alias("term"))
     grouped = partition_by_key(matrix, key).groupBy(key)
-    listed = grouped.agg(F.sort_array(F.collect_list(cell), asc=False).alias("cells"))
+    # All of a document's terms make one more signature, unless they are one already.
+    together = F.struct(F.sum(weight).alias("weight"), F.bit_xor(F.xxhash64(term)).alias("term"))
+    whole = F.when(~F.count("*").isin(1, 2, *_PREFIX_LENGTHS), together)
+    listed = grouped.agg(F.sort_array(F.collect_list(cell), asc=False).alias("cells"), whole.alias("whole"))
     documents = materialize(listed.withColumn("own", F.map_from_arrays("cells.term", "cells.weight")))
-    signed = materialize(documents.select(key, F.inline(_signatures(F.col("cells")))))
+    signed = materialize(_signatures(documents, key))
     leaders = (
         top_k(signed, 2, [F.desc("mass"), key], by=["signature"])
         .groupBy("signature")

@@ -167,8 +167,7 @@ def review_word_embeddings(spark: SparkSession, data_dir: str, output: str | Non
     reviews = materialize(_tokenised(load_reviews(spark, data_dir, spread=True)))
     training = reviews.where(_is_training())
     counts = training.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-    # Different counts are few: at most the root of twice the number of words.
-    spectrum = sorted(counts.groupBy("n").count().collect(), reverse=True)
+    spectrum = counts.groupBy("n").count().orderBy(F.desc("n")).take(EMBEDDED_TERMS)
     if not spectrum:
         return _predict_from(reviews.withColumn("embedding", _filled_vector(0.0, width)), "embedding", width, out)
     words, vocabularies = sum(n * size for n, size in spectrum), accumulate(size for _, size in spectrum)

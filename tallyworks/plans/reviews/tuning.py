@@ -15,12 +15,12 @@ from tallyworks.functions.numeric import constant, log_sigmoid, sum_or_zero
 from tallyworks.functions.text import phrase_starts, terms
 from tallyworks.models.naive_bayes import class_amounts, length_correction, prior_log_odds
 from tallyworks.operators.frames import small_frame
-from tallyworks.operators.joins import broadcast_if_small
+from tallyworks.operators.joins import as_lookup, broadcast_if_small
 from tallyworks.operators.metrics import binary_metrics
 from tallyworks.operators.ordering import with_position
 from tallyworks.plans import command
 from tallyworks.plans.reviews.classifier import MIN_DF, TIE_MARGIN, classify, fit_classifier
-from tallyworks.plans.reviews.corpus import class_sizes, load_reviews, stored_cells, vocabulary
+from tallyworks.plans.reviews.corpus import class_sizes, load_reviews, stored_cells
 from tallyworks.storage import Outputs, materialize
 
 ALPHAS = (0.1, 1.0, 5.0, 10.0, 50.0)
@@ -37,6 +37,33 @@ def _consecutive_fold(reviews: DataFrame, folds: int) -> Column:
     return F.when(~held_out_30("review_id"), passed)
 
 
+def _evidence_by_fold(cells: DataFrame, candidates: Sequence[tuple[int, float]], folds: int) -> DataFrame:
+    """Per term and fold: what one occurrence adds to the log odds, under each candidate fitted on the other folds."""
+    min_dfs = sorted({min_df for min_df, _ in candidates})
+    per_fold = cells.dropna(subset=["term"]).groupBy("term", "fold", "is_fresh").agg(
+        F.count("*").alias("df"), F.sum("occurrences").alias("occurrences")
+    )
+    without = [F.struct(*class_amounts("is_fresh", "occurrences", F.col("fold") != held)) for held in range(folds)]
+    per_term = per_fold.groupBy("term").agg(F.sum("df").alias("df"), F.array(*without).alias("without"))
+    kept = per_term.where(F.col("df") >= min_dfs[0]).select("term", "df", F.posexplode("without").alias("fold", "sums"))
+    counts = materialize(kept.select("term", "df", "fold", "sums.*"))
+    totals = (
+        counts.withColumn("min_df", F.explode(F.lit(min_dfs)))
+        .where("df >= min_df")
+        .groupBy("min_df", "fold")
+        .agg(F.sum("in_true"), F.sum("in_false"), F.count("*"))
+    )
+    found = {(min_df, held): figures for min_df, held, *figures in totals.collect()}
+
+    def evidence(min_df: int, alpha: float) -> Column:
+        by_fold = [found.get((min_df, held), (0, 0, 0)) for held in range(folds)]
+        corrections = [length_correction(true, false, alpha * size) for true, false, size in by_fold]
+        ratio = (F.col("in_true") + alpha) / (F.col("in_false") + alpha)
+        return F.when(F.col("df") >= min_df, F.log(ratio) + constant(corrections, "array<double>")[F.col("fold")])
+
+    return counts.select("term", "fold", *(evidence(*candidate) for candidate in candidates))
+
+
 def held_out_likelihoods(
     reviews: DataFrame, cells: DataFrame, min_dfs: Sequence[int], alphas: Sequence[float], folds: int = FOLDS
 ) -> dict[tuple[int, float], float]:
@@ -53,36 +80,18 @@ def held_out_likelihoods(
     if None in priors:
         return {}
 
-    cells = cells.withColumn("fold", fold)
-    without = [F.struct(*class_amounts("is_fresh", "occurrences", F.col("fold") != held)) for held in range(folds)]
-    counts = materialize(vocabulary(cells, F.array(*without).alias("without")).where(F.col("df") >= min(min_dfs)))
-    totals = (
-        counts.select("df", F.posexplode("without").alias("held", "amounts"))
-        .withColumn("min_df", F.explode(F.lit(sorted(set(min_dfs)))))
-        .where("df >= min_df")
-        .groupBy("min_df", "held")
-        .agg(F.sum("amounts.in_true"), F.sum("amounts.in_false"), F.count("*"))
-    )
-    found = {(min_df, held): figures for min_df, held, *figures in totals.collect()}
-
-    def log_odds(min_df: int, alpha: float) -> Column:
-        by_fold = [found.get((min_df, held), (0, 0, 0)) for held in range(folds)]
-        corrections = [length_correction(true, false, alpha * size) for true, false, size in by_fold]
-        evidence = F.log((F.col("amounts.in_true") + alpha) / (F.col("amounts.in_false") + alpha))
-        evidence += constant(corrections, "array<double>")[F.col("fold")]
-        known = F.when(F.col("df") >= min_df, F.col("occurrences") * evidence)
-        return constant(priors, "array<double>")[F.col("fold")] + sum_or_zero(known)
-
-    candidates = sorted(product(min_dfs, alphas))
-    scored = (
+    cells, candidates = cells.withColumn("fold", fold), sorted(set(product(min_dfs, alphas)))
+    names = [f"candidate_{index}" for index in range(len(candidates))]
+    evidence = _evidence_by_fold(cells, candidates, folds).toDF("term", "fold", *names)
+    prior = constant(priors, "array<double>")[F.col("fold")]
+    log_odds = (
         cells.where(F.col("fold").isNotNull())
-        .join(broadcast_if_small(counts), "term", "left")
-        .withColumn("amounts", F.col("without")[F.col("fold")])
+        .join(as_lookup(evidence), ["term", "fold"], "left")
         .groupBy("review_id", "is_fresh", "fold")
-        .agg(*(log_odds(*candidate).alias(f"odds_{index}") for index, candidate in enumerate(candidates)))
+        .agg(*((prior + sum_or_zero(F.col("occurrences") * F.col(name))).alias(name) for name in names))
     )
     sign = F.when(F.col("is_fresh"), 1).otherwise(-1)
-    sums = scored.agg(*(F.sum(log_sigmoid(sign * F.col(f"odds_{index}"))) for index in range(len(candidates))))
+    sums = log_odds.agg(*(F.sum(log_sigmoid(sign * F.col(name))) for name in names))
     return {candidate: total / folds for candidate, total in zip(candidates, sums.first(), strict=True)}
 
 

@@ -12,9 +12,9 @@ from tallyworks.operators.frames import small_frame
 from tallyworks.operators.joins import as_lookup
 from tallyworks.plans import command
 from tallyworks.sources.keyed_table import KeyedTable
-from tallyworks.sources.tables import table_path
+from tallyworks.sources.tables import read_parquet, table_path
 from tallyworks.sources.topics import publish
-from tallyworks.storage import Outputs
+from tallyworks.storage import Outputs, materialize
 
 # The fields of a message and their types.
 MESSAGE_FIELDS = {
@@ -90,12 +90,18 @@ class TweetArchive:
         self._index = KeyedTable(spark, f"{path}/index", ["friend_of"])
 
     def store(self, messages: DataFrame) -> None:
-        run = uuid.uuid4().hex
-        shards = max(_MIN_SHARDS, messages.count() // _ROWS_PER_SHARD)
-        sharded = messages.withColumn("shard", F.pmod(F.hash("friend_of"), F.lit(shards)))
-        # Rebalancing gathers each shard into few files, yet splits the shard of a very busy profile.
-        sharded.hint("rebalance", "shard").write.partitionBy("shard").json(f"{self._rows}/run={run}")
-        self._index.upsert(sharded.select("friend_of", "shard").distinct().withColumn("run", F.lit(run)))
+        run, profiles = uuid.uuid4().hex, materialize(messages.groupBy("friend_of").count())
+        rows = profiles.agg(sum_or_zero("count")).first()[0]
+        shards = max(_MIN_SHARDS, rows // _ROWS_PER_SHARD)
+        shard = F.pmod(F.hash("friend_of"), F.lit(shards)).alias("shard")
+        # The shard of a very busy profile is written by as many tasks as it is larger than the average.
+        sizes = profiles.groupBy(shard).agg(F.sum("count").alias("size"))
+        writers = sizes.select("shard", F.ceil(F.col("size") * (shards / max(rows, 1))).alias("writers"))
+        sharded = messages.select("*", shard).join(as_lookup(writers), "shard")
+        salted = sharded.withColumn("writer", F.spark_partition_id() % F.col("writers"))
+        gathered = salted.hint("rebalance", "shard", "writer").drop("writer", "writers")
+        gathered.write.partitionBy("shard").json(f"{self._rows}/run={run}")
+        self._index.upsert(profiles.select("friend_of", shard, F.lit(run).alias("run")))
 
     def read(self) -> DataFrame:
         """The archived messages of all profiles."""
@@ -116,13 +122,13 @@ class TweetArchive:
 @command
 def publish_tweets(spark: SparkSession, tweets: str, topic: str) -> None:
     """Publish a Parquet table of fetched tweets to a topic, one message per row."""
-    publish(to_messages(spark.read.parquet(tweets)), topic)
+    publish(to_messages(read_parquet(spark, tweets, "tweets", spread=True)), topic)
 
 
 @command
 def archive_tweets(spark: SparkSession, tweets: str, archive: str) -> None:
     """Archive a Parquet table of fetched tweets, replacing what was archived for its profiles."""
-    TweetArchive(spark, archive).store(to_messages(spark.read.parquet(tweets)))
+    TweetArchive(spark, archive).store(to_messages(read_parquet(spark, tweets, "tweets", spread=True)))
 
 
 @command

@@ -19,7 +19,7 @@ from tallyworks.plans import command
 from tallyworks.plans.tweets.lexicon import NEGATIVE, NEUTRAL, POSITIVE, VECTOR_WIDTH, Lexicon
 from tallyworks.plans.tweets.words import SEQUENCE_LENGTH
 from tallyworks.sources.files import read_csv
-from tallyworks.sources.tables import load_table
+from tallyworks.sources.tables import load_table, read_parquet
 from tallyworks.storage import Outputs, materialize
 
 SEED = 42
@@ -146,6 +146,6 @@ def tweet_sentiment_training(
 @command
 def score_texts(spark: SparkSession, texts: Sequence[str], lexicon: str, model: str) -> DataFrame:
     """Try a saved model and a lexicon table on a few texts, before putting them on a stream."""
-    words = Lexicon(spark.read.parquet(lexicon))
+    words = Lexicon(read_parquet(spark, lexicon, "lexicon"))
     predicted = SentimentModel.load(model, words).predict(small_frame(spark, zip(texts), "text string"), "text")
     return words.with_sentiment_code(predicted.withColumnRenamed("prediction", "sentiment"), "text", "lex_sentiment")

@@ -1,7 +1,8 @@
 """The running services: topic to raw table, raw table to scored table, and live summaries.
 
 Each service keeps its ``table`` and its ``checkpoint`` below one output folder, and resumes when it
-is started on that folder again.
+is started on that folder again. Tweets count however late they are, unless a service is given a
+`max_delay` such as '14 days': it then ignores tweets that much older than the newest, and frees their state.
 """
 
 from collections.abc import Callable
@@ -18,10 +19,18 @@ from tallyworks.plans.tweets.lexicon import Lexicon
 from tallyworks.plans.tweets.messages import MESSAGE_FIELDS, MESSAGE_SCHEMA, parse_messages
 from tallyworks.plans.tweets.sentiment import SentimentModel, labelled_examples, score_tweets
 from tallyworks.sources.keyed_table import KeyedTable
-from tallyworks.sources.tables import MAX_BYTES_PER_BATCH, load_table, stream_parquet, stream_table, table_path
+from tallyworks.sources.tables import (
+    MAX_BYTES_PER_BATCH,
+    load_table,
+    read_parquet,
+    stream_parquet,
+    stream_table,
+    table_path,
+)
 from tallyworks.sources.topics import subscribe
 from tallyworks.storage import Outputs, exists
 from tallyworks.streaming.dedup import first_deliveries
+from tallyworks.streaming.lateness import EVENT_TIME, with_event_time
 from tallyworks.streaming.sinks import (
     DEFAULT_TRIGGER,
     DRAIN,
@@ -96,10 +105,14 @@ def start_scoring(
     return append_transformed(tweets, score, *locations, trigger)
 
 
-def start_hourly_sentiment(scored: DataFrame, output: str, trigger: str) -> StreamingQuery:
-    """Keep lexicon counts per profile and hour current. There is no watermark: late tweets always count."""
-    hours = scored.groupBy("profilename", bin_start("date", 60).alias("hour_start"))
-    tallies = hours.agg(*sentiment_tallies(F.col(SCORERS["lexicon"])))
+def start_hourly_sentiment(
+    scored: DataFrame, output: str, trigger: str, max_delay: str | None = None
+) -> StreamingQuery:
+    """Keep lexicon counts per profile and hour current."""
+    rows, keys = scored.withColumn("hour_start", bin_start("date", 60)), ["profilename", "hour_start"]
+    if max_delay:
+        rows, keys = with_event_time(rows, "hour_start", max_delay), [*keys, EVENT_TIME]
+    tallies = rows.groupBy(*keys).agg(*sentiment_tallies(F.col(SCORERS["lexicon"]))).drop(EVENT_TIME)
     return upsert_into_table(tallies, hourly_table(scored.sparkSession, output), f"{output}/checkpoint", trigger)
 
 
@@ -113,28 +126,28 @@ def score_raw_tweets(
     trigger: str = DEFAULT_TRIGGER,
 ) -> StreamingQuery:
     """Follow the output of ingest_tweets and score it with a lexicon table and, if given, a saved model."""
-    words = Lexicon(spark.read.parquet(lexicon))
+    words = Lexicon(read_parquet(spark, lexicon, "lexicon"))
     trained = SentimentModel.load(model, words) if model else None
     return start_scoring(read_raw(spark, raw, streaming=True), words, trained, output, trigger)
 
 
 @command
 def track_hourly_sentiment(
-    spark: SparkSession, scored: str, output: str, trigger: str = DEFAULT_TRIGGER
+    spark: SparkSession, scored: str, output: str, trigger: str = DEFAULT_TRIGGER, max_delay: str | None = None
 ) -> StreamingQuery:
     """Follow the output of score_raw_tweets and keep each timeline's hourly sentiment counts current."""
-    return start_hourly_sentiment(read_scored(spark, scored, streaming=True), output, trigger)
+    return start_hourly_sentiment(read_scored(spark, scored, streaming=True), output, trigger, max_delay)
 
 
 @command
 def deduplicate_tweets(
-    spark: SparkSession, tweets: str, output: str, trigger: str = DEFAULT_TRIGGER
+    spark: SparkSession, tweets: str, output: str, trigger: str = DEFAULT_TRIGGER, max_delay: str | None = None
 ) -> StreamingQuery:
     """Follow a Parquet table of fetched tweets and append each tweet once per profile."""
     delivered = stream_parquet(spark, tweets, "tweets").select(
         "id", "friend_of", "sent_by", "created_at", "full_text", "favorite_count"
     )
-    kept = first_deliveries(delivered, ["id", "friend_of"])
+    kept = first_deliveries(delivered, ["id", "friend_of"], "created_at", max_delay)
     return append_to_table(kept, f"{output}/table", f"{output}/checkpoint", trigger)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.sources.schemas import SCHEMAS
-from tallyworks.storage import leaves_cores_idle, spread_out
+from tallyworks.storage import spread_out
 
 # Bounds one micro-batch, so that catching up on a backlog commits its progress in steps.
 MAX_BYTES_PER_BATCH = 64 << 30
@@ -13,24 +13,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table, with its declared columns if it has any.
+def read_parquet(spark: SparkSession, path: str, name: str, spread: bool = False) -> DataFrame:
+    """Read rows of the table `name`, with its declared columns if it has any.
 
     Ask for `spread` ahead of costly work per row; see `tallyworks.storage.spread_out`.
     """
-    table = spark.read.load(table_path(data_dir, name), "parquet", SCHEMAS.get(name))
+    table = spark.read.load(path, "parquet", SCHEMAS.get(name))
     return spread_out(table) if spread else table
 
 
+def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read a table of a data folder."""
+    return read_parquet(spark, table_path(data_dir, name), name, spread)
+
+
 def stream_parquet(spark: SparkSession, path: str, name: str, spread: bool = False) -> DataFrame:
     """Stream rows of the table `name` from a file, or from a folder that other programs add files to."""
     # The file source takes a single file only when it is named by a pattern.
     folder, slash, last = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     stream = reader.parquet(f"{folder}{slash}{{{last}}}")
-    if spread and leaves_cores_idle(spark.read.schema(SCHEMAS[name]).parquet(path)):
-        return stream.repartition(spark.sparkContext.defaultParallelism)
-    return stream
+    return spread_out(stream, read_parquet(spark, path, name)) if spread else stream
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:

@@ -102,18 +102,16 @@ def fits_in(stored: DataFrame, limit: int) -> bool:
     return bool(files) and all(size <= limit for size in running_sizes)
 
 
-def leaves_cores_idle(stored: DataFrame) -> bool:
-    """Whether a table is stored in too few pieces to occupy every core. A large one never is."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return len(stored.inputFiles()) < cores and fits_in(stored, cores * _BYTES_PER_TASK)
-
-
-def spread_out(stored: DataFrame) -> DataFrame:
-    """Deal a Parquet table out to all cores, ahead of costly work per row, if it would leave some idle."""
-    if not leaves_cores_idle(stored):
-        return stored
+def spread_out(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Deal a Parquet scan out to all cores, ahead of costly work per row, if it comes in too few pieces for them.
+
+    A large table is never shuffled for this. A stream is judged by `stored`, the files that it has so far.
+    """
+    stored, cores = rows if stored is None else stored, rows.sparkSession.sparkContext.defaultParallelism
+    if len(stored.inputFiles()) >= cores or not fits_in(stored, cores * _BYTES_PER_TASK):
+        return rows
     # Unlike dealing in turn, dealing by a row's place in its file needs no sort to be repeatable.
-    return stored.repartition(stored.sparkSession.sparkContext.defaultParallelism, "_metadata.row_index")
+    return rows.repartition(cores, "_metadata.row_index")
 
 
 class Outputs:

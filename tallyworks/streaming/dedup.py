@@ -6,9 +6,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyworks.streaming.lateness import EVENT_TIME, with_event_time
 
-def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one whole row per key, however far apart its copies arrive. Only keys are held as state.
+
+def first_deliveries(stream: DataFrame, keys: Sequence[str], moment: str, max_delay: str | None = None) -> DataFrame:
+    """Keep one whole row per key. Only keys are held as state, and for good unless `max_delay` is given.
 
     Streaming deduplication has no step before its shuffle, so a flood of copies would all reach one
     task. Copies within each Arrow batch are therefore dropped first.
@@ -21,4 +23,7 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             first = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(first["_row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    thinned = stream.mapInArrow(thin, stream.schema)
+    if max_delay is None:
+        return thinned.dropDuplicates(keys)
+    return with_event_time(thinned, moment, max_delay).dropDuplicatesWithinWatermark(keys).drop(EVENT_TIME)

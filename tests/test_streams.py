@@ -8,7 +8,11 @@ from tallyworks.plans.adoption.labels import adoption_stream
 from tallyworks.plans.logins import sql as login_sql
 from tallyworks.plans.logins.demand import login_counts_stream
 from tallyworks.plans.tweets import sql, streams
+from tallyworks.plans.tweets.lexicon import Lexicon
 from tallyworks.plans.tweets.messages import publish_tweets
+from tallyworks.plans.tweets.sentiment import score_tweets
+from tallyworks.sources.tables import stream_table
+from tallyworks.streaming.sinks import DRAIN
 from tests.odd_rows import message, tweet, word
 from tests.support import NOTHING_IS_SMALL, assert_matches_sql, assert_rows, configured, sample_table
 
@@ -86,3 +90,15 @@ def test_scoring_with_a_joined_lexicon_resumes_with_the_saved_model(spark, table
         streams.tweet_sentiment_stream(spark, data, output)
         scored = streams.tweet_sentiment_stream(spark, tables(tweets=[tweet(3, "glad", hand_label=0)]), output)
     assert_rows(scored.select("tweetid", "sentiment", "lex_sentiment"), [(1, 2, 2), (2, 0, 1), (3, 2, 2)])
+
+
+def test_a_limit_on_lateness_ignores_only_tweets_beyond_it(spark, tables, tmp_path):
+    unique, hourly = str(tmp_path / "unique"), str(tmp_path / "hourly")
+    lexicon = Lexicon.load(spark, tables(lexicon=[]))
+    for days in ([20], [20, 19, 1]):
+        data = tables(tweets=[tweet(day, "so", created_at=datetime(2024, 5, day)) for day in days])
+        streams.deduplicate_tweets(spark, f"{data}/tweets.parquet", unique, DRAIN, max_delay="2 days")
+        scored = score_tweets(stream_table(spark, data, "tweets"), lexicon)
+        streams.start_hourly_sentiment(scored, hourly, DRAIN, max_delay="2 days")
+    assert_rows(spark.read.parquet(f"{unique}/table").select("id"), [(19,), (20,)])
+    assert_rows(streams.hourly_table(spark, hourly).read().selectExpr("day(hour_start)", "total"), [(19, 1), (20, 2)])
