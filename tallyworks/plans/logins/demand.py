@@ -36,18 +36,18 @@ def login_demand_series(
 @command
 def login_weekday_hour_heat(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count logins in an hour by weekday table, and report the mean day's logins for each weekday."""
-    logins = load_table(spark, data_dir, "user_logins").where(F.col("time_stamp").isNotNull())
-    weekday_name = F.lit(list(WEEKDAYS))[F.weekday(day_of("bin_label"))]
-    days = count_series(logins, "time_stamp", ["day"]).groupBy(weekday_name.alias("weekday"))
-    means = days.agg(F.count("*").alias("days"), F.avg("events").alias("mean_logins"))
+    hours = count_series(load_table(spark, data_dir, "user_logins"), "time_stamp", ["hour"])
+    day = day_of("bin_label")
+    cells = hours.withColumns({"day": day, "weekday": F.weekday(day), "hour_of_day": F.hour("bin_label")})
+    days = F.count_distinct("day")
+    means = cells.groupBy(F.lit(list(WEEKDAYS))[F.col("weekday")].alias("weekday")).agg(
+        days.alias("days"), (F.sum("events") / days).alias("mean_logins")
+    )
     Outputs(spark, output, "login_weekday_hour_heat").save("weekday_means", means)
 
-    cells = logins.groupBy(
-        F.hour("time_stamp").alias("hour_of_day"), F.weekday(day_of("time_stamp")).alias("weekday")
-    ).count()
     every_hour = spark.range(0, 24, 1, 1).select(F.col("id").cast("int").alias("hour_of_day"))
     per_weekday = [
-        sum_or_zero(F.when(F.col("weekday") == number, F.col("count"))).alias(name)
+        sum_or_zero(F.when(F.col("weekday") == number, F.col("events"))).alias(name)
         for number, name in enumerate(WEEKDAYS)
     ]
     heat = cells.unionByName(every_hour, allowMissingColumns=True).groupBy("hour_of_day").agg(*per_weekday)

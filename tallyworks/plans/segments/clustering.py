@@ -11,6 +11,7 @@ from tallyworks.models.silhouette import mean_silhouettes
 from tallyworks.operators.frames import small_frame
 from tallyworks.operators.joins import as_lookup
 from tallyworks.operators.summaries import frequencies
+from tallyworks.parallel import run_together
 from tallyworks.plans import command
 from tallyworks.plans.segments.customers import OfferMatrix, load_responses
 from tallyworks.plans.segments.evaluation import profile_segments
@@ -68,8 +69,9 @@ def customer_segments(
     if not matrix.offers:
         return _no_customers(spark, "cluster_id int, x double, y double")
     points, customers = matrix.points(), matrix.customers()
-    place = PrincipalComponents.fit(points).scores(2)
-    columns = {"cluster_id": kmeans_segment(points, segments), "x": place[0], "y": place[1]}
+    fits = [lambda: PrincipalComponents.fit(points).scores(2), lambda: kmeans_segment(points, segments)]
+    place, segment = run_together(spark, fits)
+    columns = {"cluster_id": segment, "x": place[0], "y": place[1]}
     table = out.save("segments", customers.withColumns(columns).drop("vector"))
     cells = [f"int(vector[{index}]) as `offer_{offer}`" for index, offer in enumerate(matrix.offers)]
     out.save_all(
@@ -119,11 +121,11 @@ def segment_method_comparison(spark: SparkSession, data_dir: str, segments: int
         return small_frame(spark, [], schema)
     points = matrix.points()
     methods = {
-        "kmeans": kmeans_segment(points, segments),
-        "hierarchical": nested_segments(points, segments)[segments],
-        "spectral": spectral_segment(points, segments),
+        "kmeans": lambda: kmeans_segment(points, segments),
+        "hierarchical": lambda: nested_segments(points, segments)[segments],
+        "spectral": lambda: spectral_segment(points, segments),
     }
-    quality = _quality(points, list(methods.values()), len(matrix.offers))
+    quality = _quality(points, run_together(spark, methods.values()), len(matrix.offers))
     return quality.select(F.lit(list(methods))[F.col("labelling")].alias("method"), *quality.columns[1:])
 
 

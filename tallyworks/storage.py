@@ -95,11 +95,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return write_table(df, scratch_path(df.sparkSession))
 
 
+def _input_files(stored: DataFrame) -> Sequence[str]:
+    """Like ``inputFiles()``, but names are fetched one by one as needed; a large table has a million."""
+    return stored._jdf.inputFiles()
+
+
 def fits_in(stored: DataFrame, limit: int) -> bool:
     """Whether a table is read from files that take up at most `limit` bytes."""
-    files = stored.inputFiles()
+    files = _input_files(stored)
     running_sizes = accumulate(stored_bytes(stored.sparkSession, unquote(file)) for file in files)
-    return bool(files) and all(size <= limit for size in running_sizes)
+    return len(files) > 0 and all(size <= limit for size in running_sizes)
 
 
 def spread_out(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -108,7 +113,7 @@ def spread_out(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     A large table is never shuffled for this. A stream is judged by `stored`, the files that it has so far.
     """
     stored, cores = rows if stored is None else stored, rows.sparkSession.sparkContext.defaultParallelism
-    if len(stored.inputFiles()) >= cores or not fits_in(stored, cores * _BYTES_PER_TASK):
+    if len(_input_files(stored)) >= cores or not fits_in(stored, cores * _BYTES_PER_TASK):
         return rows
     # Unlike dealing in turn, dealing by a row's place in its file needs no sort to be repeatable.
     return rows.repartition(cores, "_metadata.row_index")
