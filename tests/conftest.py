@@ -1,4 +1,3 @@
-import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -9,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tallyworks.session import build_session
 from tests.odd_rows import HOT_KEYS, ODD_ROWS
-from tests.support import sample_table, typed_rows
+from tests.support import given_tables, sample_table, typed_rows
 
 
 @pytest.fixture(scope="session")
@@ -32,7 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def typical() -> str:
     """Tables that are large enough to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

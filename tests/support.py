@@ -25,17 +25,25 @@ NOTHING_IS_SMALL = {
 
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def given_tables(scale: str) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
 def sample_table(name: str) -> pa.Table:
-    return pq.read_table(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001" / f"{name}.parquet")
+    return pq.read_table(f"{given_tables('sf0.001')}/{name}.parquet")
 
 
 def typed_rows(name: str, rows: list[dict]) -> pa.Table:

@@ -9,6 +9,7 @@ from tests.support import (
     area_under_roc,
     assert_matches_sql,
     assert_rows,
+    given_tables,
     job_name,
     report,
     rows_of,
@@ -98,11 +99,11 @@ def test_splits_and_folds_keep_the_class_balance(spark, rough):
 
 
 @pytest.mark.parametrize("job", [preparation.census_oversample, preparation.census_stratified_folds], ids=job_name)
-def test_draws_ignore_the_order_of_rows(spark, tables, typical, job):
+def test_draws_ignore_the_order_of_rows(spark, tables, job):
     backwards = sample_table("census_records").to_pylist()[::-1]
     tables(census_records=backwards[:100])
     reordered = tables(census_records=backwards[100:])
-    assert_rows(job(spark, reordered), rows_of(job(spark, typical.replace("sf0.01", "sf0.001"))))
+    assert_rows(job(spark, reordered), rows_of(job(spark, given_tables("sf0.001"))))
 
 
 def stump_answers(stump, table: pd.DataFrame) -> np.ndarray:

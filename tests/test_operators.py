@@ -158,6 +158,19 @@ def test_a_lookup_is_broadcast_only_below_the_size_limit(spark):
         assert "Broadcast" not in plan_of(spark.range(10**9).join(as_lookup(spark.range(5)), "id"))
 
 
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark):
+    rows = spark.range(0, 300_000, 1, 8).selectExpr("id", "if(id % 3 = 0, -1, id) as key")
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with configured(spark, NOTHING_IS_SMALL | scaled_down):
+        total = rows.join(as_lookup(rows.groupBy("key").count()), "key").agg(F.count("id"), F.max("id"), F.max("count"))
+        assert total.collect() == [(300_000, 299_999, 100_000)]
+    assert "skew=true" in plan_of(total)
+
+
 def test_collecting_too_much_fails_instead_of_truncating(spark):
     with pytest.raises(ValueError, match="at most 2 numbers"):
         collect_bounded(spark.range(3), 2, "numbers")
