@@ -27,6 +27,8 @@ SPACE_MARK = "▁"
 _MEMO_ENTRIES = 600_000
 _MEMO_CHARACTERS = 8_000_000
 _NO_MERGE = float("-inf")
+# A control id shows nothing but parts the bytes around it, so it passes for a byte that no character contains.
+_CONTROL = b"\xff"
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -146,11 +148,12 @@ class Decoder:
     def __init__(self, model: PieceModel):
         def surface(piece: str, kind: int) -> bytes:
             if kind == Kind.BYTE:
-                return bytes([_byte_value(piece)])
+                return bytes([_byte_value(piece)]).replace(_CONTROL, b"\xfe")
+            if kind == Kind.CONTROL:
+                return _CONTROL
             return (model.unknown_surface if kind == Kind.UNKNOWN else piece.replace(SPACE_MARK, " ")).encode()
 
         self._surfaces = pa.array(map(surface, model.pieces, model.kinds), pa.binary())
-        self._visible = np.array(model.kinds) != Kind.CONTROL
         self._unknown = model.kinds.index(Kind.UNKNOWN)
         self._prefix_bytes = [int(model.dummy_prefix and piece.startswith(SPACE_MARK)) for piece in model.pieces]
 
@@ -158,18 +161,17 @@ class Decoder:
         ids = lists.flatten().fill_null(self._unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
         bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-        hidden = np.flatnonzero(~self._visible[ids])
-        ids, bounds = np.delete(ids, hidden), bounds - np.searchsorted(hidden, bounds)
         joined = pc.binary_join(list_array(self._surfaces.take(ids), bounds), b"").to_pylist()
-        texts = [data and data[self._prefix_bytes[ids[first]] :] for data, first in zip(joined, bounds, strict=False)]
-        return pa.array(map(_as_text, texts), pa.string())
-
-
-def _as_text(data: bytes) -> str:
-    try:
-        return data.decode()
-    except UnicodeDecodeError:
-        return _STRAY_BYTE.sub("�", data.decode(errors="surrogateescape"))
+        return pa.array(map(self._as_text, joined, np.split(ids, bounds[1:])), pa.string())
+
+    def _as_text(self, data: bytes, ids: np.ndarray) -> str:
+        visible = data.lstrip(_CONTROL)
+        visible = visible and visible[self._prefix_bytes[ids[len(data) - len(visible)]] :]
+        try:
+            return visible.decode()
+        except UnicodeDecodeError:
+            parts = [part.decode(errors="surrogateescape") for part in visible.split(_CONTROL)]
+            return _STRAY_BYTE.sub("\ufffd", "".join(parts))
 
 
 def with_token_ids(docs: DataFrame, model: PieceModel, decode: bool = False) -> DataFrame:
