@@ -8,9 +8,10 @@ from tallyworks.functions.numeric import indicator, sum_or_zero, varies
 from tallyworks.operators.ordering import with_running_totals
 from tallyworks.plans import command
 from tallyworks.plans.tweets.lexicon import NEGATIVE, NEUTRAL, POSITIVE, Lexicon
-from tallyworks.plans.tweets.sentiment import SentimentModel, labelled_examples, score_tweets
+from tallyworks.plans.tweets.sentiment import SCORED_SCHEMA, SentimentModel, labelled_examples, score_tweets
 from tallyworks.sources.tables import load_table
 from tallyworks.storage import Outputs
+from tallyworks.streaming.sinks import DEFAULT_FORMAT
 
 # Where each scorer's code lies in the scored table.
 SCORERS = {"lexicon": "sentiment.lex_sentiment", "model": "sentiment.sentiment"}
@@ -66,6 +67,26 @@ def contagion_levels(scored: DataFrame, scorer: str = "lexicon", one_sided_days:
     }
 
 
+def both_scorers(scored: DataFrame) -> DataFrame:
+    """Per profile and day: the counts and mean codes of model and lexicon, for friends and (``p_``) the profile.
+
+    The friends' mean gives every friend the same weight.
+    """
+    tallies = {"total": F.count("*")}
+    for prefix, scorer in (("model", "model"), ("lex", "lexicon")):
+        names = (f"{prefix}_{name}" for name in (*_COUNTS[1:], "avg"))
+        tallies |= zip(names, sentiment_tallies(F.col(SCORERS[scorer]))[1:], strict=True)
+    authors = scored.groupBy("profilename", day_of("date").alias("day"), "friendname")
+    authors = authors.agg(*(tally.alias(name) for name, tally in tallies.items()))
+    is_own = F.col("friendname") == F.col("profilename")
+    sides = [
+        (F.avg if name.endswith("avg") else sum_or_zero)(F.when(side, F.col(name))).alias(prefix + name)
+        for name in tallies
+        for prefix, side in (("", ~is_own), ("p_", is_own))
+    ]
+    return authors.groupBy("profilename", "day").agg(*sides)
+
+
 def publish_dashboard(scored: DataFrame, scorer: str = "lexicon", one_sided_days: bool = False) -> DataFrame:
     """Register the levels as the views ``contagion_<level>`` and return the joined one."""
     levels = contagion_levels(scored, scorer, one_sided_days)
@@ -76,10 +97,14 @@ def publish_dashboard(scored: DataFrame, scorer: str = "lexicon", one_sided_days
 
 @command
 def contagion_dashboard(
-    spark: SparkSession, scored_table: str, scorer: str = "lexicon", one_sided_days: bool = False
+    spark: SparkSession,
+    scored_table: str,
+    scorer: str = "lexicon",
+    one_sided_days: bool = False,
+    table_format: str = DEFAULT_FORMAT,
 ) -> DataFrame:
     """Report on an existing scored table, by the codes of the 'lexicon' or of the 'model'."""
-    days = publish_dashboard(spark.read.parquet(scored_table), scorer, one_sided_days)
+    days = publish_dashboard(spark.read.load(scored_table, table_format, SCORED_SCHEMA), scorer, one_sided_days)
     return days.orderBy(F.desc("day"), "profilename")
 
 
@@ -99,12 +124,19 @@ def contagion_model_report(spark: SparkSession, data_dir: str, output: str | Non
     return publish_dashboard(Outputs(spark, output, "contagion_model_report").save("scored", scored), "model")
 
 
-def _own_and_seen_codes(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each text's code, under ``own`` if the profile wrote it and under ``seen`` if a friend did."""
+def own_and_seen_codes(tweets: DataFrame, lexicon: Lexicon, once: bool = False) -> DataFrame:
+    """Each text's code, under ``own`` if the profile wrote it and under ``seen`` if a friend did.
+
+    With `once`, refetched copies of a tweet count once; they are compared by a digest, so no text is shuffled.
+    """
     coded = lexicon.with_sentiment_code(tweets.where(F.col("full_text").isNotNull()), "full_text")
+    if once:
+        digest = F.unhex(F.sha2("full_text", 256))
+        coded = coded.select("id", "friend_of", "sent_by", "created_at", "code", digest).distinct()
     is_own = F.col("sent_by") == F.col("friend_of")
     return coded.select(
         F.col("friend_of").alias("profilename"),
+        "id",
         "created_at",
         F.when(is_own, F.col("code")).alias("own"),
         F.when(~is_own, F.col("code")).alias("seen"),
@@ -118,8 +150,8 @@ def timeline_mood_before_post(spark: SparkSession, data_dir: str) -> DataFrame:
     A running count of posts numbers the stretches between them. It is taken in range slices, so a
     profile with a large share of all tweets is spread over many tasks.
     """
-    tweets = load_table(spark, data_dir, "tweets").select("id", "friend_of", "sent_by", "created_at", "full_text")
-    codes = _own_and_seen_codes(tweets.distinct(), Lexicon.load(spark, data_dir))
+    tweets = load_table(spark, data_dir, "tweets", spread=True)
+    codes = own_and_seen_codes(tweets, Lexicon.load(spark, data_dir), once=True)
     instants = codes.groupBy("profilename", "created_at").agg(
         indicator(F.count("own") > 0).alias("posts"),
         F.avg("own").alias("own_avg"),
@@ -151,7 +183,7 @@ def timeline_mood_before_post(spark: SparkSession, data_dir: str) -> DataFrame:
 def contagion_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regress each profile's own daily sentiment on that of its timeline one day earlier."""
     tweets = load_table(spark, data_dir, "tweets", spread=True)
-    codes = _own_and_seen_codes(tweets, Lexicon.load(spark, data_dir))
+    codes = own_and_seen_codes(tweets, Lexicon.load(spark, data_dir))
     # Filing a friend's tweet under the next day lines up both sides of a pair without a join.
     effect_day = F.date_add(day_of("created_at"), indicator(F.col("seen").isNotNull()))
     pairs = codes.groupBy("profilename", effect_day).agg(F.avg("seen").alias("x"), F.avg("own").alias("y"))

@@ -104,9 +104,10 @@ class TweetArchive:
         self._index.upsert(profiles.select("friend_of", shard, F.lit(run).alias("run")))
 
     def read(self) -> DataFrame:
-        """The archived messages of all profiles."""
-        stored = self._spark.read.json(self._rows, f"{MESSAGE_SCHEMA}, run string, shard int")
+        """The archived messages of all profiles. Runs that were replaced whole are not even listed."""
         current = as_lookup(self._index.read().select("friend_of", "run"))
+        runs = [f"{self._rows}/run={row.run}" for row in current.select("run").distinct().collect()]
+        stored = self._spark.read.option("basePath", self._rows).json(runs, f"{MESSAGE_SCHEMA}, run string, shard int")
         return stored.join(current, ["friend_of", "run"], "left_semi").select(*MESSAGE_FIELDS)
 
     def read_profile(self, profile: str) -> DataFrame:
@@ -120,9 +121,9 @@ class TweetArchive:
 
 
 @command
-def publish_tweets(spark: SparkSession, tweets: str, topic: str) -> None:
-    """Publish a Parquet table of fetched tweets to a topic, one message per row."""
-    publish(to_messages(read_parquet(spark, tweets, "tweets", spread=True)), topic)
+def publish_tweets(spark: SparkSession, tweets: str, topic: str) -> str:
+    """Publish a Parquet table of fetched tweets to a topic, one message per row; return where they went."""
+    return publish(to_messages(read_parquet(spark, tweets, "tweets", spread=True)), topic)
 
 
 @command
@@ -132,18 +133,17 @@ def archive_tweets(spark: SparkSession, tweets: str, archive: str) -> None:
 
 
 @command
-def replay_archive(spark: SparkSession, archive: str, topic: str, profile: str | None = None) -> None:
-    """Publish the archived tweets of one profile, or of all, to a topic."""
+def replay_archive(spark: SparkSession, archive: str, topic: str, profile: str | None = None) -> str:
+    """Publish the archived tweets of one profile, or of all, to a topic; return where they went."""
     stored = TweetArchive(spark, archive)
-    publish(stored.read() if profile is None else stored.read_profile(profile), topic)
+    return publish(stored.read() if profile is None else stored.read_profile(profile), topic)
 
 
 @command
 def tweet_publish_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the fetched tweets to a message folder and return the messages as a consumer reads them."""
+    """Publish the fetched tweets to a message folder and return these messages as a consumer reads them."""
     topic = Outputs(spark, output, "tweet_publish_messages").path("topic")
-    publish_tweets(spark, table_path(data_dir, "tweets"), topic)
-    return spark.read.json(topic, MESSAGE_SCHEMA)
+    return spark.read.json(publish_tweets(spark, table_path(data_dir, "tweets"), topic), MESSAGE_SCHEMA)
 
 
 @command
@@ -151,8 +151,8 @@ def tweet_archive_replay(spark: SparkSession, data_dir: str, output: str | None
     """Archive all tweets, replay the archive, and total the replayed messages per profile for an audit."""
     out = Outputs(spark, output, "tweet_archive_replay")
     archive_tweets(spark, table_path(data_dir, "tweets"), out.path("archive"))
-    replay_archive(spark, out.path("archive"), out.path("topic"))
-    replayed = spark.read.json(out.path("topic"), MESSAGE_SCHEMA).select(
+    delivery = replay_archive(spark, out.path("archive"), out.path("topic"))
+    replayed = spark.read.json(delivery, MESSAGE_SCHEMA).select(
         "friend_of",
         "id",
         "likes",

@@ -25,7 +25,12 @@ from tallyworks.storage import Outputs, materialize
 SEED = 42
 CLASSES = {NEGATIVE: "negative", NEUTRAL: "neutral", POSITIVE: "positive"}
 
-_MODEL_SCHEMA = "label int, intercept double, weights array<double>"
+MODEL_SCHEMA = "label int, intercept double, weights array<double>"
+SCORED_SCHEMA = (
+    "tweetid bigint, friendname string, profilename string, text string, date timestamp_ntz, "
+    "sentiment struct<sentiment int, psentiment int, ngsentiment int, nsentiment int, "
+    "lex_sentiment int, lex_psentiment int, lex_ngsentiment int, lex_nsentiment int>"
+)
 
 
 def _with_leading_words(df: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
@@ -48,13 +53,13 @@ class SentimentModel:
 
     @classmethod
     def load(cls, path: str, lexicon: Lexicon) -> "SentimentModel":
-        stored = lexicon.table.sparkSession.read.schema(_MODEL_SCHEMA).parquet(path)
+        stored = lexicon.table.sparkSession.read.schema(MODEL_SCHEMA).parquet(path)
         _, intercepts, weights = zip(*sorted(collect_bounded(stored, len(CLASSES), "classes")), strict=True)
         return cls(intercepts, weights, lexicon)
 
     def save(self, path: str) -> None:
         rows = zip(CLASSES, self._intercepts, self._weights, strict=True)
-        small_frame(self._lexicon.table.sparkSession, rows, _MODEL_SCHEMA).coalesce(1).write.parquet(path)
+        small_frame(self._lexicon.table.sparkSession, rows, MODEL_SCHEMA).coalesce(1).write.parquet(path)
 
     @cached_property
     def _word_scores(self) -> WordVectors:
@@ -62,11 +67,6 @@ class SentimentModel:
         pulls = [dot_product(F.col("vector"), constant(weights, "array<double>")) for weights in self._weights]
         return WordVectors(self._lexicon.content_vectors.select("word", F.array(*pulls)), len(CLASSES))
 
-    @property
-    def row_wise(self) -> bool:
-        """Whether predicting needs no join, so that it can be applied directly to a stream."""
-        return self._lexicon.stop_words.inline and self._word_scores.inline
-
     def predict(self, df: DataFrame, text: str) -> DataFrame:
         """Add the three ``probabilities`` and the likeliest label as ``prediction``."""
         pulled = self._word_scores.with_mean(_with_leading_words(df, text, self._lexicon), "_words")

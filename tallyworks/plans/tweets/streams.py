@@ -3,9 +3,9 @@
 Each service keeps its ``table`` and its ``checkpoint`` below one output folder, and resumes when it
 is started on that folder again. Tweets count however late they are, unless a service is given a
 `max_delay` such as '14 days': it then ignores tweets that much older than the newest, and frees their state.
+The raw and the scored table are stored in `table_format`, which may be any of Spark's file formats.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.calendar import bin_start
 from tallyworks.plans import command
-from tallyworks.plans.tweets.contagion import SCORERS, publish_dashboard, sentiment_tallies
+from tallyworks.plans.tweets.contagion import SCORERS, both_scorers, publish_dashboard, sentiment_tallies
 from tallyworks.plans.tweets.lexicon import Lexicon
 from tallyworks.plans.tweets.messages import MESSAGE_FIELDS, MESSAGE_SCHEMA, parse_messages
-from tallyworks.plans.tweets.sentiment import SentimentModel, labelled_examples, score_tweets
+from tallyworks.plans.tweets.sentiment import SCORED_SCHEMA, SentimentModel, labelled_examples, score_tweets
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.tables import (
     MAX_BYTES_PER_BATCH,
@@ -28,10 +28,11 @@ from tallyworks.sources.tables import (
     table_path,
 )
 from tallyworks.sources.topics import subscribe
-from tallyworks.storage import Outputs, exists
+from tallyworks.storage import Outputs, exists, subfolders
 from tallyworks.streaming.dedup import first_deliveries
 from tallyworks.streaming.lateness import EVENT_TIME, with_event_time
 from tallyworks.streaming.sinks import (
+    DEFAULT_FORMAT,
     DEFAULT_TRIGGER,
     DRAIN,
     append_to_table,
@@ -40,34 +41,33 @@ from tallyworks.streaming.sinks import (
 )
 
 _INGESTED_SCHEMA = f"message_id bigint, {MESSAGE_SCHEMA}, payload string, reason string, status string"
-_SCORED_SCHEMA = (
-    "tweetid bigint, friendname string, profilename string, text string, date timestamp_ntz, "
-    "sentiment struct<sentiment int, psentiment int, ngsentiment int, nsentiment int, "
-    "lex_sentiment int, lex_psentiment int, lex_ngsentiment int, lex_nsentiment int>"
-)
 
 
-def _open(spark: SparkSession, folder: str, schema: str, streaming: bool) -> DataFrame:
+def _open(spark: SparkSession, folder: str, schema: str, streaming: bool, table_format: str) -> DataFrame:
     reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH) if streaming else spark.read
-    return reader.schema(schema).parquet(f"{folder}/table")
+    return reader.load(f"{folder}/table", table_format, schema)
 
 
-def read_raw(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def read_raw(
+    spark: SparkSession, folder: str, streaming: bool = False, table_format: str = DEFAULT_FORMAT
+) -> DataFrame:
     """The accepted tweets below the output folder of `ingest_tweets`."""
-    ingested = _open(spark, folder, _INGESTED_SCHEMA, streaming)
+    ingested = _open(spark, folder, _INGESTED_SCHEMA, streaming, table_format)
     return ingested.where("status = 'accepted'").select("message_id", *MESSAGE_FIELDS)
 
 
 @command
-def quarantined_messages(spark: SparkSession, raw: str) -> DataFrame:
+def quarantined_messages(spark: SparkSession, raw: str, table_format: str = DEFAULT_FORMAT) -> DataFrame:
     """List the messages that ingest_tweets rejected, with payload and reason, from its output folder."""
-    ingested = _open(spark, raw, _INGESTED_SCHEMA, streaming=False)
+    ingested = _open(spark, raw, _INGESTED_SCHEMA, False, table_format)
     return ingested.where("status = 'quarantined'").select("message_id", "payload", "reason")
 
 
-def read_scored(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def read_scored(
+    spark: SparkSession, folder: str, streaming: bool = False, table_format: str = DEFAULT_FORMAT
+) -> DataFrame:
     """The scored tweets below the output folder of `start_scoring`."""
-    return _open(spark, folder, _SCORED_SCHEMA, streaming).drop("batch")
+    return _open(spark, folder, f"{SCORED_SCHEMA}, batch bigint", streaming, table_format).drop("batch")
 
 
 def hourly_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -77,7 +77,13 @@ def hourly_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 @command
 def ingest_tweets(
-    spark: SparkSession, topic: str, output: str, trigger: str = DEFAULT_TRIGGER, attributed_only: bool = False
+    spark: SparkSession,
+    topic: str,
+    output: str,
+    trigger: str = DEFAULT_TRIGGER,
+    attributed_only: bool = False,
+    table_format: str = DEFAULT_FORMAT,
+    fail_on_data_loss: bool = True,
 ) -> StreamingQuery:
     """Consume a topic into the raw table, quarantining the messages that cannot be used.
 
@@ -85,24 +91,30 @@ def ingest_tweets(
     and lands in exactly one of them.
     """
     rejected = F.col("reason").isNotNull()
-    rows = parse_messages(subscribe(spark, topic), attributed_only).withColumns(
+    rows = parse_messages(subscribe(spark, topic, fail_on_data_loss), attributed_only).withColumns(
         {
             "payload": F.when(rejected, F.col("payload")),
             "status": F.when(rejected, "quarantined").otherwise("accepted"),
         }
     )
-    return append_to_table(rows, f"{output}/table", f"{output}/checkpoint", trigger, ["status"])
+    return append_to_table(rows, f"{output}/table", f"{output}/checkpoint", trigger, ["status"], table_format)
 
 
 def start_scoring(
-    tweets: DataFrame, lexicon: Lexicon, model: SentimentModel | None, output: str, trigger: str
+    tweets: DataFrame,
+    lexicon: Lexicon,
+    model: SentimentModel | None,
+    output: str,
+    trigger: str,
+    table_format: str = DEFAULT_FORMAT,
 ) -> StreamingQuery:
-    """Append a stream of tweets to the scored table. A lexicon too large to inline is joined per batch."""
-    score: Callable[[DataFrame], DataFrame] = partial(score_tweets, lexicon=lexicon, model=model)
-    locations = f"{output}/table", f"{output}/checkpoint"
-    if lexicon.polarities.inline and (model is None or model.row_wise):
-        return append_to_table(score(tweets), *locations, trigger)
-    return append_transformed(tweets, score, *locations, trigger)
+    """Append a stream of tweets to the scored table.
+
+    Scoring happens within each micro-batch, so the lexicon's size may change how words are looked up from one
+    start to the next, but never the checkpoint or the layout of the table.
+    """
+    score = partial(score_tweets, lexicon=lexicon, model=model)
+    return append_transformed(tweets, score, f"{output}/table", f"{output}/checkpoint", trigger, table_format)
 
 
 def start_hourly_sentiment(
@@ -124,19 +136,27 @@ def score_raw_tweets(
     output: str,
     model: str | None = None,
     trigger: str = DEFAULT_TRIGGER,
+    table_format: str = DEFAULT_FORMAT,
 ) -> StreamingQuery:
     """Follow the output of ingest_tweets and score it with a lexicon table and, if given, a saved model."""
     words = Lexicon(read_parquet(spark, lexicon, "lexicon"))
     trained = SentimentModel.load(model, words) if model else None
-    return start_scoring(read_raw(spark, raw, streaming=True), words, trained, output, trigger)
+    tweets = read_raw(spark, raw, streaming=True, table_format=table_format)
+    return start_scoring(tweets, words, trained, output, trigger, table_format)
 
 
 @command
 def track_hourly_sentiment(
-    spark: SparkSession, scored: str, output: str, trigger: str = DEFAULT_TRIGGER, max_delay: str | None = None
+    spark: SparkSession,
+    scored: str,
+    output: str,
+    trigger: str = DEFAULT_TRIGGER,
+    max_delay: str | None = None,
+    table_format: str = DEFAULT_FORMAT,
 ) -> StreamingQuery:
     """Follow the output of score_raw_tweets and keep each timeline's hourly sentiment counts current."""
-    return start_hourly_sentiment(read_scored(spark, scored, streaming=True), output, trigger, max_delay)
+    rows = read_scored(spark, scored, streaming=True, table_format=table_format)
+    return start_hourly_sentiment(rows, output, trigger, max_delay)
 
 
 @command
@@ -159,6 +179,13 @@ def tweet_ingest_stream(spark: SparkSession, data_dir: str, output: str | None =
     return read_raw(spark, raw)
 
 
+def _saved_model(spark: SparkSession, data_dir: str, lexicon: Lexicon, path: str) -> SentimentModel:
+    """The model at `path`, which is first trained on the hand labels if it is not there yet."""
+    if not exists(spark, path):
+        SentimentModel.fit(labelled_examples(load_table(spark, data_dir, "tweets")), lexicon).save(path)
+    return SentimentModel.load(path, lexicon)
+
+
 @command
 def tweet_sentiment_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
@@ -169,16 +196,36 @@ def tweet_sentiment_stream(
     """
     out = Outputs(spark, output, "tweet_sentiment_stream")
     lexicon = Lexicon.load(spark, data_dir)
-    if model is None and not exists(spark, out.path("model")):
-        examples = labelled_examples(load_table(spark, data_dir, "tweets"))
-        SentimentModel.fit(examples, lexicon).save(out.path("model"))
-    trained = SentimentModel.load(model or out.path("model"), lexicon)
+    own_model = out.path("model")
+    trained = SentimentModel.load(model, lexicon) if model else _saved_model(spark, data_dir, lexicon, own_model)
     start_scoring(stream_table(spark, data_dir, "tweets", spread=True), lexicon, trained, out.path("scored"), DRAIN)
     return read_scored(spark, out.path("scored")).select(
         "tweetid", "friendname", "profilename", "text", "date", "sentiment.*"
     )
 
 
+@command
+def contagion_two_scorers(
+    spark: SparkSession, data_dir: str, output: str | None = None, table_format: str = DEFAULT_FORMAT
+) -> DataFrame:
+    """Train the model, catch up on scoring, and set the daily means of model and lexicon side by side.
+
+    Each run also writes both scorers' counts per profile and day, as the next number below ``daily_counts``.
+    """
+    out = Outputs(spark, output, "contagion_two_scorers")
+    lexicon, raw, scored = Lexicon.load(spark, data_dir), out.path("raw"), out.path("scored")
+    model = _saved_model(spark, data_dir, lexicon, out.path("model"))
+    fetched = stream_table(spark, data_dir, "tweets", spread=True)
+    fetched = fetched.select("id", "friend_of", "sent_by", "created_at", "full_text")
+    append_to_table(fetched, f"{raw}/table", f"{raw}/checkpoint", DRAIN, table_format=table_format)
+    tweets = _open(spark, raw, fetched.schema.toDDL(), True, table_format)
+    start_scoring(tweets, lexicon, model, scored, DRAIN, table_format)
+    run = len(subfolders(spark, out.path("daily_counts")))
+    days = out.save(f"daily_counts/{run}", both_scorers(read_scored(spark, scored, table_format=table_format)))
+    columns = ["profilename", "day", "total", "p_total", "model_avg", "p_model_avg", "lex_avg", "p_lex_avg"]
+    return days.where("total > 0 and p_total > 0").select(*columns).orderBy("profilename", "day")
+
+
 @command
 def topic_to_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole chain: catch up on ingesting, catch up on scoring, then report on contagion."""
@@ -203,10 +250,6 @@ def live_sentiment_windows(spark: SparkSession, data_dir: str, output: str | Non
     out = Outputs(spark, output, "live_sentiment_windows")
     lexicon = Lexicon.load(spark, data_dir)
     tweets = stream_table(spark, data_dir, "tweets", spread=True)
-    if lexicon.polarities.inline:
-        scored = score_tweets(tweets, lexicon)
-    else:
-        start_scoring(tweets, lexicon, None, out.path("scored"), DRAIN)
-        scored = read_scored(spark, out.path("scored"), streaming=True)
-    start_hourly_sentiment(scored, out.path("hourly"), DRAIN)
+    start_scoring(tweets, lexicon, None, out.path("scored"), DRAIN)
+    track_hourly_sentiment(spark, out.path("scored"), out.path("hourly"), DRAIN)
     return hourly_table(spark, out.path("hourly")).read()

@@ -4,9 +4,11 @@ A topic's location is one of:
 
 * ``kafka://host:port/topic``, which needs Spark's Kafka connector on the class path;
 * a path ending in ``.parquet``: a saved log with ``message_id`` and ``payload`` (read only);
-* any other path: a folder of text files with one message per line.
+* any other path: a folder, with any subfolders, of text files with one message per line.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,18 +35,37 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.select(message_id.alias("message_id"), F.col("value").cast("string").alias("payload"))
 
 
-def publish(rows: DataFrame, location: str) -> None:
-    """Add one JSON message per row to a topic. Null fields are written out."""
+def publish(rows: DataFrame, location: str) -> str:
+    """Add one JSON message per row to a topic, with null fields written out, and return where they went.
+
+    In a folder, that is a new subfolder, so that one delivery can be audited apart from all others.
+    """
     messages = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value"))
     if address := kafka_address(location):
         servers, topic = address
         messages.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
-    else:
-        messages.write.mode("append").text(location)
+        return location
+    delivery = f"{location}/delivery-{uuid.uuid4().hex}"
+    messages.write.text(delivery)
+    return delivery
+
+
+def _from_lines(lines: DataFrame) -> DataFrame:
+    message_id = F.xxhash64("_metadata.file_name", "value")
+    return lines.select(message_id.alias("message_id"), F.col("value").alias("payload"), "_metadata.file_path")
+
+
+def trace_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``message_id``, ``payload`` and ``file_path`` of every message of a folder topic."""
+    return _from_lines(spark.read.text(folder, recursiveFileLookup=True))
+
 
+def subscribe(spark: SparkSession, location: str, fail_on_data_loss: bool = True) -> DataFrame:
+    """Stream ``message_id`` and ``payload`` from a topic's earliest message.
 
-def subscribe(spark: SparkSession, location: str) -> DataFrame:
-    """Stream ``message_id`` and ``payload`` from a topic's earliest message. Plain lines have no id."""
+    A line's id is a hash of its file's name and its text, which does not depend on how the file is split among
+    tasks. Unless `fail_on_data_loss`, messages that Kafka expired before they were read are skipped.
+    """
     if address := kafka_address(location):
         servers, topic = address
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
@@ -52,11 +73,11 @@ def subscribe(spark: SparkSession, location: str) -> DataFrame:
             reader.load(
                 subscribe=topic,
                 startingOffsets="earliest",
-                failOnDataLoss=False,
+                failOnDataLoss=fail_on_data_loss,
                 maxOffsetsPerTrigger=_KAFKA_MESSAGES_PER_BATCH,
             )
         )
     if location.rstrip("/").endswith(".parquet"):
         return stream_parquet(spark, location, "tweet_messages", spread=True).select("message_id", "payload")
-    lines = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).text(location)
-    return lines.select(F.lit(None).cast("bigint").alias("message_id"), F.col("value").alias("payload"))
+    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    return _from_lines(reader.text(location, recursiveFileLookup=True)).drop("file_path")

@@ -1,14 +1,16 @@
 """Where jobs put intermediate tables and results.
 
 Intermediate tables go to the shared folder named by ``spark.checkpoint.dir``, so that they outlive
-any executor. Nothing here overwrites a path: the only folder ever removed is the scratch folder
+any executor. Nothing here overwrites a path: the only folders ever removed are the scratch folders
 that this application created for itself.
 """
 
 import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, partial
 from itertools import accumulate
 from urllib.parse import unquote
@@ -22,6 +24,8 @@ log = logging.getLogger(__name__)
 # A scan below this size per core may come in fewer pieces than there are cores.
 _BYTES_PER_TASK = 64 << 20
 
+_scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
+
 
 def _file_system(spark: SparkSession, location: str):
     context = spark.sparkContext
@@ -49,6 +53,11 @@ def subfolders(spark: SparkSession, location: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isDirectory())
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    file_system, path = _file_system(spark, location)
+    file_system.mkdirs(path)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished folder its final name."""
     file_system, path = _file_system(spark, source)
@@ -79,8 +88,21 @@ def _scratch_root(spark: SparkSession, root: str) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """Name an unused shared path that disappears when the application ends."""
-    return f"{_scratch_root(spark, shared_root(spark))}/{uuid.uuid4().hex}"
+    """Name an unused shared path that disappears when the application, or the enclosing `scratch_scope`, ends."""
+    return f"{_scoped_scratch.get() or _scratch_root(spark, shared_root(spark))}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give this thread's intermediate tables a new folder for the length of a block, and remove it afterwards."""
+    folder = scratch_path(spark)
+    outer = _scoped_scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(outer)
+        file_system, path = _file_system(spark, folder)
+        file_system.delete(path, True)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 `trigger` is the pause between micro-batches, or `DRAIN` to process what has arrived and then stop.
 A drained query has finished when it is returned. Starting again with the same checkpoint resumes
-without losing or repeating rows.
+without losing or repeating rows. `table_format` is one of Spark's file formats, such as parquet, orc or json.
 """
 
 import uuid
@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyworks.sources.keyed_table import KeyedTable
-from tallyworks.storage import exists, rename
+from tallyworks.storage import exists, make_folder, rename, scratch_scope
 
 DEFAULT_TRIGGER = "5 seconds"
 DRAIN = "drain"
+DEFAULT_FORMAT = "parquet"
 
 # State that has no expiry belongs on disk; a session's own choices take priority over these.
 _STATE_SETTINGS = {
@@ -56,9 +57,10 @@ def append_to_table(
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     partition_by: Sequence[str] = (),
+    table_format: str = DEFAULT_FORMAT,
 ) -> StreamingQuery:
-    """Append every row of a stream to a Parquet table, exactly once."""
-    writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+    """Append every row of a stream to a table, exactly once."""
+    writer = rows.writeStream.format(table_format).option("path", path).partitionBy(*partition_by)
     return _start(rows.sparkSession, writer, checkpoint, trigger)
 
 
@@ -68,19 +70,26 @@ def append_transformed(
     path: str,
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
+    table_format: str = DEFAULT_FORMAT,
 ) -> StreamingQuery:
     """Append each micro-batch after a batch-only `transform`, as the partition ``batch=<number>``.
 
-    A partition appears by one rename, and a repeated micro-batch that finds it is skipped.
+    A partition appears by one rename, and a repeated micro-batch that finds it is skipped. Intermediate
+    tables of the transform last only as long as their micro-batch.
     """
+    spark = rows.sparkSession
+    if exists(spark, f"{path}/_spark_metadata"):
+        raise ValueError(f"{path} belongs to a file sink, whose log would hide the new partitions from readers.")
 
     def append(batch: DataFrame, number: int) -> None:
         target, staging = f"{path}/batch={number}", f"{path}/_staging-{uuid.uuid4().hex}"
-        if not exists(batch.sparkSession, target):
-            transform(batch).write.parquet(staging)
-            rename(batch.sparkSession, staging, target)
+        if not exists(spark, target):
+            with scratch_scope(spark):
+                transform(batch).write.save(staging, table_format)
+            rename(spark, staging, target)
 
-    return _start(rows.sparkSession, rows.writeStream.foreachBatch(append), checkpoint, trigger)
+    make_folder(spark, path)
+    return _start(spark, rows.writeStream.foreachBatch(append), checkpoint, trigger)
 
 
 def upsert_into_table(

@@ -1,6 +1,7 @@
 """Every service is stopped, given more input and started again on the same output."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +13,8 @@ from tallyworks.plans.tweets.lexicon import Lexicon
 from tallyworks.plans.tweets.messages import publish_tweets
 from tallyworks.plans.tweets.sentiment import score_tweets
 from tallyworks.sources.tables import stream_table
+from tallyworks.sources.topics import trace_messages
+from tallyworks.storage import scratch_path
 from tallyworks.streaming.sinks import DRAIN
 from tests.odd_rows import message, tweet, word
 from tests.support import NOTHING_IS_SMALL, assert_matches_sql, assert_rows, configured, sample_table
@@ -102,3 +105,49 @@ def test_a_limit_on_lateness_ignores_only_tweets_beyond_it(spark, tables, tmp_pa
         streams.start_hourly_sentiment(scored, hourly, DRAIN, max_delay="2 days")
     assert_rows(spark.read.parquet(f"{unique}/table").select("id"), [(19,), (20,)])
     assert_rows(streams.hourly_table(spark, hourly).read().selectExpr("day(hour_start)", "total"), [(19, 1), (20, 2)])
+
+
+@pytest.mark.parametrize(
+    ("job", "counted"),
+    [
+        (streams.tweet_sentiment_stream, "count(*)"),
+        (streams.live_sentiment_windows, "sum(total)"),
+        (streams.topic_to_dashboard, "sum(total + p_total)"),
+    ],
+    ids=["scoring", "hourly sentiment", "dashboard"],
+)
+def test_restarts_across_the_lexicon_limit_count_every_row_once(spark, tables, output, job, counted):
+    tables(lexicon=[word(0, "glad", polarity=1.0)])
+    scratch = Path(scratch_path(spark)).parent
+    kept_before = set(scratch.iterdir())
+    for run, settings in enumerate([{}, NOTHING_IS_SMALL, {}], start=1):
+        tweets = [tweet(run, "glad", author, hand_label=3) for author in ("ann", "bob")]
+        posted = '{{"id": 1, "full_text": "glad", "date": "2024-03-10 02:30:00", "friend_of": "ann", "sent_by": "{}"}}'
+        payloads = [message(2 * run + n, posted.format(author)) for n, author in enumerate(("ann", "bob"))]
+        with configured(spark, settings):
+            result = job(spark, tables(tweets=tweets, tweet_messages=payloads), output)
+        assert_rows(result.selectExpr(counted), [(2 * run,)])
+    assert set(scratch.iterdir()) == kept_before
+
+
+@pytest.mark.parametrize("table_format", ["orc", "json"])
+def test_both_scorers_side_by_side_in_another_format_after_a_restart(spark, tables, output, table_format):
+    lexicon = [word(0, "glad", polarity=1.0), word(1, "grim", vector=[-0.25] * 50)]
+    first = [tweet(1, "glad", hand_label=3), tweet(2, "grim", "bob", hand_label=0), tweet(9, "glad", "bob", "cy")]
+    streams.contagion_two_scorers(spark, tables(tweets=first, lexicon=lexicon), output, table_format)
+    later = [tweet(3, "glad", "bob"), tweet(4, "grim", "cy"), tweet(5, None, "di"), tweet(6, "grim")]
+    days = streams.contagion_two_scorers(spark, tables(tweets=later), output, table_format)
+    assert_rows(days, [("ann", date(2024, 3, 10), 4, 2, 0.5, 1.0, 1.25, 1.5)])
+    counts = spark.read.parquet(f"{output}/daily_counts/1").where("profilename = 'ann'")
+    assert_rows(counts.select("model_negative", "lex_neutral", "p_model_positive", "p_lex_negative"), [(2, 2, 1, 0)])
+
+
+def test_a_quarantined_line_can_be_traced_to_its_file(spark, tmp_path, output):
+    (tmp_path / "topic").mkdir()
+    # A corrupted payload, made up for the test.
+    for name, line in (("good.txt", '{"id": 1}'), ("bad.txt", '{"id":')):
+        (tmp_path / "topic" / name).write_text(line)
+    streams.ingest_tweets(spark, str(tmp_path / "topic"), output, DRAIN)
+    origins = trace_messages(spark, str(tmp_path / "topic"))
+    (traced,) = streams.quarantined_messages(spark, output).join(origins, "message_id").collect()
+    assert traced.file_path.endswith("bad.txt")

@@ -7,11 +7,12 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from tallyworks.plans.tweets import contagion, messages, sentiment, sql, streams, words
+from tallyworks.plans.tweets import contagion, forecast, messages, sentiment, sql, streams, words
 from tallyworks.plans.tweets.lexicon import Lexicon
 from tests.odd_rows import tweet, word
 from tests.support import (
     NOTHING_IS_SMALL,
+    area_under_roc,
     assert_matches_sql,
     assert_rows,
     configured,
@@ -88,7 +89,7 @@ def test_archiving_again_replaces_only_the_profiles_covered(spark, tables, tmp_p
     assert_rows(stored.read().select("friend_of", "id"), [("ann", 3), ("ann", 3), ("Ann", 2)])
     assert stored.read_profile("nobody").isEmpty()
     messages.replay_archive(spark, archive, str(topic), profile="Ann")
-    (replayed,) = [json.loads(line) for part in topic.glob("part-*") for line in part.read_text().splitlines()]
+    (replayed,) = [json.loads(line) for part in topic.rglob("part-*") for line in part.read_text().splitlines()]
     assert list(replayed) == list(messages.MESSAGE_FIELDS)
     assert replayed["full_text"] == "kept"
 
@@ -162,3 +163,21 @@ def test_vector_lines_keep_their_numbers_however_the_file_is_split(spark, tmp_pa
         loaded = words.load_word_vectors(spark, str(tmp_path / "vectors.txt"), output, width=2)
     assert_rows(loaded, [(n, f"Wörd{n}", [n + 0.5, -0.001]) for n in range(300) if n not in broken])
     assert dict(report(output, "rejected_lines").to_numpy()) == broken
+
+
+@pytest.mark.parametrize("job", [messages.tweet_publish_messages, messages.tweet_archive_replay], ids=job_name)
+def test_a_rerun_on_the_same_output_gives_the_same_result(spark, tables, output, job):
+    assert job(spark, tables(tweets=[]), output).collect() == []
+    data = tables(tweets=[tweet(1, "one"), tweet(2, "two", "bob")])
+    first = rows_of(job(spark, data, output))
+    assert first
+    assert_rows(job(spark, data, output), first)
+
+
+def test_the_timeline_foretells_later_posts(spark, typical, output):
+    posts = forecast.next_post_sentiment(spark, typical, output).toPandas()
+    assert np.allclose(posts.p_negative + posts.p_neutral + posts.p_positive, 1)
+    assert (posts.created_at >= "2024-03-04").all()
+    polar = posts[posts.label != 1]
+    area = area_under_roc(polar.label == 2, polar.p_positive - polar.p_negative)
+    assert 0.6 < area == pytest.approx(report(output, "quality").auc.item())
