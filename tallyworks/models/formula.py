@@ -6,20 +6,36 @@ closing ``- 1`` or ``+ 0`` drops the intercept. A sum inside one term goes in pa
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import indicator, is_finite, varies
-from tallyworks.models.linear import LinearFit, Moments
+from tallyworks.models.distributions import student_quantile, two_sided_p
+from tallyworks.models.linear import NOISE, LinearFit, Moments, akaike
 from tallyworks.operators.frames import collect_bounded, small_frame
 from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.storage import materialize
 
-_SCHEMA = "term string, n bigint, coefficient double"
-_MAX_INDICATORS = 200
+_ESTIMATES = "term string, coefficient double, unit_variance double"
+_SUMMARY = """term string, n bigint, coefficient double, std_error double, t_value double, p_value double,
+    ci_low double, ci_high double, r_squared double, adjusted_r_squared double, f_value double, aic double"""
+
+
+@dataclass(frozen=True)
+class _Solution:
+    """A fit of `terms` coefficients. `tss` is about the mean if the model can express a constant, else about 0."""
+
+    estimates: DataFrame
+    slopes: LinearFit
+    terms: int
+    tss: float
+    has_constant: bool
 
 
 def _label(expression: str) -> str:
@@ -36,9 +52,9 @@ def _split_terms(text: str) -> list[str]:
     return [term.strip() for term in terms]
 
 
-def _indicators(df: DataFrame, factor: str) -> dict[str, Column]:
+def _indicators(df: DataFrame, factor: str, max_levels: int) -> dict[str, Column]:
     """One 0/1 column for each level of a categorical term but the lowest."""
-    levels = collect_bounded(df.selectExpr(factor).distinct(), _MAX_INDICATORS, f"levels of {factor}")
+    levels = collect_bounded(df.selectExpr(factor).distinct(), max_levels, f"levels of {factor}")
     return {f"{_label(factor)}_{level}": indicator(F.expr(factor) == level) for (level,) in sorted(levels)[1:]}
 
 
@@ -46,19 +62,13 @@ def _fit_within_levels(design: DataFrame, inputs: Sequence[str]) -> tuple[Linear
     """Regress ``y`` on `inputs` after centring all within each ``level``; also return the levels' means."""
     columns = [*inputs, "y"]
     exact_means = (F.when(varies(name), F.avg(name)).otherwise(F.min(name)).alias(name) for name in columns)
-    means = materialize(design.groupBy("level").agg(*exact_means))
+    means = materialize(design.groupBy("level").agg(*exact_means, F.count("*").alias("size")))
     joined = design.join(broadcast_if_small(means), "level")
     centred = joined.select(*((design[name] - means[name]).alias(name) for name in columns))
     return Moments.of(centred, columns).fit("y", inputs), means
 
 
-def fit_formula(df: DataFrame, formula: str) -> DataFrame:
-    """Return ``term``, ``n`` and ``coefficient``; no rows unless the fit is unique.
-
-    Rows with a null or non-finite term are left out. The first categorical term is absorbed by
-    centring within its levels, so it may have any number of them. Further ones become indicators
-    against their lowest level, as does the first if there is an intercept.
-    """
+def _solve(df: DataFrame, formula: str, max_levels: int) -> _Solution | None:
     response, tilde, right = formula.partition("~")
     if not tilde:
         raise ValueError(f"Expected 'response ~ terms', got {formula!r}.")
@@ -69,27 +79,82 @@ def fit_formula(df: DataFrame, formula: str) -> DataFrame:
     usable = [*map(is_finite, [F.expr(response), *numbers.values()]), *(F.expr(f).isNotNull() for f in factors)]
     df = df.where(reduce(and_, usable))
     for factor in factors[1:]:
-        numbers |= _indicators(df, factor)
+        numbers |= _indicators(df, factor, max_levels)
 
     inputs = [f"x{index}" for index in range(len(numbers))]
     design = df.select(*numbers.values(), F.expr(response), F.expr(factors[0] if factors else "0"))
     design = design.toDF(*inputs, "y", "level")
+    overall = Moments.of(design, [*inputs, "y"])
     if factors:
         fit, means = _fit_within_levels(design, inputs)
     else:
-        moments = Moments.of(design, [*inputs, "y"])
-        fit = (moments.about_origin() if without_intercept else moments).fit("y", inputs)
+        fit = (overall.about_origin() if without_intercept else overall).fit("y", inputs)
     if fit is None:
-        return small_frame(df.sparkSession, [], _SCHEMA)
+        return None
 
-    known = [(term, fit.n, slope) for term, slope in zip(numbers, fit.slopes.tolist(), strict=True)]
+    def intercept(value: float, size: int, centre: np.ndarray) -> tuple:
+        return "intercept", value, float(1 / size + centre @ fit.inverse_scatter @ centre)
+
+    known = list(zip(numbers, fit.slopes.tolist(), np.diag(fit.inverse_scatter).tolist(), strict=True))
     if not factors:
-        known += [] if without_intercept else [("intercept", fit.n, fit.intercept)]
-        return small_frame(df.sparkSession, known, _SCHEMA)
-    effects = means.select("level", (F.col("y") - fit.prediction()).alias("effect"))
+        known += [] if without_intercept else [intercept(fit.intercept, fit.n, fit.means)]
+        estimates = small_frame(df.sparkSession, known, _ESTIMATES)
+        return _Solution(estimates, fit, len(known), fit.tss, has_constant=not without_intercept)
+    effects = means.withColumn("effect", F.col("y") - fit.prediction())
+    effect, variance = F.col("effect"), 1 / F.col("size") + fit.remoteness(np.zeros(len(inputs)))
     if not without_intercept:
-        lowest, base = effects.orderBy("level").first()
-        known.append(("intercept", fit.n, base))
-        effects = effects.where(F.col("level") != lowest).withColumn("effect", F.col("effect") - base)
+        base = effects.orderBy("level").first()
+        centre = np.array([base[name] for name in inputs], float)
+        known.append(intercept(base.effect, base.size, centre))
+        effects = effects.where(F.col("level") != base.level)
+        effect, variance = effect - base.effect, 1 / F.col("size") + 1 / base.size + fit.remoteness(centre)
     level_name = F.concat(F.lit(f"{_label(factors[0])}_"), F.col("level").cast("string"))
-    return small_frame(df.sparkSession, known, _SCHEMA).union(effects.select(level_name, F.lit(fit.n), "effect"))
+    estimates = small_frame(df.sparkSession, known, _ESTIMATES).union(effects.select(level_name, effect, variance))
+    return _Solution(estimates, fit, len(inputs) + means.count(), float(overall.scatter[-1, -1]), has_constant=True)
+
+
+def fit_formula(df: DataFrame, formula: str, max_levels: int = 2_000) -> DataFrame:
+    """Return ``term``, ``n`` and ``coefficient``; no rows unless the fit is unique.
+
+    Rows with a null or non-finite term are left out. The first categorical term is absorbed by
+    centring within its levels, so it may have any number of them. Further ones become indicators
+    against their lowest level, as does the first if there is an intercept. Their cross products are
+    square in their levels, so one with more than `max_levels` is refused: name it first instead.
+    """
+    if solution := _solve(df, formula, max_levels):
+        return solution.estimates.select("term", F.lit(solution.slopes.n).cast("bigint").alias("n"), "coefficient")
+    return small_frame(df.sparkSession, [], "term string, n bigint, coefficient double")
+
+
+def summarise_formula(df: DataFrame, formula: str, confidence: float = 0.95, max_levels: int = 2_000) -> DataFrame:
+    """`fit_formula` with classical errors, Student tests and intervals, and the fit's R squared, F value and AIC.
+
+    There are no rows unless the fit is unique and leaves a residual. A model that cannot express a constant is
+    compared with predicting 0, any other with predicting the mean.
+    """
+    solution = _solve(df, formula, max_levels)
+    if not (solution and solution.slopes.n > solution.terms and solution.slopes.rss > NOISE * solution.tss):
+        return small_frame(df.sparkSession, [], _SUMMARY)
+    n, rss, tss = solution.slopes.n, solution.slopes.rss, solution.tss
+    freedom, tested = n - solution.terms, solution.terms - solution.has_constant
+
+    @F.arrow_udf("double")
+    def p_value(t_values: pa.Array) -> pa.Array:
+        return pa.array([two_sided_p(t_value, freedom) for t_value in t_values.to_pylist()], pa.float64())
+
+    coefficient, error = F.col("coefficient"), F.sqrt(F.col("unit_variance") * (rss / freedom))
+    reach = student_quantile((1 + confidence) / 2, freedom) * error
+    figures = {
+        "n": F.lit(n).cast("bigint"),
+        "coefficient": coefficient,
+        "std_error": error,
+        "t_value": coefficient / error,
+        "p_value": p_value(coefficient / error),
+        "ci_low": coefficient - reach,
+        "ci_high": coefficient + reach,
+        "r_squared": F.lit(1 - rss / tss),
+        "adjusted_r_squared": F.lit(1 - rss / freedom * (n - solution.has_constant) / tss),
+        "f_value": F.try_divide(F.lit((tss - rss) * freedom / rss), F.lit(tested)),
+        "aic": F.lit(akaike(n, rss, solution.terms)),
+    }
+    return materialize(solution.estimates).select("term", *(figure.alias(name) for name, figure in figures.items()))

@@ -13,23 +13,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numeric import varies
+from tallyworks.functions.numeric import constant, dot_product, varies
 from tallyworks.operators.batches import BatchSums, to_vector
 from tallyworks.operators.frames import small_frame
 
 # A share of variance below this is rounding noise: columns are dependent, or a fit is perfect.
-_NOISE = 1e-12
+NOISE = 1e-12
+
+
+def akaike(n: int, rss: float, terms: int) -> float:
+    """The information criterion of a least-squares fit with normal errors."""
+    return n * math.log(2 * math.pi * rss / n) + n + 2 * terms
 
 
 @dataclass(frozen=True)
 class LinearFit:
-    """An ordinary least-squares fit. `unit_variances` holds the intercept's first, then the slopes'."""
+    """An ordinary least-squares fit, with the predictors' means and the inverse of their centred cross products."""
 
     predictors: Sequence[str]
     n: int
     intercept: float
     slopes: np.ndarray
-    unit_variances: np.ndarray
+    means: np.ndarray
+    inverse_scatter: np.ndarray
     rss: float
     tss: float
 
@@ -39,7 +45,7 @@ class LinearFit:
 
     @property
     def leaves_residual(self) -> bool:
-        return self.degrees_of_freedom > 0 and self.rss > _NOISE * self.tss
+        return self.degrees_of_freedom > 0 and self.rss > NOISE * self.tss
 
     @property
     def r_squared(self) -> float:
@@ -51,16 +57,29 @@ class LinearFit:
 
     @property
     def std_errors(self) -> np.ndarray:
-        return np.sqrt(self.mse * self.unit_variances)
+        """The intercept's first, then the slopes'."""
+        at_origin = 1 / self.n + self.means @ self.inverse_scatter @ self.means
+        return np.sqrt(self.mse * np.r_[at_origin, np.diag(self.inverse_scatter)])
 
     @property
     def aic(self) -> float:
-        return self.n * math.log(2 * math.pi * self.rss / self.n) + self.n + 2 * (len(self.predictors) + 1)
+        return akaike(self.n, self.rss, len(self.predictors) + 1)
 
     def prediction(self) -> Column:
         terms = zip(self.predictors, self.slopes.tolist(), strict=True)
         return sum((F.col(name) * slope for name, slope in terms), F.lit(self.intercept))
 
+    def remoteness(self, origin: Sequence[float]) -> Column:
+        """The variance, in units of the errors', of the slopes' effect between `origin` and a row's predictors."""
+        offsets = [F.col(name) - float(start) for name, start in zip(self.predictors, origin, strict=True)]
+        offsets, whitening = F.array(*offsets).cast("array<double>"), np.linalg.cholesky(self.inverse_scatter).T
+        axes = constant(whitening.tolist(), "array<array<double>>")
+        return F.aggregate(axes, F.lit(0.0), lambda total, axis: total + dot_product(offsets, axis) ** 2)
+
+    def leverage(self) -> Column:
+        """A row's diagonal entry of the hat matrix."""
+        return 1 / self.n + self.remoteness(self.means)
+
 
 def _batch_moments(batch: pa.RecordBatch) -> tuple[int, np.ndarray, np.ndarray]:
     values = np.column_stack([to_vector(column) for column in batch.columns])
@@ -117,7 +136,7 @@ class Moments:
     @property
     def independent(self) -> bool:
         """Whether no column is constant or a linear combination of the others."""
-        return bool((np.linalg.eigvalsh(self.correlations) > _NOISE).all())
+        return bool((np.linalg.eigvalsh(self.correlations) > NOISE).all())
 
     def fit(self, target: str, predictors: Sequence[str]) -> LinearFit | None:
         """Regress `target` on `predictors` with an intercept; None unless the fit is unique."""
@@ -132,7 +151,8 @@ class Moments:
             n=self.n,
             intercept=float(both.means[-1] - slopes @ x.means),
             slopes=slopes,
-            unit_variances=np.r_[1 / self.n + x.means @ inverse @ x.means, np.diag(inverse)],
+            means=x.means,
+            inverse_scatter=inverse,
             rss=min(max(tss - float(slopes @ cross), 0.0), tss),
             tss=tss,
         )

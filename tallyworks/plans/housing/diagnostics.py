@@ -1,10 +1,12 @@
-"""How far a one-predictor price line can be trusted: residuals, leverage and outliers."""
+"""How far a price model can be trusted: residuals, leverage and outliers."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.normal import normal_quantile
-from tallyworks.models.linear import Moments, line_fit
+from tallyworks.models.linear import LinearFit, Moments, line_fit
 from tallyworks.operators.frames import small_frame, stack_tagged
 from tallyworks.operators.ordering import with_position
 from tallyworks.operators.quantiles import without_outliers
@@ -57,3 +59,44 @@ def housing_outlier_refit(
     kept = Outputs(spark, output, "housing_outlier_refit").save("kept_tracts", without_outliers(complete, MEASURES))
     line = line_fit(predictor, "price")
     return stack_tagged({"all": complete.agg(*line), "kept": kept.agg(*line)}, "stage")
+
+
+@command
+def housing_influence_refit(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    predictors: Sequence[str] = ("crim", "rm", "ptratio"),
+    leverage_limit: float = 2.0,
+    residual_limit: float = 3.0,
+) -> DataFrame:
+    """Fit the price on all tracts, without those of high leverage, and also without the residual outliers.
+
+    The limits are multiples of the mean leverage and of the residuals' standard error, both in the first fit.
+    Writes the removed tracts with their reason. A stage without a unique fit or without residual is left out.
+    """
+
+    def fit(rows: DataFrame) -> LinearFit | None:
+        found = Moments.of(rows, [*predictors, "price"]).fit("price", predictors)
+        return found if found and found.leaves_residual else None
+
+    tracts = load_tracts(spark, data_dir, [*predictors, "price"])
+    fits = {"all": fit(tracts)}
+    if first := fits["all"]:
+        judged = tracts.withColumns({"leverage": first.leverage(), "residual": F.col("price") - first.prediction()})
+        remote = F.col("leverage") > leverage_limit * (len(predictors) + 1) / first.n
+        outlying = F.abs("residual") > residual_limit * first.mse**0.5
+        reason = F.concat_ws(" and ", F.when(remote, "high leverage"), F.when(outlying, "outlier")).alias("reason")
+        removed = judged.where(remote | outlying).select("tract_id", "leverage", "residual", reason)
+        Outputs(spark, output, "housing_influence_refit").save("removed_tracts", removed)
+        fits |= {"low_leverage": fit(judged.where(~remote)), "kept": fit(judged.where(~remote & ~outlying))}
+    rows = [
+        (stage, term, found.n, value, error, found.r_squared)
+        for stage, found in fits.items()
+        if found
+        for term, value, error in zip(
+            ["intercept", *predictors], [found.intercept, *found.slopes], found.std_errors, strict=True
+        )
+    ]
+    schema = "stage string, term string, n bigint, coefficient double, std_error double, r_squared double"
+    return small_frame(spark, rows, schema)

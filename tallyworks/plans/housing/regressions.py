@@ -1,6 +1,7 @@
 """Price models. Each job scans the tracts once for their moments and derives its fits from those."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import is_finite
 from tallyworks.models.distributions import two_sided_p
-from tallyworks.models.formula import fit_formula
+from tallyworks.models.formula import fit_formula, summarise_formula
 from tallyworks.models.linear import Moments, line_fit
-from tallyworks.operators.frames import melt, small_frame
+from tallyworks.operators.frames import melt, small_frame, stack_tagged
+from tallyworks.parallel import run_together
 from tallyworks.plans import command
 from tallyworks.plans.housing.tracts import MEASURES, PREDICTORS, load_tracts
 from tallyworks.sources.files import read_csv
@@ -19,6 +21,7 @@ from tallyworks.storage import Outputs
 
 NESTED_MODELS = (("ptratio",), ("ptratio", "crim", "rm"), ("ptratio", "crim", "rm", "age", "lstat"), PREDICTORS)
 DEFAULT_FORMULA = "price ~ log(crim) + rm + ptratio + C(rad) - 1"
+SUMMARISED_FORMULAS = ("price ~ rm", "price ~ crim + rm + age + lstat + ptratio", "price ~ log(crim) + rm + C(rad)")
 TRACED_STEPS = (0, 5, 10, 15, 20, 25, 30, 35, 40, 45, 50, 60, 70, 80, 100)
 
 
@@ -94,6 +97,15 @@ def housing_formula_fit(spark: SparkSession, data_dir: str, formula: str = DEFAU
     return fit_formula(load_tracts(spark, data_dir), formula)
 
 
+@command
+def housing_formula_summary(
+    spark: SparkSession, data_dir: str, formulas: Sequence[str] = SUMMARISED_FORMULAS
+) -> DataFrame:
+    """The full regression summary of each formula: errors, tests, 95% intervals, R squared, F value and AIC."""
+    fits = [partial(summarise_formula, load_tracts(spark, data_dir), formula) for formula in formulas]
+    return stack_tagged(dict(zip(formulas, run_together(spark, fits), strict=True)), "formula")
+
+
 @command
 def housing_ridge_fit(
     spark: SparkSession, data_dir: str, penalties: Sequence[float] = (0.01, 0.1, 1.0, 10.0)

@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallyworks.models.distributions import two_sided_p
+from tallyworks.models.distributions import student_quantile, two_sided_p
 from tallyworks.plans.housing import diagnostics, regressions, sql, tracts
 from tests.support import assert_matches_sql, assert_rows, job_name, report, sample_table, source
 
@@ -166,3 +166,51 @@ def test_histograms_by_brute_force(spark, rough):
     assert set(bins.measure) == {*tracts.MEASURES, "log_crim"}
     counts, edges = np.histogram(np.log(finite_in(rough, ["crim"]).query("crim > 0").crim), 20)
     assert np.allclose(bins.query("measure == 'log_crim'")[["tracts", "bin_low"]], np.c_[counts, edges[:-1]])
+
+
+def classical_fit(design: pd.DataFrame, target: pd.Series) -> tuple[np.ndarray, np.ndarray, float]:
+    """Coefficients, their standard errors and the residual sum of squares."""
+    values = design.to_numpy(float)
+    coefficients, (rss,), _, _ = np.linalg.lstsq(values, target)
+    return coefficients, np.sqrt(np.diag(np.linalg.inv(values.T @ values)) * rss / np.subtract(*values.shape)), rss
+
+
+def test_formula_summaries_by_brute_force(spark, rough):
+    table = finite_in(rough, ["price", "crim", "rm", "rad", "chas"]).query("crim > 0")
+    plain = finite_in(rough, ["price", "rm"])
+    numbers = pd.DataFrame({"log_crim": np.log(table.crim), "rm": table.rm, "chas_1": table.chas == 1})
+    levels = pd.get_dummies(table.rad.astype(int), prefix="rad")
+    contrasts = levels.iloc[:, 1:].assign(intercept=1)
+    cases = {
+        "price ~ rm": (plain[["rm"]].assign(intercept=1), plain.price, 1),
+        "price ~ rm - 1": (plain[["rm"]], plain.price, 0),
+        "price ~ log(crim) + rm + C(rad) + C(chas)": (numbers.join(contrasts), table.price, 1),
+        "price ~ log(crim) + rm + C(rad) + C(chas) + 0": (numbers.join(levels), table.price, 1),
+    }
+    expected = []
+    for formula, (design, price, constant) in cases.items():
+        (n, p), (values, errors, rss) = design.shape, classical_fit(design, price)
+        tss, reach = ((price - constant * price.mean()) ** 2).sum(), student_quantile(0.975, n - p)
+        fit = 1 - rss / tss, 1 - rss / (n - p) * (n - constant) / tss, (tss - rss) / (p - constant) * (n - p) / rss
+        aic = n * math.log(2 * math.pi * rss / n) + n + 2 * p
+        for term, value, error in zip(design.columns, values, errors, strict=True):
+            test = value / error, two_sided_p(value / error, n - p), value - reach * error, value + reach * error
+            expected.append((formula, term, n, value, error, *test, *fit, aic))
+    unfit = ["price ~ price", "price ~ rm + (2 * rm)"]
+    assert_rows(regressions.housing_formula_summary(spark, rough, [*cases, *unfit]), expected)
+
+
+def test_the_refit_without_influential_tracts_by_brute_force(spark, rough, output):
+    table = finite_in(rough, ["price", "crim", "rm", "ptratio"])
+    design = table[["crim", "rm", "ptratio"]].assign(intercept=1.0)
+    first, _, rss = classical_fit(design, table.price)
+    remote = (np.linalg.qr(design).Q ** 2).sum(axis=1) > 8 / len(table)
+    outlying = (table.price - design @ first).abs() > 3 * math.sqrt(rss / (len(table) - 4))
+    expected = []
+    for stage, kept in (("all", remote | True), ("low_leverage", ~remote), ("kept", ~remote & ~outlying)):
+        values, errors, rss = classical_fit(design[kept], table.price[kept])
+        explained = 1 - rss / (kept.sum() * table.price[kept].var(ddof=0))
+        estimates = zip(design.columns, values, errors, strict=True)
+        expected += [(stage, term, kept.sum(), value, error, explained) for term, value, error in estimates]
+    assert_rows(diagnostics.housing_influence_refit(spark, rough, output), expected)
+    assert sorted(report(output, "removed_tracts").tract_id) == sorted(table.tract_id[remote | outlying])
