@@ -9,100 +9,133 @@ every question about neighbours becomes an aggregation per subset:
 * Core neighbours that meet in a subset are all neighbours of the core set that dropped least to get
   there. Linking them to that one preserves every chain.
 
-The work is linear in the number of different sets, times C(size, radius) subsets for each.
+A set has C(size, radius) subsets, so large sets are made small first. Cut the items into `radius` + 1
+blocks: two neighbours agree on one of them entirely. The large sets that agree on a block form a frame.
+One that is alone there is dropped, and the others are replaced by how they differ from the frame's
+majority, which keeps all distances between them. That is repeated until all are small.
 """
 
-import math
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import sum_or_zero
 from tallyworks.operators.components import with_component
+from tallyworks.operators.frames import stack
 from tallyworks.operators.joins import as_lookup, broadcast_if_small
 from tallyworks.storage import materialize, spread_out
 
-_WORD_BITS = 64
+# Sets above this size look for each other in frames.
+SMALL_SET = 16
 
+# A subset is known by 128 bits: the exclusive or of the hashes of its frame and of its items.
+_SUBSET = ["bits_0", "bits_1"]
 
-def _bit(item: Column, word: int) -> Column:
-    """An item's part of one word of a bit set; 0 for a null item."""
-    place = item - word * _WORD_BITS
-    return F.when(place.between(0, _WORD_BITS - 1), F.call_function("shiftleft", F.expr("1L"), place)).otherwise(0)
 
+def _bits(item: Column, word: int) -> Column:
+    """An item's part of one word of a subset's key; 0 for a null item."""
+    return F.when(item.isNotNull(), F.xxhash64(F.lit(word), item)).otherwise(0)
 
-def _bit_set(items: str, word: int) -> Column:
-    return F.aggregate(items, F.expr("0L"), lambda bits, item: bits.bitwiseOR(_bit(item, word)))
 
+def _next_frames(large: DataFrame, radius: int, level: int) -> DataFrame:
+    def block_of(item: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(level), item), radius + 1)
 
-def _subsets(points: DataFrame, subset: list[str], most: int) -> DataFrame:
-    """One row per point and subset that remains after ``dropped`` items, from 0 to `most`."""
-    rows = points.withColumns({"dropped": F.lit(0), "cut": F.lit(-1)})
+    agreed = F.filter("items", lambda item: block_of(item) == F.col("block"))
+    copies = large.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(radius))))
+    framed = copies.withColumn("frame", F.xxhash64("frame", "block", agreed)).drop("block")
+    company = as_lookup(framed.groupBy("frame").agg(F.count("*").alias("members")).where("members > 1"))
+    framed = framed.join(company, "frame")
+    votes = framed.select("frame", "members", F.explode("items").alias("item"))
+    majority = votes.groupBy(*votes.columns).count().where("2 * count > members")
+    majority = as_lookup(majority.groupBy("frame").agg(F.collect_list("item").alias("usual")))
+    usual = F.coalesce("usual", F.array())
+    unusual = F.sort_array(F.concat(F.array_except("items", usual), F.array_except(usual, "items")))
+    return materialize(framed.join(majority, "frame", "left").withColumn("items", unusual).select(*large.columns))
+
+
+def _small_sets(points: DataFrame, radius: int, small: int) -> DataFrame:
+    """Rows (id, weight, items, frame) of at most `small` + `radius` items, in which all neighbours share a frame."""
+    sets, found = points.select("id", "weight", "items", F.expr("0L as frame")), []
+    for level in count():
+        found.append(sets.where(F.size("items") <= small + radius))
+        if sets.where(F.size("items") > small + radius).isEmpty():
+            return spread_out(materialize(stack(found)))
+        sets = _next_frames(sets.where(F.size("items") > small), radius, level)
+
+
+def _subsets(sets: DataFrame, most: int) -> DataFrame:
+    """One row per set and subset that remains after ``dropped`` items, from 0 to `most`."""
+
+    def whole(word: int) -> Column:
+        return F.aggregate("items", _bits(F.col("frame"), ~word), lambda bits, item: bits.bitwiseXOR(_bits(item, word)))
+
+    keys = F.inline(F.array(F.struct(*(whole(word).alias(name) for word, name in enumerate(_SUBSET)))))
+    rows = sets.select("id", "weight", "items", keys).withColumns({"dropped": F.lit(0), "cut": F.lit(-1)})
     size, item = F.size("items"), F.get("items", "cut")
     # Items are dropped from left to right, so each subset arises once; a cut behind the last drops nothing.
     cuts = F.sequence(F.least(F.col("cut") + 1, size), size)
-    smaller = {name: F.col(name).bitwiseXOR(_bit(item, word)) for word, name in enumerate(subset)}
+    smaller = {name: F.col(name).bitwiseXOR(_bits(item, word)) for word, name in enumerate(_SUBSET)}
     for _ in range(most):
         rows = rows.withColumn("cut", F.explode(cuts))
         rows = rows.withColumns({**smaller, "dropped": F.col("dropped") + item.isNotNull().cast("int")})
-    return rows.select("id", "weight", *subset, "dropped")
+    return rows.select("id", "weight", *_SUBSET, "dropped")
 
 
-def _meetings(points: DataFrame, subset: list[str], radius: int) -> DataFrame:
+def _meetings(points: DataFrame, radius: int) -> DataFrame:
     """The subsets in which a point can meet another. Of two neighbours, one drops at most half the radius."""
-    anchors = _subsets(points, subset, radius // 2).groupBy(*subset).agg(F.min("dropped").alias("least"))
-    reached = _subsets(points, subset, radius).join(as_lookup(anchors), subset)
+    anchors = _subsets(points, radius // 2).groupBy(*_SUBSET).agg(F.min("dropped").alias("least"))
+    reached = _subsets(points, radius).join(as_lookup(anchors), _SUBSET)
     return materialize(reached.where(F.col("dropped") + F.col("least") <= radius).drop("least"))
 
 
-def _core_points(meetings: DataFrame, subset: list[str], radius: int, min_points: int) -> DataFrame:
+def _core_points(meetings: DataFrame, radius: int, min_points: int) -> DataFrame:
     dropped = F.col("dropped")
     up_to = [sum_or_zero(F.when(dropped <= most, F.col("weight"))) for most in range(radius + 1)]
     # The fewest dropped items that bring enough weight together in a subset.
     crowded_from = sum((weight < min_points).cast("int") for weight in up_to)
-    marked = meetings.join(as_lookup(meetings.groupBy(*subset).agg(crowded_from.alias("crowded_from"))), subset)
+    marked = meetings.join(as_lookup(meetings.groupBy(*_SUBSET).agg(crowded_from.alias("crowded_from"))), _SUBSET)
     certain = as_lookup(marked.where(dropped + F.col("crowded_from") <= radius).select("id").distinct())
     few = marked.where(dropped < F.col("crowded_from")).select(
-        *subset, F.col("id").alias("neighbour"), "weight", (radius - dropped).alias("reach")
+        *_SUBSET, F.col("id").alias("neighbour"), "weight", (radius - dropped).alias("reach")
     )
-    met = meetings.drop("weight").join(certain, "id", "left_anti").join(few, subset).where(dropped <= F.col("reach"))
+    met = meetings.drop("weight").join(certain, "id", "left_anti").join(few, _SUBSET).where(dropped <= F.col("reach"))
     support = met.select("id", "neighbour", "weight").distinct().groupBy("id").agg(F.sum("weight").alias("support"))
     return materialize(support.where(F.col("support") >= min_points).select("id").union(certain))
 
 
-def dbscan_sets(points: DataFrame, universe: int, radius: int, min_points: int) -> DataFrame:
+def dbscan_sets(points: DataFrame, radius: int, min_points: int, small: int = SMALL_SET) -> DataFrame:
     """Add ``role`` ('core', 'border' or 'noise') and ``cluster_name`` to a table of different sets.
 
-    `points` holds the ``items``, numbered from 0 to below `universe`, the number of copies as
+    `points` holds the sorted ``items``, the number of copies as
     ``weight``, and a unique ``point`` name. A cluster is named after its smallest core point; a border
     point joins the cluster with the smallest name among those of its core neighbours.
     """
-    subset = [f"bits_{word}" for word in range(math.ceil(universe / _WORD_BITS) or 1)]
-    whole = {name: _bit_set("items", word) for word, name in enumerate(subset)}
-    numbered = materialize(points.withColumns({"id": F.monotonically_increasing_id(), **whole}))
-    meetings, dropped = _meetings(spread_out(numbered), subset, radius), F.col("dropped")
-    core = broadcast_if_small(_core_points(meetings, subset, radius, min_points))
+    numbered = materialize(points.withColumn("id", F.monotonically_increasing_id()))
+    meetings, dropped = _meetings(_small_sets(numbered, radius, small), radius), F.col("dropped")
+    core = broadcast_if_small(_core_points(meetings, radius, min_points))
 
     of_core = meetings.join(core, "id", "left_semi")
-    first_by_dropped = [F.min(F.when(dropped == count, F.col("id"))) for count in range(radius // 2 + 1)]
+    first_by_dropped = [F.min(F.when(dropped == number, F.col("id"))) for number in range(radius // 2 + 1)]
     hubs = (
         of_core.where(dropped <= radius // 2)
-        .groupBy(*subset)
+        .groupBy(*_SUBSET)
         .agg(F.coalesce(*first_by_dropped).alias("hub"), (radius - F.min(dropped)).alias("reach"))
     )
-    spokes = of_core.join(as_lookup(hubs), subset).where(dropped <= F.col("reach")).select("id", "hub")
+    spokes = of_core.join(as_lookup(hubs), _SUBSET).where(dropped <= F.col("reach")).select("id", "hub")
     members = with_component(numbered.join(core, "id", "left_semi").select("id", "point"), "id", spokes)
     names = as_lookup(members.groupBy("component").agg(F.min("point").alias("own_cluster")))
     clusters = as_lookup(members.join(names, "component").select("id", "own_cluster"))
 
     outside = meetings.join(core, "id", "left_anti")
     offers = (
-        meetings.join(as_lookup(outside.select(*subset).distinct()), subset, "left_semi")
+        meetings.join(as_lookup(outside.select(*_SUBSET).distinct()), _SUBSET, "left_semi")
         .join(clusters, "id")
-        .groupBy(*subset, (radius - dropped).alias("reach"))
+        .groupBy(*_SUBSET, (radius - dropped).alias("reach"))
         .agg(F.min("own_cluster").alias("name"))
     )
-    reached = outside.join(as_lookup(offers), subset).where(dropped <= F.col("reach"))
+    reached = outside.join(as_lookup(offers), _SUBSET).where(dropped <= F.col("reach"))
     borders = reached.groupBy("id").agg(F.min("name").alias("near_cluster"))
     role = F.when(F.col("own_cluster").isNotNull(), "core").when(F.col("near_cluster").isNotNull(), "border")
     return (

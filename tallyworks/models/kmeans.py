@@ -2,37 +2,35 @@
 
 Choosing k takes dozens of fits, and Spark ML would scan the data for each of them separately. Here
 every scan performs one Lloyd step of every run that is still going. Points are rows of ``vector``
-and ``weight``, so that equal points can be merged beforehand.
+and ``weight``, so that equal points can be merged beforehand. They may be sparse, see
+`tallyworks.models.points`; only the centres have the full `width`.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.batches import BatchSums, from_matrix, to_matrix, to_vector
+from tallyworks.models.points import Block, blocks
+from tallyworks.operators.batches import BatchSums, from_matrix, to_vector
 from tallyworks.operators.frames import cached
 from tallyworks.operators.sampling import priority_sample
 
-# Starting centres are picked from a weighted sample of this many points per set.
-_SEED_SAMPLE = 512
-_MAX_STEPS = 100
-# Restarts are compared after this many steps, and only the best one goes on.
-_TRIAL_STEPS = 5
+RESTARTS = 12
+TOLERANCE = 1e-4
 
 
-def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    lengths = (points**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1)
-    return np.maximum(lengths - 2 * points @ centres.T, 0)
-
-
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _nearest(block: Block, centre_sets: Sequence[np.ndarray]) -> np.ndarray:
+    """For each point and each set of centres, the number of the nearest."""
     # Rounding keeps equal points together where a matrix product would break a tie by its last bit.
-    return np.round((centres**2).sum(axis=1) - 2 * (points @ centres.T), 9).argmin(axis=1)
+    distances = block.squared_distances(np.vstack(centre_sets)).round(9)
+    parts = np.hsplit(distances, np.cumsum([len(centres) for centres in centre_sets[:-1]], dtype=int))
+    return np.column_stack([part.argmin(axis=1) for part in parts])
 
 
 @dataclass
@@ -58,22 +56,29 @@ class Clustering:
 
 def _cluster_sums(batch: pa.RecordBatch, runs: Sequence[tuple[int, np.ndarray]]) -> np.ndarray:
     """Per run and cluster: the weight, the weighted squared length and the weighted sum of its points."""
-    vectors, weights, owners = to_matrix(batch["vector"]), to_vector(batch["weight"]), to_vector(batch["point_set"])
-    amounts = weights[:, None] * np.c_[np.ones(len(vectors)), (vectors**2).sum(axis=1), vectors]
-    sets = {owner: (vectors[owners == owner], amounts[owners == owner]) for owner in {owner for owner, _ in runs}}
-    return np.vstack(
-        [np.eye(len(centres))[_nearest(sets[owner][0], centres)].T @ sets[owner][1] for owner, centres in runs]
-    )
+    parts = []
+    for owner, own_runs in groupby(runs, key=lambda run: run[0]):
+        centre_sets = [centres for _, centres in own_runs]
+        members = batch.filter(to_vector(batch["point_set"]) == owner)
+        *firsts, clusters = accumulate(map(len, centre_sets), initial=0)
+        sums, weights = np.zeros((clusters, 2 + centre_sets[0].shape[1])), to_vector(members["weight"])
+        for rows, block in blocks(members["vector"]):
+            shares = np.zeros((len(block.values), clusters))
+            np.put_along_axis(shares, _nearest(block, centre_sets) + firsts, weights[rows, None], axis=1)
+            amounts = np.c_[np.ones(len(shares)), block.squared_lengths, block.values]
+            sums[:, np.r_[0, 1, 2 + block.places]] += shares.T @ amounts
+        parts.append(sums)
+    return np.vstack(parts)
 
 
 def _add_centres(
-    centres: np.ndarray, k: int, points: np.ndarray, weights: np.ndarray, random: np.random.Generator
+    centres: np.ndarray, k: int, pool: Block, weights: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:
     """Greedy k-means++: draw a few far points and add the one that helps most, until there are `k`."""
-    gaps = squared_distances(points, centres).min(axis=1).round(9)
+    gaps = pool.squared_distances(centres).min(axis=1).round(9)
     while len(centres) < k and gaps.any():
-        drawn = points[random.choice(len(points), 4, p=weights * gaps / (weights @ gaps))]
-        options = np.minimum(gaps[:, None], squared_distances(points, drawn).round(9))
+        drawn = pool.written_out(random.choice(len(gaps), 4, p=weights * gaps / (weights @ gaps)), centres.shape[1])
+        options = np.minimum(gaps[:, None], pool.squared_distances(drawn).round(9))
         best = (weights @ options).argmin()
         centres, gaps = np.vstack([centres, drawn[best]]), options[:, best]
     return centres
@@ -86,38 +91,41 @@ def _best_runs(runs: Sequence[Clustering]) -> dict[tuple[int, int], Clustering]:
 
 def _converge(scans: BatchSums, runs: list[Clustering], tolerance: float) -> dict[tuple[int, int], Clustering]:
     going = runs
-    for step in range(1, _MAX_STEPS + 1):
-        if not going:
-            break
+    while going:
         sums = scans.total(partial(_cluster_sums, runs=[(run.point_set, run.means) for run in going]))
         parts = np.split(sums, np.cumsum([len(run.means) for run in going])[:-1])
         going = [run for run, part in zip(going, parts, strict=True) if run.step(part, tolerance)]
-        if step == _TRIAL_STEPS:
-            leaders = _best_runs(runs)
-            going = [run for run in going if run is leaders[run.point_set, len(run.means)]]
     return _best_runs(runs)
 
 
 def fit_point_sets(
-    points: DataFrame, ks: Sequence[int], restarts: int, tolerance: float, seed: int
+    points: DataFrame,
+    width: int,
+    ks: Sequence[int],
+    restarts: int = RESTARTS,
+    tolerance: float = TOLERANCE,
+    seed: int = 42,
+    pool_per_centre: int = 64,
 ) -> dict[tuple[int, int], Clustering]:
     """Cluster each ``point_set`` for each k; the result is keyed by set and number of clusters.
 
+    Every restart runs until a step lowers its sum of squares by less than the share `tolerance`. Starting
+    centres come from a weighted sample of `pool_per_centre` points for each centre of the largest k.
+
     A set with fewer than k different points gets one cluster for each. From one k to the next the sum
     of squares never rises: where it would, the smaller solution is extended by a centre instead.
     """
     random = np.random.default_rng(seed)
     with cached(points.select("point_set", "vector", F.col("weight").cast("double"))) as points:
-        sample = priority_sample(points, "vector", "weight", _SEED_SAMPLE, seed, ["point_set"]).toPandas()
-        pools = {
-            owner: (np.stack(rows["vector"]), rows["weight"].to_numpy())
-            for owner, rows in sample.sort_values("rank").groupby("point_set")
-        }
-        runs = []
-        for owner, (vectors, weights) in pools.items():
+        sample = priority_sample(points, "vector", "weight", pool_per_centre * max(ks), seed, ["point_set"])
+        sample, pools, runs = sample.toArrow().sort_by("rank"), {}, []
+        for owner in sorted(sample["point_set"].unique().to_pylist()):
+            rows = sample.filter(sample["point_set"].to_numpy() == owner)
+            pool, weights = pools[owner] = Block.of(rows["vector"].combine_chunks()), rows["weight"].to_numpy()
             for k in ks:
-                for first in random.choice(len(vectors), restarts, p=weights / weights.sum()):
-                    runs.append(Clustering(owner, _add_centres(vectors[[first]], k, vectors, weights, random)))
+                for first in random.choice(len(weights), (restarts, 1), p=weights / weights.sum()):
+                    centres = _add_centres(pool.written_out(first, width), k, pool, weights, random)
+                    runs.append(Clustering(owner, centres))
         scans = BatchSums(points)
         best = _converge(scans, runs, tolerance)
         for owner, k in sorted(best):
@@ -129,10 +137,10 @@ def fit_point_sets(
 
 
 def fit_kmeans(
-    points: DataFrame, ks: Sequence[int], restarts: int = 12, tolerance: float = 1e-4, seed: int = 42
+    points: DataFrame, width: int, ks: Sequence[int], restarts: int = RESTARTS, tolerance: float = TOLERANCE
 ) -> dict[int, Clustering]:
     """Cluster one set of points for each k; the result is keyed by number of clusters, ascending."""
-    fitted = fit_point_sets(points.withColumn("point_set", F.lit(0)), ks, restarts, tolerance, seed)
+    fitted = fit_point_sets(points.withColumn("point_set", F.lit(0)), width, ks, restarts, tolerance)
     return {k: fitted[owner, k] for owner, k in sorted(fitted)}
 
 
@@ -142,8 +150,7 @@ def cluster_numbers(clusterings: Sequence[Clustering], vector: Column | str = "v
 
     @F.arrow_udf("array<int>")
     def assign(vectors: pa.Array) -> pa.Array:
-        points = to_matrix(vectors)
-        return from_matrix(np.stack([_nearest(points, centres) for centres in centre_sets], 1).astype(np.int32))
+        return from_matrix(np.vstack([_nearest(block, centre_sets) for _, block in blocks(vectors)]).astype(np.int32))
 
     return assign(vector)
 
@@ -157,7 +164,8 @@ def ward_levels(clustering: Clustering) -> dict[int, list[int]]:
     group = np.arange(len(means))
     levels = {len(means): group.tolist()}
     while len(means) > 1:
-        rise = squared_distances(means, means) * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
+        apart = Block(np.arange(means.shape[1]), means).squared_distances(means)
+        rise = apart * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
         rise[np.tril_indices(len(means))] = np.inf
         kept, gone = np.unravel_index(rise.argmin(), rise.shape)
         means[kept] = np.average(means[[kept, gone]], axis=0, weights=sizes[[kept, gone]])

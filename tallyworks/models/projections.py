@@ -1,16 +1,19 @@
 """Principal components and spectral embeddings of points given as ``vector`` and ``weight``."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.batches import BatchSums, from_matrix, to_matrix, to_vector
+from tallyworks.models.points import Block, blocks, times
+from tallyworks.operators.batches import BatchSums, from_matrix, to_vector
 
 # Eigenvalues below this are rounding noise.
 _NO_VARIANCE = 1e-12
+_DIRECTIONS_PER_SCAN = 48
+_RESIDUAL_TOLERANCE = 1e-10
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -18,65 +21,94 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return np.divide(matrix, lengths, out=np.zeros_like(matrix), where=lengths > _NO_VARIANCE)
 
 
-def _weighted_gram(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return (rows.T * weights) @ rows
+def _transposed_times(points: DataFrame, shape: tuple[int, int], factor: Callable[[Block], np.ndarray]) -> np.ndarray:
+    """One scan for X' W F, where X holds the points, W their weights, and `factor` gives each block's rows of F."""
 
+    def product(batch: pa.RecordBatch) -> np.ndarray:
+        total, weights = np.zeros(shape), to_vector(batch["weight"])
+        for rows, block in blocks(batch["vector"]):
+            total[block.places] += (block.values.T * weights[rows]) @ factor(block)
+        return total
 
-def _leading_axes(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Eigenvalues, largest first, and their axes as columns, each with its largest loading positive."""
-    values, axes = np.linalg.eigh(matrix)
-    values, axes = np.where(values < _NO_VARIANCE, 0.0, values)[::-1], axes[:, ::-1]
+    return BatchSums(points.select("vector", "weight")).total(product)
+
+
+def _leading_axes(apply: Callable[[np.ndarray], np.ndarray], width: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `count` largest eigenvalues of a symmetric map and their axes, each with its largest loading positive.
+
+    This is a restarted block Krylov method: the search space is extended by the residuals of its best directions
+    until those of the wanted ones vanish. No square matrix is formed, and a narrow space is covered by the first scan.
+    """
+    basis = np.linalg.qr(np.random.default_rng(0).normal(size=(width, _DIRECTIONS_PER_SCAN + count))).Q
+    images, kept = apply(basis), 2 * basis.shape[1]
+    while True:
+        values, rotation = (part[..., ::-1][..., :kept] for part in np.linalg.eigh(basis.T @ images))
+        basis, images = basis @ rotation, images @ rotation
+        residuals = (images - basis * values)[:, : kept // 2]
+        if len(values) == width or np.abs(residuals[:, :count]).max() <= _RESIDUAL_TOLERANCE * max(values[0], 1):
+            break
+        fresh = np.linalg.qr(np.hstack([basis, residuals])).Q[:, len(values) :]
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, apply(fresh)])
+    values, axes = np.where(values < _NO_VARIANCE, 0.0, values)[:count], basis[:, :count]
     largest = axes[np.abs(axes).round(9).argmax(axis=0), np.arange(len(values))]
     return values, axes * np.sign(largest) * (values > 0)
 
 
-@dataclass(frozen=True)
-class PrincipalComponents:
-    """Components of the centred, unscaled sample covariance. One without variance has a zero axis."""
+def _covariance(points: DataFrame, width: int) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:
+    """The mean, and the sample covariance as a map that takes one scan."""
+    n = points.agg(F.sum("weight")).first()[0]
+    mean = _transposed_times(points, (width, 1), lambda block: np.ones((len(block.values), 1)))[:, 0] / n
+
+    def apply(directions: np.ndarray) -> np.ndarray:
+        shift = mean @ directions
+        scatter = _transposed_times(points, directions.shape, lambda own: own.values @ directions[own.places] - shift)
+        return scatter / max(n - 1, 1)
 
-    mean: np.ndarray
-    variances: np.ndarray
-    axes: np.ndarray
+    return mean, apply
 
-    @classmethod
-    def fit(cls, points: DataFrame) -> "PrincipalComponents":
-        def moments(batch: pa.RecordBatch) -> np.ndarray:
-            return _weighted_gram(np.c_[np.ones(len(batch)), to_matrix(batch["vector"])], to_vector(batch["weight"]))
 
-        gram = BatchSums(points.select("vector", "weight")).total(moments)
-        n, mean = gram[0, 0], gram[0, 1:] / gram[0, 0]
-        return cls(mean, *_leading_axes((gram[1:, 1:] - n * np.outer(mean, mean)) / max(n - 1, 1)))
+def principal_scores(points: DataFrame, width: int, count: int) -> Column:
+    """Fit the first `count` components of the centred, unscaled points; the result maps ``vector`` to its scores.
 
-    def scores(self, count: int, vector: str = "vector") -> Column:
-        """An array with the point's scores on the first `count` components; missing ones score 0."""
-        mean, axes = self.mean, np.pad(self.axes, ((0, 0), (0, count)))[:, :count]
+    A component that is missing or has no variance scores 0.
+    """
+    mean, covariance = _covariance(points, width)
+    axes = np.pad(_leading_axes(covariance, width, count)[1], ((0, 0), (0, count)))[:, :count]
+
+    @F.arrow_udf("array<double>")
+    def project(vectors: pa.Array) -> pa.Array:
+        return from_matrix(times(vectors, axes) - mean @ axes)
 
-        @F.arrow_udf("array<double>")
-        def project(vectors: pa.Array) -> pa.Array:
-            return from_matrix(np.einsum("ij,jk->ik", to_matrix(vectors) - mean, axes))
+    return project("vector")
 
-        return project(vector)
 
+def variance_spectrum(points: DataFrame, width: int) -> np.ndarray:
+    """The variances of all principal components, largest first. Only this needs the whole, square covariance."""
+    values = np.linalg.eigvalsh(_covariance(points, width)[1](np.eye(width)))
+    return np.where(values < _NO_VARIANCE, 0.0, values)[::-1]
 
-def spectral_embedding(points: DataFrame, dimensions: int) -> Column:
+
+def spectral_embedding(points: DataFrame, width: int, dimensions: int) -> Column:
     """Fit the normalised spectral embedding (Ng, Jordan and Weiss, 2001) of non-negative points.
 
     The affinity of two points is their cosine. The affinity matrix is then U U' for the unit rows U,
     so degrees and eigenvectors follow exactly from sums over single rows: the graph is complete, yet
     no pair of points is ever formed. The result maps ``vector`` to its unit-length embedding.
     """
-    scans = BatchSums(points.select("vector", "weight"))
-    total = scans.total(lambda batch: to_vector(batch["weight"]) @ _unit_rows(to_matrix(batch["vector"])))
+    total = _transposed_times(points, (width, 1), lambda block: block.squared_lengths[:, None] ** -0.5)[:, 0]
+
+    def apply(directions: np.ndarray) -> np.ndarray:
+        def factor(block: Block) -> np.ndarray:
+            degrees = _unit_rows(block.values) @ total[block.places]
+            return block.values @ directions[block.places] / (degrees * block.squared_lengths)[:, None]
 
-    def normalised_gram(batch: pa.RecordBatch) -> np.ndarray:
-        rows = _unit_rows(to_matrix(batch["vector"]))
-        return _weighted_gram(rows, to_vector(batch["weight"]) / (rows @ total))
+        return _transposed_times(points, directions.shape, factor)
 
-    values, axes = _leading_axes(scans.total(normalised_gram))
-    basis = (axes / np.sqrt(np.maximum(values, _NO_VARIANCE)))[:, :dimensions]
+    values, axes = _leading_axes(apply, width, dimensions)
+    basis = np.pad(axes / np.sqrt(np.maximum(values, _NO_VARIANCE)), ((0, 0), (0, dimensions - len(values))))
 
     @F.arrow_udf("array<double>")
     def embed(vectors: pa.Array) -> pa.Array:
-        return from_matrix(_unit_rows(np.einsum("ij,jk->ik", to_matrix(vectors), basis)).round(6) + 0.0)
+        return from_matrix(_unit_rows(times(vectors, basis)).round(6) + 0.0)
 
     return embed("vector")

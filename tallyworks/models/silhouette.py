@@ -2,86 +2,104 @@
 
 A point's mean squared distance to a cluster follows exactly from the cluster's mean and spread. Its
 mean plain distance is a little smaller than the root of that, by a factor that hardly varies, and
-only this factor is measured, on a bounded sample of the cluster. It is exact for a cluster with few
-different points and otherwise typically right to 0.1%.
+only this factor is measured on a sample of the cluster, whose size follows from the allowed error.
+A cluster with fewer different points than that is compared whole, which is exact.
 """
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.models.kmeans import squared_distances
-from tallyworks.operators.batches import to_matrix, to_vector
-from tallyworks.operators.frames import collect_bounded
+from tallyworks.functions.hashing import uniform_below
+from tallyworks.models.points import Block, blocks, coordinates, squared_lengths, values_at
+from tallyworks.operators.batches import to_vector
 from tallyworks.operators.sampling import priority_sample
+from tallyworks.storage import materialize
 
-_SAMPLE_PER_CLUSTER = 512
-_SMALLEST_SAMPLE = 64
-# The samples of all clusters together hold at most this many coordinates.
-_MAX_SAMPLE_VALUES = 32_000_000
+# About this many clusters are sent to the tasks at a time; more take further passes over the points.
+CLUSTERS_PER_PASS = 256
 
+_CLUSTER = ["labelling", "cluster"]
 
-def _describe_clusters(points: DataFrame, width: int, seed: int) -> dict[int, dict]:
-    """Per labelling and cluster: its weight, mean, mean squared radius, sample and sample weights."""
-    weight = F.col("weight").cast("double")
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    summaries = points.groupBy("labelling", "cluster").agg(
-        F.sum(weight),
-        vector_to_array(Summarizer.mean(array_to_vector("vector"), weight)),
-        F.sum(weight * squared_length) / F.sum(weight),
-    )
-    budget = _MAX_SAMPLE_VALUES // max(width, 1)
-    clusters = collect_bounded(summaries, budget // _SMALLEST_SAMPLE, "clusters")
-    rows = min(_SAMPLE_PER_CLUSTER, budget // max(len(clusters), 1))
-    sample = priority_sample(points, "vector", "weight", rows, seed, ["labelling", "cluster"]).toPandas()
-    samples = sample.sort_values("rank").groupby(["labelling", "cluster"])
-    described: dict[int, dict] = {}
-    for labelling, cluster, size, mean, mean_square in clusters:
-        members, mean = samples.get_group((labelling, cluster)), np.array(mean)
-        shares = (members["weight"] / members["weight"].sum()).to_numpy()
-        radius = max(mean_square - mean @ mean, 0.0)
-        described.setdefault(labelling, {})[cluster] = size, mean, radius, np.stack(members["vector"]), shares
-    return described
-
-
-def _silhouettes(points: np.ndarray, labels: np.ndarray, clusters: dict) -> np.ndarray:
-    own, nearest_other = np.zeros(len(points)), np.full(len(points), np.inf)
-    alone = np.zeros(len(points), bool)
-    for cluster, (size, mean, radius, sample, shares) in clusters.items():
-        squares = squared_distances(points, sample)
-        exact, sampled = ((points - mean) ** 2).sum(axis=1) + radius, squares @ shares
-        correction = np.divide(exact, sampled, out=np.zeros_like(exact), where=sampled > 0)
-        distance = np.sqrt(squares) @ shares * np.sqrt(correction)
-        inside = labels == cluster
-        own[inside], alone[inside] = distance[inside] * size / max(size - 1, 1), size == 1
-        nearest_other[~inside] = np.minimum(nearest_other, distance)[~inside]
-    larger = np.maximum(own, nearest_other)
-    defined = ~alone & (larger > 0) & np.isfinite(larger)
-    return np.divide(nearest_other - own, larger, out=np.zeros_like(own), where=defined)
 
+class _Cluster(NamedTuple):
+    labelling: int
+    name: object
+    size: float
+    mean: np.ndarray
+    radius: float
+    sample: pa.Array
+    shares: np.ndarray
 
-def cluster_silhouettes(points: DataFrame, width: int, seed: int = 42) -> DataFrame:
+    def mean_distances(self, block: Block) -> np.ndarray:
+        products = block.values @ values_at(self.sample, block.places).T
+        squares = np.maximum(block.squared_lengths[:, None] + squared_lengths(self.sample) - 2 * products, 0)
+        exact, sampled = block.squared_distances(self.mean[None])[:, 0] + self.radius, squares @ self.shares
+        correction = np.divide(exact, sampled, out=np.zeros_like(exact), where=sampled > 0)
+        return np.sqrt(squares, out=squares) @ self.shares * np.sqrt(correction)
+
+
+def _describe_clusters(points: DataFrame, width: int, sample_size: int, seed: int) -> list[_Cluster]:
+    amount = F.col("weight") * F.col("value")
+    cells = points.select(*_CLUSTER, "weight", coordinates(points)).groupBy(*_CLUSTER, "place")
+    cells = cells.agg(F.sum(amount).alias("total"), F.sum(amount * F.col("value")).alias("squares"))
+    moments = cells.groupBy(*_CLUSTER).agg(F.collect_list(F.struct("place", "total", "squares")))
+    sample = priority_sample(points, "vector", "weight", sample_size, seed, _CLUSTER)
+    samples = sample.groupBy(*_CLUSTER).agg(F.sort_array(F.collect_list(F.struct("rank", "vector", "weight"))))
+    joined = points.groupBy(*_CLUSTER).sum("weight").join(moments, _CLUSTER).join(samples, _CLUSTER)
+    clusters = []
+    for *figures, own_cells, members in zip(*joined.toArrow().columns, strict=True):
+        labelling, name, size = (figure.as_py() for figure in figures)
+        (places, totals, squares), mean = map(to_vector, own_cells.values.flatten()), np.zeros(width)
+        mean[places] = totals / size
+        _, vectors, weights = pa.concat_arrays([members.values]).flatten()
+        radius, weights = max(squares.sum() / size - mean @ mean, 0.0), to_vector(weights)
+        clusters.append(_Cluster(labelling, name, size, mean, radius, vectors, weights / weights.sum()))
+    return clusters
+
+
+def _compared_with(points: DataFrame, clusters: list[_Cluster]) -> DataFrame:
+    """Update each point's mean distance to the others of its ``own`` cluster, and to the ``nearest`` other cluster."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for labelling in np.unique(batch["labelling"]):
+                members = batch.filter(to_vector(batch["labelling"]) == labelling)
+                names, own, nearest = (to_vector(members[name]).copy() for name in ("cluster", "own", "nearest"))
+                for rows, block in blocks(members["vector"]):
+                    for cluster in (cluster for cluster in clusters if cluster.labelling == labelling):
+                        distance, inside = cluster.mean_distances(block), names[rows] == cluster.name
+                        without_itself = cluster.size / (cluster.size - 1) if cluster.size > 1 else np.nan
+                        own[rows] = np.where(inside, distance * without_itself, own[rows])
+                        nearest[rows] = np.minimum(nearest[rows], np.where(inside, np.inf, distance))
+                yield pa.record_batch([*members.columns[:-2], own, nearest], members.column_names)
+
+    return points.mapInArrow(compare, points.schema)
+
+
+def cluster_silhouettes(
+    points: DataFrame, width: int, error: float = 0.01, seed: int = 42, clusters_per_pass: int = CLUSTERS_PER_PASS
+) -> DataFrame:
     """``size`` and mean ``silhouette`` per ``labelling`` and ``cluster``; null if it is the only cluster.
 
-    `points` holds those two columns and each different ``vector``, of length `width`, with its ``weight``.
+    `points` holds those two columns and each different ``vector``, of a space of `width`, with its ``weight``.
+    The sampled factor lies between 0 and 1, so its spread is at most one half; the sample is as large as it takes
+    to bring even that down to a standard error of `error`.
     """
-    points = points.select("labelling", "cluster", "weight", "vector")
-    described = points.sparkSession.sparkContext.broadcast(_describe_clusters(points, width, seed))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for labelling in np.unique(batch["labelling"]).tolist():
-                rows, clusters = batch.filter(to_vector(batch["labelling"]) == labelling), described.value[labelling]
-                values = _silhouettes(to_matrix(rows["vector"]), to_vector(rows["cluster"]), clusters)
-                scores = pa.array(values, mask=np.full(len(rows), len(clusters) == 1))
-                yield rows.drop_columns("vector").append_column("silhouette", scores)
-
-    scored = points.mapInArrow(score, points.drop("vector").schema.add("silhouette", "double"))
+    points, sample_size = points.select(*_CLUSTER, "weight", "vector"), math.ceil((0.5 / error) ** 2)
+    passes = points.select(*_CLUSTER).distinct().count() // clusters_per_pass + 1
+    compared = points.withColumns({"own": F.lit(0.0), "nearest": F.lit(math.inf)})
+    for number in range(passes):
+        members = points.where(uniform_below(passes, seed, *_CLUSTER) == number)
+        clusters = _describe_clusters(members, width, sample_size, seed)
+        compared = _compared_with(materialize(compared) if number else compared, clusters)
+    silhouette = F.expr("nanvl(nvl(try_divide(nearest - own, greatest(own, nearest)), 0), 0)")
+    scored = compared.withColumn("silhouette", F.when(F.col("nearest") < math.inf, silhouette))
     return scored.groupBy("labelling", "cluster").agg(
         F.sum("weight").alias("size"),
         (F.sum(F.col("weight") * F.col("silhouette")) / F.sum("weight")).alias("silhouette"),

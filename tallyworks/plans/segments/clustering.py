@@ -5,46 +5,68 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import constant
 from tallyworks.models.density import dbscan_sets
-from tallyworks.models.kmeans import cluster_numbers, fit_kmeans, ward_levels
-from tallyworks.models.projections import PrincipalComponents, spectral_embedding
+from tallyworks.models.kmeans import RESTARTS, TOLERANCE, cluster_numbers, fit_kmeans, ward_levels
+from tallyworks.models.projections import principal_scores, spectral_embedding
 from tallyworks.models.silhouette import mean_silhouettes
-from tallyworks.operators.frames import small_frame
-from tallyworks.operators.joins import as_lookup
+from tallyworks.operators.frames import melt, small_frame
+from tallyworks.operators.joins import as_lookup, broadcast_if_small
+from tallyworks.operators.ordering import with_position
 from tallyworks.operators.summaries import frequencies
 from tallyworks.parallel import run_together
 from tallyworks.plans import command
-from tallyworks.plans.segments.customers import OfferMatrix, load_responses
+from tallyworks.plans.segments.customers import OfferMatrix, baskets, load_responses
 from tallyworks.plans.segments.evaluation import profile_segments
-from tallyworks.storage import Outputs, materialize
+from tallyworks.storage import Outputs, materialize, spread_out
 
 SEGMENTS = 6
 
 # The hierarchy is merged from this many fine k-means clusters, in place of single customers.
 HIERARCHY_LEAVES = 64
+HIERARCHY_RESTARTS = 3
+
+# By default, neighbours differ in at most this many offers, and a core customer has this many of them.
+MAX_DIFFERENCE = 4
+MIN_CUSTOMERS = 5
+NOISE = -1
 
 
 def _no_customers(spark: SparkSession, columns: str) -> DataFrame:
     return small_frame(spark, [], f"customer_name string, offers int, {columns}")
 
 
-def kmeans_segment(points: DataFrame, k: int) -> Column:
+def kmeans_segment(
+    points: DataFrame, width: int, k: int, restarts: int = RESTARTS, tolerance: float = TOLERANCE
+) -> Column:
     """Fit k-means; the result maps ``vector`` to its segment."""
-    return cluster_numbers(list(fit_kmeans(points, [k]).values()))[0]
+    return cluster_numbers(list(fit_kmeans(points, width, [k], restarts, tolerance).values()))[0]
 
 
-def spectral_segment(points: DataFrame, k: int) -> Column:
+def spectral_segment(points: DataFrame, width: int, k: int) -> Column:
     """Fit k-means to the spectral embedding; the result maps ``vector`` to its segment."""
-    embedding = spectral_embedding(points, k)
-    return cluster_numbers(list(fit_kmeans(points.withColumn("vector", embedding), [k]).values()), embedding)[0]
-
-
-def nested_segments(points: DataFrame, k: int) -> dict[int, Column]:
+    embedding = spectral_embedding(points, width, k)
+    return cluster_numbers(list(fit_kmeans(points.withColumn("vector", embedding), k, [k]).values()), embedding)[0]
+
+
+def nested_segments(
+    points: DataFrame,
+    width: int,
+    k: int,
+    leaf_count: int = HIERARCHY_LEAVES,
+    restarts: int = HIERARCHY_RESTARTS,
+    tolerance: float = TOLERANCE,
+) -> dict[int, Column]:
     """Fit a Ward hierarchy; for each level from 2 to `k`, the result maps ``vector`` to its segment."""
-    (leaves,) = fit_kmeans(points, [max(HIERARCHY_LEAVES, k)], restarts=2, tolerance=1e-2).values()
+    (leaves,) = fit_kmeans(points, width, [max(leaf_count, k)], restarts, tolerance).values()
     levels, leaf = ward_levels(leaves), cluster_numbers([leaves])[0]
     return {level: constant(levels[min(level, len(levels))], "array<int>")[leaf] for level in range(2, k + 1)}
 
 
+def _density_roles(customers: DataFrame, max_difference: int, min_customers: int) -> DataFrame:
+    """The ``role`` and ``cluster_name`` of each different basket of ``items``, with its customers as ``weight``."""
+    patterns = customers.groupBy("items").agg(F.min("customer_name").alias("point"), F.count("*").alias("weight"))
+    return dbscan_sets(patterns, max_difference, min_customers).drop("point")
+
+
 def _quality(points: DataFrame, segmentations: list[Column], width: int) -> DataFrame:
     labelled = points.select("*", F.posexplode(F.array(*segmentations)).alias("labelling", "cluster"))
     return mean_silhouettes(materialize(labelled), width)
@@ -58,24 +80,28 @@ def customer_segments(
     segments: int = SEGMENTS,
     offers_csv: str | None = None,
     responses_csv: str | None = None,
+    restarts: int = RESTARTS,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Segment the customers by k-means and place them on a map of two principal components.
 
-    Writes the customer by offer matrix, the segment table, the segments' sizes and their profiles.
+    Writes the ones of the customer by offer matrix, the segment table, the segments' sizes and their profiles.
     """
     out = Outputs(spark, output, "customer_segments")
     responses = load_responses(spark, data_dir, offers_csv, responses_csv)
     matrix = OfferMatrix.of(responses)
-    if not matrix.offers:
+    if not matrix.width:
         return _no_customers(spark, "cluster_id int, x double, y double")
     points, customers = matrix.points(), matrix.customers()
-    fits = [lambda: PrincipalComponents.fit(points).scores(2), lambda: kmeans_segment(points, segments)]
+    fits = [
+        lambda: principal_scores(points, matrix.width, 2),
+        lambda: kmeans_segment(points, matrix.width, segments, restarts, tolerance),
+    ]
     place, segment = run_together(spark, fits)
     columns = {"cluster_id": segment, "x": place[0], "y": place[1]}
     table = out.save("segments", customers.withColumns(columns).drop("vector"))
-    cells = [f"int(vector[{index}]) as `offer_{offer}`" for index, offer in enumerate(matrix.offers)]
     out.save_all(
-        matrix=customers.selectExpr("customer_name", *cells),
+        matrix=responses.selectExpr("customer_name", "offer_id", "1 as responded").distinct(),
         sizes=frequencies(table, "cluster_id"),
         profiles=profile_segments(responses, table.withColumnRenamed("cluster_id", "segment")),
     )
@@ -84,15 +110,21 @@ def customer_segments(
 
 @command
 def segments_hierarchical(
-    spark: SparkSession, data_dir: str, output: str | None = None, segments: int = SEGMENTS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    segments: int = SEGMENTS,
+    leaves: int = HIERARCHY_LEAVES,
+    restarts: int = HIERARCHY_RESTARTS,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Each customer's segment at every level of a hierarchy; writes the silhouette of the finest level."""
     matrix = OfferMatrix.of(load_responses(spark, data_dir))
-    if not matrix.offers:
+    if not matrix.width:
         return _no_customers(spark, ", ".join(f"level_{level} int" for level in range(2, segments + 1)))
     points = matrix.points()
-    levels = nested_segments(points, segments)
-    quality = _quality(points, [levels[segments]], len(matrix.offers)).drop("labelling")
+    levels = nested_segments(points, matrix.width, segments, leaves, restarts, tolerance)
+    quality = _quality(points, [levels[segments]], matrix.width).drop("labelling")
     Outputs(spark, output, "segments_hierarchical").save("silhouette", quality)
     return matrix.customers().withColumns({f"level_{k}": segment for k, segment in levels.items()}).drop("vector")
 
@@ -103,11 +135,11 @@ def segments_spectral(
 ) -> DataFrame:
     """Segment the customers by spectral clustering of their cosine similarities; writes the silhouette."""
     matrix = OfferMatrix.of(load_responses(spark, data_dir))
-    if not matrix.offers:
+    if not matrix.width:
         return _no_customers(spark, "cluster_id int")
     points = matrix.points()
-    segment = spectral_segment(points, segments)
-    quality = _quality(points, [segment], len(matrix.offers)).drop("labelling")
+    segment = spectral_segment(points, matrix.width, segments)
+    quality = _quality(points, [segment], matrix.width).drop("labelling")
     Outputs(spark, output, "segments_spectral").save("silhouette", quality)
     return matrix.customers().withColumn("cluster_id", segment).drop("vector")
 
@@ -116,28 +148,68 @@ def segments_spectral(
 def segment_method_comparison(spark: SparkSession, data_dir: str, segments: int = SEGMENTS) -> DataFrame:
     """Compare k-means, the hierarchy and spectral clustering by segment sizes and mean silhouette."""
     matrix = OfferMatrix.of(load_responses(spark, data_dir))
-    if not matrix.offers:
+    if not matrix.width:
         schema = "method string, clusters bigint, smallest bigint, largest bigint, silhouette double"
         return small_frame(spark, [], schema)
     points = matrix.points()
     methods = {
-        "kmeans": lambda: kmeans_segment(points, segments),
-        "hierarchical": lambda: nested_segments(points, segments)[segments],
-        "spectral": lambda: spectral_segment(points, segments),
+        "kmeans": lambda: kmeans_segment(points, matrix.width, segments),
+        "hierarchical": lambda: nested_segments(points, matrix.width, segments)[segments],
+        "spectral": lambda: spectral_segment(points, matrix.width, segments),
     }
-    quality = _quality(points, run_together(spark, methods.values()), len(matrix.offers))
+    quality = _quality(points, run_together(spark, methods.values()), matrix.width)
     return quality.select(F.lit(list(methods))[F.col("labelling")].alias("method"), *quality.columns[1:])
 
 
 @command
-def segments_density(spark: SparkSession, data_dir: str, max_difference: int = 4, min_customers: int = 5) -> DataFrame:
+def segments_density(
+    spark: SparkSession, data_dir: str, max_difference: int = MAX_DIFFERENCE, min_customers: int = MIN_CUSTOMERS
+) -> DataFrame:
     """Find dense groups by exact DBSCAN, where neighbours differ in at most `max_difference` offers.
 
     A cluster is named after its first core customer; noise has no cluster.
     """
-    matrix = OfferMatrix.of(load_responses(spark, data_dir))
-    patterns = matrix.baskets.groupBy("items").agg(F.min("customer_name").alias("point"), F.count("*").alias("weight"))
-    points = patterns.withColumns({"basket": F.col("items"), "items": matrix.places()})
-    roles = dbscan_sets(points, len(matrix.offers), max_difference, min_customers)
-    by_basket = as_lookup(roles.selectExpr("basket as items", "role", "cluster_name"))
-    return matrix.baskets.join(by_basket, "items").drop("items")
+    customers = materialize(baskets(load_responses(spark, data_dir)))
+    roles = as_lookup(_density_roles(customers, max_difference, min_customers).drop("weight"))
+    return customers.join(roles, "items").drop("items")
+
+
+@command
+def segment_method_maps(
+    spark: SparkSession, data_dir: str, output: str | None = None, segments: int = SEGMENTS
+) -> DataFrame:
+    """Place the spectral, hierarchical and DBSCAN segments on one map of two principal components.
+
+    Writes the map, and each method's mean silhouette with the highest marked. DBSCAN's noise counts as cluster -1.
+    """
+    out, matrix = Outputs(spark, output, "segment_method_maps"), OfferMatrix.of(load_responses(spark, data_dir))
+    if not matrix.width:
+        schema = "method string, customer_name string, cluster_id int, x double, y double, silhouette double"
+        return small_frame(spark, [], schema)
+
+    def by_density() -> DataFrame:
+        customers = matrix.baskets.withColumnRenamed("vector", "items")
+        roles = materialize(_density_roles(customers, MAX_DIFFERENCE, MIN_CUSTOMERS))
+        numbers = with_position(roles.select("cluster_name").dropna().distinct(), ["cluster_name"], "density")
+        numbered = roles.join(broadcast_if_small(numbers), "cluster_name", "left").fillna(NOISE, "density")
+        return spread_out(materialize(numbered.selectExpr("items as vector", "weight", "int(density)")))
+
+    points = matrix.points()
+    fits = [
+        by_density,
+        lambda: spectral_segment(points, matrix.width, segments),
+        lambda: nested_segments(points, matrix.width, segments)[segments],
+        lambda: principal_scores(points, matrix.width, 2),
+    ]
+    dense, spectral, hierarchical, place = run_together(spark, fits)
+    methods = {"spectral": spectral, "hierarchical": hierarchical, "density": F.col("density")}
+    mapped = materialize(dense.withColumns({**methods, "x": place[0], "y": place[1]}))
+    quality = _quality(spread_out(mapped), list(map(F.col, methods)), matrix.width).orderBy("labelling").collect()
+    scores = {method: row.silhouette for method, row in zip(methods, quality, strict=True)}
+    best = max((method for method, score in scores.items() if score is not None), key=scores.get, default=None)
+    verdicts = [(method, score, method == best) for method, score in scores.items()]
+    verdicts = out.save("silhouettes", small_frame(spark, verdicts, "method string, silhouette double, best boolean"))
+    located = matrix.baskets.join(broadcast_if_small(mapped), "vector")
+    rows = melt(located, ["customer_name", "x", "y"], list(methods), "method", "cluster_id", "int")
+    rows = rows.join(F.broadcast(verdicts), "method")
+    return out.save("map", rows.select("method", "customer_name", "cluster_id", "x", "y", "silhouette"))

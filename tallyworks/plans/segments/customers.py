@@ -2,14 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numeric import constant
-from tallyworks.operators.frames import collect_bounded
 from tallyworks.operators.joins import broadcast_if_small
-from tallyworks.operators.ordering import most_frequent
-from tallyworks.parallel import run_together
+from tallyworks.operators.ordering import most_frequent, with_position
 from tallyworks.sources.files import read_csv
 from tallyworks.sources.tables import load_table
 from tallyworks.storage import materialize, spread_out
@@ -20,9 +17,6 @@ OFFER_SCHEMA = (
 RESPONSE_SCHEMA = "customer_name string, offer_id bigint"
 MISSING = "(missing)"
 
-# Vectors are dense and their covariance is square in the offers, which bounds how many there may be.
-MAX_OFFERS = 4_096
-
 
 def load_responses(
     spark: SparkSession, data_dir: str, offers_csv: str | None = None, responses_csv: str | None = None
@@ -51,37 +45,22 @@ def baskets(responses: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class OfferMatrix:
-    """The customer by offer matrix, stored as sparse baskets."""
+    """The customer by offer matrix. A customer's ``vector`` lists the places of their offers among all `width`."""
 
-    offers: list[int]
+    width: int
     baskets: DataFrame
 
     @classmethod
     def of(cls, responses: DataFrame) -> "OfferMatrix":
-        listed, stored = run_together(
-            responses.sparkSession,
-            [
-                lambda: collect_bounded(responses.select("offer_id").distinct(), MAX_OFFERS, "different offers"),
-                lambda: materialize(baskets(responses)),
-            ],
-        )
-        return cls(sorted(row.offer_id for row in listed), stored)
-
-    def vector(self) -> Column:
-        """``items`` as a dense 0/1 ``vector``, in the order of `offers`."""
-        offers = constant(self.offers, "array<bigint>")
-        return F.transform(offers, lambda offer: F.array_contains("items", offer).cast("double")).alias("vector")
-
-    def places(self) -> Column:
-        """``items`` as positions in `offers`."""
-        offers = constant(self.offers, "array<bigint>")
-        return F.transform("items", lambda offer: (F.array_position(offers, offer) - 1).cast("int"))
+        offers = with_position(responses.select("offer_id").distinct(), ["offer_id"], "place")
+        placed = responses.join(broadcast_if_small(offers), "offer_id")
+        places = placed.select("customer_name", F.col("place").cast("int").alias("offer_id"))
+        return cls(offers.count(), materialize(baskets(places).withColumnRenamed("items", "vector")))
 
     def customers(self) -> DataFrame:
         """Each customer's number of ``offers`` and ``vector``."""
-        return spread_out(self.baskets).select("customer_name", F.size("items").alias("offers"), self.vector())
+        return spread_out(self.baskets).select("customer_name", F.size("vector").alias("offers"), "vector")
 
     def points(self) -> DataFrame:
         """Each different ``vector`` with its customers as ``weight``, so a popular basket is a single row."""
-        patterns = self.baskets.groupBy("items").agg(F.count("*").alias("weight"))
-        return spread_out(materialize(patterns)).select(self.vector(), "weight")
+        return spread_out(materialize(self.baskets.groupBy("vector").agg(F.count("*").alias("weight"))))

@@ -45,9 +45,9 @@ def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = load_responses(spark, data_dir)
     matrix = OfferMatrix.of(responses)
     labelled = matrix.baskets.join(favourite(responses, "varietal", "cluster"), "customer_name")
-    patterns = materialize(labelled.groupBy("cluster", "items").agg(F.count("*").alias("weight")))
-    points = spread_out(patterns).select(F.lit(0).alias("labelling"), "cluster", "weight", matrix.vector())
-    scores = cluster_silhouettes(points, len(matrix.offers))
+    patterns = materialize(labelled.groupBy("cluster", "vector").agg(F.count("*").alias("weight")))
+    points = spread_out(patterns).withColumn("labelling", F.lit(0))
+    scores = cluster_silhouettes(points, matrix.width)
     return scores.selectExpr("cluster as segment", "size as customers", "silhouette")
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.hashing import uniform
 from tallyworks.functions.numeric import constant
-from tallyworks.models.kmeans import Clustering, cluster_numbers, fit_kmeans, fit_point_sets
-from tallyworks.models.projections import PrincipalComponents
+from tallyworks.models.kmeans import RESTARTS, TOLERANCE, Clustering, cluster_numbers, fit_kmeans, fit_point_sets
+from tallyworks.models.projections import variance_spectrum
 from tallyworks.models.silhouette import mean_silhouettes
 from tallyworks.operators.frames import small_frame
 from tallyworks.plans import command
@@ -20,12 +20,17 @@ from tallyworks.storage import Outputs, materialize
 SEGMENT_COUNTS = tuple(range(2, 11))
 SEED = 42
 
-_UNIFORM_POINTS_PER_TASK = 500_000
+_UNIFORM_VALUES_PER_TASK = 16_000_000
 
 
 @command
 def segment_count_sweep(
-    spark: SparkSession, data_dir: str, output: str | None = None, counts: Sequence[int] = SEGMENT_COUNTS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    counts: Sequence[int] = SEGMENT_COUNTS,
+    restarts: int = RESTARTS,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """The elbow curve and the mean silhouette of k-means for each k; writes every customer's clusters."""
     schema = (
@@ -34,7 +39,7 @@ def segment_count_sweep(
     )
     matrix = OfferMatrix.of(load_responses(spark, data_dir))
     points = matrix.points()
-    fits = fit_kmeans(points, [1, *counts])
+    fits = fit_kmeans(points, matrix.width, [1, *counts], restarts, tolerance)
     whole = fits.pop(1, None)
     if not fits:
         return small_frame(spark, [], schema)
@@ -42,7 +47,7 @@ def segment_count_sweep(
     assignments = matrix.customers().select("customer_name", clusters.alias("k", "cluster_id"))
     Outputs(spark, output, "segment_count_sweep").save("assignments", assignments)
     labelled = materialize(points.select("*", clusters.alias("labelling", "cluster")))
-    results = sorted(mean_silhouettes(labelled, len(matrix.offers)).collect())
+    results = sorted(mean_silhouettes(labelled, matrix.width).collect())
     best = max(results, key=lambda result: result.silhouette).labelling
     rows = [
         (k, int(whole.sizes[0]), whole.within_ss, fits[k].within_ss, smallest, largest, silhouette, k == best)
@@ -54,7 +59,7 @@ def segment_count_sweep(
 def _structureless_sets(spark: SparkSession, whole: Clustering, sets: int) -> DataFrame:
     """`sets` sets with a point per customer, uniform in the bounding box of the customers' 0/1 vectors."""
     points = sets * int(whole.sizes[0])
-    tasks = max(spark.sparkContext.defaultParallelism, points // _UNIFORM_POINTS_PER_TASK)
+    tasks = max(spark.sparkContext.defaultParallelism, points * whole.means.size // _UNIFORM_VALUES_PER_TASK)
     lows = constant(np.floor(whole.means[0]).tolist(), "array<double>")
     vector = F.transform(lows, lambda low, axis: low + (1 - low) * uniform(SEED, "id", axis))
     return spark.range(0, points, 1, tasks).select(
@@ -64,17 +69,26 @@ def _structureless_sets(spark: SparkSession, whole: Clustering, sets: int) -> Da
 
 @command
 def segment_gap_statistic(
-    spark: SparkSession, data_dir: str, counts: Sequence[int] = SEGMENT_COUNTS, random_sets: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    counts: Sequence[int] = SEGMENT_COUNTS,
+    random_sets: int = 10,
+    restarts: int = 4,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """Choose k by how much tighter the customers cluster than uniform points (Tibshirani et al., 2001)."""
-    points = OfferMatrix.of(load_responses(spark, data_dir)).points()
+    """Choose k by how much tighter the customers cluster than uniform points (Tibshirani et al., 2001).
+
+    Customers and uniform sets are clustered alike, with the same number of restarts and the same tolerance.
+    """
+    matrix = OfferMatrix.of(load_responses(spark, data_dir))
+    points = matrix.points()
     different = points.count()
     counts = sorted(k for k in counts if k < different)
     rows = []
     if counts:
-        fits = fit_kmeans(points, [1, *counts])
-        # Uniform points have no structure to miss, so one start each and a loose tolerance suffice.
-        baseline = fit_point_sets(_structureless_sets(spark, fits[1], random_sets), counts, 1, 2e-3, SEED)
+        fits = fit_kmeans(points, matrix.width, [1, *counts], restarts, tolerance)
+        uniform_sets = _structureless_sets(spark, fits[1], random_sets)
+        baseline = fit_point_sets(uniform_sets, matrix.width, counts, restarts, tolerance)
         logs = np.log([[baseline[index, k].within_ss for k in counts] for index in range(random_sets)])
         observed = np.log([fits[k].within_ss for k in counts])
         gaps, spreads = logs.mean(axis=0) - observed, logs.std(axis=0) * math.sqrt(1 + 1 / random_sets)
@@ -93,8 +107,8 @@ def offer_variance_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the variance of the customer by offer matrix each principal component explains."""
     matrix = OfferMatrix.of(load_responses(spark, data_dir))
     rows = []
-    if matrix.offers:
-        variances = PrincipalComponents.fit(matrix.customers().withColumn("weight", F.lit(1))).variances
+    if matrix.width:
+        variances = variance_spectrum(matrix.points(), matrix.width)
         if variances.any():
             numbers, running = range(1, len(variances) + 1), variances.cumsum()
             rows = zip(numbers, variances, variances / running[-1], running / running[-1], strict=True)

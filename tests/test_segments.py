@@ -26,6 +26,12 @@ def differences(matrix: pd.DataFrame) -> np.ndarray:
     return ones @ (1 - ones).T + (1 - ones) @ ones.T
 
 
+def map_places(matrix: pd.DataFrame) -> np.ndarray:
+    centred = (matrix - matrix.mean()).to_numpy()
+    axes = np.array([axis * np.sign(axis[np.abs(axis).argmax()]) for axis in np.linalg.svd(centred, False)[2][:2]])
+    return centred @ axes.T
+
+
 def within_ss(matrix: pd.DataFrame, labels) -> float:
     return float(((matrix - matrix.groupby(np.asarray(labels)).transform("mean")) ** 2).to_numpy().sum())
 
@@ -79,10 +85,9 @@ def test_segments_are_tight_and_mapped_on_the_principal_components(spark, typica
     segments = by_customer(clustering.customer_segments(spark, typical, output), matrix)
     assert set(segments.cluster_id) == set(range(6))
     assert within_ss(matrix, segments.cluster_id) <= 1.1 * best_of_ten(matrix.to_numpy(), 6)
-    centred = (matrix - matrix.mean()).to_numpy()
-    axes = np.array([axis * np.sign(axis[np.abs(axis).argmax()]) for axis in np.linalg.svd(centred, False)[2][:2]])
-    assert np.allclose(segments[["x", "y"]], centred @ axes.T)
-    assert np.array_equal(report(output, "matrix").set_index("customer_name").loc[matrix.index], matrix)
+    assert np.allclose(segments[["x", "y"]], map_places(matrix))
+    written = report(output, "matrix").pivot(index="customer_name", columns="offer_id", values="responded")
+    assert np.array_equal(written.fillna(0).loc[matrix.index], matrix)
     assert dict(report(output, "sizes").to_numpy()) == segments.cluster_id.value_counts().to_dict()
 
 
@@ -185,3 +190,25 @@ def test_every_method_finds_planted_segments(spark, tables):
     quality = 6, 20, 25, silhouettes(matrix, planted).mean()
     expected = [(method, *quality) for method in ("kmeans", "hierarchical", "spectral")]
     assert_rows(clustering.segment_method_comparison(spark, data), expected)
+
+
+def test_5000_offers_and_baskets_of_200_on_one_map(spark, tables, output):
+    random = np.random.default_rng(7)
+    baskets = [set(range(start, start + 50)) for start in range(0, 5000, 50)]
+    for size, variants in ((200, 30), (200, 3), (60, 12), (19, 25), (3, 8)):
+        usual = random.choice(5000, size + 8, replace=False).tolist()
+        baskets += [set(usual[:size]) ^ set(random.choice(usual[1:], step % 6).tolist()) for step in range(variants)]
+    responses = [{"customer_name": f"{n:03}", "offer_id": offer} for n, own in enumerate(baskets) for offer in own]
+    data = tables(offer_responses=responses)
+    matrix = matrix_of(data)
+    expected = dbscan(matrix, 4, 5)
+    assert matrix.shape[1] == 5000 and {role for _, role, _ in expected[100:130]} == {"core", "border", "noise"}
+    assert_rows(clustering.segments_density(spark, data), expected)
+
+    maps = clustering.segment_method_maps(spark, data, output)
+    for method in ("spectral", "hierarchical", "density"):
+        placed = by_customer(maps.where(maps.method == method), matrix)
+        assert np.allclose(placed[["x", "y"]], map_places(matrix), atol=1e-6)
+        assert np.allclose(placed.silhouette, silhouettes(matrix, placed.cluster_id).mean())
+    assert list(placed.cluster_id == -1) == [role == "noise" for _, role, _ in expected]
+    assert report(output, "silhouettes").sort_values("silhouette").best.tolist() == [False, False, True]
