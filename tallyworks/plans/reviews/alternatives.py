@@ -1,13 +1,11 @@
 """Other ways to predict the verdict: a forest, TF-IDF weights, topics and word vectors.
 
-A quarter of the reviews is held out, and their labels reach no fit.
+A quarter of the reviews is held out, and their labels reach no fit. Spark ML's models need a fixed
+width, so terms are hashed into `slots`: the vocabulary may be of any size, and no term is left out.
 """
 
-import math
-from itertools import accumulate
-
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, Word2Vec
+from pyspark.ml.feature import HashingTF, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,31 +21,10 @@ from tallyworks.operators.frames import small_frame, stack_tagged
 from tallyworks.operators.metrics import binary_metrics
 from tallyworks.parallel import run_together
 from tallyworks.plans import command
-from tallyworks.plans.reviews.corpus import (
-    class_sizes,
-    load_reviews,
-    most_associated_terms,
-    stored_cells,
-    tfidf_matrix,
-    vocabulary,
-)
+from tallyworks.plans.reviews.corpus import class_sizes, load_reviews, stored_cells, tfidf_matrix, vocabulary
 from tallyworks.plans.tweets.lexicon import Lexicon
 from tallyworks.storage import Outputs, materialize
 
-# Spark ML holds a dense slot per term in each of these models, so their vocabularies are bounded.
-FOREST_TERMS = 256
-TOPIC_TERMS = 300
-EMBEDDED_TERMS = 500_000
-
-_TOPIC_STEPS = 10
-_MIN_REVIEWS_PER_STEP = 2_000
-
-_MIN_OCCURRENCES = 5
-_WORDS_PER_EMBEDDING_TASK = 100_000
-# A small corpus is read several times over, until the word vectors have seen this many words.
-_MIN_WORDS_SEEN = 500_000
-_MAX_EPOCHS = 10
-
 
 def _is_training() -> Column:
     return ~held_out_25("review_id")
@@ -62,15 +39,26 @@ def _with_verdict(scored: DataFrame) -> DataFrame:
     return scored.withColumns({"split": split, "prediction": F.col("score") > 0.5})
 
 
-def _telling_terms(cells: DataFrame, sizes: tuple[int, int], count: int) -> CountVectorizerModel:
-    """A counter of the terms that are most associated with the verdict in training, from ``terms`` to ``features``."""
-    selected = most_associated_terms(cells.where(_is_training()), *sizes, count).collect()
-    return CountVectorizerModel.from_vocabulary(sorted(row.term for row in selected) or [""], "terms", "features")
+def _slot(term: Column, slots: int) -> Column:
+    return F.pmod(F.xxhash64(term), slots).cast("string")
+
 
+def with_term_counts(tokenised: DataFrame, slots: int) -> DataFrame:
+    """Add ``features``, a sparse vector that counts all ``terms`` by their hashes."""
+    return HashingTF(numFeatures=slots, inputCol="terms", outputCol="features").transform(tokenised)
 
-def _forest_scores(reviews: DataFrame, cells: DataFrame, sizes: tuple[int, int]) -> DataFrame:
-    counted = materialize(_telling_terms(cells, sizes, FOREST_TERMS).transform(_tokenised(reviews)).drop("terms"))
-    return fit_forest(counted.where(_is_training()), trees=10, max_depth=12).with_probability(counted)
+
+def _forest_scores(reviews: DataFrame, slots: int, depth: int) -> DataFrame:
+    counted = materialize(with_term_counts(_tokenised(reviews), slots).drop("terms"))
+    return fit_forest(counted.where(_is_training()), trees=10, max_depth=depth).with_probability(counted)
+
+
+def _commonest_terms(tokenised: DataFrame, slots: int, wanted: set[int]) -> dict[int, str]:
+    """The term that best stands for each of the `wanted` slots of `with_term_counts`, unless the slot is empty."""
+    counts = tokenised.select(F.explode("terms").alias("term")).groupBy("term").count()
+    hashed = with_term_counts(counts.withColumn("terms", F.array("term")), slots)
+    placed = hashed.withColumn("slot", F.unwrap_udt("features")["indices"][0]).where(F.col("slot").isin(wanted))
+    return dict(placed.groupBy("slot").agg(F.min(F.struct(-F.col("count"), "term"))["term"]).collect())
 
 
 def _tfidf_bayes_scores(reviews: DataFrame, cells: DataFrame, sizes: tuple[int, int], lexicon: Lexicon) -> DataFrame:
@@ -101,13 +89,15 @@ def _filled_vector(value: float, width: int) -> Column:
 
 
 @command
-def review_model_variants(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def review_model_variants(
+    spark: SparkSession, data_dir: str, output: str | None = None, slots: int = 4096, forest_depth: int = 20
+) -> DataFrame:
     """Score the held-out reviews with a forest on term counts and with naive Bayes on TF-IDF weights."""
     out = Outputs(spark, output, "review_model_variants")
     reviews = load_reviews(spark, data_dir, spread=True)
     cells, sizes = stored_cells(reviews), class_sizes(reviews.where(_is_training()))
     variants = {
-        "forest": lambda: _forest_scores(reviews, cells, sizes),
+        "forest": lambda: _forest_scores(reviews, slots, forest_depth),
         "tfidf_bayes": lambda: _tfidf_bayes_scores(reviews, cells, sizes, Lexicon.load(spark, data_dir)),
     }
     results = {
@@ -121,36 +111,43 @@ def review_model_variants(spark: SparkSession, data_dir: str, output: str | None
 
 @command
 def review_topics(
-    spark: SparkSession, data_dir: str, output: str | None = None, topics: int = 10, vocabulary_size: int = TOPIC_TERMS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    topics: int = 10,
+    passes: int = 20,
+    slots: int = 1 << 15,
 ) -> DataFrame:
     """Find topics by latent Dirichlet allocation, and predict each review's verdict from its mixture.
 
-    Topics are made of the content words that are most associated with the verdict, because topics of
-    all words tell what a film is about rather than what the critic thought of it. Returns every review
-    with its score, its mixture, its main topic and that topic's leading terms. Writes topics and metrics.
+    Each of the `passes` reads all content words of all training reviews. Returns every review with its
+    score, its mixture, its main topic and that topic's leading terms. Writes topics and metrics.
     """
     out = Outputs(spark, output, "review_topics")
     reviews = _tokenised(load_reviews(spark, data_dir, spread=True))
     content = materialize(Lexicon.load(spark, data_dir).without_stop_words(reviews, "terms"))
-    sizes = class_sizes(content.where(_is_training()))
-    counter = _telling_terms(content.withColumn("term", F.explode(F.array_distinct("terms"))), sizes, vocabulary_size)
-    counted, words, described = counter.transform(content), counter.vocabulary, []
-    if sum(sizes):
+    counted, described = with_term_counts(content, slots), []
+    if not content.where(_is_training()).isEmpty():
         allocation = LDA(
             topicDistributionCol="mixture",
             k=topics,
-            maxIter=_TOPIC_STEPS,
-            # Together the steps' mini-batches are at least as large as the corpus.
-            subsamplingRate=min(max(_MIN_REVIEWS_PER_STEP / sum(sizes), 1 / _TOPIC_STEPS), 1.0),
-            learningOffset=1.0,
+            maxIter=passes,
+            # Whole batches at a learning rate of 1 make this plain variational Bayes.
+            subsamplingRate=1.0,
+            learningDecay=1e-9,
             optimizeDocConcentration=False,
+            # Under the default priors, most of the mass lies on unused slots and the first topic to lead takes all.
+            docConcentration=[1.0],
+            topicConcentration=0.01,
             seed=SEED,
         ).fit(counted.where(_is_training()))
         mixed, described = allocation.transform(counted), sorted(allocation.describeTopics(10).collect())
     else:
         mixed = counted.withColumn("mixture", _filled_vector(1 / topics, topics))
-    leading = [[words[index] for index in row.termIndices] for row in described]
-    rows = [(row.topic, names, row.termWeights) for row, names in zip(described, leading, strict=True)]
+    names = _commonest_terms(content, slots, {slot for row in described for slot in row.termIndices})
+    named = [{names[slot]: weight for slot, weight in zip(*row[1:], strict=True) if slot in names} for row in described]
+    leading = [list(weights) for weights in named]
+    rows = [(number, list(weights), list(weights.values())) for number, weights in enumerate(named)]
     out.save("topics", small_frame(spark, rows, "topic int, terms array<string>, weights array<double>"))
     topic = argmax("mixture")
     topic_terms = F.get(constant(leading, "array<array<string>>"), topic)
@@ -158,28 +155,34 @@ def review_topics(
 
 
 @command
-def review_word_embeddings(spark: SparkSession, data_dir: str, output: str | None = None, width: int = 32) -> DataFrame:
+def review_word_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    width: int = 32,
+    epochs: int = 5,
+    slots: int = 1 << 20,
+) -> DataFrame:
     """Learn skip-gram word vectors, and predict each review's verdict from the mean vector of its terms.
 
     Returns every review with its score and its embedding. Writes the word vectors and the metrics.
     """
     out = Outputs(spark, output, "review_word_embeddings")
     reviews = materialize(_tokenised(load_reviews(spark, data_dir, spread=True)))
-    training = reviews.where(_is_training())
-    counts = training.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-    spectrum = counts.groupBy("n").count().orderBy(F.desc("n")).take(EMBEDDED_TERMS)
-    if not spectrum:
+    hashed = reviews.withColumn("words", F.transform("terms", lambda term: _slot(term, slots)))
+    training = hashed.where(_is_training() & (F.size("terms") > 0))
+    if training.isEmpty():
         return _predict_from(reviews.withColumn("embedding", _filled_vector(0.0, width)), "embedding", width, out)
-    words, vocabularies = sum(n * size for n, size in spectrum), accumulate(size for _, size in spectrum)
-    affordable = [n for (n, _), size in zip(spectrum, vocabularies, strict=True) if size <= EMBEDDED_TERMS]
     model = Word2Vec(
-        inputCol="terms",
+        inputCol="words",
         outputCol="embedding",
         vectorSize=width,
-        minCount=min((n for n in affordable if n >= _MIN_OCCURRENCES), default=spectrum[0].n),
-        numPartitions=min(math.ceil(words / _WORDS_PER_EMBEDDING_TASK), spark.sparkContext.defaultParallelism),
-        maxIter=min(math.ceil(_MIN_WORDS_SEEN / words), _MAX_EPOCHS),
+        minCount=1,
+        numPartitions=spark.sparkContext.defaultParallelism,
+        maxIter=epochs,
         seed=SEED,
     ).fit(training)
-    out.save("word_vectors", model.getVectors().withColumn("vector", vector_to_array("vector", "float32")))
-    return _predict_from(model.transform(reviews), "embedding", width, out)
+    known = training.select(F.explode("terms").alias("term")).distinct().withColumn("word", _slot(F.col("term"), slots))
+    vectors = known.join(model.getVectors(), "word").select("term", vector_to_array("vector", "float32"))
+    out.save("word_vectors", vectors.toDF("word", "vector"))
+    return _predict_from(model.transform(hashed), "embedding", width, out)

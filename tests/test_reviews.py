@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tallyworks.plans.reviews import alternatives, classifier, corpus, critics, similarity, sql, tuning
+from tallyworks.storage import materialize
 from tests.support import (
     NOTHING_IS_SMALL,
     area_under_roc,
@@ -11,6 +12,7 @@ from tests.support import (
     assert_rows,
     configured,
     job_name,
+    plan_of,
     report,
     source,
 )
@@ -123,7 +125,36 @@ def test_topics_separate_two_vocabularies(spark, two_vocabularies, output):
 
 
 def test_learned_word_vectors_separate_two_vocabularies(spark, two_vocabularies, output):
-    scored = alternatives.review_word_embeddings(spark, two_vocabularies, output).toPandas()
+    scored = alternatives.review_word_embeddings(spark, two_vocabularies, output, epochs=10).toPandas()
     assert len(scored) == 601
     assert scored.query("split == 'test'").eval("prediction == is_fresh").mean() > 0.95
     assert len(report(output, "word_vectors")) == 31
+
+
+def test_each_of_thousands_of_rare_terms_reaches_the_models(spark, tables, output):
+    quotes = [" ".join(f"term{10 * number + word}" for word in range(10)) for number in range(400)]
+    reviews = [{"review_id": 4 * n + 1, "fresh": "fresh" * (n % 2), "quote": quote} for n, quote in enumerate(quotes)]
+    data = tables(movie_reviews=reviews, lexicon=[])
+    tokenised = spark.createDataFrame([(quote.split(),) for quote in quotes], "terms array<string>")
+    assert {row.features.values.sum() for row in alternatives.with_term_counts(tokenised, 512).collect()} == {10}
+    mixtures = alternatives.review_topics(spark, data, topics=2, passes=2).toPandas().mixture
+    assert all(abs(mixture[0] - mixture[1]) > 1e-6 for mixture in mixtures)
+    alternatives.review_word_embeddings(spark, data, output, epochs=1)
+    assert len(report(output, "word_vectors")) == 4000
+
+
+def test_a_term_in_every_review_is_split_among_tasks(spark, tables):
+    for part in range(8):
+        numbers = range(5000 * part, 5000 * part + 5000)
+        data = tables(movie_reviews=[{"review_id": n, "rtid": 1, "quote": f"film a{n} b{n}"} for n in numbers])
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    }
+    with configured(spark, NOTHING_IS_SMALL | scaled_down):
+        cells = corpus.stored_cells(corpus.load_reviews(spark, data))
+        matrix = corpus.tfidf_matrix(cells, materialize(corpus.vocabulary(cells)), 40_000)
+        total = matrix.selectExpr("round(sum(unit_weight * unit_weight))")
+        assert total.collect() == [(40_000,)]
+    assert "skew=true" in plan_of(total)
