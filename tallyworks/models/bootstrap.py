@@ -1,9 +1,9 @@
 """The Poisson bootstrap: resampling with replacement that needs no coordination between tasks.
 
 Each row is drawn Poisson(1) times, so c equal rows are drawn Poisson(c) times, and the rows are first
-reduced to their different values. Where those are too many, rows are hashed into buckets that are
-drawn whole (Chamandy et al., "Estimating uncertainty for massive data streams", 2012). Either way every
-row takes part in every replicate, and the table is aggregated once however many replicates there are.
+reduced to their different values. Those are hashed into blocks, each with a generator of its own, which
+makes the draws independent of partitioning and of retries. The work, and the number of tasks, grow with
+the different values times the replicates.
 """
 
 from collections.abc import Iterator
@@ -13,61 +13,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.hashing import shuffle_key, uniform_below
-from tallyworks.operators.batches import to_matrix, to_vector
+from tallyworks.functions.hashing import uniform_below
+from tallyworks.operators.batches import to_vector
 from tallyworks.storage import materialize
 
-MOST_VALUES = 40_000
-# With this many buckets, their random make-up moves a standard error by about half a percent.
-BUCKETS = 16_384
-
-_MOST_TASKS = 64
+_VALUES_PER_BLOCK = 128
+_DRAWS_PER_TASK = 500_000_000
 _SUMS = ("draws", "total", "squares")
 
 
-def _units(deviations: DataFrame, key: str, seed: int) -> DataFrame:
-    """What is drawn: per ``group`` and ``unit``, its mean number of draws and the ``sums`` that one draw adds."""
-    amounts = F.lit(1.0), F.col("deviation"), F.col("deviation") * F.col("deviation")
-    values = materialize(deviations.groupBy("group", F.col("value").alias("unit"), "deviation").count())
-    if values.count() <= MOST_VALUES:
-        return values.select("group", "unit", F.col("count").alias("rate"), F.array(*amounts).alias("sums"))
-    buckets = deviations.groupBy("group", uniform_below(BUCKETS, seed, key).alias("unit"))
-    return buckets.agg(F.lit(1).alias("rate"), F.array(*map(F.sum, amounts)).alias("sums"))
-
-
-def _resampled_sums(units: DataFrame, groups: int, replicates: int, seed: int) -> DataFrame:
-    """Per group and ``replicate``: the ``draws`` made, and the ``total`` and ``squares`` of their deviations.
-
-    Every unit seeds its own generator, which makes the draws independent of partitioning and of retries.
-    """
+def _resampled_sums(df: DataFrame, means: list[float], replicates: int, seed: int) -> DataFrame:
+    """Per group and ``replicate``: the ``draws`` made, and the ``total`` and ``squares`` of their deviations."""
 
     def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((groups, len(_SUMS), replicates))
+        sums = np.zeros((len(means), len(_SUMS), replicates))
         for batch in batches:
-            columns = *map(to_vector, batch.columns[:-1]), to_matrix(batch["sums"])
-            for group, rate, key, amounts in zip(*columns, strict=True):
-                sums[group] += np.outer(amounts, np.random.default_rng(key.view(np.uint64)).poisson(rate, replicates))
+            for group, block, members in zip(*map(to_vector, batch.columns[:2]), batch["members"], strict=True):
+                values, counts = map(to_vector, members.values.flatten())
+                draws = np.random.default_rng([seed, group, block]).poisson(counts[:, None], (len(counts), replicates))
+                sums[group] += np.vander(values - means[group], len(_SUMS), increasing=True).T @ draws
         numbers = np.arange(1, replicates + 1, dtype=np.int32)
         for group, figures in enumerate(sums):
             yield pa.record_batch([np.full_like(numbers, group), numbers, *figures], ["group", "replicate", *_SUMS])
 
-    keyed = units.select("group", "rate", shuffle_key(seed, "group", "unit").alias("key"), "sums")
-    tasks = min(units.sparkSession.sparkContext.defaultParallelism, _MOST_TASKS)
-    schema = "group int, replicate int, draws double, total double, squares double"
-    partial = keyed.repartition(tasks, "key").mapInArrow(resample, schema)
+    different = materialize(df.groupBy("group", "value").count())
+    size = different.count()
+    blocks = different.withColumn("block", uniform_below(size // _VALUES_PER_BLOCK + 1, seed, "value"))
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, size * replicates // _DRAWS_PER_TASK)
+    gathered = blocks.repartition(tasks, "group", "block").groupBy("group", "block")
+    gathered = gathered.agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("members"))
+    partial = gathered.mapInArrow(resample, "group int, replicate int, draws double, total double, squares double")
     return partial.groupBy("group", "replicate").agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
-def bootstrap(df: DataFrame, key: str, means: list[float], replicates: int, seed: int) -> DataFrame:
-    """Resample ``value`` within each ``group``, whose observed mean is ``means[group]``. `key` is unique.
+def bootstrap(df: DataFrame, means: list[float], replicates: int, seed: int) -> DataFrame:
+    """Resample ``value`` within each ``group``, whose observed mean is ``means[group]``.
 
     Per group and ``replicate``, ``shift`` is the resampled mean minus the observed one and ``std`` is
     the population standard deviation. Both are 0 in a replicate that draws nothing from a tiny group.
     """
-    deviations = df.withColumn("deviation", F.col("value") - F.lit(means)[F.col("group")])
     draws = F.greatest("draws", F.lit(1.0))
     shift = F.col("total") / draws
     variance = F.greatest(F.col("squares") / draws - shift * shift, F.lit(0.0))
-    return _resampled_sums(_units(deviations, key, seed), len(means), replicates, seed).select(
+    return _resampled_sums(df, means, replicates, seed).select(
         "group", "replicate", shift.alias("shift"), F.sqrt(variance).alias("std")
     )
