@@ -1,25 +1,31 @@
 """AdaBoost with decision stumps, which Spark ML lacks.
 
-Each stump takes one scan that sums the row weights per column, code and class. A row's weight follows
-from the stumps so far and is recomputed in that scan, so the cached table never changes.
+Each stump takes one scan, in which tasks sum the class weights on the matching side of every question. Spark
+adds those sums and picks the best question, so categories may be any number. A row's weight follows from the
+stumps so far and is recomputed in that scan, so the cached table never changes.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.models.encoding import FIRST_CATEGORY, FeatureSpace
-from tallyworks.operators.batches import BatchSums, to_matrix, to_vector
+from tallyworks.functions.numeric import constant, finite_or_null
+from tallyworks.operators.batches import to_vector
+from tallyworks.operators.frames import cached
 
-# An error this close to one half is one half, up to rounding.
-_CHANCE = 0.5 - 1e-12
+# An error this close to 0 or to one half is that value, up to rounding.
+_ROUNDING = 1e-12
+
+# The question without an attribute is matched by all rows.
+_SUMS = "attribute string, category string, threshold double, false_weight double, true_weight double"
 
 
 class Stump(NamedTuple):
@@ -34,55 +40,90 @@ class Stump(NamedTuple):
     vote: float
 
 
-def _questions(space: FeatureSpace) -> tuple[list[tuple], np.ndarray, np.ndarray]:
-    """Every question that a stump may ask, with its column and the codes that match it."""
-    codes, found = np.arange(space.codes), []
-    for column, name in enumerate(space.names):
-        for code, category in enumerate(space.categories.get(name, ()), FIRST_CATEGORY):
-            found.append(((name, category, None), column, codes == code))
-        for code, threshold in enumerate(space.thresholds.get(name, ()), 1):
-            found.append(((name, None, threshold), column, (codes > 0) & (codes <= code)))
-    questions, columns, matching = zip(*found, strict=True) if found else ((), (), ())
-    return list(questions), np.array(columns), np.array(matching)
-
-
-def _class_weights(batch: pa.RecordBatch, votes: np.ndarray) -> np.ndarray:
-    """Weight by column, code and class. `votes` holds the summed signed votes of each column and code."""
-    cells = to_matrix(batch["bins"]) + np.arange(len(votes)) * votes.shape[1]
-    label = to_vector(batch["label"])
-    weight = np.exp(np.where(label, -0.5, 0.5) * votes.ravel()[cells].sum(axis=1))
-    sums = np.bincount((2 * cells + label[:, None]).ravel(), np.repeat(weight, len(votes)), 2 * votes.size)
-    return sums.reshape(*votes.shape, 2)
-
-
-def fit_stumps(training: DataFrame, label: str, space: FeatureSpace, count: int = 50) -> list[Stump]:
-    """Pick up to `count` stumps by weighted Gini impurity, stopping before an error of 0 or of one half."""
-    questions, columns, matching = _questions(space)
-    votes = np.zeros((len(space.names), space.codes))
-    stumps: list[Stump] = []
-    with BatchSums.cached(training.select(space.bins(), F.col(label).alias("label"))) as scans:
-        while questions and len(stumps) < count:
-            weights = scans.total(partial(_class_weights, votes=votes))
-            sides = np.einsum("sqb,qbc->qsc", np.stack([matching, ~matching]), weights[columns])
-            impurity = (sides.prod(axis=2) / np.maximum(sides.sum(axis=2), np.finfo(float).tiny)).sum(axis=1)
-            best = int(impurity.argmin())
-            error = float(sides[best].min(axis=1).sum() / sides[best].sum())
-            if not 0 < error < _CHANCE:
+def _tallied(stumps: Sequence[Stump]) -> tuple[float, dict[tuple, float]]:
+    """The summed votes of a row that matches nothing, and what matching each different question adds to them."""
+    base, on_match = 0.0, defaultdict(float)
+    for stump in stumps:
+        base += stump.vote if stump.if_not else -stump.vote
+        on_match[stump[:3]] += 2 * stump.vote * (stump.if_match - stump.if_not)
+    return base, on_match
+
+
+def _matching_weights(
+    batches: Iterator[pa.RecordBatch], thresholds: dict[str, list[float]], base: float, on_match: dict[tuple, float]
+) -> Iterator[pa.RecordBatch]:
+    names, kinds = [field.split()[0] for field in _SUMS.split(", ")], [pa.string()] * 2 + [pa.float64()] * 3
+    for batch in filter(len, batches):
+        label, votes = to_vector(batch.columns[0]), np.full(len(batch), base)
+        for (attribute, category, threshold), change in on_match.items():
+            values = batch[attribute]
+            matches = pc.less_equal(values, threshold) if category is None else pc.equal(values, category)
+            votes += change * to_vector(matches.fill_null(False))
+        weight = np.exp(np.where(label, -0.5, 0.5) * votes)
+        rows = [(None, None, None, *np.bincount(label, weight, 2))]
+        for attribute in batch.column_names[1:]:
+            if attribute in thresholds:
+                questions = [(None, cut) for cut in thresholds[attribute]]
+                codes = np.searchsorted(thresholds[attribute], to_vector(batch[attribute]))
+            else:
+                encoded = batch[attribute].dictionary_encode()
+                questions = [(category, None) for category in encoded.dictionary.to_pylist()]
+                codes = to_vector(encoded.indices.fill_null(len(questions)))
+            sums = np.bincount(2 * codes + label, weight, 2 * len(questions) + 2).reshape(-1, 2)
+            sums = sums.cumsum(axis=0) if attribute in thresholds else sums
+            rows += [(attribute, *question, *own) for question, own in zip(questions, sums.tolist(), strict=False)]
+        yield pa.record_batch(list(map(pa.array, zip(*rows, strict=True), kinds)), names)
+
+
+def _best_stump(rows: DataFrame, thresholds: dict, stumps: Sequence[Stump], totals: np.ndarray) -> tuple | None:
+    """The question of least Gini impurity given the classes' `totals`, and the class weights on its two sides."""
+    base, on_match = _tallied(stumps)
+    scan = partial(_matching_weights, thresholds=thresholds, base=base, on_match=on_match)
+    partial_sums, question = rows.mapInArrow(scan, _SUMS), Stump._fields[:3]
+    sums = partial_sums.groupBy(*question).sum("false_weight", "true_weight").toDF(*question, "no", "yes")
+    other_no, other_yes = (f"greatest({total!r}D - {side}, 0)" for total, side in zip(totals.tolist(), ("no", "yes")))
+    gini = "nvl(try_divide({0} * {1}, {0} + {1}), 0)".format
+    impurity = F.expr(f"if(attribute is null, -1, {gini('no', 'yes')} + {gini(other_no, other_yes)})")
+    leading = sums.orderBy(impurity, *question).take(2)
+    if len(leading) < 2:
+        return None
+    everyone, matching = (np.array(row[3:]) for row in leading)
+    return leading[1][:3], np.array([matching, np.maximum(everyone - matching, 0)])
+
+
+def fit_stumps(
+    training: DataFrame,
+    label: str,
+    categorical: Sequence[str],
+    numeric: Sequence[str],
+    count: int = 50,
+    cuts: int = 254,
+) -> list[Stump]:
+    """Pick up to `count` stumps by weighted Gini impurity, stopping before an error of 0 or of one half.
+
+    Every category is a candidate, and for each number so are `cuts` of its quantiles.
+    """
+    typed = [*(F.col(name).cast("string") for name in categorical), *(F.col(name).cast("double") for name in numeric)]
+    shares, stumps = constant(np.linspace(0, 1, cuts).tolist(), "array<double>"), []
+    with cached(training.select(label, *typed)) as rows:
+        quantiles = (F.percentile_approx(finite_or_null(name), shares) for name in numeric)
+        false, true, *found = rows.agg(F.count_if(~F.col(label)), F.count_if(label), *quantiles).first()
+        thresholds = {name: sorted(set(values or [])) for name, values in zip(numeric, found, strict=True)}
+        totals = np.array([false, true], float)
+        while len(stumps) < count and (best := _best_stump(rows, thresholds, stumps, totals)):
+            question, sides = best
+            error = float(sides.min(axis=1).sum() / sides.sum())
+            if not _ROUNDING < error < 0.5 - _ROUNDING:
                 break
-            if_match, if_not = (bool(true > false) for false, true in sides[best])
-            vote = math.log((1 - error) / error)
-            votes[columns[best]] += np.where(np.where(matching[best], if_match, if_not), vote, -vote)
-            stumps.append(Stump(*questions[best], if_match, if_not, error, vote))
+            answers, vote = sides.argmax(axis=1), math.log((1 - error) / error)
+            stumps.append(Stump(*question, *map(bool, answers), error, vote))
+            totals = (sides * np.exp(np.where(answers[:, None] == [0, 1], -vote, vote) / 2)).sum(axis=0)
     return stumps
 
 
 def summed_votes(stumps: Sequence[Stump]) -> Column:
     """The votes for true minus those for false, an estimate of the log odds."""
-    # Stumps often repeat a question, so each different one is asked once.
-    base, on_match = 0.0, defaultdict(float)
-    for stump in stumps:
-        base += stump.vote if stump.if_not else -stump.vote
-        on_match[stump.attribute, stump.category, stump.threshold] += 2 * stump.vote * (stump.if_match - stump.if_not)
+    base, on_match = _tallied(stumps)
     total = F.lit(base)
     for (attribute, category, threshold), change in on_match.items():
         matches = F.col(attribute) <= threshold if category is None else F.col(attribute).cast("string") == category

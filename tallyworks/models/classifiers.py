@@ -23,10 +23,7 @@ class Classifier:
 
     @classmethod
     def fit(cls, estimator: Estimator, training: DataFrame) -> "Classifier":
-        rows, true_share = training.agg(F.count("*"), F.coalesce(F.avg("target"), F.lit(0.0))).first()
-        if estimator.hasParam("maxBins") and rows < estimator.getMaxBins():
-            # Spark ML's trees refuse more categories than rows, so these few rows have theirs read as numbers.
-            training = training.withMetadata("features", {"ml_attr": {}})
+        true_share = training.agg(F.coalesce(F.avg("target"), F.lit(0.0))).first()[0]
         return cls(estimator.setLabelCol("target").fit(training) if 0 < true_share < 1 else None, true_share)
 
     def with_probability(self, df: DataFrame) -> DataFrame:
@@ -47,8 +44,10 @@ class Classifier:
         return self.model.transform(df).select(*df.columns, vector_to_array(per_class)[1].alias("score"))
 
 
-def fit_forest(training: DataFrame, trees: int, max_depth: int, max_bins: int = 32) -> Classifier:
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, maxBins=max_bins, seed=SEED)
+def fit_forest(training: DataFrame, trees: int, max_depth: int, split_features: int | str = "sqrt") -> Classifier:
+    """`split_features` is the number of features tried per split, or one of Spark ML's rules for it."""
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=SEED)
+    forest.setFeatureSubsetStrategy(str(split_features))
     return Classifier.fit(forest, training)
 
 

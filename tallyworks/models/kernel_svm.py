@@ -36,8 +36,19 @@ class RadialSvm:
     machine: Classifier
 
     @classmethod
-    def fit(cls, training: DataFrame, vector: str, waves: int = 96, seed: int = 42) -> "RadialSvm":
-        """Learn ``target`` from the standardised `vector`; the kernel's gamma is one over its length."""
+    def fit(
+        cls,
+        training: DataFrame,
+        vector: str,
+        waves: int = 96,
+        penalty: float = 0.1,
+        tolerance: float = 1e-3,
+        seed: int = 42,
+    ) -> "RadialSvm":
+        """Learn ``target`` from the standardised `vector`; the kernel's gamma is one over its length.
+
+        The optimiser runs until the objective changes by less than the relative `tolerance`.
+        """
         # With a grouping, an empty table gives no row instead of an error.
         found = training.groupBy(F.lit(True)).agg(Summarizer.std(F.col(vector))).first()
         spread = found[1].toArray() if found else np.zeros(1)
@@ -45,7 +56,7 @@ class RadialSvm:
         gamma = 1 / max(np.count_nonzero(spread), 1)
         frequencies = np.random.default_rng(seed).normal(0, np.sqrt(2 * gamma), (len(spread), waves)) * scale[:, None]
         with cached(training.select("target", _waves(vector, frequencies).alias("waves"))) as mapped:
-            machine = LinearSVC(featuresCol="waves", regParam=0.1, maxIter=12)
+            machine = LinearSVC(featuresCol="waves", regParam=penalty, tol=tolerance, maxIter=2**31 - 1)
             return cls(vector, frequencies, Classifier.fit(machine, mapped))
 
     def with_margin(self, df: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numeric import sum_or_zero
+from tallyworks.models.encoding import category_counts, with_category_values
+from tallyworks.operators.dictionary import WordDictionary
 from tallyworks.operators.frames import small_frame
 from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.storage import materialize
@@ -103,3 +105,27 @@ def gaussian_log_odds(training: DataFrame, features: Sequence[str], label: str)
         return total
 
     return log_joint(True) - log_joint(False)
+
+
+def with_indicator_evidence(df: DataFrame, training: DataFrame, categorical: Sequence[str], label: str) -> DataFrame:
+    """Add ``evidence``: what one normal feature per training category, its 0/1 indicator, adds to the log odds.
+
+    A row pays for all indicators being 0 and is corrected for the few that are 1, so none is ever written out. A
+    variance is that of the add-one smoothed share, so a category that one class happens to lack cannot rule it out.
+    """
+    sizes = training.agg(F.count_if(label), F.count_if(~F.col(label))).first()
+    members = F.col("true_rows"), F.col("rows") - F.col("true_rows")
+
+    def evidence(value: int) -> Column:
+        def log_density(hits: Column, size: int) -> Column:
+            variance = (hits + 1) / (size + 2) * (size - hits + 1) / (size + 2)
+            return -((value - hits / max(size, 1)) ** 2 / variance + F.log(variance)) / 2
+
+        true, false = map(log_density, members, sizes)
+        return true - false
+
+    counts = materialize(category_counts(training, label, categorical))
+    all_unset = counts.agg(F.coalesce(F.sum(evidence(0)), F.lit(0.0))).first()[0]
+    corrections = WordDictionary(counts.select("category", evidence(1) - evidence(0)))
+    found = with_category_values(df, categorical, corrections, "evidence")
+    return found.withColumn("evidence", F.aggregate("evidence", F.lit(all_unset), lambda total, more: total + more))

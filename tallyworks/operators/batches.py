@@ -3,7 +3,6 @@
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from functools import reduce
 from operator import iadd
 from typing import TypeVar
@@ -12,8 +11,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyworks.operators.frames import cached
-
 T = TypeVar("T")
 
 # About the most partial results that one task, or the application itself, adds up.
@@ -44,28 +41,14 @@ class BatchSums:
     a few dozen arrays however many partitions the table has.
     """
 
-    def __init__(self, df: DataFrame, packed: bool = False):
-        self._df, self._packed = df, packed
-
-    @classmethod
-    @contextmanager
-    def cached(cls, df: DataFrame) -> Iterator["BatchSums"]:
-        """Keep the table's Arrow batches on the executors, so that passes need not convert its rows again."""
-        with cached(df.mapInArrow(lambda batches: map(_pack, batches), _PACKED)) as blocks:
-            yield cls(blocks, packed=True)
-
-    def total(
-        self, partial: Callable[[pa.RecordBatch], T], rows: int | None = None, add: Callable[[T, T], T] = iadd
-    ) -> T | None:
-        """The sum of `partial` over all batches, which are cut to at most `rows`; None for an empty table."""
-        packed = self._packed
+    def __init__(self, df: DataFrame):
+        self._df = df
 
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[T]:
-            for batch in filter(len, _unpack(batches) if packed else batches):
-                yield from (partial(batch.slice(first, rows)) for first in range(0, len(batch), rows or len(batch)))
+    def total(self, partial: Callable[[pa.RecordBatch], T], add: Callable[[T, T], T] = iadd) -> T | None:
+        """The sum of `partial` over all batches; None for an empty table."""
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _pack(reduce(merge, scan(batches), None))
+            yield _pack(reduce(merge, map(partial, filter(len, batches)), None))
 
         def merge(first: T | None, second: T | None) -> T | None:
             return second if first is None else first if second is None else add(first, second)

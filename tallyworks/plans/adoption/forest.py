@@ -1,16 +1,20 @@
 """Predict adoption and find the factors behind it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.models.classifiers import SEED, ranked_features
-from tallyworks.models.encoding import FeatureSpace
-from tallyworks.models.forest_folds import forest_folds
+from tallyworks.models.classifiers import SEED, Classifier, fit_forest, ranked_features
+from tallyworks.models.searches import Fold, encoded_folds
+from tallyworks.operators.frames import stack
 from tallyworks.operators.metrics import binary_metrics
+from tallyworks.operators.sampling import with_stratified_folds
+from tallyworks.parallel import run_together
 from tallyworks.plans import command
 from tallyworks.plans.adoption.features import ACTIVITY_COLUMNS, MARKETING_FLAGS, SOURCE_COLUMNS, user_features
 from tallyworks.sources.tables import load_table
-from tallyworks.storage import Outputs, materialize, spread_out
+from tallyworks.storage import Outputs, materialize
 
 NUMERIC_FEATURES = [*ACTIVITY_COLUMNS, *SOURCE_COLUMNS, *MARKETING_FLAGS, "inviter_adopted"]
 
@@ -27,23 +31,28 @@ def adoption_forest_folds(
 ) -> DataFrame:
     """Score every user with a random forest fitted on the other stratified folds.
 
-    Writes the F1 of each fold and their mean, and saves the best fold's model with its five most
-    important features.
+    Writes the F1 of each fold and their mean, and saves the best fold's model and encoding with its
+    five most important features.
     """
     out = Outputs(spark, output, "adoption_forest_folds")
     accounts, logins = load_table(spark, data_dir, "app_users"), load_table(spark, data_dir, "user_logins")
-    users = spread_out(materialize(user_features(accounts, logins)))
-    space = FeatureSpace.fit(users, ["org_id"], NUMERIC_FEATURES)
-    with forest_folds(users, "user_id", "adopted", space, folds, SEED) as dealt:
-        forests = dealt.grow_per_fold([split_features], max_depth, trees)
-    scored = dealt.held_out_scores(forests, [max_depth], [trees]).select(
-        "user_id", F.col("label").alias("adopted"), "fold", F.col("scores")[0].alias("score")
-    )
+    users = user_features(accounts, logins).select("user_id", "adopted", "org_id", *NUMERIC_FEATURES)
+    dealt = with_stratified_folds(materialize(users), "user_id", "adopted", folds, SEED)
+
+    def fit_and_score(fold: Fold) -> tuple[Classifier, DataFrame]:
+        forest = fit_forest(fold.fitting, trees, max_depth, split_features)
+        return forest, materialize(forest.with_probability(fold.held_out).select("user_id", "adopted", "fold", "score"))
+
+    with encoded_folds(dealt, "adopted", ["org_id"], NUMERIC_FEATURES, folds) as encoded:
+        forests, parts = zip(*run_together(spark, [partial(fit_and_score, fold) for fold in encoded]), strict=True)
+    scored = stack(parts)
     scores = out.save("scores", scored.withColumn("prediction", F.col("score") > 0.5))
     metrics = out.save("fold_metrics", binary_metrics(scores, "adopted", "prediction", ["fold"]))
     out.save("mean_f1", metrics.agg(F.avg("f1").alias("mean_f1")))
     if winner := metrics.orderBy(F.desc("f1"), "fold").first():
-        (best,) = forests[winner.fold]
-        best.save(spark, out.path("best_model"))
-        out.save("top_features", ranked_features(spark, space.names, best.importances, first=5))
+        best, space = forests[winner.fold], encoded[winner.fold].space
+        space.save(out.path("best_encoding"))
+        if best.model:
+            best.model.save(out.path("best_model"))
+        out.save("top_features", ranked_features(spark, space.names, best.importances(len(space.names)), first=5))
     return scores

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tallyworks.functions.hashing import held_out_25
 from tallyworks.models.classifiers import SEED, fit_forest, ranked_features
 from tallyworks.models.encoding import FeatureSpace, binary_label
-from tallyworks.models.forest_folds import forest_folds
 from tallyworks.models.kernel_svm import RadialSvm
+from tallyworks.models.searches import encoded_folds, probability_forest, search_forests
 from tallyworks.operators.frames import small_frame, stack_tagged
 from tallyworks.operators.metrics import roc_area, roc_points
+from tallyworks.operators.sampling import with_stratified_folds
 from tallyworks.parallel import run_together
 from tallyworks.plans import command
 from tallyworks.plans.retention.cohort import CATEGORICAL_FEATURES, NUMERIC_FEATURES, rider_features
@@ -25,8 +26,8 @@ def _encoded_riders(spark: SparkSession, data_dir: str) -> tuple[FeatureSpace, D
     """The encoding, the riders to fit on and the riders to test on."""
     riders = materialize(rider_features(load_table(spark, data_dir, "riders", spread=True)))
     is_test = held_out_25("rider_id")
-    space = FeatureSpace.fit(riders.where(~is_test), CATEGORICAL_FEATURES, NUMERIC_FEATURES)
-    encoded = riders.select("*", space.tree_vector(), space.indicator_vector(), binary_label("active"))
+    space = FeatureSpace.fit(riders.where(~is_test), "active", CATEGORICAL_FEATURES, NUMERIC_FEATURES)
+    encoded = materialize(space.encode(riders).select("*", binary_label("active")))
     return space, encoded.where(~is_test), encoded.where(is_test)
 
 
@@ -42,7 +43,7 @@ def retention_models(spark: SparkSession, data_dir: str, output: str | None = No
         spark,
         [
             lambda: fit_forest(fitting, TREES, max_depth=6),
-            lambda: RadialSvm.fit(fitting, "indicators"),
+            lambda: RadialSvm.fit(fitting, "features"),
         ],
     )
 
@@ -79,17 +80,19 @@ def retention_forest_search(
     """
     out = Outputs(spark, output, "retention_forest_search")
     space, fitting, test = _encoded_riders(spark, data_dir)
-    with forest_folds(fitting, "rider_id", "active", space, folds, SEED) as dealt:
-        results = sorted(dealt.search(split_features, max_depth, trees).collect())
-        if best := max(results, key=lambda result: result.mean_auc or 0, default=None):
-            (forest,) = dealt.grow([best.split_features], best.max_depth, best.trees)
-            out.save_all(
-                roc_points=roc_points(test.withColumn("score", forest.output()), "active", "score"),
-                top_features=ranked_features(spark, space.names, forest.importances, first=5),
-            )
+    dealt = with_stratified_folds(fitting.drop("features", "target"), "rider_id", "active", folds, SEED)
+    with encoded_folds(dealt, "active", CATEGORICAL_FEATURES, NUMERIC_FEATURES, folds) as encoded:
+        results = search_forests(encoded, "active", split_features, max_depth, trees)
+    best, size = max(results, key=lambda settings: results[settings][0] or 0), fitting.count()
+    if size:
+        forest = probability_forest(fitting, *best)
+        out.save_all(
+            roc_points=roc_points(forest.transform(test), "active", "prediction"),
+            top_features=ranked_features(spark, space.names, forest.featureImportances.toArray(), first=5),
+        )
     return small_frame(
         spark,
-        [(*result[:3], dealt.size, result.mean_auc, result.mean_f1, result is best) for result in results],
+        [(*settings, size, *means, settings == best) for settings, means in results.items() if size],
         "split_features int, max_depth int, trees int, n bigint, mean_auc double, mean_f1 double, best boolean",
     )
 

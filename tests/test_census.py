@@ -106,18 +106,29 @@ def test_draws_ignore_the_order_of_rows(spark, tables, job):
     assert_rows(job(spark, reordered), rows_of(job(spark, given_tables("sf0.001"))))
 
 
-def stump_answers(stump, table: pd.DataFrame) -> np.ndarray:
+def stump_matches(stump, table: pd.DataFrame) -> np.ndarray:
     values = table[stump.attribute].convert_dtypes()
     matches = values <= stump.threshold if stump.category is None else values.astype("string") == stump.category
-    return np.where(matches.fillna(False), stump.if_match, stump.if_not)
+    return matches.fillna(False).to_numpy(bool)
+
+
+def stump_answers(stump, table: pd.DataFrame) -> np.ndarray:
+    return np.where(stump_matches(stump, table), stump.if_match, stump.if_not)
 
 
 def test_replaying_the_stumps_reproduces_errors_and_votes(spark, rough, output):
     stumps = classifiers.census_adaboost(spark, rough, output).orderBy("round_no").collect()
     training, test = adults(rough, "train"), adults(rough, "test").sort_values("record_id")
     weights = np.ones(len(training))
+    indicators = pd.get_dummies(training[records.CATEGORICAL_FEATURES].astype("category")).to_numpy()
+
+    def impurities(matches: np.ndarray) -> np.ndarray:
+        sides = [((weights * training.label.to_numpy()) @ side, weights @ side) for side in (matches, ~matches)]
+        return sum(true * (1 - true / np.maximum(total, 1e-300)) for true, total in sides)
+
     assert len(stumps) == 50
     for stump in stumps:
+        assert impurities(stump_matches(stump, training)[:, None])[0] <= impurities(indicators).min() * (1 + 1e-9)
         wrong = stump_answers(stump, training) != training.label.to_numpy()
         assert stump.error == pytest.approx(weights[wrong].sum() / weights.sum(), rel=1e-9)
         assert stump.vote == pytest.approx(math.log(1 / stump.error - 1))
@@ -140,11 +151,36 @@ def test_all_four_models_rank_unseen_high_earners_first(spark, typical, output):
 
 
 def test_tuning_refits_the_candidate_with_the_best_area(spark, typical, output):
-    scores = classifiers.census_tuned_boosting(spark, typical, output).toPandas()
+    scores = classifiers.census_tuned_boosting(spark, typical, output, trees=[10, 20]).toPandas()
     assert sorted(scores.record_id) == sorted(adults(typical, "test").record_id)
     assert area_under_roc(scores.label, scores.score) > 0.65
     trials, settings = report(output, "trials"), ["split_features", "min_leaf", "min_split", "trees"]
-    assert (trials.trees == 50).sum() == 36
+    assert (trials.trees == 2).sum() == 36
     (chosen,) = trials.merge(scores[settings].drop_duplicates()).mean_auc
-    assert chosen == pytest.approx(trials.mean_auc.max())
+    assert chosen == pytest.approx(trials.mean_auc[trials.trees >= 10].max())
     assert set(report(output, "metrics").split) == {"validation", "test"}
+
+
+def test_grid_scores_cover_every_value_and_show_overfitting(spark, typical, output):
+    grid = {"split_features": [2, 4], "min_leaf": [1, 4], "min_split": [2, 5], "trees": [5, 8, 15]}
+    scores = classifiers.census_grid_scores(spark, typical, output, **grid).toPandas()
+    assert {name: sorted(set(scores[name])) for name in grid} == grid
+    assert set(scores.records) == {len(adults(typical, "train"))}
+    assert scores.validation_auc[scores.best].tolist() == [scores.validation_auc.max()]
+    assert scores.train_auc.mean() > scores.validation_auc.mean()
+    assert len(report(output, "fold_scores")) == 2 * 3 * len(scores)
+
+
+def test_the_rarest_of_300_categories_is_found(spark, tables):
+    rows = [
+        {"src_file": name, "industrycode": code, "age": 30 + copy, "income": records.HIGH_INCOME * (code == 299)}
+        for name in ("train", "test")
+        for code in range(300)
+        for copy in range(9 if code == 299 else 10)
+    ]
+    data = tables(census_records=[row | {"record_id": number} for number, row in enumerate(rows)])
+    scores = classifiers.census_tuned_boosting(spark, data, None, [37], [1], [2], [3]).toPandas()
+    assert (scores.prediction == scores.label).all()
+    tables(census_records=[rows[0] | {"record_id": -1, "income": records.HIGH_INCOME}])
+    stump = classifiers.census_adaboost(spark, data, stumps=1).first()
+    assert (stump.attribute, stump.category, stump.if_match, stump.if_not) == ("industrycode", "299", True, False)

@@ -3,8 +3,9 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 
-from tallyworks.models.trees import Ensemble
+from tallyworks.models.encoding import FeatureSpace
 from tallyworks.plans.adoption import features, forest, labels
 from tallyworks.plans.adoption import sql as adoption_sql
 from tallyworks.plans.logins import demand, quality
@@ -88,8 +89,25 @@ def test_the_forest_recognises_adopted_users_in_unseen_folds(spark, typical, out
     assert report(output, "mean_f1").mean_f1[0] == pytest.approx(per_fold.mean())
     assert len(report(output, "top_features")) == 5
 
-    saved = Ensemble.load(spark, f"{output}/best_model")
-    again = dict(features.adoption_feature_table(spark, typical).select("user_id", saved.output()).collect())
+    space = FeatureSpace.load(spark, f"{output}/best_encoding")
+    encoded = space.encode(features.adoption_feature_table(spark, typical))
+    scored = RandomForestClassificationModel.load(f"{output}/best_model").transform(encoded)
+    again = {user: chances[1] for user, chances in scored.select("user_id", "probability").collect()}
     assert set(again) == set(scores.user_id)
     in_best_fold = scores[scores.fold == per_fold.idxmax()]
     assert np.allclose(in_best_fold.score, in_best_fold.user_id.map(again))
+
+
+def test_the_smallest_of_many_organisations_can_carry_the_signal(spark, tables, output):
+    organisations = [number for number in range(100) for _ in range(16 if number == 99 else 20)]
+    users = [{"object_id": user, "org_id": number} for user, number in enumerate(organisations)]
+    # Everybody logs in on a Monday, a Tuesday and a Wednesday in May, but only the last organisation within one week.
+    logins = [
+        {"user_id": user, "time_stamp": datetime(2023, 5, day)}
+        for user, number in enumerate(organisations)
+        for day in ((1, 2, 3) if number == 99 else (1, 9, 17))
+    ]
+    data = tables(app_users=users, user_logins=logins)
+    scores = forest.adoption_forest_folds(spark, data, output, folds=2, trees=5, split_features=100).toPandas()
+    assert scores.adopted.sum() == 16 and (scores.prediction == scores.adopted).all()
+    assert report(output, "top_features").query("rank == 1").feature.item() == "org_id"

@@ -1,16 +1,24 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import vector_to_array
 
 from tallyworks.models import distributions
-from tallyworks.models.boosting import Settings, search_boosting
-from tallyworks.models.bootstrap import MOST_VALUES, bootstrap
-from tallyworks.models.classifiers import fit_forest
+from tallyworks.models.bootstrap import bootstrap
 from tallyworks.models.encoding import FeatureSpace, binary_label
-from tallyworks.models.forest_folds import forest_folds
 from tallyworks.models.kernel_svm import RadialSvm
+from tallyworks.models.naive_bayes import with_indicator_evidence
+from tallyworks.models.searches import (
+    Booster,
+    encoded_folds,
+    probability_forest,
+    search_boosters,
+    search_forests,
+    with_partial_sums,
+)
 from tallyworks.models.silhouette import cluster_silhouettes
-from tests.support import area_under_roc, assert_rows
+from tallyworks.storage import materialize
+from tests.support import NOTHING_IS_SMALL, area_under_roc, assert_rows, configured, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -20,8 +28,8 @@ def planted(spark):
     table = pd.DataFrame({"id": range(3000), "kind": random.choice(list("abcdef"), 3000)})
     table[["x", "noise"]] = random.normal(size=(3000, 2))
     table["label"] = (table.kind.isin(list("acf")) & (table.x.abs() < 1)) ^ (random.random(3000) < 0.03)
-    training, test = spark.createDataFrame(table[:2000]), spark.createDataFrame(table[2000:])
-    return training, test, FeatureSpace.fit(training, ["kind"], ["x", "noise"])
+    training, test = (materialize(spark.createDataFrame(rows).coalesce(1)) for rows in (table[:2000], table[2000:]))
+    return training, test, FeatureSpace.fit(training, "label", ["kind"], ["x", "noise"])
 
 
 def area(scored) -> float:
@@ -42,54 +50,78 @@ def test_student_tails_are_continuous_where_the_method_changes(t):
     assert distributions.student_above(t, 2000) == pytest.approx(distributions.student_above(t, 2000 - 1e-6), 1e-8, 0)
 
 
-def test_unseen_categories_and_missing_numbers_have_codes(spark):
-    known = spark.createDataFrame([("b", 1.0), ("b", 2.0), ("a", float("nan"))], "kind string, x double")
-    new = spark.createDataFrame([("b", 1.0), ("a", 1.5), ("new", 9.0), (None, None)], known.schema)
-    bins = new.select(FeatureSpace.fit(known, ["kind"], ["x"]).bins())
-    assert_rows(bins, zip([[2, 1], [3, 2], [1, 3], [0, 0]]))
+@pytest.mark.parametrize("settings", [{}, NOTHING_IS_SMALL], ids=["inline", "joined"])
+def test_categories_are_ordered_by_label_rate_and_gaps_are_neutral(spark, settings):
+    rows = [(True, "b", 1.0), (True, "b", 2.0), (False, "a", float("nan")), (False, None, None)]
+    known = spark.createDataFrame(rows, "label boolean, kind string, x double")
+    new = spark.createDataFrame([("b", 1.0), ("a", 2.5), ("new", 9.0), (None, None)], "kind string, x double")
+    with configured(spark, settings):
+        encoded = FeatureSpace.fit(known, "label", ["kind"], ["x"]).encode(new).select(vector_to_array("features"))
+        assert_rows(encoded, zip([[20.0, 1.0], [-10.0, 2.5], [0.0, 9.0], [-10.0, 1.5]]))
 
 
-def test_shared_scan_forests_agree_with_spark_ml(planted):
-    training, test, space = planted
-    with forest_folds(training, "id", "label", space, folds=2, seed=1) as dealt:
-        (forest,) = dealt.grow([2], depth=4, trees=60)
-    training, test = (rows.select("*", space.tree_vector(), binary_label("label")) for rows in (training, test))
-    both = fit_forest(training, 60, 4).with_probability(test).select("score", forest.output().alias("ours")).toPandas()
-    assert (both.score - both.ours).abs().mean() < 0.04
-    assert dict(zip(space.names, forest.importances, strict=True))["noise"] < 0.03
+def test_indicator_evidence_equals_gaussian_bayes_on_written_out_indicators(planted):
+    training, test, _ = planted
+    known, found = training.toPandas(), with_indicator_evidence(test, training, ["kind"], "label").toPandas()
+    expected = 0
+    for sign, members in ((1, known[known.label]), (-1, known[~known.label])):
+        for kind in "abcdef":
+            hits = (members.kind == kind).sum()
+            variance = (hits + 1) * (len(members) - hits + 1) / (len(members) + 2) ** 2
+            expected -= sign * (((found.kind == kind) - hits / len(members)) ** 2 / variance + np.log(variance)) / 2
+    assert np.allclose(found.evidence, expected)
 
 
-def test_a_held_out_fold_never_reaches_its_forest(planted):
-    training, _, space = planted
-    unrelated = training.selectExpr("id", *space.names, "hash(id) > 0 as label")
-    with forest_folds(unrelated, "id", "label", space, folds=3, seed=1) as dealt:
-        assert dealt.search([3], [8], [20]).first().mean_auc == pytest.approx(0.5, abs=0.05)
+def test_the_forest_search_reports_the_exact_scores_of_separate_fits(planted):
+    dealt = planted[0].selectExpr("*", "int(id % 2) as fold")
+    with encoded_folds(dealt, "label", ["kind"], ["x", "noise"], folds=2) as folds:
+        results = search_forests(folds, "label", [3], depths=[2, 4], sizes=[5, 20])
+        for depth in (2, 4):
+            fits = [probability_forest(fold.fitting, 3, depth, 20).transform(fold.held_out) for fold in folds]
+            tables = [fit.selectExpr("label", "prediction", "prediction > 0.5 as said").toPandas() for fit in fits]
+            areas = [area_under_roc(own.label, own.prediction) for own in tables]
+            f1s = [2 * (own.label & own.said).sum() / (own.label.sum() + own.said.sum()) for own in tables]
+            assert results[3, depth, 20] == pytest.approx((np.mean(areas), np.mean(f1s)), abs=1e-9)
 
 
-def test_boosting_learns_an_interaction_and_respects_its_limits(planted):
-    training, test, space = planted
-    rows = training.select("*", space.bins()).selectExpr("bins", "label", "int(id % 3) as fold", "1 as copies")
-    free, big_leaves, big_nodes = Settings(2, 1, 2), Settings(2, 1001, 2), Settings(2, 1, 2001)
-    trials, best, model = search_boosting(rows, space, [free, big_leaves, big_nodes], [7, 45], folds=3, seed=1)
-    assert {trial.settings for trial in trials if trial.mean_auc == 0.5} == {big_leaves, big_nodes}
-    assert (best.settings, len(model.trees)) == (free, best.trees)
-    assert {trial.trees for trial in trials if trial.settings == free} == {7, 45}
-    assert area(test.withColumn("score", model.output())) > 0.93
+def test_a_held_out_fold_never_reaches_its_forest_or_its_encoding(planted):
+    unrelated = planted[0].selectExpr("id", "x", "hash(id) > 0 as label", "int(id % 3) as fold")
+    with encoded_folds(unrelated, "label", ["id"], ["x"], folds=3) as folds:
+        assert search_forests(folds, "label", [2], [8], [20])[2, 8, 20][0] == pytest.approx(0.5, abs=0.05)
 
 
-def test_the_radial_machine_separates_a_band(planted):
+def test_boosting_learns_an_interaction_and_respects_its_limits(planted):
+    dealt = planted[0].selectExpr("*", "int(id % 2) as fold", "1 as copies")
+    free, big_leaves, big_nodes = Booster(2, 1, 2), Booster(2, 501, 2), Booster(3, 1, 1001)
+    with encoded_folds(dealt, "label", ["kind"], ["x", "noise"], folds=2) as folds:
+        searched = search_boosters(folds, "label", [free, big_leaves, big_nodes], [7, 12], every_value=True)
+        trials = searched.where("held_out").collect()
+        fitted = free.fit(folds[0].fitting, 12)
+        whole = area(fitted.with_probability(folds[0].held_out))
+        first_seven = area(with_partial_sums(folds[0].held_out, fitted.model, [3], [7]).selectExpr("*", "total score"))
+    assert {trial[:3] for trial in trials if trial.auc == 0.5} == {big_leaves, big_nodes}
+    areas = {trial.trees: trial.auc for trial in trials if trial[:3] == free and trial.fold == 0}
+    assert (areas[7], areas[12]) == pytest.approx((first_seven, whole), abs=1e-9)
+    assert whole > 0.93
+
+
+def test_the_radial_machine_separates_a_band_and_stops_on_its_tolerance(planted):
     *parts, space = planted
-    training, test = (rows.select("*", space.indicator_vector(), binary_label("label")) for rows in parts)
-    assert area(RadialSvm.fit(training, "indicators").with_margin(test)) > 0.92
-
-
-def test_the_bootstrap_of_very_many_different_values(spark):
-    values = np.where(np.arange(90_000) % 3, np.random.default_rng(2).lognormal(size=90_000), 1.0)
-    assert len(set(values)) > MOST_VALUES
-    table = spark.createDataFrame(pd.DataFrame({"id": range(len(values)), "group": 0, "value": values}))
-    replicates = bootstrap(table, "id", [values.mean().item()], 4_000, seed=1).toPandas()
-    assert replicates["shift"].std() == pytest.approx(values.std() / 300, rel=0.04)
+    training, test = (space.encode(rows).select("*", binary_label("label")) for rows in parts)
+    fitted = RadialSvm.fit(training, "features")
+    assert area(fitted.with_margin(test)) > 0.92
+    *_, before, last = fitted.machine.model.summary().objectiveHistory
+    assert last == pytest.approx(before, rel=1e-3)
+
+
+@pytest.mark.parametrize("different", [1_000, 100_000])
+def test_one_bootstrap_serves_few_and_many_different_values(spark, different):
+    values = np.append(np.random.default_rng(2).lognormal(size=different), np.ones(different // 2))
+    table = spark.createDataFrame(pd.DataFrame({"group": 0, "value": values}))
+    replicates = bootstrap(table, [values.mean().item()], 4_000, seed=1).toPandas()
+    assert replicates["shift"].std() == pytest.approx(values.std() / len(values) ** 0.5, rel=0.04)
     assert replicates["std"].mean() == pytest.approx(values.std(), rel=0.01)
+    assert_rows(bootstrap(table.repartition(5), [1.0], 20, seed=1), rows_of(bootstrap(table, [1.0], 20, seed=1)))
 
 
 def test_silhouettes_of_clusters_larger_than_their_sample(spark):
@@ -98,7 +130,7 @@ def test_silhouettes_of_clusters_larger_than_their_sample(spark):
     points[:, 0] += 2 * cluster
     rows = [(0, int(label), 1, vector) for label, vector in zip(cluster, points.tolist(), strict=True)]
     table = spark.createDataFrame(rows, "labelling int, cluster int, weight int, vector array<double>")
-    for found in cluster_silhouettes(table, 5).collect():
+    for found in cluster_silhouettes(table, 5, error=0.025, clusters_per_pass=1).collect():
         inside = cluster == found.cluster
         distances = np.linalg.norm(points[inside, None] - points, axis=2)
         own, other = distances[:, inside].sum(axis=1) / 1499, distances[:, ~inside].mean(axis=1)

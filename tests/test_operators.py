@@ -127,10 +127,9 @@ def test_components_of_a_chain_a_star_and_a_loner(spark):
     assert_rows(sizes, [(0, 59, 60), (100, 199, 100), (200, 200, 1)])
 
 
-def test_sums_are_merged_in_a_tree_and_batches_can_be_cut(spark):
-    with BatchSums.cached(spark.range(0, 1000, 1, 40)) as scans:
-        total = scans.total(lambda batch: np.array([to_vector(batch["id"]).sum(), 1]), rows=10)
-    assert total.tolist() == [499_500, 120]
+def test_sums_are_merged_in_a_tree(spark):
+    total = BatchSums(spark.range(0, 1000, 1, 40)).total(lambda batch: np.array([to_vector(batch["id"]).sum(), 1]))
+    assert total.tolist() == [499_500, 40]
     assert BatchSums(spark.range(0)).total(lambda batch: np.ones(1)) is None
 
 
