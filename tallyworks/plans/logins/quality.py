@@ -1,9 +1,10 @@
 """What is wrong with the login log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.calendar import day_of
+from tallyworks.functions.numeric import sum_or_zero
 from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.plans import command
 from tallyworks.sources.tables import load_table
@@ -11,19 +12,24 @@ from tallyworks.sources.tables import load_table
 
 @command
 def login_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the logins with each of six problems, in one scan. A login may have several."""
+    """Count the logins with each of six problems. A login may have several."""
     accounts = load_table(spark, data_dir, "app_users").select(F.col("object_id").alias("user_id"), "creation_time")
-    logins = load_table(spark, data_dir, "user_logins").join(broadcast_if_small(accounts), "user_id", "left")
-    moment, timed = F.col("time_stamp"), F.count("time_stamp")
+    logins, moment, copies = load_table(spark, data_dir, "user_logins"), F.col("time_stamp"), F.col("count")
+    visits = logins.groupBy("user_id", moment).count().join(broadcast_if_small(accounts), "user_id", "left")
+
+    def logins_where(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, copies))
+
+    timed = logins_where(moment.isNotNull())
     issues = {
-        "null_time": F.count("*") - timed,
-        "unknown_user": F.count_if(F.col("creation_time").isNull()),
-        "before_signup": F.count_if(moment < F.col("creation_time")),
-        "repeated_login": timed - F.count_distinct("user_id", moment),
-        "shared_time": timed - F.count_distinct(moment),
+        "null_time": logins_where(moment.isNull()),
+        "unknown_user": logins_where(F.col("creation_time").isNull()),
+        "before_signup": logins_where(moment < F.col("creation_time")),
+        "repeated_login": timed - F.count(moment),
+        "shared_time": timed - logins.agg(F.count_distinct(moment)).scalar(),
         "same_day": timed - F.count_distinct("user_id", day_of(moment)),
     }
-    counts = logins.agg(F.count("*").alias("logins"), *(count.alias(name) for name, count in issues.items()))
+    counts = visits.agg(sum_or_zero(copies).alias("logins"), *(count.alias(name) for name, count in issues.items()))
     return counts.unpivot("logins", list(issues), "issue", "row_count").select(
         "issue", "row_count", F.try_divide("row_count", "logins").alias("share")
     )
