@@ -35,12 +35,12 @@ def _masked(tokens: Column) -> Column:
 
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    lines = docs.select("doc_id", text_key().alias("key"), "text").select(
-        "doc_id", "key", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
-    lines = lines.withColumn("tokens", F.regexp_extract_all("line", F.lit(r"\S+"), 0))
+    texts = docs.select("doc_id", text_key().alias("key"), F.octet_length("text").alias("bytes"), "text")
+    lines = texts.select("doc_id", "key", "bytes", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = lines.where(F.col("line").rlike(r"\S")).withColumn("tokens", F.regexp_extract_all("line", F.lit(r"\S+"), 0))
     leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, tree.leading_tokens)))
-    return lines.select("doc_id", "key", "line_no", "tokens", leaf.alias("leaf"))
+    share = (F.octet_length("line") + 1) / (F.col("bytes") + 1)
+    return lines.select("doc_id", "key", "line_no", share.alias("share"), "tokens", leaf.alias("leaf"))
 
 
 def _candidate_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -52,8 +52,7 @@ def _candidate_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     # A row of figures has no wording that would make it boilerplate, so only its exact repeats share a shape.
     has_wording = F.exists("masked", lambda token: token.rlike(r"\p{L}"))
     candidates = candidates.withColumn("tokens", F.when(has_wording, F.col("masked")).otherwise(F.col("tokens")))
-    stored = materialize(candidates.drop("masked").withColumn("shape", F.xxhash64("tokens")))
-    return stored.where(F.col("shape") != F.xxhash64(F.array().cast("array<string>")))
+    return materialize(candidates.drop("masked").withColumn("shape", F.xxhash64("tokens")))
 
 
 def _templates(candidates: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -104,13 +103,27 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     return recurring.join(wording.drop("shape").distinct(), "template_id").select("template", "n_documents")
 
 
+def _except_copied_content(lines: DataFrame, max_share: float) -> DataFrame:
+    """Leave out the templates whose texts, on average, consist of such `lines` by more than `max_share`."""
+    lines = materialize(lines.drop("doc_id").distinct())
+    repeated = materialize(lines.groupBy("key").agg(F.sum("share").alias("repeated")))
+    typical = lines.join(repeated, "key").groupBy("template_id").agg(F.avg("repeated").alias("repeated"))
+    return lines.join(as_lookup(typical.where(F.col("repeated") <= max_share)), "template_id", "left_semi")
+
+
 def drop_recurring_lines(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False, count_as: str = "n_dropped_lines"
+    docs: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    keep_first: bool = False,
+    max_share: float | None = None,
+    count_as: str = "n_dropped_lines",
 ) -> DataFrame:
     """Remove the lines with a recurring template from ``text``, and add their number as the column `count_as`.
 
     With `keep_first`, a template's lines stay in the text of the lowest ``doc_id`` that has it (null ids come last,
-    ties go by the text's digest), so that wording which many near copies share survives once.
+    ties go by the text's digest), so that no wording vanishes from the corpus. With `max_share`, a template is spared
+    if recurring lines make up more than that share of its average text: such texts are near copies of each other, and
+    are better left whole for a deduplication of documents than cut down to their differences.
 
     Every row stays, even if it loses all its lines, and equal texts are treated alike. Blank lines, lines that repeat
     only within one text, and null or empty texts are left as they are. Other columns may hold anything and pass
@@ -118,6 +131,8 @@ def drop_recurring_lines(
     """
     lines, recurring, _ = _recurring_lines(docs, tree)
     doomed = lines.join(as_lookup(recurring), "template_id")
+    if max_share is not None:
+        doomed = _except_copied_content(doomed, max_share)
     if keep_first:
         doomed = doomed.where(F.col("key") != F.col("first_key"))
     by_text = doomed.groupBy("key").agg(F.collect_set("line_no").alias("line_nos"))
