@@ -16,6 +16,12 @@ from tallyworks.llm.toxicity import drop_toxic, labelled_texts, train_toxicity
 from tallyworks.sources.tables import load_table
 from tallyworks.storage import materialize
 
+# Texts that recur by more than this share are near copies, not pages with boilerplate.
+MAX_BOILERPLATE_SHARE = 1 / 3
+
+# What is left of a benchmark item must have this many words to count as its trace.
+MIN_REMNANT_WORDS = 8
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the table ``labels`` rejects. Without labels, all stay."""
@@ -26,10 +32,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines and bring ``n_chars`` up to date. Every document stays, with a null text if it had one.
 
-    The first document with a template keeps its lines; a large group of near copies would otherwise vanish whole.
+    The first document with a template keeps its lines, and the body of near copies is left to the next stage.
     """
     dropped = unused_name()
-    shortened = drop_recurring_lines(docs, keep_first=True, count_as=dropped)
+    shortened = drop_recurring_lines(docs, keep_first=True, max_share=MAX_BOILERPLATE_SHARE, count_as=dropped)
     n_chars = F.when(F.col(dropped) > 0, F.length("text")).otherwise(F.col("n_chars"))
     return shortened.withColumn("n_chars", n_chars).drop(dropped)
 
@@ -40,8 +46,15 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the table ``benchmark``. Without items, all stay."""
-    return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain an item of the table ``benchmark``. Without items, all stay.
+
+    An item that leaked into many documents has by now lost its inner lines as boilerplate, so its first and last line
+    are also searched for on their own.
+    """
+    items = load_table(spark, sf_dir, "benchmark").select("item_id", "text")
+    remnants = items.withColumn("text", F.regexp_replace("text", r"(?s)\n.*\n", "\n"))
+    telling = remnants.where(F.regexp_count("text", F.lit(r"\S+")) >= MIN_REMNANT_WORDS)
+    return drop_contaminated(docs, items.union(telling))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
