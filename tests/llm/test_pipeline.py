@@ -1,7 +1,7 @@
 """The insults here are made up for the test."""
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, text
+from tests.llm.corpus import ODD_ROWS, RARE_WORDS, text
 from tests.support import assert_rows
 
 FOOTER = "\nAll rights reserved."
@@ -10,12 +10,15 @@ FOOTER = "\nAll rights reserved."
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tables):
     clean = {number: text(number, 80) for number in range(100)}
     toxic = {number: f"{text(number, 40)} nitwit {text(-number - 1000, 40)}" for number in range(100, 120)}
-    others = {200: clean[5], 201: f"{clean[6]} more", 202: f"{text(202, 60)} {text(999, 20)}"}
+    item, body = "\n".join(text(-line, 12) for line in (2001, 2002, 2003)), f"{text(3001, 50)}\n{text(3002, 50)}"
+    others = {200: clean[5], 201: f"{clean[6]} more"}
+    others |= {number: f"{text(number, 60)} {item} {text(-number - 1000, 9)}" for number in range(300, 312)}
+    others |= {number: f"{body}\n{RARE_WORDS[number]}" for number in range(400, 412)}
     rows = [*((doc_id, value + FOOTER) for doc_id, value in (clean | toxic | others).items()), *ODD_ROWS]
     data_dir = tables(
         documents=[{"doc_id": doc_id, "text": value, "n_chars": value and len(value) or 0} for doc_id, value in rows],
         labels=[{"doc_id": doc_id, "toxic": int(doc_id in toxic)} for doc_id in range(115)] + [{}],
-        benchmark=[{"item_id": 1, "text": text(999, 20)}, {}],
+        benchmark=[{"item_id": 1, "text": item}, {}],
     )
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").selectExpr("*", "1 as n_dropped_lines", "2 as key")
     columns, left = docs.dtypes, []
@@ -24,8 +27,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tables):
         stage(spark, docs, data_dir).write.parquet(f"{data_dir}/{name}")
         docs = spark.read.parquet(f"{data_dir}/{name}")
         left.append(docs)
-    assert [table.count() for table in left] == [113, 113, 107, 106, 106]
-    kept = clean | {0: clean[0] + FOOTER}
+    assert [table.count() for table in left] == [136, 136, 119, 107, 107]
+    kept = clean | {0: clean[0] + FOOTER, 400: others[400]}
     expected = [(doc_id, value, len(value)) for doc_id, value in kept.items()]
     assert_rows(left[3].where("doc_id < 9000").select("doc_id", "text", "n_chars"), expected)
     # Only the text with the tokenizer's own space mark does not come back as it was.
