@@ -14,7 +14,7 @@ from tallyworks.llm.queries import TOXIC_FROM, default_piece_model
 from tallyworks.llm.texts import unused_name, whole_text
 from tallyworks.llm.toxicity import drop_toxic, labelled_texts, train_toxicity
 from tallyworks.sources.tables import load_table
-from tallyworks.storage import materialize
+from tallyworks.storage import scratch_path, scratch_scope, write_table
 
 # Texts that recur by more than this share are near copies, not pages with boilerplate.
 MAX_BOILERPLATE_SHARE = 1 / 3
@@ -82,5 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written to shared storage and read back."""
     docs = load_table(spark, sf_dir, "documents", spread=True)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result = scratch_path(spark)
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), result)
     return docs
