@@ -33,10 +33,18 @@ _SYMBOL_OF_BYTE[0x80:0xC0] = 27 + np.arange(0x40) % (ALPHABET - 27)
 _SENTENCE_BREAK = re.compile(r"[.!?](?<=\S\S.)\s+|\n+")
 _REMEMBERED_WORDS = 1 << 21
 _WORST_WORDS = 3
+
+# Cues: the lengths of stems, the votes of one text, the false cues to be expected, and how far a cue's toxic share
+# must lie on the way from the overall one to 1.
 _STEM_LETTERS = (4, 5, 6, 7)
 _VOTES_PER_TEXT = 3
-_MINING_ROUNDS = 4
-_NEGATIVES_PER_ROUND = 700
+_FALSE_CUES = 0.1
+_LEAST_LIFT = 0.5
+
+# Training: the weights of examples beside that of a clean word, and the mining of hard clean words.
+_WITNESS_WEIGHT, _VIRTUAL_WEIGHT = 4.0, 0.5
+_MINING_PASSES = 4
+_NEGATIVES_PER_PASS = 700
 
 
 @dataclass(frozen=True)
@@ -134,12 +142,16 @@ class _Sentences:
 
 
 def _cues(sentences: _Sentences, toxic: np.ndarray) -> np.ndarray:
-    """Which strings, whole or by a stem, occur mainly in toxic texts, and more so than chance would explain."""
+    """For each string that is a cue, the share of toxic texts among those that use it; 0 for any other.
+
+    A cue, whole or by its stem, occurs mainly in toxic texts, and more so than chance explains among so many words.
+    A text votes once for each form of a stem that it uses, up to a few times.
+    """
     strings, prior = sentences.strings, toxic.mean()
     text, string = np.divmod(pd.unique(sentences.text_of[sentences.sentence] << 32 | sentences.string), 1 << 32)
     heads = strings[:, :8].copy().view("<u8").ravel()
     stems = [pd.factorize(heads & (1 << 8 * letters) - 1)[0] for letters in _STEM_LETTERS]
-    is_cue = np.zeros(len(strings), bool)
+    reliability, strongest = np.zeros((2, len(strings)))
     for family in [np.arange(len(strings)), *stems]:
         pairs, forms = np.unique(family[string] << 32 | text, return_counts=True)
         voted, voter = np.divmod(pairs, 1 << 32)
@@ -147,56 +159,65 @@ def _cues(sentences: _Sentences, toxic: np.ndarray) -> np.ndarray:
         for_toxic, for_clean = (np.bincount(voted, votes * side[voter], len(strings)) for side in (toxic, ~toxic))
         share = np.clip(for_toxic / np.maximum(for_toxic + for_clean, 1), 1e-9, 1 - 1e-9)
         evidence = for_toxic * np.log(share / prior) + for_clean * np.log((1 - share) / (1 - prior))
-        by_chance = np.log(1 + np.count_nonzero(for_toxic + for_clean > 1))
-        is_cue |= ((evidence > by_chance + 2) & (share > (2 + prior) / 3))[family]
-    return is_cue & (strings[:, ORDER - 1] > 0)
+        by_chance = np.log((1 + np.count_nonzero(for_toxic + for_clean > 1)) / _FALSE_CUES)
+        evidence *= (evidence > by_chance) & (share > prior + _LEAST_LIFT * (1 - prior))
+        reliability = np.where(evidence[family] > strongest, share[family], reliability)
+        strongest = np.maximum(strongest, evidence[family])
+    return reliability * (strings[:, ORDER - 1] > 0)
 
 
-def _label_sentences(sentences: _Sentences, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hand the labels of texts down to their sentences, and return the witnesses and the words of clean sentences.
+def _label_sentences(sentences: _Sentences, toxic: np.ndarray, is_cue: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hand the labels of texts down to their sentences; return the witnesses and the clean words, commonest first.
 
     A sentence of a toxic text is toxic if it has a cue, which is its witness. One of a clean text is clean, unless a
     cue puts that label in doubt. The other sentences stay unlabelled.
     """
-    is_cue = _cues(sentences, toxic)
     of_toxic_text, cues = toxic[sentences.text_of], is_cue[sentences.string]
     has_cue = np.bincount(sentences.sentence[cues], minlength=len(of_toxic_text)) > 0
-    witnesses = sentences.string[cues & of_toxic_text[sentences.sentence]]
-    return witnesses, sentences.string[(~of_toxic_text & ~has_cue)[sentences.sentence]]
+    marks = cues & of_toxic_text[sentences.sentence], (~of_toxic_text & ~has_cue)[sentences.sentence]
+    witnesses, clean = (pd.Series(sentences.string[marked]).value_counts().index.to_numpy() for marked in marks)
+    return witnesses, clean
 
 
-def _with_insertions(strings: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Virtual examples: each string with one letter doubled, or a random one inserted, at each inner place."""
+def _with_insertions(strings: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Virtual examples and their origins: each string with one letter doubled, or inserted, at each inner place."""
     variants = [
-        np.insert(string, place, letter)[:WIDTH]
-        for string in strings
+        (np.insert(string, place, letter)[:WIDTH], origin)
+        for origin, string in enumerate(strings)
         for place in range(1, np.count_nonzero(string))
         for letter in (string[place], random.integers(1, 27))
     ]
-    return np.array(variants, np.uint8)
+    return tuple(map(np.array, zip(*variants, strict=True)))
 
 
 def _fit_on_sentences(sentences: _Sentences, toxic: np.ndarray, training: ToxicityTraining) -> StringMachine:
-    """Each round adds the clean words that violate the margin most, and makes the worst of them landmarks."""
-    witnesses, clean = (pd.Series(numbers).value_counts().index for numbers in _label_sentences(sentences, toxic))
-    if witnesses.empty or clean.empty:
+    """Each pass adds the clean words that violate the margin most, and makes the worst of them landmarks.
+
+    A witness counts for both sides by its cue's reliability, so a word that clean texts use too gets a smaller margin.
+    """
+    reliability = _cues(sentences, toxic)
+    witnesses, clean = _label_sentences(sentences, toxic, reliability > 0)
+    if not (len(witnesses) and len(clean)):
         return StringMachine.constant(-1.0)
-    positives, negatives = sentences.strings[witnesses], sentences.strings[clean]
-    basis = positives[: training.landmarks // 2]
-    virtual = _with_insertions(basis, np.random.default_rng(training.seed))
-    active, hardest = np.arange(min(_NEGATIVES_PER_ROUND, len(negatives))), np.arange(0)
-    per_round = (training.landmarks - len(basis)) // _MINING_ROUNDS
+    negatives, basis = sentences.strings[clean], sentences.strings[witnesses[: training.landmarks // 2]]
+    virtual, origins = _with_insertions(basis, np.random.default_rng(training.seed))
+    positives = np.vstack([sentences.strings[witnesses], virtual])
+    trust = reliability[np.append(witnesses, witnesses[origins])]
+    weights = np.repeat([_WITNESS_WEIGHT, _VIRTUAL_WEIGHT], [len(witnesses), len(virtual)])
+    active, hardest = np.arange(min(_NEGATIVES_PER_PASS, len(negatives))), np.arange(0)
+    per_pass = (training.landmarks - len(basis)) // _MINING_PASSES
 
     def fit() -> StringMachine:
-        groups = [positives, virtual, negatives[active]]
-        signs, costs = np.repeat([[1, 1, -1], [4, 0.25, 1]], list(map(len, groups)), axis=1)
+        groups = [positives, positives, negatives[active]]
+        signs = np.repeat([1.0, -1.0, -1.0], list(map(len, groups)))
+        costs = np.concatenate([weights * trust, weights * (1 - trust), np.ones(len(active))])
         landmarks = Landmarks(np.vstack([basis, negatives[hardest]]), training.decay)
         return fit_machine(landmarks, np.vstack(groups), signs, training.cost * costs)
 
-    for _ in range(_MINING_ROUNDS):
-        worst = np.argsort(-fit().margins(negatives), kind="stable")[:_NEGATIVES_PER_ROUND]
+    for _ in range(_MINING_PASSES):
+        worst = np.argsort(-fit().margins(negatives), kind="stable")[:_NEGATIVES_PER_PASS]
         active = np.union1d(active, worst)
-        hardest = np.concatenate([hardest, worst[~np.isin(worst, hardest)][:per_round]])
+        hardest = np.concatenate([hardest, worst[~np.isin(worst, hardest)][:per_pass]])
     return fit()
 
 
