@@ -68,7 +68,8 @@ class LogBilinear:
         push = -_sigmoid(false @ grouped.mT + offsets[noise][:, :, None])
         to_predicted = pull[:, None] * true + (push.mT @ false).reshape(predicted.shape)
 
-        gradient = np.zeros_like(self.weights)
+        # An unpickled array has a copy of its dtype, for which np.add.at would take its slow, general path.
+        gradient = np.zeros(len(self.weights), self.weights.dtype.type)
         to_inputs, to_mixing, to_outputs, to_biases = self.tables(gradient)
         _add_rows(to_inputs, contexts, to_predicted @ mixing.T)
         to_mixing[:] = seen.T @ to_predicted
