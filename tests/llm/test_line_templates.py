@@ -1,10 +1,13 @@
+import math
 import re
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from tallyworks.llm import queries
 from tallyworks.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
 from tests.llm.corpus import ODD_ROWS, RARE_WORDS, assert_columns_survive, documents, text
-from tests.support import NOTHING_IS_SMALL, assert_rows, configured, plan_of
+from tests.support import NOTHING_IS_SMALL, assert_rows, configured, plan_of, source
 
 TREE = TemplateTree(min_documents=4)
 
@@ -47,3 +50,24 @@ def test_the_first_document_can_keep_its_lines_also_without_broadcasts(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
+
+
+def test_the_job_equals_brute_force(spark, typical):
+    def cells(line: str) -> tuple:
+        tokens = ["<*>" if re.search("[0-9]", token) else token for token in line.split()]
+        tokens = tokens if any(map(str.isalpha, "".join(tokens))) else line.split()
+        return tuple((len(tokens), *tokens[:2], place, token) for place, token in enumerate(tokens))
+
+    def template(line: str) -> tuple | None:
+        ranked = sorted((support[cell] for cell in cells(line)), reverse=True)
+        level = ranked[math.ceil(7 * len(ranked) / 10) - 1] if ranked else 0
+        return tuple(cell for cell in cells(line) if support[cell] > max(level / 2, 9)) if level >= 10 else None
+
+    docs, holders = source(typical, "documents"), defaultdict(set)
+    support = Counter(cell for own in set(docs.text) for shape in set(map(cells, own.split("\n"))) for cell in shape)
+    for own in docs.text:
+        for found in filter(None, map(template, own.split("\n"))):
+            holders[found].add(own)
+    kept = ["\n".join(line for line in own.split("\n") if len(holders[template(line)]) < 10) for own in docs.text]
+    assert kept != list(docs.text)
+    assert_rows(queries.line_dedup(spark, typical).drop("n_dropped_lines"), zip(docs.doc_id, kept, strict=True))
