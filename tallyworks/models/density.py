@@ -108,9 +108,9 @@ def _core_points(meetings: DataFrame, radius: int, min_points: int) -> DataFrame
 def dbscan_sets(points: DataFrame, radius: int, min_points: int, small: int = SMALL_SET) -> DataFrame:
     """Add ``role`` ('core', 'border' or 'noise') and ``cluster_name`` to a table of different sets.
 
-    `points` holds the sorted ``items``, the number of copies as
-    ``weight``, and a unique ``point`` name. A cluster is named after its smallest core point; a border
-    point joins the cluster with the smallest name among those of its core neighbours.
+    `points` holds the sorted ``items``, the number of copies as ``weight``, and a unique ``point`` name.
+    A cluster is named after its smallest core point; a border point joins the cluster with the smallest
+    name among those of its core neighbours.
     """
     numbered = materialize(points.withColumn("id", F.monotonically_increasing_id()))
     meetings, dropped = _meetings(_small_sets(numbered, radius, small), radius), F.col("dropped")

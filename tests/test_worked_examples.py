@@ -3,10 +3,15 @@
 import math
 from datetime import date, datetime
 
+from tallyworks.plans.adoption.labels import adopted_users_by_week
+from tallyworks.plans.census import story
 from tallyworks.plans.census.preparation import census_one_hot
+from tallyworks.plans.census.quality import census_duplicates_conflicts
+from tallyworks.plans.housing.regressions import housing_simple_fits
 from tallyworks.plans.logins.quality import login_quality_report
 from tallyworks.plans.prices.history import price_year_report
-from tallyworks.plans.reviews import tuning
+from tallyworks.plans.retention.cohort import retention_roc_metrics
+from tallyworks.plans.reviews import classifier, corpus, tuning
 from tallyworks.plans.segments.evaluation import segment_agreement
 from tallyworks.plans.tweets import contagion, forecast
 from tallyworks.plans.tweets.words import tweet_token_ids
@@ -106,3 +111,48 @@ def test_each_problem_of_the_login_log_is_counted(spark, tables):
     data = tables(user_logins=logins, app_users=[{"object_id": 1, "creation_time": signup}])
     expected = dict(null_time=1, unknown_user=2, before_signup=2, repeated_login=1, shared_time=2, same_day=2)
     assert_rows(login_quality_report(spark, data).drop("share"), expected.items())
+
+
+def test_survey_reports_on_four_records(spark, tables):
+    answers = [(" Male", 30, 1.0, True), (" Male", 30, 3.0, False), (" Female", 40, 2.0, True), (None, 40, -5.0, True)]
+    records = [
+        {"record_id": n, "src_file": "train", "sex": sex, "age": age, "instanceweight": w, "income": " 50000+." * high}
+        for n, (sex, age, w, high) in enumerate(answers)
+    ]
+    data = tables(census_records=records)
+    assert_rows(story.census_story(spark, data), [("sex", " Female", 1, 1, 0, 1.0), ("sex", " Male", 2, 1, 1, 0.5)])
+    assert_rows(story.census_weighted_age_profile(spark, data), [(30, 1, 1, 4.0, 1.0, 0.25), (40, 2, 0, 2.0, 2.0, 1.0)])
+    assert_rows(census_duplicates_conflicts(spark, data), [(0, "train", 2, 1, True)])
+
+
+def test_a_week_starts_on_sunday_and_ends_with_the_year(spark, tables):
+    days = {1: [(2021, 12, 31), (2022, 1, 1), (2022, 1, 2)], 2: [(2022, 1, 2), (2022, 1, 8), (2022, 1, 8)]}
+    logins = [{"user_id": user, "time_stamp": datetime(*day)} for user, own in days.items() for day in own]
+    labels = adopted_users_by_week(spark, tables(user_logins=logins))
+    assert_rows(labels, [(1, 3, 0, False, None), (2, 1, 1, True, "01-2022")])
+
+
+def test_a_tie_counts_half_towards_the_roc_area(spark, tables):
+    riders = [
+        {"rider_id": number, "trips_in_first_30_days": trips, "last_trip_date": date(2023, month, 1)}
+        for number, (trips, month) in enumerate([(5, 7), (2, 7), (2, 1), (0, 1)])
+    ]
+    points = retention_roc_metrics(spark, tables(riders=riders)).select("threshold", "tp", "fp", "f1", "auc")
+    assert_rows(points, [(5, 1, 0, 2 / 3, 0.875), (2, 2, 1, 0.8, 0.875), (0, 2, 2, 2 / 3, 0.875)])
+
+
+def test_term_statistics_of_two_reviews(spark, tables):
+    data, rare, common = tables(movie_reviews=reviews("Good good film", "bad film", [1, 2])), math.log(3), math.log(2)
+    cells = [(1, "good", 2, 2 * rare), (1, "film", 1, common), (2, "bad", 0, rare), (2, "film", 1, common)]
+    assert_rows(corpus.review_term_matrix(spark, data).select("review_id", "term", "term_index", "tfidf"), cells)
+    assert_rows(corpus.review_document_frequency_cdf(spark, data), [(1, 2, 2, 2 / 3), (2, 1, 3, 1.0)])
+    associations = [("bad", 1, 0, 1, 2.0), ("good", 2, 1, 0, 2.0)]
+    assert_rows(corpus.review_chi_square_terms(spark, data), associations)
+    odds = [(1, math.log(2.5**2 * 5 / 6)), (2, math.log(5 / 12 * 5 / 6))]
+    assert_rows(classifier.review_freshness_classifier(spark, data).select("review_id", "log_odds"), odds)
+
+
+def test_a_line_through_three_tracts(spark, tables):
+    tracts = [{"tract_id": rooms, "rm": rooms, "price": price} for rooms, price in ((1, 1.0), (2, 3.0), (3, 2.0))]
+    fits = housing_simple_fits(spark, tables(housing_tracts=tracts)).where("n > 0")
+    assert_rows(fits, [("rm", 3, 0.5, 1.0, 0.25, 13 / 14)])
