@@ -65,7 +65,7 @@ def group_key(by: Sequence[str]) -> Column:
     return F.struct(*by) if by else F.lit(0)
 
 
-def with_indicators(df: DataFrame, columns: Sequence[str], limit: int = 5_000) -> DataFrame:
+def with_indicators(df: DataFrame, columns: Sequence[str], limit: int) -> DataFrame:
     """Add a 0/1 column ``<column>_<value>`` for each non-null value, of which there may be `limit` in all.
 
     Names are reduced to word characters, and numbered where that or their case would make two collide.

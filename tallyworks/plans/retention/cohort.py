@@ -54,13 +54,17 @@ def rider_features(riders: DataFrame) -> DataFrame:
 
 @command
 def retention_feature_table(
-    spark: SparkSession, data_dir: str, output: str | None = None, riders_json: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    riders_json: str | None = None,
+    max_indicators: int = 5_000,
 ) -> DataFrame:
     """Clean and label the riders; write them with indicators for city and phone, and the share retained."""
     riders = read_riders_json(spark, riders_json) if riders_json else load_table(spark, data_dir, "riders")
     features = rider_features(riders)
     out = Outputs(spark, output, "retention_feature_table")
-    stored = out.save("features", with_indicators(features, CATEGORICAL_FEATURES))
+    stored = out.save("features", with_indicators(features, CATEGORICAL_FEATURES, max_indicators))
     out.save("retained_share", class_balance(stored, "active"))
     return stored.select(*features.columns)
 
