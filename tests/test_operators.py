@@ -108,15 +108,14 @@ def test_confusion_rates(spark):
 
 
 def test_roc_areas_by_brute_force(spark, skewed):
-    table = skewed.assign(fold=skewed.id % 3, candidate=0)
+    table = skewed.assign(fold=skewed.id % 3)
     scores = spark.createDataFrame(table)
     exact = metrics.roc_area(metrics.roc_points(scores, "label", "value"))
     assert_rows(exact, [(area_under_roc(table.label, table.value),)])
     folds = [(part.label, part.value) for _, part in table.groupby("fold")]
     area = np.mean([area_under_roc(label, value) for label, value in folds])
     f1 = np.mean([2 * (label & (value > 0.5)).sum() / (label.sum() + (value > 0.5).sum()) for label, value in folds])
-    found = metrics.cross_validated_scores(scores, "label", "value", ["candidate"]).first()
-    assert (found.mean_auc, found.mean_f1) == (pytest.approx(area, abs=1e-4), pytest.approx(f1))
+    assert_rows(metrics.ranking_scores(scores, "label", "value", ["fold"]).groupBy().avg("auc", "f1"), [(area, f1)])
 
 
 def test_components_of_a_chain_a_star_and_a_loner(spark):
