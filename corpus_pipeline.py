@@ -22,9 +22,18 @@ MAX_BOILERPLATE_SHARE = 1 / 3
 # What is left of a benchmark item must have this many words to count as its trace.
 MIN_REMNANT_WORDS = 8
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """The operators work on small blocks, so large batches only cost memory. A session's own choice stands."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the table ``labels`` rejects. Without labels, all stay."""
+    _prefer_small_batches(spark)
     model = train_toxicity(labelled_texts(docs, load_table(spark, sf_dir, "labels")))
     return drop_toxic(docs, model, TOXIC_FROM)
 
@@ -42,6 +51,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the lowest id, of each group of copies and near copies. Texts without words are one group."""
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -51,6 +61,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     An item that leaked into many documents has by now lost its inner lines as boilerplate, so its first and last line
     are also searched for on their own.
     """
+    _prefer_small_batches(spark)
     items = load_table(spark, sf_dir, "benchmark").select("item_id", "text")
     remnants = items.withColumn("text", F.regexp_replace("text", r"(?s)\n.*\n", "\n"))
     telling = remnants.where(F.regexp_count("text", F.lit(r"\S+")) >= MIN_REMNANT_WORDS)
@@ -59,6 +70,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text, a null one as empty; ``lossless`` tells whether decoding the ids gives it back."""
+    _prefer_small_batches(spark)
     return with_token_ids(docs, default_piece_model(), decode=True).select(
         "doc_id",
         "lang",
