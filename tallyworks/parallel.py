@@ -14,7 +14,7 @@ CONCURRENT_ACTIONS = 10
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run the actions in threads that keep the caller's job group and tags; return results in order."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        # Each thread needs its own copy of the local properties, where Spark notes the query that it is running.
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -1,4 +1,5 @@
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pandas as pd
@@ -6,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tallyworks import cli, storage
+from tallyworks.parallel import run_together
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.topics import from_kafka_records, kafka_address
 from tests.support import assert_rows, plan_of
@@ -67,3 +69,14 @@ def test_the_command_line_turns_parameters_into_options(spark, monkeypatch, roug
 def test_the_readme_lists_every_command():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     assert [name for name in cli.commands() if f"`{name}`" not in readme] == []
+
+
+def test_actions_side_by_side_do_not_share_local_properties(spark):
+    both_are_set = Barrier(2)
+
+    def remembered(value: str) -> str:
+        spark.sparkContext.setLocalProperty("owner", value)
+        both_are_set.wait(timeout=30)
+        return spark.sparkContext.getLocalProperty("owner")
+
+    assert run_together(spark, [lambda: remembered("a"), lambda: remembered("b")]) == ["a", "b"]
