@@ -3,7 +3,8 @@
 The method is that of read mappers: seed, chain, align. Seeds are the minimisers among a text's runs of words, so two
 texts that share a long enough run share a seed. Every occurrence of a seed is joined to its first occurrence only,
 which keeps the work linear even if a third of the corpus repeats one passage. The matches between two documents are
-chained, and only the words around a promising chain are fetched and aligned.
+chained, and only the words around a promising chain are fetched and aligned. Word-for-word repeats whose seeds led to
+other documents are then found exactly, by `remaining_repeats`.
 """
 
 import re
@@ -18,8 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.chaining import Aligner, Match, chains
+from tallyworks.llm.exact_repeats import PASSAGES, remaining_repeats, window_starts
 from tallyworks.llm.texts import (
     arrow_schema,
+    batch_of,
     per_text,
     row_blocks,
     struct_array,
@@ -27,18 +30,15 @@ from tallyworks.llm.texts import (
     whole_text,
     with_findings,
 )
-from tallyworks.llm.words import combine, ranges, shingles, split_words
+from tallyworks.llm.words import SHORT_WORD, combine, ranges, shingles, split_words
 from tallyworks.operators.joins import as_lookup
 from tallyworks.storage import materialize
 
 _WORD = re.compile(rb"\S+\s*")
-_WORD_TYPE = np.dtype("<u4")
 _POSITION_BITS = 32
 
 _PAIR = "doc_id bigint, version int, source_id bigint, source_version int"
 _CHAINS = f"{_PAIR}, first int, last int, source_first int, source_last int, matches array<int>"
-_PASSAGES = """doc_id bigint, version int, source_id bigint, start int, end int, source_start int, source_end int,
-    identity double"""
 
 
 @dataclass(frozen=True)
@@ -95,7 +95,11 @@ def _minimisers(texts: pa.Array, search: PassageSearch) -> tuple[np.ndarray, ...
 
 
 def _anchors(docs: DataFrame, search: PassageSearch) -> DataFrame:
-    """Rows (doc_id, place, source_id, source_place), where a place packs a text's version and a word position."""
+    """A stored row (doc_id, version, anchors, shared, seen_before) for each text that shares a seed.
+
+    ``shared`` has the sorted word positions of those seeds, and ``seen_before`` those that an earlier text has. Each of
+    the latter has an anchor (position, source_id, source_place), where a place packs a text's version and a position.
+    """
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_blocks(batches):
@@ -110,7 +114,12 @@ def _anchors(docs: DataFrame, search: PassageSearch) -> DataFrame:
     # Read back from storage, this side lets adaptive execution split the join of a hot seed.
     shared = materialize(firsts.where(F.col("texts") > 1).drop("texts"))
     joined = seeds.drop("is_first").join(shared.hint("merge"), "seed")
-    return joined.where(F.col("doc_id") > F.col("source_id")).drop("seed")
+    version = F.shiftright("place", _POSITION_BITS).cast("int").alias("version")
+    anchor = F.struct(F.pmod("place", F.lit(1 << _POSITION_BITS)).alias("position"), "source_id", "source_place")
+    by_text = joined.groupBy("doc_id", version).agg(F.sort_array(F.collect_set(anchor)).alias("all"))
+    anchors = F.filter("all", lambda own: own["source_id"] < F.col("doc_id"))
+    lists = {"anchors": anchors, "shared": F.col("all.position"), "seen_before": anchors["position"]}
+    return materialize(by_text.withColumns(lists).drop("all"))
 
 
 def _matches(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[tuple[tuple[int, ...], list[Match]]]:
@@ -131,10 +140,6 @@ def _matches(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[tuple[tup
         yield pair, sorted(Match(*match[4:]) for match in own)
 
 
-def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch([[row[at] for row in rows] for at in range(len(schema))], schema=schema)
-
-
 def _chains(anchors: DataFrame, search: PassageSearch) -> DataFrame:
     """The chains worth aligning, each with the range of words that it needs from both texts."""
     schema = arrow_schema(_CHAINS)
@@ -150,30 +155,40 @@ def _chains(anchors: DataFrame, search: PassageSearch) -> DataFrame:
                     yield *pair, first, last, source_first, source_last, flat
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_as_batch(list(promising(batch)), schema) for batch in batches if len(batch))
+        return (batch_of(list(promising(batch)), schema) for batch in batches if len(batch))
 
-    version = F.shiftright("place", _POSITION_BITS).cast("int").alias("version")
-    anchor = F.struct(F.pmod("place", F.lit(1 << _POSITION_BITS)).alias("position"), "source_id", "source_place")
-    return anchors.groupBy("doc_id", version).agg(F.collect_set(anchor).alias("anchors")).mapInArrow(chain, _CHAINS)
+    return anchors.select("doc_id", "version", "anchors").where(F.size("anchors") > 0).mapInArrow(chain, _CHAINS)
 
 
-def _with_words(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the fingerprints of the ``words`` and ``source_words`` that each chain needs."""
+def _stretches(anchors: DataFrame, search: PassageSearch) -> DataFrame:
+    """The texts whose shared seeds lie densely enough to hold a whole passage, with the places where one may begin."""
+    sizes = search.min_words, search.seed_words, search.window
+    starts = {name: window_starts(name, *sizes) for name in ("shared", "seen_before")}
+    return anchors.drop("anchors").withColumns(starts).where(F.size("shared") > 0)
+
+
+def _stored_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows (doc_id, version, words) with the fingerprints of all words, for the ids in `wanted`."""
 
     def word_blocks(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for words in map(split_words, blocks):
-            short = words.hashes.astype(_WORD_TYPE)
+            short = words.hashes.astype(SHORT_WORD)
             yield pa.array([short[first:last].tobytes() for first, last in pairwise(words.bounds)], pa.binary())
 
+    involved = docs.join(as_lookup(wanted.distinct()), "doc_id")
+    texts = involved.select("doc_id", "version", per_text(word_blocks, "binary").alias("words"))
+    return materialize(texts.dropDuplicates(["doc_id", "version"]))
+
+
+def _with_words(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the fingerprints of the ``words`` and ``source_words`` that each chain needs."""
+
     def attach(rows: DataFrame, prefix: str, doc_id: str) -> DataFrame:
         version, own, first, last = (prefix + name for name in ("version", "words", "first", "last"))
         joined = rows.join(texts.toDF(doc_id, version, own), [doc_id, version])
-        size = _WORD_TYPE.itemsize
+        size = SHORT_WORD.itemsize
         return joined.withColumn(own, F.substring(own, size * F.col(first) + 1, size * (F.col(last) - F.col(first))))
 
-    involved = as_lookup(found.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct())
-    texts = docs.join(involved, "doc_id").select("doc_id", "version", per_text(word_blocks, "binary").alias("words"))
-    texts = materialize(texts.dropDuplicates(["doc_id", "version"]))
     return attach(attach(found, "source_", "source_id"), "", "doc_id")
 
 
@@ -183,14 +198,17 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     Words lie between ASCII white space and are compared without ASCII case. The source is the document with the lowest
     id that holds the passage's seeds. ``version`` is a hash of the text, which tells apart rows that share an id.
 
+    Every run of `min_words` words that a lower id has word for word is covered. An edited passage is found if enough of
+    its seeds first occur in one document.
+
     Only repeats between different ids count, so neither a repeated row nor a text that repeats itself is reported.
     Rows with a null id or text take no part. Other columns are ignored.
     """
-    aligner, schema = Aligner(search.min_identity, search.max_gap, search.reach), arrow_schema(_PASSAGES)
+    aligner, schema = Aligner(search.min_identity, search.max_gap, search.reach), arrow_schema(PASSAGES)
 
     def passages(chain: dict) -> Iterator[tuple]:
         matches = [Match(*chain["matches"][at : at + 3]) for at in range(0, len(chain["matches"]), 3)]
-        words, source_words = (np.frombuffer(chain[name], _WORD_TYPE) for name in ("words", "source_words"))
+        words, source_words = (np.frombuffer(chain[name], SHORT_WORD) for name in ("words", "source_words"))
         for found in aligner.align(matches, words, source_words):
             if found.end - found.start >= search.min_words:
                 here, there = chain["first"], chain["source_first"]
@@ -199,11 +217,15 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _as_batch([passage for chain in batch.to_pylist() for passage in passages(chain)], schema)
+            yield batch_of([passage for chain in batch.to_pylist() for passage in passages(chain)], schema)
 
     texts = _identified(docs)
-    found = materialize(_chains(_anchors(texts, search), search))
-    return _with_words(found, texts).mapInArrow(align, _PASSAGES).distinct()
+    anchors = _anchors(texts, search)
+    found, stretches = materialize(_chains(anchors, search)), materialize(_stretches(anchors, search))
+    chained_ids = found.select(F.explode(F.array("doc_id", "source_id")))
+    words = _stored_words(texts, stretches.select("doc_id").union(chained_ids))
+    aligned = materialize(_with_words(found, words).mapInArrow(align, PASSAGES).distinct())
+    return aligned.union(remaining_repeats(stretches.join(words, ["doc_id", "version"]), aligned, search.min_words))
 
 
 def _without(text: bytes, passages: list[dict]) -> tuple[bytes, int]:

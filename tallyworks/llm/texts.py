@@ -76,6 +76,10 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
+def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([[row[at] for row in rows] for at in range(len(schema))], schema=schema)
+
+
 def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """A column whose row ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)

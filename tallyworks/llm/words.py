@@ -17,6 +17,9 @@ from tallyworks.llm.texts import row_blocks, text_blocks, whole_text
 
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
+# What is kept of a word's fingerprint where whole texts are stored to be compared word by word.
+SHORT_WORD = np.dtype("<u4")
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _BYTES_COUNTED_TOGETHER = 32 << 20
 

@@ -23,6 +23,20 @@ def own(name: str, words: int) -> list[str]:
     return [f"{name}{at}" for at in range(words)]
 
 
+def repeated_words(words: dict[int, list]) -> set[tuple[int, int]]:
+    """The places of all words in a run of 50 that a lower id has too."""
+    first_seen, repeated = {}, set()
+    for doc_id, tokens in sorted(words.items()):
+        for at in range(len(tokens) - 49):
+            if first_seen.setdefault(hash(tuple(tokens[at : at + 50])), doc_id) < doc_id:
+                repeated.update((doc_id, place) for place in range(at, at + 50))
+    return repeated
+
+
+def covered_words(passages: list) -> set[tuple[int, int]]:
+    return {(row.doc_id, place) for row in passages for place in range(row.start, row.end)}
+
+
 def test_bit_vector_distances_equal_the_table():
     chance = random.Random(1)
     for _ in range(500):
@@ -71,20 +85,40 @@ def test_passages_are_cut_from_all_but_the_first_text_also_without_broadcasts(sp
         assert_rows(cleaned.select("doc_id", "text", "removed_words"), expected)
 
 
+def test_a_passage_is_found_although_earlier_fragments_hold_all_its_seeds(spark):
+    passage = prose(4, 120)
+    fragments = [[*own(f"f{at}x", 20), *passage[at : at + 25], *own(f"g{at}x", 20)] for at in range(0, 100, 5)]
+    texts = [*fragments, [*own("a", 7), *passage], [*passage, *own("b", 9)], [*own("c", 3), *passage[31:81]]]
+    found = repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).drop("version")
+    assert_rows(found, [(21, 20, 0, 120, 7, 127, 1.0), (22, 20, 3, 53, 38, 88, 1.0)])
+
+
+def test_every_exact_repeat_in_a_patchwork_of_fragments_and_periodic_runs_is_covered(spark):
+    chance = random.Random(5)
+    stock = [prose(5, 150), prose(6, 150), *(own("beat", period) * (150 // period) for period in (1, 2, 3, 7, 13))]
+
+    def patch() -> list[str]:
+        first = chance.randrange(90)
+        return chance.choice(stock)[first : first + chance.choice([8, 20, 30, 49, 50, 51, 60])]
+
+    words = {doc_id: [word for _ in range(chance.randint(1, 5)) for word in patch()] for doc_id in range(300)}
+    with configured(spark, NOTHING_IS_SMALL):
+        found = repeated_passages(documents(spark, zip(words, map(" ".join, words.values()), strict=True))).collect()
+    assert covered_words(found) >= repeated_words(words) > set()
+    for row in found:
+        here, there = words[row.doc_id][row.start : row.end], words[row.source_id][row.source_start : row.source_end]
+        assert row.source_id < row.doc_id and len(here) >= 50 and (row.identity < 1 or here == there)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_passages(documents(spark, [])).collect() == []
 
 
 def test_the_job_covers_the_exact_repeats_and_reports_true_identities(spark, typical):
-    docs = source(typical, "documents").sort_values("doc_id")
-    words, first_seen, repeated = dict(zip(docs.doc_id, map(ascii_words, docs.text), strict=True)), {}, set()
-    for doc_id, tokens in words.items():
-        for at in range(len(tokens) - 49):
-            if first_seen.setdefault(hash(tuple(tokens[at : at + 50])), doc_id) < doc_id:
-                repeated.update((doc_id, place) for place in range(at, at + 50))
+    docs = source(typical, "documents")
+    words = dict(zip(docs.doc_id, map(ascii_words, docs.text), strict=True))
     found = queries.passage_dedup(spark, typical).selectExpr("doc_id", "inline(passages)").collect()
-    removed = {(row.doc_id, place) for row in found for place in range(row.start, row.end)}
-    assert len(repeated & removed) >= 0.995 * len(repeated) > 0
+    assert covered_words(found) >= repeated_words(words) > set()
     for row in sorted(found, key=lambda row: row.end - row.start)[:60]:
         here, there = words[row.doc_id][row.start : row.end], words[row.source_id][row.source_start : row.source_end]
         assert 0.8 <= row.identity <= 1 - table_distance(here, there) / max(len(here), len(there))
