@@ -5,6 +5,7 @@ order. Each slice is handled on its own and then shifted by the totals of the sl
 The slices are stored first, because range boundaries are sampled anew on every evaluation.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -22,6 +23,9 @@ _PLACE_BITS = 33
 _SHORT_LIST = 100
 _LANES = 256
 
+# One scan settles this many bits of a sought value.
+_BITS_PER_SCAN = 12
+
 
 def with_position(df: DataFrame, order: Sequence[Column | str], out: str = "position") -> DataFrame:
     """Number all rows from 0. `order` must leave no ties."""
@@ -34,6 +38,31 @@ def with_position(df: DataFrame, order: Sequence[Column | str], out: str = "posi
     return sliced.withColumn(out, position).drop("_slice", "_place")
 
 
+def even_run_starts(df: DataFrame, column: str, runs: int) -> list[int]:
+    """Where the second and later runs begin if a sorted integer column is cut into even `runs`, larger ones first.
+
+    Nothing is sorted: each scan counts the values in a few thousand ranges, and the next one looks only into those
+    that hold a start. Nulls are ignored, and an empty run has no start.
+    """
+    value = F.col(column).cast("bigint")
+    rows, lowest, highest = df.agg(F.count(value), F.min(value), F.max(value)).first()
+    size, larger = divmod(rows, runs)
+    # Each start is known as a lower bound and the number of values from there that precede it.
+    starts = [(lowest, run * size + min(run, larger)) for run in range(1, min(runs, rows))]
+    shift, in_question = (highest - lowest).bit_length() if starts else 0, value.isNotNull()
+    while shift:
+        shift = max(shift - _BITS_PER_SCAN, 0)
+        prefix = F.shiftright(value, shift)
+        counts = sorted(df.where(in_question).groupBy(prefix).count().collect())
+        for number, (bound, preceding) in enumerate(starts):
+            prefixes, sizes = zip(*(row for row in counts if row[0] >= bound >> shift), strict=True)
+            passed = list(accumulate(sizes, initial=0))
+            holder = bisect_right(passed, preceding) - 1
+            starts[number] = prefixes[holder] << shift, preceding - passed[holder]
+        in_question = prefix.isin([bound >> shift for bound, _ in starts])
+    return [bound for bound, _ in starts]
+
+
 def with_running_totals(
     df: DataFrame, order: Sequence[Column | str], amounts: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -5,6 +5,7 @@ search counts once and scores once, for all its candidates together.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 from tallyworks.functions.hashing import held_out_25, held_out_30
 from tallyworks.functions.numeric import constant, log_sigmoid, sum_or_zero
 from tallyworks.functions.text import phrase_starts, terms
-from tallyworks.models.naive_bayes import class_amounts, length_correction, prior_log_odds
+from tallyworks.models.naive_bayes import TermBayes, class_amounts, length_correction, prior_log_odds
 from tallyworks.operators.frames import small_frame
 from tallyworks.operators.joins import as_lookup, broadcast_if_small
 from tallyworks.operators.metrics import binary_metrics
-from tallyworks.operators.ordering import with_position
+from tallyworks.operators.ordering import even_run_starts
 from tallyworks.plans import command
-from tallyworks.plans.reviews.classifier import MIN_DF, TIE_MARGIN, classify, fit_classifier
+from tallyworks.plans.reviews.classifier import MIN_DF, TIE_MARGIN, classify
 from tallyworks.plans.reviews.corpus import class_sizes, load_reviews, stored_cells
 from tallyworks.storage import Outputs, materialize
 
@@ -27,72 +28,83 @@ ALPHAS = (0.1, 1.0, 5.0, 10.0, 50.0)
 FOLDS = 5
 
 
-def _consecutive_fold(reviews: DataFrame, folds: int) -> Column:
-    """A training review's fold: even runs in id order, the larger ones first. Null for a test review."""
-    numbered = with_position(reviews.where(~held_out_30("review_id")).select("review_id"), ["review_id"])
-    size, larger = divmod(numbered.count(), folds)
-    starts = [fold * size + min(fold, larger) for fold in range(1, folds)]
-    first_ids = [row.review_id for row in numbered.where(F.col("position").isin(starts)).collect()]
-    passed = sum(((F.col("review_id") >= first).cast("int") for first in first_ids), F.lit(0))
-    return F.when(~held_out_30("review_id"), passed)
+@dataclass(frozen=True)
+class FoldCounts:
+    """The training reviews in even runs of their ids, counted for each fit that leaves out one such fold.
 
+    `cells` carry their ``fold``. `terms` is a stored table (term, df, fold, in_true, in_false) of the occurrences
+    outside that fold, and `classes` has the numbers of fresh and of rotten reviews outside each.
+    """
 
-def _evidence_by_fold(cells: DataFrame, candidates: Sequence[tuple[int, float]], folds: int) -> DataFrame:
-    """Per term and fold: what one occurrence adds to the log odds, under each candidate fitted on the other folds."""
-    min_dfs = sorted({min_df for min_df, _ in candidates})
-    per_fold = cells.dropna(subset=["term"]).groupBy("term", "fold", "is_fresh").agg(
-        F.count("*").alias("df"), F.sum("occurrences").alias("occurrences")
-    )
-    without = [F.struct(*class_amounts("is_fresh", "occurrences", F.col("fold") != held)) for held in range(folds)]
-    per_term = per_fold.groupBy("term").agg(F.sum("df").alias("df"), F.array(*without).alias("without"))
-    kept = per_term.where(F.col("df") >= min_dfs[0]).select("term", "df", F.posexplode("without").alias("fold", "sums"))
-    counts = materialize(kept.select("term", "df", "fold", "sums.*"))
-    totals = (
-        counts.withColumn("min_df", F.explode(F.lit(min_dfs)))
-        .where("df >= min_df")
-        .groupBy("min_df", "fold")
-        .agg(F.sum("in_true"), F.sum("in_false"), F.count("*"))
-    )
-    found = {(min_df, held): figures for min_df, held, *figures in totals.collect()}
-
-    def evidence(min_df: int, alpha: float) -> Column:
-        by_fold = [found.get((min_df, held), (0, 0, 0)) for held in range(folds)]
-        corrections = [length_correction(true, false, alpha * size) for true, false, size in by_fold]
-        ratio = (F.col("in_true") + alpha) / (F.col("in_false") + alpha)
-        return F.when(F.col("df") >= min_df, F.log(ratio) + constant(corrections, "array<double>")[F.col("fold")])
-
-    return counts.select("term", "fold", *(evidence(*candidate) for candidate in candidates))
-
+    cells: DataFrame
+    terms: DataFrame
+    classes: Sequence[tuple[int, int]]
+
+    @classmethod
+    def count(cls, reviews: DataFrame, cells: DataFrame, min_df: int, folds: int = FOLDS) -> "FoldCounts":
+        """Count the terms that occur in at least `min_df` of all reviews, test reviews included."""
+        in_training = ~held_out_30("review_id")
+        first_ids = even_run_starts(reviews.where(in_training), "review_id", folds)
+        fold = F.when(in_training, sum(((F.col("review_id") >= first).cast("int") for first in first_ids), F.lit(0)))
+        sizes = reviews.groupBy(fold.alias("fold"), "is_fresh").count().dropna().collect()
+        classes = [
+            tuple(sum(n for at, fresh, n in sizes if at != held and fresh == side) for side in (True, False))
+            for held in range(folds)
+        ]
+        cells = cells.withColumn("fold", fold)
+        per_fold = cells.dropna(subset=["term"]).groupBy("term", "fold", "is_fresh").agg(
+            F.count("*").alias("df"), F.sum("occurrences").alias("occurrences")
+        )
+        without = [F.struct(*class_amounts("is_fresh", "occurrences", F.col("fold") != held)) for held in range(folds)]
+        per_term = per_fold.groupBy("term").agg(F.sum("df").alias("df"), F.array(*without).alias("without"))
+        kept = per_term.where(F.col("df") >= min_df).select("term", "df", F.posexplode("without").alias("fold", "sums"))
+        return cls(cells.where(in_training), materialize(kept.select("term", "df", "fold", "sums.*")), classes)
+
+    def likelihoods(self, min_dfs: Sequence[int], alphas: Sequence[float]) -> dict[tuple[int, float], float]:
+        """For each minimum df and alpha, in ascending order, the mean over folds of the held-out log-likelihood.
+
+        The result is empty if some fit would lack a class.
+        """
+        priors = [prior_log_odds(*sizes) for sizes in self.classes]
+        if None in priors:
+            return {}
+        candidates = sorted(set(product(min_dfs, alphas)))
+        names = [f"candidate_{index}" for index in range(len(candidates))]
+        evidence = self._evidence(candidates).toDF("term", "fold", *names)
+        prior = constant(priors, "array<double>")[F.col("fold")]
+        log_odds = (
+            self.cells.join(as_lookup(evidence), ["term", "fold"], "left")
+            .groupBy("review_id", "is_fresh", "fold")
+            .agg(*((prior + sum_or_zero(F.col("occurrences") * F.col(name))).alias(name) for name in names))
+        )
+        sign = F.when(F.col("is_fresh"), 1).otherwise(-1)
+        sums = log_odds.agg(*(F.sum(log_sigmoid(sign * F.col(name))) for name in names))
+        return {candidate: total / len(priors) for candidate, total in zip(candidates, sums.first(), strict=True)}
+
+    def refit(self, alpha: float) -> TermBayes:
+        """Fit on all folds without reading the corpus: every review is counted in all fits but one."""
+        repeats = len(self.classes) - 1
+        amounts = ((F.sum(name) / repeats).alias(name) for name in ("in_true", "in_false"))
+        classes = tuple(sum(sizes) // repeats for sizes in zip(*self.classes, strict=True))
+        return TermBayes.fit(self.terms.groupBy("term").agg(*amounts), classes, alpha)
+
+    def _evidence(self, candidates: Sequence[tuple[int, float]]) -> DataFrame:
+        """Per term and fold: what one occurrence adds to the log odds, under each candidate fitted on the others."""
+        totals = (
+            self.terms.withColumn("min_df", F.explode(F.lit(sorted({min_df for min_df, _ in candidates}))))
+            .where("df >= min_df")
+            .groupBy("min_df", "fold")
+            .agg(F.sum("in_true"), F.sum("in_false"), F.count("*"))
+        )
+        found = {(min_df, held): figures for min_df, held, *figures in totals.collect()}
 
-def held_out_likelihoods(
-    reviews: DataFrame, cells: DataFrame, min_dfs: Sequence[int], alphas: Sequence[float], folds: int = FOLDS
-) -> dict[tuple[int, float], float]:
-    """For each minimum df and alpha, in ascending order, the mean over folds of the held-out log-likelihood.
+        def evidence(min_df: int, alpha: float) -> Column:
+            by_fold = [found.get((min_df, held), (0, 0, 0)) for held in range(len(self.classes))]
+            corrections = [length_correction(true, false, alpha * size) for true, false, size in by_fold]
+            ratio = (F.col("in_true") + alpha) / (F.col("in_false") + alpha)
+            return F.when(F.col("df") >= min_df, F.log(ratio) + constant(corrections, "array<double>")[F.col("fold")])
 
-    The result is empty if some fit would lack a class.
-    """
-    fold = _consecutive_fold(reviews, folds)
-    sizes = reviews.groupBy(fold.alias("fold"), "is_fresh").count().dropna().collect()
-    priors = [
-        prior_log_odds(*(sum(n for at, fresh, n in sizes if at != held and fresh == side) for side in (True, False)))
-        for held in range(folds)
-    ]
-    if None in priors:
-        return {}
-
-    cells, candidates = cells.withColumn("fold", fold), sorted(set(product(min_dfs, alphas)))
-    names = [f"candidate_{index}" for index in range(len(candidates))]
-    evidence = _evidence_by_fold(cells, candidates, folds).toDF("term", "fold", *names)
-    prior = constant(priors, "array<double>")[F.col("fold")]
-    log_odds = (
-        cells.where(F.col("fold").isNotNull())
-        .join(as_lookup(evidence), ["term", "fold"], "left")
-        .groupBy("review_id", "is_fresh", "fold")
-        .agg(*((prior + sum_or_zero(F.col("occurrences") * F.col(name))).alias(name) for name in names))
-    )
-    sign = F.when(F.col("is_fresh"), 1).otherwise(-1)
-    sums = log_odds.agg(*(F.sum(log_sigmoid(sign * F.col(name))) for name in names))
-    return {candidate: total / folds for candidate, total in zip(candidates, sums.first(), strict=True)}
+        return self.terms.select("term", "fold", *(evidence(*candidate) for candidate in candidates))
 
 
 @command
@@ -100,12 +112,12 @@ def review_alpha_search(
     spark: SparkSession, data_dir: str, output: str | None = None, alphas: Sequence[float] = ALPHAS
 ) -> DataFrame:
     """Choose the smoothing by five-fold log-likelihood; write the test metrics of the refitted winner."""
-    reviews = load_reviews(spark, data_dir)
     cells = stored_cells(load_reviews(spark, data_dir, spread=True))
-    scores = {alpha: score for (_, alpha), score in held_out_likelihoods(reviews, cells, [MIN_DF], alphas).items()}
+    counts = FoldCounts.count(load_reviews(spark, data_dir), cells, MIN_DF)
+    scores = {alpha: score for (_, alpha), score in counts.likelihoods([MIN_DF], alphas).items()}
     best = max(scores, key=scores.get, default=None)
     if scores:
-        verdicts = classify(fit_classifier(reviews, cells, MIN_DF, best), cells.where(held_out_30("review_id")))
+        verdicts = classify(counts.refit(best), cells.where(held_out_30("review_id")))
         metrics = binary_metrics(verdicts, "is_fresh", "prediction").withColumn("alpha", F.lit(best))
         Outputs(spark, output, "review_alpha_search").save("test_metrics", metrics)
     rows = [(alpha, score, alpha == best) for alpha, score in scores.items()]
@@ -118,7 +130,7 @@ def review_vocabulary_search(
 ) -> DataFrame:
     """Choose the cut-off for rare terms together with the smoothing, by five-fold log-likelihood."""
     cells = stored_cells(load_reviews(spark, data_dir, spread=True))
-    scores = held_out_likelihoods(load_reviews(spark, data_dir), cells, min_dfs, alphas)
+    scores = FoldCounts.count(load_reviews(spark, data_dir), cells, min(min_dfs)).likelihoods(min_dfs, alphas)
     best = max(scores, key=scores.get, default=None)
     rows = [(*candidate, score, candidate == best) for candidate, score in scores.items()]
     return small_frame(spark, rows, "min_df int, alpha double, score double, best boolean")

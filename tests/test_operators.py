@@ -13,7 +13,7 @@ from tallyworks.models.distributions import normal_above
 from tallyworks.operators import metrics, ordering, sampling
 from tallyworks.operators.batches import BatchSums, to_vector
 from tallyworks.operators.components import with_component
-from tallyworks.operators.frames import collect_bounded
+from tallyworks.operators.frames import collect_bounded, small_frame
 from tallyworks.operators.joins import as_lookup
 from tallyworks.operators.quantiles import exact_quantiles
 from tallyworks.operators.stemming import with_stem
@@ -150,6 +150,17 @@ def test_many_copies_are_expanded_in_chunks(spark):
     assert_rows(sampling.expand_copies(rows, chunk=3).groupBy("name").count(), [("few", 3), ("many", 10)])
 
 
+@pytest.mark.parametrize(
+    "values",
+    [[], [7] * 9, [3, -1, 2], [-(2**63), 2**63 - 1, 0, 0, -1, 1], [n**3 * (n % 3) for n in range(-900, 2003)]],
+    ids=["none", "equal", "fewer than runs", "extremes", "a third tied"],
+)
+def test_even_runs_start_where_sorting_puts_them(spark, values):
+    column = small_frame(spark, zip([*values, None]), "value bigint")
+    expected = [run[0] for run in np.array_split(sorted(values), 5)[1:] if len(run)]
+    assert ordering.even_run_starts(column, "value", 5) == expected
+
+
 def test_a_lookup_is_broadcast_only_below_the_size_limit(spark):
     assert "BroadcastHashJoin" in plan_of(spark.range(10**9).join(as_lookup(spark.range(5)), "id"))
     with configured(spark, NOTHING_IS_SMALL):

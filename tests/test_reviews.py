@@ -50,6 +50,15 @@ def test_the_vocabulary_search_contains_the_alpha_search(spark, rough):
     assert grid.where("best").collect() == grid.orderBy(grid.score.desc()).take(1)
 
 
+def test_a_refit_from_the_folds_counts_equals_a_fit_on_the_corpus(spark, rough):
+    reviews = corpus.load_reviews(spark, rough)
+    cells = corpus.stored_cells(reviews)
+    refitted = tuning.FoldCounts.count(reviews, cells, min_df=3).refit(alpha=5.0)
+    direct = classifier.fit_classifier(reviews, cells, min_df=3, alpha=5.0)
+    assert (refitted.documents, refitted.totals) == (direct.documents, direct.totals)
+    assert sorted(refitted.terms.collect()) == sorted(direct.terms.collect())
+
+
 def test_critic_rates_and_their_histogram(spark, typical, output):
     assert_matches_sql(critics.critic_fresh_rates(spark, typical, output), sql.CRITIC_RATES, typical)
     counts = report(output, "rate_histogram").sort_values("bin")["rows"]
