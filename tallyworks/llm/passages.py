@@ -59,6 +59,10 @@ class PassageSearch:
     max_gap: int = 10
     reach: int = 64
 
+    def __post_init__(self) -> None:
+        if self.min_words < self.seed_words + self.window - 1:
+            raise ValueError("A passage must have seed_words + window - 1 words or more, or it may hold no seed.")
+
 
 def _version() -> Column:
     """Tells apart different texts that were given the same id."""
@@ -195,8 +199,8 @@ def _with_words(found: DataFrame, texts: DataFrame) -> DataFrame:
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Rows (doc_id, version, source_id, start, end, source_start, source_end, identity), in words, ends exclusive.
 
-    Words lie between ASCII white space and are compared without ASCII case. The source is the document with the lowest
-    id that holds the passage's seeds. ``version`` is a hash of the text, which tells apart rows that share an id.
+    Words lie between ASCII white space and are compared without ASCII case. The source is the first document, by id,
+    that holds the passage or its seeds. ``version`` is a hash of the text, which tells apart rows that share an id.
 
     Every run of `min_words` words that a lower id has word for word is covered. An edited passage is found if enough of
     its seeds first occur in one document.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import queries
 from tallyworks.llm.chaining import Match, chain_scores, edit_distance
-from tallyworks.llm.passages import drop_repeated_passages, repeated_passages
+from tallyworks.llm.passages import PassageSearch, drop_repeated_passages, repeated_passages
 from tests.llm.corpus import ODD_ROWS, ascii_words, assert_columns_survive, documents, prose, text
 from tests.support import NOTHING_IS_SMALL, assert_rows, configured, source
 
@@ -110,6 +110,11 @@ def test_every_exact_repeat_in_a_patchwork_of_fragments_and_periodic_runs_is_cov
         assert row.source_id < row.doc_id and len(here) >= 50 and (row.identity < 1 or here == there)
 
 
+def test_passages_too_short_to_hold_a_seed_are_refused():
+    with pytest.raises(ValueError, match="may hold no seed"):
+        PassageSearch(min_words=16)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_passages(documents(spark, [])).collect() == []
 
