@@ -18,6 +18,10 @@ from tallyworks.models.classifiers import Classifier
 from tallyworks.operators.batches import from_matrix, to_matrix
 from tallyworks.operators.frames import cached
 
+# The number of random frequencies, and the weight of the regulariser.
+WAVES = 96
+PENALTY = 0.1
+
 
 def _waves(vector: str, frequencies: np.ndarray) -> Column:
     @F.arrow_udf("array<float>")
@@ -40,8 +44,8 @@ class RadialSvm:
         cls,
         training: DataFrame,
         vector: str,
-        waves: int = 96,
-        penalty: float = 0.1,
+        waves: int = WAVES,
+        penalty: float = PENALTY,
         tolerance: float = 1e-3,
         seed: int = 42,
     ) -> "RadialSvm":

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.hashing import held_out_25
 from tallyworks.models.classifiers import SEED, fit_forest, ranked_features
 from tallyworks.models.encoding import FeatureSpace, binary_label
-from tallyworks.models.kernel_svm import RadialSvm
+from tallyworks.models.kernel_svm import PENALTY, WAVES, RadialSvm
 from tallyworks.models.searches import encoded_folds, probability_forest, search_forests
 from tallyworks.operators.frames import small_frame, stack_tagged
 from tallyworks.operators.metrics import roc_area, roc_points
@@ -32,7 +32,15 @@ def _encoded_riders(spark: SparkSession, data_dir: str) -> tuple[FeatureSpace, D
 
 
 @command
-def retention_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def retention_models(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    trees: int = TREES,
+    max_depth: int = 6,
+    waves: int = WAVES,
+    penalty: float = PENALTY,
+) -> DataFrame:
     """Score the held-out riders with a random forest and a radial support-vector classifier.
 
     Writes both ROC curves with their areas, and the forest's five most important features.
@@ -42,8 +50,8 @@ def retention_models(spark: SparkSession, data_dir: str, output: str | None = No
     forest, machine = run_together(
         spark,
         [
-            lambda: fit_forest(fitting, TREES, max_depth=6),
-            lambda: RadialSvm.fit(fitting, "features"),
+            lambda: fit_forest(fitting, trees, max_depth),
+            lambda: RadialSvm.fit(fitting, "features", waves, penalty),
         ],
     )
 
