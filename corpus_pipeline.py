@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.decontamination import drop_contaminated
 from tallyworks.llm.jaccard_join import drop_near_duplicates
-from tallyworks.llm.line_templates import drop_recurring_lines
+from tallyworks.llm.line_templates import NearCopies, drop_recurring_lines
 from tallyworks.llm.pieces import with_token_ids
 from tallyworks.llm.queries import TOXIC_FROM, default_piece_model
 from tallyworks.llm.texts import unused_name, whole_text
@@ -16,9 +16,6 @@ from tallyworks.llm.toxicity import drop_toxic, labelled_texts, train_toxicity
 from tallyworks.sources.tables import load_table
 from tallyworks.storage import scratch_path, scratch_scope, write_table
 
-# Texts that recur by more than this share are near copies, not pages with boilerplate.
-MAX_BOILERPLATE_SHARE = 1 / 3
-
 # What is left of a benchmark item must have this many words to count as its trace.
 MIN_REMNANT_WORDS = 8
 
@@ -41,10 +38,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines and bring ``n_chars`` up to date. Every document stays, with a null text if it had one.
 
-    The first document with a template keeps its lines, and the body of near copies is left to the next stage.
+    The first document with a template keeps its lines, and so do its near copies, which the next stage merges with it.
     """
     dropped = unused_name()
-    shortened = drop_recurring_lines(docs, keep_first=True, max_share=MAX_BOILERPLATE_SHARE, count_as=dropped)
+    shortened = drop_recurring_lines(docs, keep_first=True, spare=NearCopies(), count_as=dropped)
     n_chars = F.when(F.col(dropped) > 0, F.length("text")).otherwise(F.col("n_chars"))
     return shortened.withColumn("n_chars", n_chars).drop(dropped)
 

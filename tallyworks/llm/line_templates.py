@@ -6,16 +6,19 @@ lines vote instead, which needs only sums and gives the same templates in any or
 """
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.texts import text_key, unused_name, with_findings
-from tallyworks.operators.joins import as_lookup
-from tallyworks.storage import materialize
+from tallyworks.operators.joins import as_lookup, broadcast_if_small
+from tallyworks.storage import materialize, spread_out
 
 WILDCARD = "<*>"
 
+_PAIR = ["key", "first_key"]
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -30,17 +33,24 @@ class TemplateTree:
     min_documents: int = 10
 
 
+@dataclass(frozen=True)
+class NearCopies:
+    """Two texts are near copies if their sets of runs of `shingle_words` words reach this Jaccard `similarity`."""
+
+    similarity: float = 0.8
+    shingle_words: int = 5
+
+
 def _masked(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.when(token.rlike("[0-9]"), WILDCARD).otherwise(token))
 
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    texts = docs.select("doc_id", text_key().alias("key"), F.octet_length("text").alias("bytes"), "text")
-    lines = texts.select("doc_id", "key", "bytes", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    texts = docs.select("doc_id", text_key().alias("key"), "text")
+    lines = texts.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(F.col("line").rlike(r"\S")).withColumn("tokens", F.regexp_extract_all("line", F.lit(r"\S+"), 0))
     leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, tree.leading_tokens)))
-    share = (F.octet_length("line") + 1) / (F.col("bytes") + 1)
-    return lines.select("doc_id", "key", "line_no", share.alias("share"), "tokens", leaf.alias("leaf"))
+    return lines.select("doc_id", "key", "line_no", "tokens", leaf.alias("leaf"))
 
 
 def _candidate_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -103,27 +113,77 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     return recurring.join(wording.drop("shape").distinct(), "template_id").select("template", "n_documents")
 
 
-def _except_copied_content(lines: DataFrame, max_share: float) -> DataFrame:
-    """Leave out the templates whose texts, on average, consist of such `lines` by more than `max_share`."""
-    lines = materialize(lines.drop("doc_id").distinct())
-    repeated = materialize(lines.groupBy("key").agg(F.sum("share").alias("repeated")))
-    typical = lines.join(repeated, "key").groupBy("template_id").agg(F.avg("repeated").alias("repeated"))
-    return lines.join(as_lookup(typical.where(F.col("repeated") <= max_share)), "template_id", "left_semi")
+def _without_lines(docs: DataFrame, doomed: DataFrame, count_as: str) -> DataFrame:
+    """`docs` without the lines (key, line_no) of `doomed`, and with their number as the column `count_as`."""
+    by_text = doomed.groupBy("key").agg(F.collect_set("line_no").alias("line_nos"))
+    joined, found = with_findings(docs, by_text, text_key())
+    own, dropped = unused_name(), F.col(found)["line_nos"]
+    kept = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), dropped)
+    rewritten = F.array_join(F.transform(kept, lambda line_no: F.get(own, line_no)), "\n")
+    changes = {
+        "text": F.when(dropped.isNull(), F.col("text")).otherwise(rewritten),
+        count_as: F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint"),
+    }
+    split_if_needed = F.when(dropped.isNotNull(), F.split("text", "\n"))
+    return joined.withColumn(own, split_if_needed).withColumns(changes).drop(own, found)
+
+
+def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
+    """Replace ``text`` by ``shingles``, the fingerprints of its different runs of `width` words, without ASCII case."""
+    is_ascii = F.octet_length("text") == F.length("text")
+    lowered = F.when(is_ascii, F.lower("text")).otherwise(F.translate("text", ascii_uppercase, ascii_lowercase))
+    words = texts.withColumn("words", F.regexp_extract_all(lowered, F.lit(r"\S+"), 0))
+    count = F.greatest(F.size("words") - width + 1, F.lit(1))
+    runs = F.arrays_zip(*(F.slice("words", first + 1, count) for first in range(width)))
+    shingles = F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
+    # Generating the set as a column keeps it from being computed anew for every comparison.
+    return words.select(*texts.drop("text").columns, F.explode(F.array(shingles)).alias("shingles"))
+
+
+def _similar_pairs(texts: DataFrame, pairs: DataFrame, copies: NearCopies) -> DataFrame:
+    """Those `pairs` (key, first_key) whose `texts` (key, text) are near copies of each other."""
+    firsts = texts.join(as_lookup(pairs.select(F.col("first_key").alias("key")).distinct()), "key", "left_semi")
+    firsts = _shingle_sets(firsts.dropDuplicates(["key"]), copies.shingle_words).toDF("first_key", "first_shingles")
+    later = texts.join(as_lookup(pairs.groupBy("key").agg(F.collect_set("first_key").alias("first_key"))), "key")
+    later = _shingle_sets(later, copies.shingle_words).withColumn("first_key", F.explode("first_key"))
+    own, other = F.size("shingles"), F.size("first_shingles")
+    comparable = F.least(own, other) / F.greatest(own, other) >= copies.similarity
+    shared = F.size(F.array_intersect("shingles", "first_shingles"))
+    similar = F.when(comparable, shared / (own + other - shared) >= copies.similarity)
+    return materialize(later.join(as_lookup(firsts), "first_key").where(similar).select(*_PAIR).distinct())
+
+
+def _except_near_copies(docs: DataFrame, doomed: DataFrame, copies: NearCopies) -> DataFrame:
+    """Leave out the `doomed` lines whose text is a near copy of the first text with their template.
+
+    Losing their other lines can set two texts apart, so the pairs are compared again until all that are left hold.
+    """
+    doomed, texts = materialize(doomed.select(*_PAIR, "line_no")), docs.select(text_key().alias("key"), "text")
+    pairs = _similar_pairs(texts, doomed, copies)
+    involved = as_lookup(pairs.select(F.explode(F.array(*_PAIR)).alias("key")).distinct())
+    texts = materialize(texts.join(involved, "key", "left_semi").dropDuplicates(["key"]))
+    while count := pairs.count():
+        left = doomed.join(broadcast_if_small(pairs), _PAIR, "left_anti")
+        shortened = _without_lines(spread_out(texts), left.join(involved, "key", "left_semi"), "dropped")
+        pairs = _similar_pairs(shortened.drop("dropped"), pairs, copies)
+        if pairs.count() == count:
+            return left
+    return doomed
 
 
 def drop_recurring_lines(
     docs: DataFrame,
     tree: TemplateTree = TemplateTree(),
     keep_first: bool = False,
-    max_share: float | None = None,
+    spare: NearCopies | None = None,
     count_as: str = "n_dropped_lines",
 ) -> DataFrame:
     """Remove the lines with a recurring template from ``text``, and add their number as the column `count_as`.
 
     With `keep_first`, a template's lines stay in the text of the lowest ``doc_id`` that has it (null ids come last,
-    ties go by the text's digest), so that no wording vanishes from the corpus. With `max_share`, a template is spared
-    if recurring lines make up more than that share of its average text: such texts are near copies of each other, and
-    are better left whole for a deduplication of documents than cut down to their differences.
+    ties go by the text's digest), so that no wording vanishes from the corpus. With `spare`, they stay in that text and
+    in those that are its near copies both before and after the other lines go: these are better left for a
+    deduplication of documents than cut down to their differences. All other texts still lose them.
 
     Every row stays, even if it loses all its lines, and equal texts are treated alike. Blank lines, lines that repeat
     only within one text, and null or empty texts are left as they are. Other columns may hold anything and pass
@@ -131,18 +191,8 @@ def drop_recurring_lines(
     """
     lines, recurring, _ = _recurring_lines(docs, tree)
     doomed = lines.join(as_lookup(recurring), "template_id")
-    if max_share is not None:
-        doomed = _except_copied_content(doomed, max_share)
-    if keep_first:
+    if keep_first or spare:
         doomed = doomed.where(F.col("key") != F.col("first_key"))
-    by_text = doomed.groupBy("key").agg(F.collect_set("line_no").alias("line_nos"))
-    joined, found = with_findings(docs, by_text, text_key())
-    own, dropped = unused_name(), F.col(found)["line_nos"]
-    kept = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), dropped)
-    rewritten = F.array_join(F.transform(kept, lambda line_no: F.get(own, line_no)), "\n")
-    changes = {
-        "text": F.when(dropped.isNull(), F.col("text")).otherwise(rewritten),
-        count_as: F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint"),
-    }
-    split_if_needed = F.when(dropped.isNotNull(), F.split("text", "\n"))
-    return joined.withColumn(own, split_if_needed).withColumns(changes).drop(own, found)
+    if spare:
+        doomed = _except_near_copies(docs, doomed, spare)
+    return _without_lines(docs, doomed, count_as)

@@ -1,7 +1,7 @@
 """The insults here are made up for the test."""
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, RARE_WORDS, text
+from tests.llm.corpus import ODD_ROWS, RARE_WORDS, documents, text
 from tests.support import assert_rows
 
 FOOTER = "\nAll rights reserved."
@@ -35,5 +35,22 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tables):
     assert_rows(left[4].where("not lossless").select("doc_id"), [(9005,)])
 
 
+def test_recurring_lines_stay_only_in_near_copies_of_their_first_text(spark):
+    body, passage, banner, note = text(1000, 150), text(1001, 130), text(1002, 400), text(1003, 12)
+    own = {number: text(number, 80) for number in range(60)}
+    rows = {number: own[number] + FOOTER for number in range(30)}
+    rows |= {number: f"{own[number]}\n{passage}" for number in range(30, 45)}
+    # These pages are alike only as long as they have the banner, which an unrelated text had first.
+    own |= {number: text(number, 10) for number in range(46, 60)}
+    rows |= {45: f"{text(45, 900)}\n{banner}"} | {at: f"{banner}\n{own[at]}\n{note}" for at in range(46, 60)}
+    crowd = {number: f"{body}\n{RARE_WORDS[number]}" for number in range(60, 90)}
+    rows |= {number: value + FOOTER for number, value in crowd.items()}
+    docs = documents(spark, rows.items()).selectExpr("*", "length(text) as n_chars")
+    cleaned = corpus_pipeline.remove_boilerplate(spark, docs, "").select("doc_id", "text")
+    kept = own | {first: rows[first] for first in (0, 30, 45)} | {46: f"{own[46]}\n{note}"}
+    assert_rows(cleaned, (kept | crowd).items())
+    assert_rows(corpus_pipeline.remove_near_duplicates(spark, cleaned, ""), (kept | {60: crowd[60]}).items())
+
+
 def test_empty_tables_give_an_empty_result(spark, tables):
     assert corpus_pipeline.run(spark, tables(documents=[], labels=[], benchmark=[])).collect() == []
