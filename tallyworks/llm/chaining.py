@@ -8,10 +8,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-# An alignment is extended across a difference if this many equal words follow within the reach of one of these skips.
-_WORDS_TO_RESUME = 3
-_SKIPS = sorted(product(range(5), repeat=2), key=lambda skip: (max(skip), abs(skip[0] - skip[1])))[1:]
-
 
 class Match(NamedTuple):
     """`length` words from `target` on, in the target, face as many from `source` on. Its first and last are equal."""
@@ -107,33 +103,48 @@ def edit_distance(first: Sequence[int], second: Sequence[int]) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
-def _extensions(target: list[int], source: list[int]) -> Iterator[tuple[int, int, int]]:
-    """Ever longer alignments of the starts of two texts, as (target words, source words, edits)."""
-    here = there = edits = 0
-    while True:
-        while here < len(target) and there < len(source) and target[here] == source[there]:
-            here, there = here + 1, there + 1
-        yield here, there, edits
-        for ahead, beyond in _SKIPS:
-            following = target[here + ahead : here + ahead + _WORDS_TO_RESUME]
-            facing = source[there + beyond : there + beyond + _WORDS_TO_RESUME]
-            if following == facing and len(following) == _WORDS_TO_RESUME:
-                here, there, edits = here + ahead, there + beyond, edits + max(ahead, beyond)
-                break
-        else:
-            return
+def _extensions(target: list[int], source: list[int], max_gap: int) -> Iterator[tuple[int, int, int]]:
+    """For ever more edits, the longest alignment of two texts' starts, as (target words, source words, edits).
+
+    Each diagonal keeps the furthest point that so many edits reach (Ukkonen, 1985). Alignments end in equal words,
+    and the search ends when `max_gap` further edits have not paid off.
+    """
+    reached, edits, best, best_edits = {0: 0}, 0, 0, 0
+    while reached and edits - best_edits <= max_gap:
+        following, longest = {}, (0, 0)
+        for diagonal, first in reached.items():
+            here, last = first, min(len(target), len(source) - diagonal)
+            while here < last and target[here] == source[here + diagonal]:
+                here += 1
+            if here > first:
+                longest = max(longest, (here, here + diagonal))
+            if here <= last:
+                for neighbour, place in ((diagonal - 1, here + 1), (diagonal, here + 1), (diagonal + 1, here)):
+                    if place > following.get(neighbour, -1):
+                        following[neighbour] = place
+        if longest[0] or not edits:
+            yield *longest, edits
+        if longest[0] - 2 * edits > best:
+            best, best_edits = longest[0] - 2 * edits, edits
+        reached, edits = following if longest[0] < len(target) else {}, edits + 1
 
 
 @dataclass(frozen=True)
 class Aligner:
-    """An alignment keeps `min_identity`, spans no gap of over `max_gap` edits, and grows by up to `reach` words."""
+    """An alignment has `min_words` words of the target and keeps `min_identity`.
+
+    It spans no gap of over `max_gap` edits, and grows by up to `reach` words at either end of its chain.
+    """
 
+    min_words: int
     min_identity: float
     max_gap: int
     reach: int
 
     def align(self, chain: Sequence[Match], target: np.ndarray, source: np.ndarray) -> Iterator[Alignment]:
         """Align the words along a chain, break it where it is too poor, and extend each part at both ends."""
+        if sum(map(set(source.tolist()).__contains__, target.tolist())) < int(self.min_words * self.min_identity):
+            return
         runs = list(self._equal_runs(chain, target, source))
         gaps = [
             edit_distance(target[a.end : b.start].tolist(), source[a.source_end : b.source_start].tolist())
@@ -146,7 +157,7 @@ class Aligner:
             head, tail, inner = runs[first], runs[last - 1], gaps[first : last - 1]
             whole = Alignment(head.start, tail.end, head.source_start, tail.source_end, sum(inner))
             if whole.identity >= self.min_identity:
-                yield self._extended(whole, target, source)
+                yield from self._extended(whole, target, source)
             else:
                 worst = max(range(first, last - 1), key=lambda at: (gaps[at], -abs(2 * at - first - last))) + 1
                 parts += [(first, worst), (worst, last)]
@@ -163,15 +174,16 @@ class Aligner:
                 if after - before > 1:
                     yield Alignment(here + before + 1, here + after, there + before + 1, there + after, 0)
 
-    def _extended(self, found: Alignment, target: np.ndarray, source: np.ndarray) -> Alignment:
-        start, end, source_start, source_end, edits = found
-        after = (words[at : at + self.reach].tolist() for words, at in ((target, end), (source, source_end)))
-        for here, there, more in _extensions(*after):
-            longer = Alignment(start, end + here, source_start, source_end + there, edits + more)
-            found = longer if longer.identity >= self.min_identity else found
+    def _extended(self, found: Alignment, target: np.ndarray, source: np.ndarray) -> Iterator[Alignment]:
+        """The best of the extensions that are long and similar enough, if there is one."""
         start, end, source_start, source_end, edits = found
         before = (words[:at][::-1][: self.reach].tolist() for words, at in ((target, start), (source, source_start)))
-        for here, there, more in _extensions(*before):
-            longer = Alignment(start - here, end, source_start - there, source_end, edits + more)
-            found = longer if longer.identity >= self.min_identity else found
-        return found
+        after = (words[at : at + self.reach].tolist() for words, at in ((target, end), (source, source_end)))
+        both = product(_extensions(*before, self.max_gap), _extensions(*after, self.max_gap))
+        long_enough = (
+            Alignment(start - back, end + on, source_start - source_back, source_end + source_on, edits + early + late)
+            for (back, source_back, early), (on, source_on, late) in both
+            if back + end - start + on >= self.min_words
+        )
+        if valid := [longer for longer in long_enough if longer.identity >= self.min_identity]:
+            yield max(valid, key=lambda longer: (longer.end - longer.start - 2 * longer.edits, -longer.edits))

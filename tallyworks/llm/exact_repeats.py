@@ -26,21 +26,17 @@ _WINDOWS = "doc_id bigint, version int, start int, fingerprint bigint, in_doubt
 _WINDOWS_PER_BATCH = 1 << 17
 
 
-def window_starts(positions: str, width: int, seed_words: int, choices: int) -> Column:
-    """Ranges (start, end) in which a window of `width` words may begin if all its seeds are among sorted `positions`.
-
-    Of any `choices` successive runs of `seed_words` words, one is a seed or follows an equal seed within `choices`.
-    """
+def window_starts(positions: str, width: int, seed_words: int) -> Column:
+    """Ranges (start, end) where a window of `width` words may begin if all its seeds are among sorted `positions`."""
 
     def edges(step: int) -> Column:
         def is_edge(position: Column, index: Column) -> Column:
-            return F.coalesce(F.abs(F.get(positions, index + step) - position) >= 2 * choices, F.lit(True))
+            return F.coalesce(F.abs(F.get(positions, index + step) - position) > 1, F.lit(True))
 
         return F.filter(positions, is_edge)
 
     def starts(first: Column, last: Column) -> Column:
-        end = last + seed_words + 2 * choices - 1 - width
-        return F.struct(F.greatest(first - choices + 1, F.lit(0)).alias("start"), end.alias("end"))
+        return F.struct(first.alias("start"), (last + seed_words + 1 - width).alias("end"))
 
     return F.filter(F.zip_with(edges(-1), edges(1), starts), lambda span: span["start"] < span["end"])
 

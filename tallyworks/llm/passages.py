@@ -1,10 +1,10 @@
 """Find passages that documents repeat from earlier ones, word for word or with edits, and cut them out.
 
-The method is that of read mappers: seed, chain, align. Seeds are the minimisers among a text's runs of words, so two
-texts that share a long enough run share a seed. Every occurrence of a seed is joined to its first occurrence only,
-which keeps the work linear even if a third of the corpus repeats one passage. The matches between two documents are
-chained, and only the words around a promising chain are fetched and aligned. Word-for-word repeats whose seeds led to
-other documents are then found exactly, by `remaining_repeats`.
+The method is that of read mappers: seed, chain, align. Every run of a few words is a seed, so few that the edits of a
+passage cannot break them all. Every occurrence of a seed is joined to its first occurrence, which keeps the work linear
+even if a third of the corpus repeats one passage. The matches between two documents are chained, and the words around
+each chain, however short, are fetched and aligned. Word-for-word repeats whose seeds led to other documents are then
+found exactly, by `remaining_repeats`.
 """
 
 import re
@@ -45,23 +45,21 @@ _CHAINS = f"{_PAIR}, first int, last int, source_first int, source_last int, mat
 class PassageSearch:
     """A passage has `min_words` words, at least the share `min_identity` of them as in its source.
 
-    A seed is `seed_words` long, and is chosen among `window` successive ones. A chain pays `gap_cost` per word between
-    its matches, is aligned if it spans `min_chain_words`, is broken at a gap of over `max_gap` edits, and may be
-    extended by `reach` words at either end.
+    A seed is `seed_words` long. A chain pays `gap_cost` per word between its matches, is broken at a gap of over
+    `max_gap` edits, and may be extended by `reach` words at either end.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 6
-    window: int = 12
+    seed_words: int = 4
     gap_cost: float = 0.05
-    min_chain_words: int = 16
     max_gap: int = 10
     reach: int = 64
 
     def __post_init__(self) -> None:
-        if self.min_words < self.seed_words + self.window - 1:
-            raise ValueError("A passage must have seed_words + window - 1 words or more, or it may hold no seed.")
+        broken = round(self.min_words * (1 - self.min_identity) * self.seed_words, 6)
+        if self.min_words - broken < self.seed_words:
+            raise ValueError("A passage so short or so much edited may hold no seed; lower seed_words.")
 
 
 def _version() -> Column:
@@ -74,22 +72,12 @@ def _identified(docs: DataFrame) -> DataFrame:
     return rows.select(F.col("doc_id").cast("bigint"), _version().alias("version"), whole_text().alias("text"))
 
 
-def _minimisers(texts: pa.Array, search: PassageSearch) -> tuple[np.ndarray, ...]:
+def _seeds(texts: pa.Array, search: PassageSearch) -> tuple[np.ndarray, ...]:
     """The seeds of a block: fingerprint, text, word position, and whether it is the first of its kind in its text."""
     words = split_words(texts)
     hashes, bounds = shingles(words, search.seed_words)
-    lowest, covered = hashes >> _POSITION_BITS << _POSITION_BITS | np.arange(len(hashes), dtype=np.uint64), 1
-    while covered < search.window:
-        step = min(covered, search.window - covered)
-        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    long_enough = words.counts >= search.min_words * search.min_identity
-    windows = np.maximum(np.diff(bounds) - search.window + 1, 0) * long_enough
-    owners = np.repeat(np.arange(len(windows)), windows)
-    chosen = lowest[ranges(bounds[:-1], windows)].astype(np.uint32).astype(np.int64)
-    # Periodic text ties in every window; one seed of a kind for each stretch of a window's length is enough.
-    stretches = combine(hashes[chosen], (chosen - bounds[owners]) // search.window)
-    fresh = (np.diff(stretches, prepend=np.uint64(0)) != 0) | (np.diff(owners, prepend=-1) != 0)
-    chosen, owners = chosen[fresh], owners[fresh]
+    counts = np.diff(bounds) * (words.counts >= search.min_words * search.min_identity)
+    chosen, owners = ranges(bounds[:-1], counts), np.repeat(np.arange(len(counts)), counts)
     seeds, positions = hashes[chosen], chosen - bounds[owners]
     # A repeat is also issued under its number, so that the repeats of two copies pair up in order.
     nth = pd.Series(seeds).groupby(combine(seeds, owners), sort=False).cumcount().to_numpy()
@@ -107,7 +95,7 @@ def _anchors(docs: DataFrame, search: PassageSearch) -> DataFrame:
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_blocks(batches):
-            seeds, owners, positions, is_first = _minimisers(rows["text"], search)
+            seeds, owners, positions, is_first = _seeds(rows["text"], search)
             places = rows["version"].to_numpy().astype(np.int64)[owners] << _POSITION_BITS | positions
             doc_ids = rows["doc_id"].take(owners)
             yield pa.record_batch({"seed": seeds, "doc_id": doc_ids, "place": places, "is_first": is_first})
@@ -135,7 +123,7 @@ def _matches(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[tuple[tup
     keys = np.stack([row, source_id, source_version, target - source, target])
     keys = keys[:, np.lexsort(keys[::-1])]
     steps = np.diff(keys)
-    firsts = np.flatnonzero(np.append(True, steps[:-1].any(axis=0) | (steps[-1] > search.window)))
+    firsts = np.flatnonzero(np.append(True, steps[:-1].any(axis=0) | (steps[-1] > search.max_gap)))
     row, source_id, source_version, diagonal, target = keys[:, firsts]
     lengths = np.maximum.reduceat(keys[-1], firsts) - target + search.seed_words
     doc_id, version = (batch[name].to_numpy()[row] for name in ("doc_id", "version"))
@@ -150,9 +138,12 @@ def _chains(anchors: DataFrame, search: PassageSearch) -> DataFrame:
 
     def promising(batch: pa.RecordBatch) -> Iterator[tuple]:
         for pair, matches in _matches(batch, search):
+            long_matches = []
             for chain in [matches] if len(matches) == 1 else chains(matches, search.seed_words, search.gap_cost):
                 head, tail = chain[0], chain[-1]
-                if tail.target + tail.length - head.target >= search.min_chain_words:
+                # Periodic text has a chain on every diagonal, all within the long match of a better one.
+                if not any(at <= head.target and tail.target + tail.length <= at + n for at, _, n in long_matches):
+                    long_matches += [match for match in chain if match.length >= search.min_words]
                     first, source_first = (max(at - search.reach, 0) for at in head[:2])
                     last, source_last = (at + tail.length + search.reach for at in tail[:2])
                     flat = [n for here, there, length in chain for n in (here - first, there - source_first, length)]
@@ -166,7 +157,7 @@ def _chains(anchors: DataFrame, search: PassageSearch) -> DataFrame:
 
 def _stretches(anchors: DataFrame, search: PassageSearch) -> DataFrame:
     """The texts whose shared seeds lie densely enough to hold a whole passage, with the places where one may begin."""
-    sizes = search.min_words, search.seed_words, search.window
+    sizes = search.min_words, search.seed_words
     starts = {name: window_starts(name, *sizes) for name in ("shared", "seen_before")}
     return anchors.drop("anchors").withColumns(starts).where(F.size("shared") > 0)
 
@@ -202,22 +193,22 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     Words lie between ASCII white space and are compared without ASCII case. The source is the first document, by id,
     that holds the passage or its seeds. ``version`` is a hash of the text, which tells apart rows that share an id.
 
-    Every run of `min_words` words that a lower id has word for word is covered. An edited passage is found if enough of
-    its seeds first occur in one document.
+    Every run of `min_words` words that a lower id has word for word is covered. An edited passage is aligned if one of
+    its seeds first occurs in its source.
 
     Only repeats between different ids count, so neither a repeated row nor a text that repeats itself is reported.
     Rows with a null id or text take no part. Other columns are ignored.
     """
-    aligner, schema = Aligner(search.min_identity, search.max_gap, search.reach), arrow_schema(PASSAGES)
+    aligner = Aligner(search.min_words, search.min_identity, search.max_gap, search.reach)
+    schema = arrow_schema(PASSAGES)
 
     def passages(chain: dict) -> Iterator[tuple]:
         matches = [Match(*chain["matches"][at : at + 3]) for at in range(0, len(chain["matches"]), 3)]
         words, source_words = (np.frombuffer(chain[name], SHORT_WORD) for name in ("words", "source_words"))
         for found in aligner.align(matches, words, source_words):
-            if found.end - found.start >= search.min_words:
-                here, there = chain["first"], chain["source_first"]
-                ends = found.start + here, found.end + here, found.source_start + there, found.source_end + there
-                yield chain["doc_id"], chain["version"], chain["source_id"], *ends, found.identity
+            here, there = chain["first"], chain["source_first"]
+            ends = found.start + here, found.end + here, found.source_start + there, found.source_end + there
+            yield chain["doc_id"], chain["version"], chain["source_id"], *ends, found.identity
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

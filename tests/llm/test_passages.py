@@ -72,6 +72,15 @@ def test_exact_edited_and_moved_passages_are_found_with_their_ends(spark):
     assert_rows(found, [*expected, (2, 0, 20, 219, 10, 210, 1 - 6 / 200)])
 
 
+def test_densely_edited_passages_are_found_down_to_the_least_identity(spark):
+    texts, expected = [], []
+    for number, step in enumerate([5, 6, 8, 10] * 5):
+        passage, changed = own(f"p{number}x", 60), range(2, 58, step)
+        texts += [passage, ["changed" if at in changed else word for at, word in enumerate(passage)]]
+        expected.append((2 * number + 1, 2 * number, 0, 60, 0, 60, 1 - len(changed) / 60))
+    assert_rows(repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).drop("version"), expected)
+
+
 def test_passages_are_cut_from_all_but_the_first_text_also_without_broadcasts(spark):
     shared, periodic = text(1, 60), "tick tock " * 3000
     rows = [(number, f" Start{number}\n{shared}\n\nénd{number}\n") for number in range(150)]
