@@ -3,8 +3,9 @@
 The method is that of read mappers: seed, chain, align. Every run of a few words is a seed, so few that the edits of a
 passage cannot break them all. Every occurrence of a seed is joined to its first occurrence, which keeps the work linear
 even if a third of the corpus repeats one passage. The matches between two documents are chained, and the words around
-each chain, however short, are fetched and aligned. Word-for-word repeats whose seeds led to other documents are then
-found exactly, by `remaining_repeats`.
+each chain, however short, are fetched and aligned. Stretches of shared seeds that are still uncut are then aligned with
+the further holders of those seeds, until they are cut or no holder is left. Last, `remaining_repeats` makes sure that
+no word-for-word repeat is missed.
 """
 
 import re
@@ -15,7 +16,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm.chaining import Aligner, Match, chains
@@ -30,13 +31,16 @@ from tallyworks.llm.texts import (
     whole_text,
     with_findings,
 )
-from tallyworks.llm.words import SHORT_WORD, combine, ranges, shingles, split_words
+from tallyworks.llm.words import SHORT_WORD, bounds_of, combine, ranges, shingles, split_words
 from tallyworks.operators.joins import as_lookup
 from tallyworks.storage import materialize
 
 _WORD = re.compile(rb"\S+\s*")
 _POSITION_BITS = 32
+_HOLDER_GROWTH = 16
 
+_TEXT = ["doc_id", "version"]
+_PROBES = "doc_id bigint, version int, position bigint, first_id bigint, first_place bigint"
 _PAIR = "doc_id bigint, version int, source_id bigint, source_version int"
 _CHAINS = f"{_PAIR}, first int, last int, source_first int, source_last int, matches array<int>"
 
@@ -86,11 +90,11 @@ def _seeds(texts: pa.Array, search: PassageSearch) -> tuple[np.ndarray, ...]:
     return seeds.view(np.int64), owners[again], positions[again], is_first
 
 
-def _anchors(docs: DataFrame, search: PassageSearch) -> DataFrame:
-    """A stored row (doc_id, version, anchors, shared, seen_before) for each text that shares a seed.
+def _shared_seeds(docs: DataFrame, search: PassageSearch) -> DataFrame:
+    """A stored row (doc_id, version, seeds) for each text that shares a seed.
 
-    ``shared`` has the sorted word positions of those seeds, and ``seen_before`` those that an earlier text has. Each of
-    the latter has an anchor (position, source_id, source_place), where a place packs a text's version and a position.
+    ``seeds`` has a sorted entry (position, source_id, source_place, texts) for each of those: where it first occurs,
+    and how many texts hold it. A place packs a text's version and a word position.
     """
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,20 +108,22 @@ def _anchors(docs: DataFrame, search: PassageSearch) -> DataFrame:
     earliest = F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("source_place")
     firsts = seeds.where("is_first").groupBy("seed").agg(*earliest, F.count("*").alias("texts"))
     # Read back from storage, this side lets adaptive execution split the join of a hot seed.
-    shared = materialize(firsts.where(F.col("texts") > 1).drop("texts"))
+    shared = materialize(firsts.where(F.col("texts") > 1))
     joined = seeds.drop("is_first").join(shared.hint("merge"), "seed")
     version = F.shiftright("place", _POSITION_BITS).cast("int").alias("version")
-    anchor = F.struct(F.pmod("place", F.lit(1 << _POSITION_BITS)).alias("position"), "source_id", "source_place")
-    by_text = joined.groupBy("doc_id", version).agg(F.sort_array(F.collect_set(anchor)).alias("all"))
-    anchors = F.filter("all", lambda own: own["source_id"] < F.col("doc_id"))
-    lists = {"anchors": anchors, "shared": F.col("all.position"), "seen_before": anchors["position"]}
-    return materialize(by_text.withColumns(lists).drop("all"))
+    position = F.pmod("place", F.lit(1 << _POSITION_BITS)).alias("position")
+    entry = F.struct(position, "source_id", "source_place", "texts")
+    return materialize(joined.groupBy("doc_id", version).agg(F.sort_array(F.collect_set(entry)).alias("seeds")))
+
+
+def _seen_before() -> Column:
+    return F.filter("seeds", lambda own: own["source_id"] < F.col("doc_id"))
 
 
 def _matches(batch: pa.RecordBatch, search: PassageSearch) -> Iterator[tuple[tuple[int, ...], list[Match]]]:
     """For each pair of documents, its anchors by target position, with neighbours on one diagonal merged."""
     lists = batch["anchors"]
-    target, source_id, source_place = (field.to_numpy().astype(np.int64) for field in lists.flatten().flatten())
+    target, source_id, source_place = (field.to_numpy().astype(np.int64) for field in lists.flatten().flatten()[:3])
     row = np.repeat(np.arange(len(batch)), lists.value_lengths())
     source_version, source = np.divmod(source_place, 1 << _POSITION_BITS)
     keys = np.stack([row, source_id, source_version, target - source, target])
@@ -155,11 +161,14 @@ def _chains(anchors: DataFrame, search: PassageSearch) -> DataFrame:
     return anchors.select("doc_id", "version", "anchors").where(F.size("anchors") > 0).mapInArrow(chain, _CHAINS)
 
 
-def _stretches(anchors: DataFrame, search: PassageSearch) -> DataFrame:
+def _stretches(shared: DataFrame, search: PassageSearch) -> DataFrame:
     """The texts whose shared seeds lie densely enough to hold a whole passage, with the places where one may begin."""
-    sizes = search.min_words, search.seed_words
-    starts = {name: window_starts(name, *sizes) for name in ("shared", "seen_before")}
-    return anchors.drop("anchors").withColumns(starts).where(F.size("shared") > 0)
+    positions = {"shared": F.col("seeds.position"), "seen_before": _seen_before()["position"]}
+    starts = {name: window_starts(name, search.min_words, search.seed_words) for name in positions}
+    # Generating the positions as columns keeps them from being computed anew for every seed.
+    lists = F.inline(F.array(F.struct(*(column.alias(name) for name, column in positions.items()))))
+    enough = shared.where(F.size("seeds") > search.min_words - search.seed_words)
+    return enough.select(*_TEXT, lists).withColumns(starts).where(F.size("shared") > 0)
 
 
 def _stored_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -187,18 +196,8 @@ def _with_words(found: DataFrame, texts: DataFrame) -> DataFrame:
     return attach(attach(found, "source_", "source_id"), "", "doc_id")
 
 
-def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
-    """Rows (doc_id, version, source_id, start, end, source_start, source_end, identity), in words, ends exclusive.
-
-    Words lie between ASCII white space and are compared without ASCII case. The source is the first document, by id,
-    that holds the passage or its seeds. ``version`` is a hash of the text, which tells apart rows that share an id.
-
-    Every run of `min_words` words that a lower id has word for word is covered. An edited passage is aligned if one of
-    its seeds first occurs in its source.
-
-    Only repeats between different ids count, so neither a repeated row nor a text that repeats itself is reported.
-    Rows with a null id or text take no part. Other columns are ignored.
-    """
+def _aligned(anchors: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages along the chains of `anchors`, whose words are in `texts`."""
     aligner = Aligner(search.min_words, search.min_identity, search.max_gap, search.reach)
     schema = arrow_schema(PASSAGES)
 
@@ -214,13 +213,105 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
         for batch in batches:
             yield batch_of([passage for chain in batch.to_pylist() for passage in passages(chain)], schema)
 
+    return _with_words(materialize(_chains(anchors, search)), texts).mapInArrow(align, PASSAGES)
+
+
+def _with_cuts(rows: DataFrame, passages: DataFrame) -> DataFrame:
+    cuts = passages.groupBy(*_TEXT).agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+    return rows.join(cuts, _TEXT, "left").withColumn("cuts", F.coalesce("cuts", F.array()))
+
+
+def _rarest_seeds(positions: np.ndarray, holders: np.ndarray, cuts: list[dict], search: PassageSearch) -> np.ndarray:
+    """Which of a text's seeds are the rarest in some set of uncut ones that covers half of `min_words` words in a row.
+
+    A source that has such a set has its rarest seed, so the holders of the commoner ones need not be fetched.
+    """
+    width, half, spans = search.min_words, search.min_words // 2, positions[:, None] + np.arange(search.seed_words)
+    uncut = np.ones(positions.max() + width, bool)
+    for cut in cuts:
+        uncut[cut["start"] : cut["end"]] = False
+    left = np.flatnonzero(uncut[spans].any(axis=1))
+    left = left[np.argsort(holders[left], kind="stable")]
+    ranks, commonest = np.arange(1, len(left) + 1), np.zeros(len(uncut), np.int64)
+    np.maximum.at(commonest, spans[left].ravel(), ranks.repeat(search.seed_words))
+    covered, limits = bounds_of(commonest > 0), np.zeros_like(commonest)
+    starts = np.flatnonzero(covered[width:] - covered[:-width] >= half)
+    windows = starts[:, None] + np.arange(width)
+    np.maximum.at(limits, windows.ravel(), np.partition(commonest[windows], -half)[:, -half].repeat(width))
+    return left[ranks <= limits[spans[left]].max(axis=1)]
+
+
+def _probes(shared: DataFrame, texts: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
+    """The seeds that `passages` leave uncut and whose other holders may be a source, named by their first place."""
+    schema = arrow_schema(_PROBES)
+
+    def of_texts(batch: pa.RecordBatch) -> Iterator[tuple]:
+        seeds = np.column_stack([field.to_numpy() for field in batch["seeds"].flatten().flatten()])
+        by_text = np.split(seeds, np.cumsum(batch["seeds"].value_lengths())[:-1])
+        for text, own in zip(batch.drop_columns("seeds").to_pylist(), by_text, strict=True):
+            for probe in own[_rarest_seeds(own[:, 0], own[:, 3], text["cuts"], search), :3].tolist():
+                yield text["doc_id"], text["version"], *probe
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch_of(list(of_texts(batch)), schema) for batch in batches if len(batch))
+
+    long_enough = texts.where(F.length("words") >= SHORT_WORD.itemsize * search.min_words).select(*_TEXT)
+    seen = shared.withColumn("seeds", _seen_before())
+    seen = seen.where(F.size("seeds") * search.seed_words >= max(search.min_words // 2, 1))
+    return materialize(_with_cuts(seen.join(long_enough, _TEXT), passages).mapInArrow(probe, _PROBES))
+
+
+def _with_further_sources(passages: DataFrame, shared: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """Add the passages whose source is not the first holder of any of their seeds.
+
+    A seed's holders are tried by id, in ever larger batches, so a crowd that shares a passage is done after the first.
+    """
+    probes, seed = _probes(shared, texts, passages, search), ["first_id", "first_place"]
+    if probes.isEmpty():
+        return passages
+    held = shared.select(*_TEXT, F.inline("seeds")).toDF("source_id", "version", "position", *seed, "texts")
+    held = held.join(as_lookup(probes.select(*seed).distinct()), seed, "left_semi")
+    place = F.shiftleft(F.col("version").cast("bigint"), _POSITION_BITS) + F.min("position")
+    held = held.groupBy(*seed, "source_id", "version").agg(place.alias("source_place")).drop("version")
+    holders = materialize(held.withColumn("turn", F.dense_rank().over(Window.partitionBy(*seed).orderBy("source_id"))))
+    anchors = F.collect_list(F.struct("position", "source_id", "source_place")).alias("anchors")
+    earliest = F.min(F.struct("source_id", "source_start", "source_end", "identity")).alias("source")
+    start, end = F.col("position"), F.col("position") + search.seed_words
+    is_cut = F.exists("cuts", lambda cut: (cut["start"] <= start) & (end <= cut["end"]))
+    tried, turns = 0, holders.agg(F.max("turn")).first()[0]
+    while True:
+        untried, tried = tried + 1, max(tried, 1) * _HOLDER_GROWTH
+        batch = holders.where(F.col("turn").between(untried, tried))
+        pairs = probes.join(batch, seed).where("source_id < doc_id").groupBy(*_TEXT, "source_id").agg(anchors)
+        found = _aligned(pairs, texts, search).groupBy(*_TEXT, "start", "end").agg(earliest)
+        found = materialize(found.select(*_TEXT, "start", "end", "source.*"))
+        passages = passages.unionByName(found)
+        if tried >= turns:
+            return passages
+        probes = materialize(_with_cuts(probes, found).where(~is_cut).drop("cuts"))
+        if probes.isEmpty():
+            return passages
+
+
+def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
+    """Rows (doc_id, version, source_id, start, end, source_start, source_end, identity), in words, ends exclusive.
+
+    Words lie between ASCII white space and are compared without ASCII case. The source is the first document, by id,
+    that holds the passage or its seeds. ``version`` is a hash of the text, which tells apart rows that share an id.
+
+    Every run of `min_words` words that a lower id has word for word is covered. An edited passage is aligned if one of
+    its seeds first occurs in its source. Where seeds that lower ids have make up half of `min_words` words and stay
+    uncut, all their other holders are tried too.
+
+    Only repeats between different ids count, so neither a repeated row nor a text that repeats itself is reported.
+    Rows with a null id or text take no part. Other columns are ignored.
+    """
     texts = _identified(docs)
-    anchors = _anchors(texts, search)
-    found, stretches = materialize(_chains(anchors, search)), materialize(_stretches(anchors, search))
-    chained_ids = found.select(F.explode(F.array("doc_id", "source_id")))
-    words = _stored_words(texts, stretches.select("doc_id").union(chained_ids))
-    aligned = materialize(_with_words(found, words).mapInArrow(align, PASSAGES).distinct())
-    return aligned.union(remaining_repeats(stretches.join(words, ["doc_id", "version"]), aligned, search.min_words))
+    shared = _shared_seeds(texts, search)
+    words, stretches = _stored_words(texts, shared.select("doc_id")), materialize(_stretches(shared, search))
+    aligned = materialize(_aligned(shared.withColumn("anchors", _seen_before()), words, search).distinct())
+    aligned = _with_further_sources(aligned, shared, words, search)
+    return aligned.union(remaining_repeats(stretches.join(words, _TEXT), aligned, search.min_words))
 
 
 def _without(text: bytes, passages: list[dict]) -> tuple[bytes, int]:

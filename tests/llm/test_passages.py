@@ -102,6 +102,16 @@ def test_a_passage_is_found_although_earlier_fragments_hold_all_its_seeds(spark)
     assert_rows(found, [(21, 20, 0, 120, 7, 127, 1.0), (22, 20, 3, 53, 38, 88, 1.0)])
 
 
+def test_an_edited_passage_is_found_behind_many_fragments_that_hold_all_its_seeds(spark):
+    passage = prose(4, 120)
+    starts = enumerate([*range(0, 100, 5)] * 17)
+    fragments = [[*own(f"f{n}x", 10), *passage[at : at + 25], *own(f"g{n}x", 10)] for n, at in starts]
+    edited = ["changed" if at in (40, 80) else word for at, word in enumerate(passage)]
+    texts = [*fragments, [*own("a", 7), *passage], [*edited, *own("b", 9)]]
+    found = repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).drop("version")
+    assert_rows(found, [(341, 340, 0, 120, 7, 127, 1 - 2 / 120)])
+
+
 def test_every_exact_repeat_in_a_patchwork_of_fragments_and_periodic_runs_is_covered(spark):
     chance = random.Random(5)
     stock = [prose(5, 150), prose(6, 150), *(own("beat", period) * (150 // period) for period in (1, 2, 3, 7, 13))]
