@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.decontamination import drop_contaminated
 from tallyworks.llm.jaccard_join import drop_near_duplicates
-from tallyworks.llm.line_templates import NearCopies, drop_recurring_lines
+from tallyworks.llm.line_templates import NearCopies, TemplateTree, drop_recurring_lines
 from tallyworks.llm.pieces import with_token_ids
 from tallyworks.llm.queries import TOXIC_FROM, default_piece_model
 from tallyworks.llm.texts import unused_name, whole_text
@@ -39,9 +39,10 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Drop recurring lines and bring ``n_chars`` up to date. Every document stays, with a null text if it had one.
 
     The first document with a template keeps its lines, and so do its near copies, which the next stage merges with it.
+    Lines in only a few texts stay, since the later stages recognise edited copies and benchmark leaks by them.
     """
-    dropped = unused_name()
-    shortened = drop_recurring_lines(docs, keep_first=True, spare=NearCopies(), count_as=dropped)
+    dropped, tree = unused_name(), TemplateTree(long_tokens=None)
+    shortened = drop_recurring_lines(docs, tree, keep_first=True, spare=NearCopies(), count_as=dropped)
     n_chars = F.when(F.col(dropped) > 0, F.length("text")).otherwise(F.col("n_chars"))
     return shortened.withColumn("n_chars", n_chars).drop(dropped)
 

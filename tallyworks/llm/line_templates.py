@@ -25,12 +25,14 @@ class TemplateTree:
     """Lines share a leaf if they agree in length and in `leading_tokens` tokens.
 
     At least the share `similarity` of a line's tokens stay as they are in its template. A template recurs if it is
-    found in `min_documents` different texts; exact copies of a document count once.
+    found in `min_documents` different texts; exact copies of a document count once. A line of `long_tokens` tokens or
+    more, unless that is None, recurs as soon as two different texts have it word for word.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.7
     min_documents: int = 10
+    long_tokens: int | None = 6
 
 
 @dataclass(frozen=True)
@@ -95,22 +97,34 @@ def _templates(candidates: DataFrame, tree: TemplateTree) -> DataFrame:
     return fixed.select("shape", template.alias("template"))
 
 
+def _holders(lines: DataFrame) -> DataFrame:
+    """Rows (template_id, n_documents, first_key): how many different texts have a template, and the first of them."""
+    texts = lines.groupBy("template_id", "key").agg(F.min("doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"]
+    return texts.groupBy("template_id").agg(F.count("*").alias("n_documents"), first.alias("first_key"))
+
+
 def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The lines that have a template, the templates that recur, and the wording of all templates."""
     candidates = _candidate_lines(docs, tree)
     wording = materialize(_templates(candidates, tree).withColumn("template_id", F.xxhash64("template")))
     lines = candidates.drop("tokens", "leaf").join(wording.drop("template"), "shape")
     lines = materialize(lines.drop("shape"))
-    texts = lines.groupBy("template_id", "key").agg(F.min("doc_id").alias("doc_id"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"]
-    counted = texts.groupBy("template_id").agg(F.count("*").alias("n_documents"), first.alias("first_key"))
-    return lines, counted.where(F.col("n_documents") >= tree.min_documents), wording
+    recurring, wording = _holders(lines).where(F.col("n_documents") >= tree.min_documents), wording.drop("shape")
+    if tree.long_tokens is None:
+        return lines, recurring, wording
+    long = _parsed_lines(docs, tree).where(F.size("tokens") >= tree.long_tokens)
+    long = long.withColumns({"template": F.concat_ws(" ", "tokens"), "template_id": F.xxhash64("leaf", "tokens")})
+    taken = lines.join(as_lookup(recurring), "template_id", "left_semi")
+    rest = materialize(long.select(*lines.columns).join(taken, ["key", "line_no"], "left_anti"))
+    repeated = _holders(rest).where(F.col("n_documents") > 1)
+    return lines.unionByName(rest), recurring.union(repeated), wording.union(long.select(*wording.columns))
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Rows (template, n_documents): what `drop_recurring_lines` removes, with ``<*>`` for each variable field."""
     _, recurring, wording = _recurring_lines(docs, tree)
-    return recurring.join(wording.drop("shape").distinct(), "template_id").select("template", "n_documents")
+    return wording.join(as_lookup(recurring), "template_id").select("template", "n_documents").distinct()
 
 
 def _without_lines(docs: DataFrame, doomed: DataFrame, count_as: str) -> DataFrame:

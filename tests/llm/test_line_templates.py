@@ -48,6 +48,14 @@ def test_the_first_document_can_keep_its_lines_also_without_broadcasts(spark):
         assert_rows(cleaned, [(number or None, page(number)[number != 1]) for number in range(6)])
 
 
+def test_a_long_line_recurs_from_two_texts_on_and_a_short_one_does_not(spark):
+    long, short = text(50, 6), text(51, 5)
+    docs = documents(spark, [(number, f"{long}\n{text(number, 20)}\n{short}") for number in range(2)])
+    expected = [(number, f"{text(number, 20)}\n{short}") for number in range(2)]
+    assert_rows(drop_recurring_lines(docs).select("doc_id", "text"), expected)
+    assert_rows(recurring_templates(docs), [(long, 2)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
 
@@ -68,6 +76,11 @@ def test_the_job_equals_brute_force(spark, typical):
     for own in docs.text:
         for found in filter(None, map(template, own.split("\n"))):
             holders[found].add(own)
-    kept = ["\n".join(line for line in own.split("\n") if len(holders[template(line)]) < 10) for own in docs.text]
+    verbatim = Counter(line for own in set(docs.text) for line in {tuple(line.split()) for line in own.split("\n")})
+
+    def stays(line: str) -> bool:
+        return len(holders[template(line)]) < 10 and (len(line.split()) < 6 or verbatim[tuple(line.split())] < 2)
+
+    kept = ["\n".join(filter(stays, own.split("\n"))) for own in docs.text]
     assert kept != list(docs.text)
     assert_rows(queries.line_dedup(spark, typical).drop("n_dropped_lines"), zip(docs.doc_id, kept, strict=True))
