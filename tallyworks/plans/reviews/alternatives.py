@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.hashing import held_out_25
 from tallyworks.functions.numeric import argmax, constant, dot_product, let, sigmoid
 from tallyworks.functions.text import terms
-from tallyworks.models.classifiers import SEED, fit_forest
+from tallyworks.models.classifiers import SEED, dealt_for_trees, fit_forest
 from tallyworks.models.discriminant import fit_discriminant
 from tallyworks.models.encoding import binary_label
 from tallyworks.models.naive_bayes import TermBayes, class_amounts
@@ -50,7 +50,8 @@ def with_term_counts(tokenised: DataFrame, slots: int) -> DataFrame:
 
 def _forest_scores(reviews: DataFrame, slots: int, depth: int) -> DataFrame:
     counted = materialize(with_term_counts(_tokenised(reviews), slots).drop("terms"))
-    return fit_forest(counted.where(_is_training()), trees=10, max_depth=depth).with_probability(counted)
+    training = dealt_for_trees(counted.where(_is_training()), "review_id", slots)
+    return fit_forest(training, trees=10, max_depth=depth).with_probability(counted)
 
 
 def _commonest_terms(tokenised: DataFrame, slots: int, wanted: set[int]) -> dict[int, str]:
