@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -123,5 +124,15 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def made_up_reviews(count: int, words: int) -> list[dict]:
+    """Reviews of invented words, a few of them common and most of them rare."""
+    chance = random.Random(0)
+    quotes = (" ".join(f"w{int(20_000 ** chance.random())}" for _ in range(words)) for _ in range(count))
+    return [
+        {"review_id": number, "rtid": 1, "fresh": chance.choice(["fresh", "rotten"]), "quote": quote}
+        for number, quote in enumerate(quotes)
+    ]
+
+
 def job_name(value: object) -> str:
     return getattr(value, "__name__", "sql")
