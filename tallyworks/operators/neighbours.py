@@ -6,63 +6,166 @@ signatures (each term, each pair of its heaviest terms, and its heaviest 3, 4, 6
 and is compared with the leader of each, or with the runner-up where it leads itself. No group is ever
 paired with itself, however common a term or a text is. Every term is a signature, so a document finds
 a neighbour whenever any other shares a term with it.
+
+A document has dozens of signatures and candidates, so all of them are shuffled in compressed bundles.
 """
 
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import chain, combinations
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.frames import partition_by_key
-from tallyworks.operators.joins import as_lookup, broadcast_if_small
-from tallyworks.operators.ordering import top_k
+from tallyworks.operators.packed import (
+    BUNDLES,
+    CHUNK_RECORDS,
+    bundled,
+    chunks,
+    group_of,
+    groups_for,
+    map_groups,
+    record_chunks,
+    runs,
+)
 from tallyworks.storage import materialize
 
 _PAIRED_TERMS = 6
 _PREFIX_LENGTHS = (3, 4, 6, 9, 14, 20)
+_SUBSETS = [*combinations(range(_PAIRED_TERMS), 2), *map(range, _PREFIX_LENGTHS)]
+
+# Groups of documents are sized for about so many cells of their neighbours for each of their own.
+_OFFERS_PER_CELL = 2
 
 
 def _signatures(documents: DataFrame, key: str) -> DataFrame:
     """Each document's ``signature`` rows, with the ``mass`` of their terms. ``cells`` are sorted by weight."""
-    subsets = [*combinations(range(_PAIRED_TERMS), 2), *map(range, _PREFIX_LENGTHS)]
 
     def merged(places: Sequence[int]) -> Column:
         """Several cells as one, which is null if the document has too few."""
         term, weight = ([f"get(cells, {place}).{field}" for place in places] for field in ("term", "weight"))
         return F.expr(f"named_struct('weight', {' + '.join(weight)}, 'term', {' ^ '.join(term)})")
 
-    signed = documents.select(key, F.inline(F.concat("cells", F.array(*map(merged, subsets), "whole"))))
+    signed = documents.select(key, F.inline(F.concat("cells", F.array(*map(merged, _SUBSETS), "whole"))))
     return signed.toDF(key, "mass", "signature").where(F.col("signature").isNotNull())
 
 
+def _best_two(signed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which records (signature, key, mass) are the leaders of the signatures, and which the runners-up."""
+    order, chosen = np.argsort(signed[:, 0]), []
+    for _ in range(2):
+        best = np.arange(len(order))
+        for values in (-signed[:, 2].view(np.float64), signed[:, 1]):
+            starts, sizes = runs(signed[order[best], 0])
+            own = values[order[best]]
+            best = best[own == np.minimum.reduceat(own, starts).repeat(sizes)]
+        best = best[runs(signed[order[best], 0])[0]]
+        chosen.append(order[best])
+        order = np.delete(order, best)
+    return tuple(chosen)
+
+
+def _send_signatures(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
+    """Only the best two of a signature in a chunk can lead it, so the others leave their mass behind."""
+    for signed in record_chunks(batches):
+        may_lead = np.bincount(np.concatenate(_best_two(signed)), minlength=len(signed)) > 0
+        others = signed[~may_lead, :2]
+        for own, trails in ((signed[may_lead], False), (others[np.argsort(others[:, 0], kind="stable")], True)):
+            yield bundled(own, group_of(own[:, 0], groups), trails)
+
+
+def _candidates(leading: np.ndarray, trailing: Iterator[np.ndarray], groups: int) -> Iterator[pa.RecordBatch]:
+    """Send (key, neighbour) to the neighbour that each signature proposes."""
+    leaders, runners_up = (leading[best] for best in _best_two(leading))
+    leader = leaders[np.searchsorted(leaders[:, 0], runners_up[:, 0]), 1]
+    differ = leader != runners_up[:, 1]
+    known, leader, runner_up = pd.Index(runners_up[differ, 0]), leader[differ], runners_up[differ, 1]
+
+    def proposed(signed: np.ndarray) -> np.ndarray:
+        found = known.get_indexer(signed[:, 0])
+        keys, found = signed[found >= 0, 1], found[found >= 0]
+        return np.column_stack([keys, np.where(leader[found] == keys, runner_up[found], leader[found])])
+
+    for pairs in map(_by_neighbour, chunks(map(proposed, chain([leading], trailing)))):
+        yield bundled(pairs, group_of(pairs[:, 1], groups), trails=True)
+
+
+def _by_neighbour(pairs: np.ndarray) -> np.ndarray:
+    """The different pairs, sorted, so that what repeats for a neighbour is compressed away."""
+    pairs = pairs.take(np.lexsort(pairs.T), axis=0)
+    return pairs[runs(*pairs.T)[0]]
+
+
+def _send_cells(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
+    return (bundled(cells, group_of(cells[:, 0], groups)) for cells in record_chunks(batches))
+
+
+def _cells_of(keys: np.ndarray, cells: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pair the places in `keys` with those of their `cells`, which are sorted by key, in chunks of whole documents."""
+    starts, sizes = runs(cells[:, 0])
+    found = np.searchsorted(cells[starts, 0], keys)
+    for part in np.split(np.arange(len(keys)), runs(sizes[found].cumsum() // CHUNK_RECORDS)[0][1:]):
+        first, size = starts[found[part]], sizes[found[part]]
+        yield part.repeat(size), np.arange(size.sum()) + (first + size - size.cumsum()).repeat(size)
+
+
+def _offer(cells: np.ndarray, candidates: Iterator[np.ndarray], groups: int) -> Iterator[pa.RecordBatch]:
+    """Send each candidate on to the group of its key, and its neighbour's `cells` once to each such group."""
+    cells = cells.take(np.argsort(cells[:, 0], kind="stable"), axis=0)
+    for pairs in map(_by_neighbour, candidates):
+        group = group_of(pairs[:, 0], groups)
+        yield bundled(pairs, group, trails=True)
+        wanted = _by_neighbour(np.column_stack([group, pairs[:, 1]]))
+        for asked, places in _cells_of(wanted[:, 1], cells):
+            yield bundled(cells.take(places, axis=0), wanted[asked, 0].astype(group.dtype))
+
+
+def _compare(cells: np.ndarray, candidates: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The closest neighbours of each key in each chunk of `candidates`, given the `cells` of both sides."""
+    term_numbers, terms = pd.factorize(cells[:, 1], sort=True)
+    key_numbers, keys = pd.factorize(cells[:, 0], sort=True)
+    numbers, once = np.unique(key_numbers * len(terms) + term_numbers, return_index=True)
+    cells, term_numbers, known = cells.take(once, axis=0), term_numbers[once], pd.Index(numbers)
+    weights = cells[:, 2].view(np.float64)
+    for key, neighbour in map(np.transpose, candidates):
+        cosine, own = np.zeros(len(key)), np.searchsorted(keys, key) * len(terms)
+        for asked, places in _cells_of(neighbour, cells):
+            found = known.get_indexer(own[asked] + term_numbers[places])
+            cosine += np.bincount(asked, np.where(found < 0, 0, weights[found] * weights[places]), len(key))
+        pairs = pd.DataFrame({"key": key, "neighbour_id": neighbour, "cosine": cosine})
+        closest = pairs[pairs.cosine == pairs.groupby("key").cosine.transform("max")]
+        yield pa.RecordBatch.from_pandas(closest, preserve_index=False)
+
+
 def nearest_neighbours(matrix: DataFrame, key: str, term: str, weight: str) -> DataFrame:
     """Return `key`, ``neighbour_id`` and their exact ``cosine`` for each document that shares a term.
 
     `matrix` has one row per document and term, with weights of unit length per document. Terms that
-    occur in a single document may be left out of it.
+    occur in a single document may be left out of it. Keys are integers, and ties go to the lowest.
     """
-    cell = F.struct(F.col(weight).alias("weight"), F.xxhash64(term).alias("term"))
-    grouped = partition_by_key(matrix, key).groupBy(key)
+    cell = F.struct(F.col(weight).cast("double").alias("weight"), F.xxhash64(term).alias("term"))
+    grouped = partition_by_key(matrix.dropna(subset=[key]), key).groupBy(key)
     # All of a document's terms make one more signature, unless they are one already.
     together = F.struct(F.sum(weight).alias("weight"), F.bit_xor(F.xxhash64(term)).alias("term"))
     whole = F.when(~F.count("*").isin(1, 2, *_PREFIX_LENGTHS), together)
     listed = grouped.agg(F.sort_array(F.collect_list(cell), asc=False).alias("cells"), whole.alias("whole"))
-    documents = materialize(listed.withColumn("own", F.map_from_arrays("cells.term", "cells.weight")))
-    signed = materialize(_signatures(documents, key))
-    leaders = (
-        top_k(signed, 2, [F.desc("mass"), key], by=["signature"])
-        .groupBy("signature")
-        .agg(F.min_by(key, "rank").alias("leader"), F.max_by(key, "rank").alias("runner_up"))
-        .where("leader != runner_up")
-    )
-    other = F.coalesce(F.nullif("leader", key), "runner_up").alias("neighbour_id")
-    candidates = signed.join(as_lookup(leaders), "signature").select(key, other)
-    stored = broadcast_if_small(documents)
-    own, others = stored.select(key, "own"), stored.select(F.col(key).alias("neighbour_id"), "cells")
-    pairs = partition_by_key(candidates, key).distinct().join(others, "neighbour_id").join(own, key)
-    products = pairs.select("*", F.inline("cells")).withColumn("product", F.col("weight") * F.col("own")[F.col("term")])
-    compared = products.dropna(subset=["product"]).groupBy(key, "neighbour_id").agg(F.sum("product").alias("cosine"))
-    return compared.groupBy(key).agg(
-        F.max_by("neighbour_id", "cosine").alias("neighbour_id"), F.least(F.max("cosine"), F.lit(1.0)).alias("cosine")
+    documents = materialize(listed.withColumn(key, F.col(key).cast("bigint")))
+    size, count = documents.agg(F.coalesce(F.sum(F.size("cells")), F.lit(0)), F.count("*")).first()
+    groups = groups_for(_OFFERS_PER_CELL * size)
+    signature_groups = groups_for(size + count * (len(_SUBSETS) + 1))
+    signed = _signatures(documents, key).select("signature", key, "mass")
+    sent = signed.mapInArrow(partial(_send_signatures, groups=signature_groups), BUNDLES)
+    candidates = map_groups(sent, signature_groups, partial(_candidates, groups=groups))
+    cells = documents.select(key, F.inline("cells")).select(key, "term", "weight")
+    cells = cells.mapInArrow(partial(_send_cells, groups=groups), BUNDLES)
+    offers = map_groups(cells.union(candidates), groups, partial(_offer, groups=groups))
+    compared = map_groups(cells.union(offers), groups, _compare, "key bigint, neighbour_id bigint, cosine double")
+    key_type = matrix.schema[key].dataType
+    closest = F.min_by("neighbour_id", F.struct(-F.col("cosine"), "neighbour_id")).cast(key_type)
+    return compared.groupBy(F.col("key").cast(key_type).alias(key)).agg(
+        closest.alias("neighbour_id"), F.least(F.max("cosine"), F.lit(1.0)).alias("cosine")
     )
