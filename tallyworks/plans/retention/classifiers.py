@@ -96,7 +96,7 @@ def retention_forest_search(
         forest = probability_forest(fitting, *best)
         out.save_all(
             roc_points=roc_points(forest.transform(test), "active", "prediction"),
-            top_features=ranked_features(spark, space.names, forest.featureImportances.toArray(), first=5),
+            top_features=ranked_features(spark, space.names, forest.importances(), first=5),
         )
     return small_frame(
         spark,
