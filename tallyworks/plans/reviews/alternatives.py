@@ -4,7 +4,6 @@ A quarter of the reviews is held out, and their labels reach no fit. Spark ML's
 width, so terms are hashed into `slots`: the vocabulary may be of any size, and no term is left out.
 """
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +16,7 @@ from tallyworks.models.classifiers import SEED, dealt_for_trees, fit_forest
 from tallyworks.models.discriminant import fit_discriminant
 from tallyworks.models.encoding import binary_label
 from tallyworks.models.naive_bayes import TermBayes, class_amounts
+from tallyworks.models.topics import Topics
 from tallyworks.operators.frames import small_frame, stack_tagged
 from tallyworks.operators.metrics import binary_metrics
 from tallyworks.parallel import run_together
@@ -121,32 +121,20 @@ def review_topics(
 ) -> DataFrame:
     """Find topics by latent Dirichlet allocation, and predict each review's verdict from its mixture.
 
-    Each of the `passes` reads all content words of all training reviews. Returns every review with its
-    score, its mixture, its main topic and that topic's leading terms. Writes topics and metrics.
+    Each of the `passes` redraws the training reviews with replacement, with all their content words. Returns every
+    review with its score, its mixture, its main topic and that topic's leading terms. Writes topics and metrics.
     """
     out = Outputs(spark, output, "review_topics")
     reviews = _tokenised(load_reviews(spark, data_dir, spread=True))
     content = materialize(Lexicon.load(spark, data_dir).without_stop_words(reviews, "terms"))
     counted, described = with_term_counts(content, slots), []
     if not content.where(_is_training()).isEmpty():
-        allocation = LDA(
-            topicDistributionCol="mixture",
-            k=topics,
-            maxIter=passes,
-            # Whole batches at a learning rate of 1 make this plain variational Bayes.
-            subsamplingRate=1.0,
-            learningDecay=1e-9,
-            optimizeDocConcentration=False,
-            # Under the default priors, most of the mass lies on unused slots and the first topic to lead takes all.
-            docConcentration=[1.0],
-            topicConcentration=0.01,
-            seed=SEED,
-        ).fit(counted.where(_is_training()))
-        mixed, described = allocation.transform(counted), sorted(allocation.describeTopics(10).collect())
+        allocation = Topics.fit(counted.where(_is_training()), topics, passes, SEED)
+        mixed, described = allocation.with_mixture(counted), allocation.leading_slots(10)
     else:
         mixed = counted.withColumn("mixture", _filled_vector(1 / topics, topics))
-    names = _commonest_terms(content, slots, {slot for row in described for slot in row.termIndices})
-    named = [{names[slot]: weight for slot, weight in zip(*row[1:], strict=True) if slot in names} for row in described]
+    names = _commonest_terms(content, slots, {slot for own in described for slot in own})
+    named = [{names[slot]: weight for slot, weight in own.items() if slot in names} for own in described]
     leading = [list(weights) for weights in named]
     rows = [(number, list(weights), list(weights.values())) for number, weights in enumerate(named)]
     out.save("topics", small_frame(spark, rows, "topic int, terms array<string>, weights array<double>"))
